@@ -1,6 +1,6 @@
 -- uses: annual_metrics
 WITH stored AS (
-    SELECT year, type, x, y, nullif(value, 'NaN'::DOUBLE) AS stored_value, true AS is_stored
+    SELECT year, type, x, y, if(isnan(value), NULL, value) AS stored_value, true AS is_stored
     FROM grid_annual
     QUALIFY row_number() OVER (PARTITION BY year, type, x, y ORDER BY file_name DESC, stored_value DESC NULLS LAST) = 1
 )

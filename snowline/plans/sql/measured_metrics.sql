@@ -6,6 +6,11 @@ FROM (
     SELECT
         year(time)::INT AS year, x, y,
         [avg(tg), sum(rr), avg(snow_depth), sum((snow_depth > 25)::DOUBLE), sum((snow_depth > 5)::DOUBLE)] AS metrics
-    FROM (SELECT time, x, y, nullif(COLUMNS('^(tg|rr|snow_depth)$'), 'NaN'::DOUBLE) AS '\1' FROM grid_daily)
+    FROM (
+        SELECT
+            time, x, y, if(isnan(tg), NULL, tg) AS tg, if(isnan(rr), NULL, rr) AS rr,
+            if(isnan(snow_depth), NULL, snow_depth) AS snow_depth
+        FROM grid_daily
+    )
     GROUP BY ALL
 )

@@ -55,6 +55,7 @@ class _ClassicHeader:
     def variables(self) -> dict[str, Variable]:
         record_count = self._count()
         dimensions = list(self._named_list(self._count).items())
+        _file_attributes = self._named_list(self._attribute)
         entries = self._named_list(self._variable_entry)
 
         # Variables along the unlimited dimension, whose length is given as 0, are interleaved record by record.
@@ -98,7 +99,7 @@ class _ClassicHeader:
         return np.dtype(_TYPES[self._integer(4)])
 
     def _named_list(self, read_item: Callable[[], Any]) -> dict[str, Any]:
-        self._integer(4)
+        _tag = self._integer(4)
         return {self._padded(self._count()).decode(): read_item() for _ in range(self._count())}
 
     def _attribute(self) -> str | np.ndarray:
@@ -109,5 +110,5 @@ class _ClassicHeader:
     def _variable_entry(self) -> tuple[list[int], dict[str, Any], np.dtype, int]:
         dimension_indexes = [self._count() for _ in range(self._count())]
         attributes, dtype = self._named_list(self._attribute), self._dtype()
-        self._count()
+        _size = self._count()
         return dimension_indexes, attributes, dtype, self._integer(self._offset_bytes)
