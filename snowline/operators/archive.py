@@ -16,18 +16,25 @@ POINT_SERIES = ["type", "x", "y"]
 NAME_YEAR = final_year("file_name", ".csv")
 
 _UNKNOWN_TYPE = f"type NOT IN ({quoted(*METRICS)})"
-_WRONG_YEAR = f"year IS DISTINCT FROM {NAME_YEAR}"
 
+# Nearly every row lies in a file of its own year, which is far cheaper to see than matching a pattern.
+_IN_FILE_OF_OWN_YEAR = "(year BETWEEN 1000 AND 9999 AND endswith(file_name, concat(string(year), '.csv')))"
+_HAS_NAME_YEAR = f"({_IN_FILE_OF_OWN_YEAR} OR {NAME_YEAR} IS NOT NULL)"
+_WRONG_YEAR = f"NOT ({_IN_FILE_OF_OWN_YEAR} OR year <=> {NAME_YEAR})"
 
-def from_dated_files(annual: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """The rows of files that have a year, or one of `years`, at the end of their name."""
-    year = "|".join(f"{year:04d}" for year in years) if years else r"\d{4}"
-    return annual.where(rf"file_name RLIKE r'(?:{year})\.csv\z'")
+
+def from_dated_files(annual: DataFrame) -> DataFrame:
+    """The rows of files that have a year at the end of their name."""
+    return annual.where(_HAS_NAME_YEAR)
+
+
+def from_files_of_years(annual: DataFrame, years: Sequence[int]) -> DataFrame:
+    return annual.where(" OR ".join(f"endswith(file_name, '{year:04d}.csv')" for year in years))
 
 
 def yearless_files(annual: DataFrame) -> DataFrame:
-    files = annual.groupBy("file_name").agg(*exprs("count(*) AS row_count"))
-    return files.where(rf"file_name NOT RLIKE r'\d{{4}}\.csv\z'").selectExpr("*", "'no_year_in_name' AS reason")
+    files = annual.where(f"NOT {_HAS_NAME_YEAR}").groupBy("file_name").agg(*exprs("count(*) AS row_count"))
+    return files.selectExpr("*", "'no_year_in_name' AS reason")
 
 
 def invalid_rows(annual: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def audit_files(annual: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        annual.join(broadcast_if_small(repeated, "80 + octet_length(type)"), ANNUAL_KEY, "left")
+        annual.join(broadcast_if_small(repeated), ANNUAL_KEY, "left")
         .groupBy("file_name", "year", "type")
         .agg(
             *exprs(

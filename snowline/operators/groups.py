@@ -14,8 +14,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     As an aggregate this reduces each group to one row per task before the shuffle, and it works on streams.
     """
-    fields = [f"{term} AS order_{position}" for position, term in enumerate(order)]
-    best = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join([*fields, *columns])})) AS best"))
+    terms = (term if term in columns else f"{term} AS order_{position}" for position, term in enumerate(order))
+    fields = ", ".join(dict.fromkeys([*terms, *columns]))
+    # Spark sorts to aggregate a struct. With a hash as first key, the sort rarely has to compare whole rows.
+    groups = rows.groupBy(*exprs(f"xxhash64({', '.join(keys)})", *keys))
+    best = groups.agg(F.expr(f"min(struct({fields})) AS best"))
     return best.selectExpr(*keys, *(f"best.{name}" for name in columns))
 
 

@@ -6,7 +6,7 @@ speed alone.
 
 from pyspark.sql import DataFrame
 
-from snowline.functions.geometry import edge_near_box, touches
+from snowline.functions.geometry import covers, edge_near_box, touches
 from snowline.functions.numbers import is_finite
 from snowline.operators.tiling import (
     SHAPE_COLUMNS,
@@ -16,7 +16,6 @@ from snowline.operators.tiling import (
     describe_shapes,
     index_regions,
     index_shapes,
-    shape_covers,
     tile_of,
 )
 
@@ -27,8 +26,17 @@ REGION_TILE_M = 2048
 def points_in_shapes(points: DataFrame, shapes: DataFrame, tile_m: float = SHAPE_TILE_M) -> DataFrame:
     """One row per point row and small shape that covers it. `points` may be a stream."""
     index = index_shapes(describe_shapes(shapes, tile_m), attributes(shapes))
-    matches = index.place_points(points).join(index.pieces, TILE).where(shape_covers("x", "y"))
-    return matches.select(*points.columns, *attributes(shapes))
+    columns = [*points.columns, *attributes(shapes)]
+    # As a filter, the exact test would be pushed into the join and take it out of code generation for all rows,
+    # although only the few shapes that are not plain boxes need it.
+    return (
+        index.place_points(points)
+        .join(index.pieces, TILE)
+        .where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y")
+        .selectExpr(*columns, "if(is_box, NULL, shape) AS shape")
+        .selectExpr(*columns, f"explode(if(shape IS NULL OR {covers('shape', 'x', 'y')}, array(true), NULL))")
+        .selectExpr(*columns)
+    )
 
 
 class Regions:

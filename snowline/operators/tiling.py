@@ -12,24 +12,17 @@ Tile sizes are powers of four, chosen per geometry, so no geometry can produce m
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from snowline.functions import exprs
-from snowline.functions.geometry import (
-    bounds_columns,
-    covers,
-    crosses_ray,
-    edge,
-    on_edge,
-    outlines,
-    successors,
-)
+from snowline.functions.geometry import bounds_columns, crosses_ray, edge, on_edge, outlines, successors, vertices
 from snowline.functions.numbers import is_finite
-from snowline.runtime import broadcast_within_limit, materialize
+from snowline.runtime import broadcast_within_limit, materialize, row_bytes
 
 TILE = ["tile_m", "tile_x", "tile_y"]
 SHAPE_COLUMNS = ["min_x", "min_y", "max_x", "max_y", "shape", "is_box"]
 
+_GRID_TYPE = "struct<tile_m:double,west:long,east:long,south:long,north:long>"
 _SHAPE_SPAN_TILES = 2
 _REGION_SPAN_TILES = 512
 
@@ -49,30 +42,29 @@ def attributes(layer: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class TileIndex:
-    """Stored pieces of a layer, keyed by tile, and an SQL array of the tile grids that they use."""
+    """Stored pieces of a layer, keyed by tile, and for each tile size in use the extent of its grid."""
 
     pieces: DataFrame
-    grids: str
+    grids: list[Row]
 
     @classmethod
     def build(cls, pieces: DataFrame, edge_count: str) -> "TileIndex":
         pieces = materialize(pieces)
         extent = ("min(tile_x) AS west", "max(tile_x) AS east", "min(tile_y) AS south", "max(tile_y) AS north")
-        grids = pieces.groupBy("tile_m").agg(*exprs(*extent, f"sum(200 + 48 * {edge_count}) AS bytes")).collect()
-        literals = [f"(double('{g.tile_m!r}'), {g.west}L, {g.east}L, {g.south}L, {g.north}L)" for g in grids]
-        grid_type = "array<struct<tile_m:double,west:long,east:long,south:long,north:long>>"
-        return cls(
-            broadcast_within_limit(pieces, sum(grid.bytes for grid in grids)),
-            f"CAST(array({', '.join(literals)}) AS {grid_type})",
-        )
+        size = f"sum({row_bytes(pieces)} + 48 * {edge_count}) AS bytes"
+        grids = pieces.groupBy("tile_m").agg(*exprs(*extent, size)).collect()
+        return cls(broadcast_within_limit(pieces, sum(grid.bytes for grid in grids)), grids)
+
+    def _in_each_grid(self, rows: DataFrame) -> DataFrame:
+        literals = (f"(double('{g.tile_m!r}'), {g.west}L, {g.east}L, {g.south}L, {g.north}L)" for g in self.grids)
+        grids = f"CAST(array({', '.join(literals)}) AS array<{_GRID_TYPE}>)"
+        grid = f"{grids}[0]" if len(self.grids) == 1 else f"explode({grids})"
+        return rows.selectExpr("*", f"{grid} AS grid").selectExpr("*", "grid.tile_m")
 
     def place_points(self, points: DataFrame) -> DataFrame:
         """Give each row with a finite `x` and `y` its tile in every grid."""
-        return (
-            points.where(f"{is_finite('x')} AND {is_finite('y')}")
-            .selectExpr("*", f"explode({self.grids}.tile_m) AS tile_m")
-            .selectExpr("*", f"{tile_of('x')} AS tile_x", f"{tile_of('y')} AS tile_y")
-        )
+        located = self._in_each_grid(points.where(f"{is_finite('x')} AND {is_finite('y')}"))
+        return located.selectExpr("* EXCEPT (grid)", f"{tile_of('x')} AS tile_x", f"{tile_of('y')} AS tile_y")
 
     def place_shapes(self, shapes: DataFrame, grid_filter: str = "true") -> DataFrame:
         """Give each described shape the tiles that its bounding box touches within each grid's extent."""
@@ -82,8 +74,7 @@ class TileIndex:
             return f"explode(if({start} <= {stop}, sequence({start}, {stop}), NULL))"
 
         return (
-            shapes.selectExpr("*", f"explode({self.grids}) AS grid")
-            .selectExpr("*", "grid.tile_m")
+            self._in_each_grid(shapes)
             .where(grid_filter)
             .selectExpr("*", f"{tiles('min_x', 'max_x', 'west', 'east')} AS tile_x")
             .selectExpr("*", f"{tiles('min_y', 'max_y', 'south', 'north')} AS tile_y")
@@ -107,11 +98,6 @@ def describe_shapes(shapes: DataFrame, finest_m: float) -> DataFrame:
     )
 
 
-def shape_covers(x: str, y: str) -> str:
-    """SQL predicate over a described shape: it covers the point, boundary included."""
-    return f"({x} BETWEEN min_x AND max_x AND {y} BETWEEN min_y AND max_y AND (is_box OR {covers('shape', x, y)}))"
-
-
 def index_shapes(described: DataFrame, columns: list[str]) -> TileIndex:
     """Index described shapes, keeping `columns` with them."""
     pieces = (
@@ -122,34 +108,42 @@ def index_shapes(described: DataFrame, columns: list[str]) -> TileIndex:
     return TileIndex.build(pieces, "size(flatten(shape))")
 
 
-def tiled_edges(regions: DataFrame, finest_m: float) -> DataFrame:
-    """One row per edge `e` of each `polygon` and tile that it may touch; `step` counts its tiles along a tile row."""
-    keys = [*attributes(regions), "polygon"]
-    spans = (f"array_max(flatten(rings).{axis}) - array_min(flatten(rings).{axis})" for axis in "xy")
+def polygon_edges(regions: DataFrame, finest_m: float) -> DataFrame:
+    """One row per edge `e` of each `polygon`, with the tile size that fits its region."""
+    keys = [*attributes(regions), "tile_m"]
+    spans = (f"array_max({vertices('geom')}.{axis}) - array_min({vertices('geom')}.{axis})" for axis in "xy")
     tile_size = _tile_size(f"greatest({', '.join(spans)})", _REGION_SPAN_TILES, finest_m)
+    return (
+        regions.selectExpr("*", f"{tile_size} AS tile_m")
+        .selectExpr(*keys, "posexplode(geom.polygons) AS (polygon, rings)")
+        .selectExpr(*keys, "polygon", "explode(rings) AS ring")
+        .selectExpr(*keys, "polygon", f"inline(arrays_zip(ring, {successors('ring')})) AS (a, b)")
+        .where("a != b")
+        .selectExpr(*keys, "polygon", f"{edge('a', 'b')} AS e")
+    )
+
+
+def place_edges(edges: DataFrame) -> DataFrame:
+    """One row per edge and tile that it may touch; `step` counts its tiles along a row of tiles."""
 
     def x_at(y: str, if_level: str) -> str:
         share = f"try_divide(least(greatest({y}, e.y1), e.y2) - e.y1, e.y2 - e.y1)"
         return f"coalesce(e.x1 + {share} * (e.x2 - e.x1), {if_level})"
 
-    # The margin absorbs rounding: an edge may be listed for a tile that it misses, but never the other way round.
+    # The margin absorbs rounding: an edge may be listed for a tile that it misses, but never the other way about.
     margin = "tile_m * 1e-6"
     ends = f"{x_at(f'tile_y * tile_m - {margin}', 'e.x1')}, {x_at(f'(tile_y + 1D) * tile_m + {margin}', 'e.x2')}"
     columns = f"sequence({tile_of(f'least({ends}) - {margin}')}, {tile_of(f'greatest({ends}) + {margin}')})"
-    return (
-        regions.selectExpr(*attributes(regions), "posexplode(geom.polygons) AS (polygon, rings)")
-        .selectExpr(*keys, "rings", f"{tile_size} AS tile_m")
-        .selectExpr(*keys, "tile_m", "explode(rings) AS ring")
-        .selectExpr(*keys, "tile_m", f"inline(arrays_zip(ring, {successors('ring')})) AS (a, b)")
-        .where("a != b")
-        .selectExpr(*keys, "tile_m", f"{edge('a', 'b')} AS e")
-        .selectExpr("*", f"explode(sequence({tile_of('e.y1')}, {tile_of('e.y2')})) AS tile_y")
-        .selectExpr("*", f"posexplode({columns}) AS (step, tile_x)")
-    )
+    rows = edges.selectExpr("*", f"explode(sequence({tile_of('e.y1')}, {tile_of('e.y2')})) AS tile_y")
+    return rows.selectExpr("*", f"posexplode({columns}) AS (step, tile_x)")
 
 
 def index_regions(regions: DataFrame, finest_m: float) -> TileIndex:
-    """Cut regions into chips.
+    return TileIndex.build(cut_chips(polygon_edges(regions, finest_m)), "size(edges)")
+
+
+def cut_chips(edges: DataFrame) -> DataFrame:
+    """Cut polygons, given as their edges, into chips.
 
     A point is inside if a ray running east from it crosses an odd number of edges. A chip tests its own `edges`
     one by one. The edges further east form chains, and whether the ray crosses a chain an odd number of times
@@ -157,14 +151,14 @@ def index_regions(regions: DataFrame, finest_m: float) -> TileIndex:
     where a chain joins one of the chip's own edges, leave their height in `loose_ends`. Tiles wholly inside get a
     chip without edges, and tiles wholly outside get none.
     """
-    row = [*attributes(regions), "polygon", "tile_m", "tile_y"]
+    row = [*edges.drop("e").columns, "tile_y"]
     loose = (
         f"collect_list(if({tile_of(f'e.y{end}')} = tile_y AND {tile_of(f'e.x{end}')} > tile_x, e.y{end}, NULL))"
         for end in (1, 2)
     )
     from_east = f"OVER (PARTITION BY {', '.join(row)} ORDER BY tile_x DESC)"
-    chips = (
-        tiled_edges(regions, finest_m)
+    return (
+        place_edges(edges)
         .repartition(*row)
         .groupBy(*row, "tile_x")
         .agg(
@@ -183,10 +177,14 @@ def index_regions(regions: DataFrame, finest_m: float) -> TileIndex:
             *(f"if(filled_x = tile_x, {name}, array()) AS {name}" for name in ("edges", "loose_ends")),
         )
     )
-    return TileIndex.build(chips, "size(edges)")
+
+
+def chip_parity(x: str, y: str, counted: str = "true") -> str:
+    """SQL predicate over a chip: the ray from a point of its tile crosses an odd number of the `counted` edges."""
+    own = f"size(filter(edges, side -> {crosses_ray('side', x, y)} AND {counted}))"
+    return f"((entries + {own} + size(filter(loose_ends, height -> height <= {y}))) % 2 = 1)"
 
 
 def chip_covers(x: str, y: str) -> str:
     """SQL predicate over a chip: its polygon covers a point of its tile, boundary included."""
-    crossings = f"size(filter(edges, e -> {crosses_ray('e', x, y)})) + size(filter(loose_ends, h -> h <= {y}))"
-    return f"((entries + {crossings}) % 2 = 1 OR exists(edges, e -> {on_edge('e', x, y)}))"
+    return f"(size(edges) = 0 OR {chip_parity(x, y)} OR exists(edges, side -> {on_edge('side', x, y)}))"

@@ -1,12 +1,26 @@
 """Jobs over the listings of landing folders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline import storage
 from snowline.climate import ARCHIVE_YEARS, Period
+from snowline.functions import paths
+from snowline.functions.labels import recode
 from snowline.operators import landing
+from snowline.sources.download import download
+from snowline.sources.files import list_files
 from snowline.sources.inputs import read_input
 
 
+def source_manifest(
+    spark: SparkSession, input_dir: str, *, years: Period = ARCHIVE_YEARS, variable: str | None = None
+) -> DataFrame:
+    """The yearly cube files that each landing folder should hold."""
+    return landing.expected_files(read_input(spark, input_dir, "landed_files"), years, variable)
+
+
 def download_plan(
     spark: SparkSession, input_dir: str, *, years: Period = ARCHIVE_YEARS, variable: str | None = None
 ) -> DataFrame:
@@ -14,6 +28,27 @@ def download_plan(
     return landing.pending_files(read_input(spark, input_dir, "landed_files"), years, variable)
 
 
+def download_cubes(
+    spark: SparkSession,
+    folder: str,
+    url_templates: Mapping[str, str],
+    *,
+    years: Period = ARCHIVE_YEARS,
+    variable: str | None = None,
+    connections: int = 8,
+) -> DataFrame:
+    """Fetch the cubes that one landing folder lacks, and return each attempt with its `error`, if any.
+
+    `url_templates` gives the address of the families "weather" and "snow", with `{year}` for the year.
+    """
+    storage.touch(spark, f"{folder}/_STARTED")
+    this_folder = spark.sql("SELECT :path AS path", {"path": f"{folder}/"})
+    landed = list_files(spark, folder).selectExpr(f"{paths.file_name('path')} AS file_name")
+    missing = landing.expected_files(this_folder, years, variable).join(landed, "file_name", "anti")
+    url = f"replace({recode('family', url_templates)}, '{{year}}', string(year)) AS url"
+    return download(missing.selectExpr(url, "concat(folder, '/', file_name) AS path"), connections)
+
+
 def download_status(spark: SparkSession, input_dir: str, *, years: Period = ARCHIVE_YEARS) -> DataFrame:
     """How much of the expected archive has arrived, per landing folder and variable."""
     return landing.arrival_status(read_input(spark, input_dir, "landed_files"), years)

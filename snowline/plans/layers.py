@@ -4,10 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snowline.functions.geometry import UTM33, bounds_columns, count_columns
+from snowline.functions.geometry import UTM33, bounds_columns, count_columns, measures
 from snowline.operators import land as land_layer
 from snowline.operators import simplify
 from snowline.operators.population import DEMOGRAPHICS
+from snowline.operators.repair import make_valid
 from snowline.operators.zones import crs_verdicts, rejected_zones, usable_zones
 from snowline.runtime import materialize
 from snowline.sinks.geojson import polygon_layer
@@ -78,6 +79,16 @@ def load_zones(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return accepted.unionByName(rejected.drop("geom"), allowMissingColumns=True)
 
 
+def repair_zone_polygons(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the zones as topologically valid multipolygons. Returns them with what was done and their new measures."""
+    zones = read_input(spark, input_dir, "zones")
+    with Outputs(spark, output_dir) as outputs:
+        outputs.reject("zones", rejected_zones(zones))
+        repaired = outputs.table("valid_zones", make_valid(usable_zones(zones).drop("names"), "feature_id"))
+    area = f"if(size(geom.polygons) > 0, {measures('geom')}.area, 0) AS area_m2"
+    return repaired.selectExpr("* EXCEPT (geom)", *count_columns("geom"), area, "geom")
+
+
 def layer_crs_check(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
     """Count each layer's features by coordinate system. With `strict`, any but the grid's own is an error."""
     tables = (

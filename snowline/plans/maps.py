@@ -79,7 +79,7 @@ def change_map_endpoints(
     annual, land = _annual_and_land(spark, input_dir)
     with Outputs(spark, output_dir) as outputs:
         _report_unused_input(annual, land, outputs)
-        endpoints = archive.from_dated_files(annual, [*baseline, *latest])
+        endpoints = archive.from_files_of_years(annual, [*baseline, *latest])
         changes = materialize(LandMask(land).covers(_point_changes(endpoints, baseline, latest)))
         outputs.csv("change_map_endpoints", changes.drop("land_id"))
     return changes.select(*POINT_SERIES, "land_id", "diff_abs", "diff_rel")

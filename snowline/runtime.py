@@ -19,7 +19,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             # Grids compress to about two bytes a row, so even a small file is worth several tasks.
             "spark.sql.files.openCostInBytes": str(256 * 2**10),
             "spark.sql.files.maxPartitionBytes": str(32 * 2**20),
+            # Likewise, a few kilobytes of geometry or documents are a lot of work.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 2**10),
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
             **(settings or {}),
         }
     )
@@ -48,18 +52,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the size of a row in a hash table, with its texts but without the content of nested columns."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, sql_type in rows.dtypes if sql_type == "string")
+    return " + ".join([f"{48 + 8 * len(rows.columns)}L", *texts])
+
+
 def broadcast_within_limit(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and broadcast it only if its measured size is within the limit.
 
-    `row_bytes` is an SQL estimate of one row's size. Deciding before the join starts spares the large side a
-    shuffle. Beyond the limit this is an ordinary shuffle join, whose hot keys adaptive execution splits.
+    Deciding before the join starts spares the large side a shuffle. Beyond the limit this is an ordinary shuffle
+    join, whose hot keys adaptive execution splits. `rows` must have no array or map columns.
     """
     rows = materialize(rows)
-    return broadcast_within_limit(rows, rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
+    return broadcast_within_limit(rows, rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").first()[0])
 
 
 def task_count(spark: SparkSession) -> int:

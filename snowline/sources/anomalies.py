@@ -1,11 +1,13 @@
 """Published world anomaly series: ISO-8859-1 CSV files with a preamble and columns in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snowline.climate import ARCHIVE_YEARS
+from snowline.functions import paths
 from snowline.functions.labels import recode
 from snowline.functions.numbers import parse_decimal, parse_integer
 from snowline.functions.text import csv_fields, lines
+from snowline.sources.files import read_files
 
 PREAMBLE_LINES = 6
 MM_PER_INCH = 25.4
@@ -16,6 +18,13 @@ VALUE_COLUMNS = {"temperature": "Earth's surface (land and ocean)", "precipitati
 _HAS_COLUMNS = "coalesce(year_at >= 0 AND value_at >= 0, false)"
 
 
+def read_anomaly_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that are laid out as `<edition number>/<series>.csv`."""
+    edition = f"try_cast({paths.file_name(paths.folder('path'))} AS BIGINT) AS edition_id"
+    files = read_files(spark, folder).selectExpr(edition, f"{paths.stem('path')} AS series", "content")
+    return files.where("edition_id IS NOT NULL")
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     text = "decode(content, 'ISO-8859-1')"
     return (

@@ -13,7 +13,6 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions import quoted
@@ -22,6 +21,7 @@ from snowline.runtime import task_count
 from snowline.sources import netcdf
 from snowline.sources.files import list_files
 from snowline.sources.schemas import TABLES, ddl
+from snowline.storage import locate_in_task
 
 SHARE_BYTES = 128 * 2**20
 
@@ -142,14 +142,9 @@ def scan_cubes(
 
 def _decode_shares(decoder: Decoder, wanted: CubeRequest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for share in (row for batch in batches for row in batch.to_pylist()):
-        file_system, location = FileSystem.from_uri(arrow_location(share["path"]))
+        file_system, location = locate_in_task(share["path"])
         try:
             with file_system.open_input_file(location) as file:
                 yield from decoder(file, replace(wanted, **share))
         except (ValueError, KeyError) as error:
             raise ValueError(f"Cannot decode {share['path']}: {error!r}") from error
-
-
-def arrow_location(path: str) -> str:
-    """A Hadoop path in the form that Arrow's file systems take."""
-    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", path))

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `modificationTime`, `length` and binary `content` of every file below `folder`."""
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `size_bytes` and `modified_at` (UTC) of every file below `folder`. No content is read."""
     modified_at = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return _files(spark, folder).selectExpr("path", "length AS size_bytes", f"{modified_at} AS modified_at")
+    return read_files(spark, folder).selectExpr("path", "length AS size_bytes", f"{modified_at} AS modified_at")
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and UTF-8 `body` of every file below `folder`."""
-    return _files(spark, folder).selectExpr("path", "string(content) AS body")
+    return read_files(spark, folder).selectExpr("path", "string(content) AS body")

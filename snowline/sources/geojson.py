@@ -1,9 +1,11 @@
 """GeoJSON feature collections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions.geometry import LON_LAT, geometry, map_vertices, point
 from snowline.functions.text import json_document
+from snowline.sources.files import read_texts
+from snowline.sources.schemas import refuse_any
 
 SITE_PROPERTIES = "zone_code: string, name: string, population: int"
 
@@ -11,7 +13,7 @@ _COLLECTION = "struct<crs: variant, features: array<variant>>"
 
 
 def parse_collections(files: DataFrame) -> DataFrame:
-    """The `srid` and `features` of each file (path, body). Both say nothing for a broken file, whose list is null."""
+    """The `srid` and `features` of each file (path, body). A broken file has a null list."""
     crs_name = "try_variant_get(crs, '$.properties.name', 'string')"
     srid = rf"""CASE WHEN crs IS NULL OR is_variant_null(crs) OR endswith({crs_name}, 'CRS84') THEN {LON_LAT}
                      ELSE try_cast(regexp_extract({crs_name}, r'EPSG::(\d+)', 1) AS INT) END"""
@@ -54,3 +56,10 @@ def features(collections: DataFrame, properties: str = SITE_PROPERTIES) -> DataF
             f"if({is_known}, {geom}, NULL) AS geom",
         )
     )
+
+
+def read_land_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of a folder of GeoJSON files as land rows, with ids made from where each feature stands."""
+    collections = parse_collections(read_texts(spark, folder))
+    refuse_any(broken_collections(collections), "{path} is not a GeoJSON feature collection")
+    return features(collections).selectExpr("xxhash64(path, position) AS land_id", "geom")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snowline import storage
 from snowline.runtime import task_count
 from snowline.sources.annual_csv import read_annual_csv
+from snowline.sources.anomalies import read_anomaly_folder
 from snowline.sources.cube_files import scan_cubes
 from snowline.sources.files import list_files, read_texts
+from snowline.sources.geojson import read_land_folder
 from snowline.sources.schemas import TABLES, InvalidInput, require_columns
 
 # How to read an input that is a folder of raw files instead of a table.
@@ -16,6 +18,8 @@ _RAW_READERS = {
     "layer_files": read_texts,
     "series_files": read_texts,
     "landed_files": list_files,
+    "anomaly_files": read_anomaly_folder,
+    "land": read_land_folder,
 }
 
 

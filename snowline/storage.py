@@ -4,10 +4,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """A Hadoop path as an Arrow file system and location, for Python tasks, which have no JVM to ask."""
+    scheme, rest = re.fullmatch(r"(?s)(?:(\w+):)?(.*)", path).groups("file")
+    if scheme == "file":
+        return LocalFileSystem(), re.sub("^/+", "/", rest)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,12 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,16 +25,27 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def _struct(schema: str) -> StructType:
+    return StructType.fromDDL(ddl(TABLES[schema]) if schema in TABLES else schema)
+
+
+def _from_rows(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """An Arrow table from tuples. `schema` is DDL or the name of an input table."""
+    return _from_rows(to_arrow_schema(_struct(schema)), rows)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame from tuples. `schema` is DDL or the name of an input table."""
-    struct = StructType.fromDDL(ddl(TABLES[schema]) if schema in TABLES else schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(table(schema, rows), _struct(schema))
 
 
-def write_inputs(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
+    folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
-        frame(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+        pq.write_table(table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -38,29 +54,46 @@ def geom(*polygons: Sequence[Sequence[tuple]], srid: int | None = 25833) -> dict
     return {"polygons": [[[{"x": x, "y": y} for x, y in ring] for ring in rings] for rings in polygons], "srid": srid}
 
 
+def polygons_of(geometry: dict) -> list[list[list[tuple]]]:
+    return [[[(v["x"], v["y"]) for v in ring] for ring in rings] for rings in geometry["polygons"]]
+
+
 def box(west: float, south: float, east: float, north: float) -> list[tuple]:
     return [(west, south), (east, south), (east, north), (west, north), (west, south)]
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, in a fixed order."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
 
 
-def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
-    def key(value):
-        if isinstance(value, float):
-            return (2, 0) if math.isnan(value) else (1, float(f"{value:.9g}"))
-        return (0, 0) if value is None else (1, str(value) if isinstance(value, (list, dict)) else value)
+def read_parquet(path: Path) -> list[dict]:
+    return pq.read_table(path).to_pylist()
 
-    return sorted(map(tuple, rows), key=lambda row: [key(value) for value in row])
 
+def read_csv_output(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header that all part files of an output share, and their lines in order."""
+    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(folder.glob("part-*.csv"))]
+    (header,) = {tuple(part[0]) for part in parts}
+    return list(header), [line for part in parts for line in part[1:]]
 
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
-    return actual == expected
+
+def read_collections(folder: Path) -> list[dict]:
+    return [json.loads(part.read_text()) for part in sorted(folder.glob("part-*.json"))]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """Part files have unique names, so an unchanged set means that nothing was rewritten."""
+    return set(folder.rglob("part-*"))
+
+
+def _sorted(rows: pa.Table) -> pa.Table:
+    def key(column: pa.ChunkedArray):
+        if pa.types.is_nested(column.type):
+            return pa.array(map(str, column.to_pylist()), pa.string())
+        return pc.round(column, 6) if pa.types.is_floating(column.type) else column
+
+    keys = pa.table([key(column) for column in rows.columns], rows.column_names)
+    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in rows.column_names]))
 
 
 def _is_other_side_of_tie(column: str, row: dict) -> bool:
@@ -71,29 +104,34 @@ def _is_other_side_of_tie(column: str, row: dict) -> bool:
     return abs(abs(exact - row[column]) - 0.00005) <= 1e-9
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+def _differing(got: pa.ChunkedArray, want: pa.ChunkedArray) -> Iterable[int]:
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), want.cast(got.type).to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return np.flatnonzero(~close | (got.is_null().to_numpy() != want.is_null().to_numpy()))
+    return [] if got.equals(want) else (i for i, (a, b) in enumerate(zip(got.to_pylist(), want.to_pylist())) if a != b)
+
+
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     """The same rows in any order, with numbers equal to nine digits."""
-    found, wanted, columns = tuples(actual), _ordered(expected), actual.columns
-    for got, want in zip(found, wanted):
-        row = dict(zip(columns, got))
-        for column, a, b in zip(columns, got, want, strict=True):
-            assert _same(a, b) or _is_other_side_of_tie(column, row), f"{column}: got {got}, expected {want}"
-    assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
+    got, want = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    got, want = _sorted(got), _sorted(want if isinstance(want, pa.Table) else _from_rows(got.schema, want))
+    assert got.column_names == want.column_names, f"got {got.column_names}, expected {want.column_names}"
+    shared = min(len(got), len(want))
+    for name in got.column_names:
+        for index in _differing(got[name][:shared], want[name][:shared]):
+            found, wanted = (rows.slice(index, 1).to_pylist()[0] for rows in (got, want))
+            assert _is_other_side_of_tie(name, found), f"{name}: got {found} of {len(got)}, expected {wanted} of {len(want)}"
+    assert len(got) == len(want), f"got {len(got)} rows, expected {len(want)}"
 
 
 def query(sql: str, folder: str, **replacements: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`, some of which may be replaced."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
-            if path.stem not in replacements:
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(path.stem)
-        for name, table in replacements.items():
-            connection.register(name, table)
+        for name, rows in ({path.stem: path for path in Path(folder).glob("*.parquet")} | replacements).items():
+            if name in TABLES:
+                connection.register(name, pq.read_table(rows) if isinstance(rows, Path) else rows)
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str, **replacements: pa.Table) -> None:
-    expected = query(sql, folder, **replacements)
-    assert actual.columns == expected.column_names, f"got {actual.columns}, expected {expected.column_names}"
-    assert_rows(actual, tuples(expected))
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str, **replacements: pa.Table) -> None:
+    assert_rows(actual, query(sql, folder, **replacements))
