@@ -2,6 +2,8 @@
 
 from snowline.functions import let
 
+_SENTINEL = "end of the wrapped body"
+
 
 def lines(body: str) -> str:
     """The lines of a text with LF or CRLF line ends, blank ones included."""
@@ -26,6 +28,6 @@ def json_document(body: str, schema: str) -> str:
     A member of the wrong type is null on its own and does not spoil its siblings. Spark stops reading after the
     first value, so the body is wrapped together with a sentinel that is only reached if nothing follows it.
     """
-    wrapped = f"""try_parse_json(concat('[', {body}, ',"end"]'))"""
-    complete = "try_variant_get(parsed, '$[1]', 'string') = 'end'"
+    wrapped = f"""try_parse_json(concat('[', {body}, ',"{_SENTINEL}"]'))"""
+    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_SENTINEL}'"
     return let("parsed", wrapped, f"if({complete}, try_variant_get(parsed, '$[0]', '{schema}'), NULL)")

@@ -5,7 +5,7 @@ number of steps can therefore run all those steps alone and be exact in its core
 front by many steps, and later sweeps carry only the front and the points that are still empty.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count, product
 
 import numpy as np
@@ -49,11 +49,11 @@ def _sweep(points: DataFrame, reach_m: float, steps_done: int, steps: int) -> Da
         points.selectExpr("*", f"floor(x / {tile_m!r}D) = tile_x AND floor(y / {tile_m!r}D) = tile_y AS in_core")
         .repartition(task_count(points.sparkSession), "tile_x", "tile_y")
         .groupBy("tile_x", "tile_y")
-        .applyInPandas(partial(_sweep_tile, reach_m, range(steps_done + 1, steps_done + steps + 1)), _SCHEMA)
+        .applyInPandas(lambda tile: _sweep_tile(tile, reach_m, range(steps_done + 1, steps_done + steps + 1)), _SCHEMA)
     )
 
 
-def _sweep_tile(reach_m: float, steps: range, tile: pd.DataFrame) -> pd.DataFrame:
+def _sweep_tile(tile: pd.DataFrame, reach_m: float, steps: range) -> pd.DataFrame:
     value = tile["value"].to_numpy(float, copy=True)
     filled_in = tile["fill_round"].to_numpy(float, copy=True)
     was_empty = np.isnan(filled_in)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
 
-from tests.support import INF, NAN, box, geom
+from tests.support import INF, NAN, box, data_folder, geom, write_inputs
 
 Y = 6_600_000
 POINTS = [(x, Y + y) for x, y in product(range(-3000, 6001, 1500), range(0, 4501, 1500))]
@@ -161,3 +161,11 @@ def anomaly_files(_: Random):
 def build(seed: int = 7) -> dict[str, list[tuple]]:
     makers = [grid_daily, grid_annual, grid_slabs, pop_cells, zones, land, landed_files, series_files, areas]
     return {make.__name__: list(make(Random(seed))) for make in (*makers, projection_documents, anomaly_files)}
+
+
+def input_folder(kind: str, tmp_path_factory) -> str:
+    """A folder with the "sample" tables, the "odd" ones, or "empty" ones."""
+    if kind == "sample":
+        return data_folder("sf0.01")
+    tables = {name: rows if kind == "odd" else [] for name, rows in build().items()}
+    return write_inputs(tmp_path_factory.mktemp(kind), **tables)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snowline.functions.geometry import GEOMETRY_TYPE
 from snowline.sources.schemas import TABLES, ddl
 
 NAN, INF = math.nan, math.inf
@@ -54,6 +55,11 @@ def geom(*polygons: Sequence[Sequence[tuple]], srid: int | None = 25833) -> dict
     return {"polygons": [[[{"x": x, "y": y} for x, y in ring] for ring in rings] for rings in polygons], "srid": srid}
 
 
+def layer(spark: SparkSession, shapes: Iterable[Sequence], key: str = "id") -> DataFrame:
+    """Shapes, each a list of polygons, numbered from 0."""
+    return frame(spark, f"{key} long, geom {GEOMETRY_TYPE}", [(i, geom(*shape)) for i, shape in enumerate(shapes)])
+
+
 def polygons_of(geometry: dict) -> list[list[list[tuple]]]:
     return [[[(v["x"], v["y"]) for v in ring] for ring in rings] for rings in geometry["polygons"]]
 
@@ -125,11 +131,11 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
 
 
 def query(sql: str, folder: str, **replacements: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the tables in `folder`, some of which may be replaced."""
+    """Run DuckDB SQL over the tables in `folder`, and any given ones, which take their place."""
     with duckdb.connect() as connection:
-        for name, rows in ({path.stem: path for path in Path(folder).glob("*.parquet")} | replacements).items():
-            if name in TABLES:
-                connection.register(name, pq.read_table(rows) if isinstance(rows, Path) else rows)
+        stored = {path.stem: pq.read_table(path) for path in Path(folder).glob("*.parquet") if path.stem in TABLES}
+        for name, rows in (stored | replacements).items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

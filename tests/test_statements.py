@@ -8,7 +8,7 @@ import pytest
 
 from snowline import plans, statements, streaming
 from tests import odd_tables
-from tests.support import assert_matches_sql, data_folder, write_inputs
+from tests.support import assert_matches_sql
 
 MODULES = [
     importlib.import_module(module.name)
@@ -25,10 +25,7 @@ JOBS = {
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def folder(request, spark, tmp_path_factory):
-    if request.param == "sample":
-        return data_folder("sf0.01")
-    tables = {name: rows if request.param == "odd" else [] for name, rows in odd_tables.build().items()}
-    return write_inputs(tmp_path_factory.mktemp(request.param), **tables)
+    return odd_tables.input_folder(request.param, tmp_path_factory)
 
 
 @pytest.fixture(scope="module")
