@@ -28,7 +28,8 @@ class Logit:
         """
         features = list(bin_widths)
         centres = (f"rint({name} / {width!r}D) * {width!r}D AS {name}" for name, width in bin_widths.items())
-        bins = materialize(cases.groupBy(*exprs(*centres)).agg(*exprs(f"avg({outcome}) AS label", "count(*) AS weight")))
+        pooled = exprs(f"avg({outcome}) AS label", "count(*) AS weight")
+        bins = materialize(cases.groupBy(*exprs(*centres)).agg(*pooled))
         if bins.isEmpty():
             return cls(0.0, dict.fromkeys(features, 0.0))
         solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE)

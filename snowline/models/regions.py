@@ -29,10 +29,9 @@ class RegionModel:
     @classmethod
     def fit(cls, points: DataFrame, region_count: int = 6) -> "RegionModel":
         """Find `region_count` non-empty regions, or one per distinct climate if there are fewer."""
-        spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in NORMALS)
-        count, means, scales = points.selectExpr(
-            "count(*)", f"array({', '.join(f'coalesce(avg({name}), 0)' for name in NORMALS)})", f"array({', '.join(spreads)})"
-        ).first()
+        averages = ", ".join(f"coalesce(avg({name}), 0)" for name in NORMALS)
+        spreads = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in NORMALS)
+        count, means, scales = points.selectExpr("count(*)", f"array({averages})", f"array({spreads})").first()
         model = cls(means, scales)
         if not count:
             return replace(model, centres=[means])
@@ -74,7 +73,7 @@ class RegionModel:
         return sorted(regions.collect(), key=lambda region: (region.temperature, region.low))
 
     def _without_empty_regions(self, points: DataFrame, region_count: int) -> "RegionModel":
-        """K-means may end with too few regions. Split mixed ones between two of their members until there are enough."""
+        """K-means may end with too few regions. Split mixed ones between two members until there are enough."""
         regions = self._occupied(points)
         mixed = next((region for region in regions if region.low != region.high and len(regions) < region_count), None)
         others = [self.centres[region.region - 1] for region in regions if region is not mixed]

@@ -8,6 +8,7 @@ from snowline.climate import METRICS, NEW_NORMAL, Period
 from snowline.functions import exprs, quoted
 from snowline.functions.numbers import finite, is_finite, present
 from snowline.functions.paths import final_year
+from snowline.operators.groups import aggregate_structs
 from snowline.runtime import broadcast_if_small
 
 ANNUAL_KEY = ["year", "type", "x", "y"]
@@ -78,7 +79,8 @@ def audit_files(annual: DataFrame) -> DataFrame:
 
 def one_row_per_key(annual: DataFrame) -> DataFrame:
     """Settle repeats: the file that sorts last wins, and within it the greatest value."""
-    return annual.groupBy(*ANNUAL_KEY).agg(*exprs(f"max(struct(file_name, {present('value')} AS value)).value AS value"))
+    winner = f"max(struct(file_name, {present('value')} AS value))"
+    return aggregate_structs(annual, ANNUAL_KEY, f"{winner}.value AS value")
 
 
 def yearly_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,7 +75,8 @@ def _neighbours(x: np.ndarray, y: np.ndarray, is_target: np.ndarray, reach_m: fl
     stride = row.max() + 2
     buckets = pd.DataFrame({"bucket": column * stride + row, "source": np.arange(len(x))})
     targets = buckets[is_target].rename(columns={"source": "target"})
-    around = pd.concat(targets.assign(bucket=targets["bucket"] + i * stride + j) for i, j in product((-1, 0, 1), repeat=2))
+    shifts = [east * stride + north for east, north in product((-1, 0, 1), repeat=2)]
+    around = pd.concat(targets.assign(bucket=targets["bucket"] + shift) for shift in shifts)
     source, target = around.merge(buckets, on="bucket")[["source", "target"]].to_numpy().T
     close = np.hypot(x[source] - x[target], y[source] - y[target]) <= reach_m
     return source[close], target[close]

@@ -3,12 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snowline.functions import exprs
 from snowline.runtime import broadcast_if_small, materialize
 
 
+def aggregate_structs(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group and aggregate where an SQL aggregate is the `min` or `max` of a struct, for which Spark has to sort.
+
+    With a hash of the keys in front, that sort rarely needs to compare whole rows.
+    """
+    hashed = rows.groupBy(*exprs(f"xxhash64({', '.join(keys)}) AS key_hash", *keys))
+    return hashed.agg(*exprs(*aggregates)).drop("key_hash")
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The `columns` of each group's first row by the ascending SQL expressions in `order`, nulls first.
 
@@ -16,9 +24,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     terms = (term if term in columns else f"{term} AS order_{position}" for position, term in enumerate(order))
     fields = ", ".join(dict.fromkeys([*terms, *columns]))
-    # Spark sorts to aggregate a struct. With a hash as first key, the sort rarely has to compare whole rows.
-    groups = rows.groupBy(*exprs(f"xxhash64({', '.join(keys)})", *keys))
-    best = groups.agg(F.expr(f"min(struct({fields})) AS best"))
+    best = aggregate_structs(rows, keys, f"min(struct({fields})) AS best")
     return best.selectExpr(*keys, *(f"best.{name}" for name in columns))
 
 

@@ -25,10 +25,10 @@ def latest_readings(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*READING_KEY).agg(*exprs(*values, "max(received_at) AS received_at"))
 
 
-def _by_variable(template: str, names: str) -> str:
-    """A generator of one row per variable, holding its name and `template` with the name put in."""
-    rows = ", ".join(f"'{name}', {template.format(name)}" for name in VARIABLES)
-    return f"stack({len(VARIABLES)}, {rows}) AS (variable, {names})"
+def _by_variable(column: str) -> str:
+    """A generator that turns the columns named after the variables into rows of `variable` and `column`."""
+    rows = ", ".join(f"'{name}', {name}" for name in VARIABLES)
+    return f"stack({len(VARIABLES)}, {rows}) AS (variable, {column})"
 
 
 def coverage(daily: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def coverage(daily: DataFrame) -> DataFrame:
     histogram = (
         days.groupBy("year", "x", "y")
         .agg(*exprs(*(f"{distinct_days(f'{present(name)} IS NOT NULL')} AS {name}" for name in VARIABLES)))
-        .selectExpr("year", _by_variable("{}", "valid_days"))
+        .selectExpr("year", _by_variable("valid_days"))
         .groupBy("year", "variable", "valid_days")
         .agg(*exprs("count(*) AS points"))
     )
@@ -115,7 +115,7 @@ def yearly_quantiles(daily: DataFrame, accuracy: int = 2000) -> DataFrame:
     return (
         daily.groupBy(*exprs("year(time) AS year"))
         .agg(*exprs(*summaries))
-        .selectExpr("year", _by_variable("{}", "summary"))
+        .selectExpr("year", _by_variable("summary"))
         .where("summary.n > 0")
         .selectExpr("year", "variable", "summary.n AS value_count", *estimates)
     )
@@ -131,7 +131,8 @@ def month_subtotals(deliveries: DataFrame) -> DataFrame:
             *exprs(
                 "count_if(NOT is_late) AS on_time_count",
                 "count_if(is_late) AS late_count",
-                *(f"{total}({value}) AS {total}_{name}" for name, value in on_time.items() for total in ("sum", "count")),
+                *(f"sum({value}) AS sum_{name}" for name, value in on_time.items()),
+                *(f"count({value}) AS count_{name}" for name, value in on_time.items()),
             )
         )
     )

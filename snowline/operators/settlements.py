@@ -16,17 +16,17 @@ _BLOCK_M = 64000
 
 def settlements(cells: DataFrame, min_population: int = MIN_POPULATION) -> DataFrame:
     """Every cell with at least `min_population`, with the smallest id, size and top cell of its settlement."""
-    rows = usable_cells(cells.where(f"population >= {min_population:d}").select("cell_id", "population", "geom"))
+    populous = cells.where(f"population >= {min_population:d}")
+    rows = usable_cells(populous.groupBy("cell_id", "geom").agg(*exprs("max(population) AS population")))
 
     # Cells with the very same geometry act through one owner, so that copies never pair up with each other.
     shapes = materialize(rows.groupBy("geom").agg(*exprs("min(cell_id) AS owner")))
     owned = materialize(
         rows.join(shapes, "geom").selectExpr("cell_id", "population", "owner", "geom.polygons[0][0][0] AS place")
     )
-    members = owned.groupBy("cell_id").agg(*exprs("max(population) AS population", "min(owner) AS node"))
-    parts_of_one_cell = (
-        owned.join(members, "cell_id").where("node != owner").selectExpr("node AS a", "owner AS b", "place.*").distinct()
-    )
+    members = materialize(owned.groupBy("cell_id").agg(*exprs("max(population) AS population", "min(owner) AS node")))
+    further_shapes = owned.join(members, "cell_id").where("node != owner")
+    parts_of_one_cell = further_shapes.selectExpr("node AS a", "owner AS b", "place.*").distinct()
 
     components = connected_components(touching_shapes(shapes, "owner").union(parts_of_one_cell), _BLOCK_M)
     labelled = members.join(components, "node", "left").selectExpr(

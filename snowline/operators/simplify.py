@@ -30,7 +30,8 @@ def thin_rings(layer: DataFrame, key: str, tolerance_m: float = TOLERANCE_M) ->
         .repartition(task_count(layer.sparkSession), *ring_key)
     )
     marked = rings.mapInArrow(partial(_mark_kept, tolerance_m), f"{rings.schema.toNullable().toDDL()}, kept array<int>")
-    return marked.selectExpr(*ring_key, "size(ring) AS vertex_count", "kept", "transform(kept, i -> ring[i - 1]) AS ring")
+    thinned = "transform(kept, position -> element_at(ring, position)) AS ring"
+    return marked.selectExpr(*ring_key, "size(ring) AS vertex_count", "kept", thinned)
 
 
 def assemble_shapes(rings: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from snowline.climate import SKI_DAY_CM, SNOW_DAY_CM
 from snowline.functions import exprs
 from snowline.functions.numbers import present
+from snowline.operators.groups import aggregate_structs
 from snowline.operators.readings import READING_KEY
 
 _IS_SNOWY = f"snow_depth > {SNOW_DAY_CM}"
@@ -14,20 +15,17 @@ _IS_SKIABLE = f"snow_depth > {SKI_DAY_CM}"
 def winters(readings: DataFrame) -> DataFrame:
     """Each point's winters, which run from July to June and are named by the year in which they end."""
     peak = "max(struct(snow_depth AS depth, -unix_date(time) AS earliness))"
-    return (
-        readings.where("snow_depth IS NOT NULL")
-        .groupBy(*exprs("x", "y", "year(time) + if(month(time) > 6, 1, 0) AS winter"))
-        .agg(
-            *exprs(
-                "count(*) AS reading_count",
-                f"count_if({_IS_SNOWY}) AS snow_days",
-                f"count_if({_IS_SKIABLE}) AS ski_days",
-                f"min(time) FILTER (WHERE {_IS_SNOWY}) AS first_snow",
-                f"max(time) FILTER (WHERE {_IS_SNOWY}) AS last_snow",
-                f"{peak}.depth AS peak_depth",
-                f"date_from_unix_date(-{peak}.earliness) AS peak_date",
-            )
-        )
+    winter = "year(time) + if(month(time) > 6, 1, 0) AS winter"
+    return aggregate_structs(
+        readings.where("snow_depth IS NOT NULL").selectExpr("*", winter),
+        ["x", "y", "winter"],
+        "count(*) AS reading_count",
+        f"count_if({_IS_SNOWY}) AS snow_days",
+        f"count_if({_IS_SKIABLE}) AS ski_days",
+        f"min(time) FILTER (WHERE {_IS_SNOWY}) AS first_snow",
+        f"max(time) FILTER (WHERE {_IS_SNOWY}) AS last_snow",
+        f"{peak}.depth AS peak_depth",
+        f"date_from_unix_date(-{peak}.earliness) AS peak_date",
     )
 
 

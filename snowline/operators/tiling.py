@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from snowline.functions import exprs
 from snowline.functions.geometry import bounds_columns, crosses_ray, edge, on_edge, outlines, successors, vertices
 from snowline.functions.numbers import is_finite
-from snowline.runtime import broadcast_within_limit, materialize, row_bytes
+from snowline.runtime import broadcast_within_limit, materialize, row_bytes, task_count
 
 TILE = ["tile_m", "tile_x", "tile_y"]
 SHAPE_COLUMNS = ["min_x", "min_y", "max_x", "max_y", "shape", "is_box"]
@@ -159,7 +159,7 @@ def cut_chips(edges: DataFrame) -> DataFrame:
     from_east = f"OVER (PARTITION BY {', '.join(row)} ORDER BY tile_x DESC)"
     return (
         place_edges(edges)
-        .repartition(*row)
+        .repartition(task_count(edges.sparkSession), *row)
         .groupBy(*row, "tile_x")
         .agg(
             *exprs(

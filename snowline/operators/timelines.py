@@ -94,7 +94,9 @@ def fallback_summary(series: DataFrame) -> DataFrame:
     )
 
 
-def snow_odds(readings: DataFrame, ranked: DataFrame, periods: Sequence[Period] = (OLD_NORMAL, NEW_NORMAL)) -> DataFrame:
+def snow_odds(
+    readings: DataFrame, ranked: DataFrame, periods: Sequence[Period] = (OLD_NORMAL, NEW_NORMAL)
+) -> DataFrame:
     """How often each zone was white in each period, from the readings of one calendar day."""
     depths = readings.where("snow_depth IS NOT NULL").selectExpr("year(time) AS year", "x", "y", "snow_depth")
     matches = points_in_shapes(depths, ranked.select("zone_code", "rank", "geom"))
@@ -134,7 +136,10 @@ def area_means(annual: DataFrame, zones: DataFrame, land: DataFrame) -> DataFram
         .groupBy("zone_code", "type", "year")
         .agg(
             *exprs(
-                "count(*) AS value_count", "avg(value) AS mean_value", "min(value) AS min_value", "max(value) AS max_value"
+                "count(*) AS value_count",
+                "avg(value) AS mean_value",
+                "min(value) AS min_value",
+                "max(value) AS max_value",
             )
         )
     )

@@ -6,7 +6,10 @@ by then, so a window or an array over a series holds no more rows than the calen
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snowline.climate import BASELINE_DECADE, LATEST_DECADE, OLD_NORMAL, Period
 from snowline.functions import exprs
@@ -78,21 +81,29 @@ def linear_trends(series: DataFrame, keys: Sequence[str], fitted_year: int = LAT
 def robust_trends(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The Theil-Sen slope and Kendall's tau of every series with at least two years.
 
-    The slopes between years exist only as an array within the series' one row; they are never shuffled.
+    The slopes between years never become rows. They exist only in one NumPy array per series.
     """
-    onward = "transform(slice(years, i + 2, size(years)), b -> (b.value - a.value) / (b.year - a.year))"
-    median = "(slopes[int((size(slopes) - 1) / 2)] + slopes[int(size(slopes) / 2)]) / 2"
+    summarise = F.pandas_udf(_summarise_slopes, "median double, rising long, falling long")
     return (
         series.groupBy(*keys)
         .agg(*exprs("sort_array(collect_list(struct(year, value))) AS years"))
         .where("size(years) >= 2")
-        .selectExpr("*", f"sort_array(flatten(transform(years, (a, i) -> {onward}))) AS slopes")
+        .withColumn("slopes", summarise("years.year", "years.value"))
         .selectExpr(
             *keys,
             "size(years) AS year_count",
-            f"10 * ({median}) AS slope_per_decade",
-            "bigint(size(filter(slopes, slope -> slope > 0))) AS rising_pairs",
-            "bigint(size(filter(slopes, slope -> slope < 0))) AS falling_pairs",
+            "10 * slopes.median AS slope_per_decade",
+            "slopes.rising AS rising_pairs",
+            "slopes.falling AS falling_pairs",
+            "2 * (slopes.rising - slopes.falling) / (size(years) * (size(years) - 1L)) AS tau",
         )
-        .selectExpr("*", "2 * (rising_pairs - falling_pairs) / (year_count * (year_count - 1L)) AS tau")
     )
+
+
+def _summarise_slopes(all_years: pd.Series, all_values: pd.Series) -> pd.DataFrame:
+    def summary(years: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
+        lags = range(1, len(years))
+        slopes = np.concatenate([(values[lag:] - values[:-lag]) / (years[lag:] - years[:-lag]) for lag in lags])
+        return np.median(slopes, overwrite_input=True), np.sum(slopes > 0), np.sum(slopes < 0)
+
+    return pd.DataFrame(map(summary, all_years, all_values), columns=["median", "rising", "falling"])

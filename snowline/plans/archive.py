@@ -40,7 +40,8 @@ def annual_upsert(
 
     merged = table.read()
     touched = merged.where(years.holds()).join(changes.drop("value"), ANNUAL_KEY, "left")
-    return touched.unionByName(merged.where(f"NOT {years.holds()}"), allowMissingColumns=True).fillna({"action": "kept"})
+    untouched = merged.where(f"NOT {years.holds()}")
+    return touched.unionByName(untouched, allowMissingColumns=True).fillna({"action": "kept"})
 
 
 def annual_csv_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

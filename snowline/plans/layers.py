@@ -48,14 +48,15 @@ def load_population_gml(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def load_boundary_gml(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load zone and county boundaries from GML pages into two tables. Returns both, with counts in place of geometry."""
+    """Load zones and counties from GML pages into two tables. Returns both, with counts in place of geometry."""
     with Outputs(spark, output_dir) as outputs:
         zones, counties = stage_boundaries(read_gml_pages(input_dir, outputs), outputs)
     return zones.union(counties).selectExpr("* EXCEPT (geom)", "geom.srid", *count_columns("geom"))
 
 
 def _collections(spark: SparkSession, input_dir: str) -> DataFrame:
-    return geojson.parse_collections(read_documents(spark, input_dir, "layer_files").where("endswith(path, '.geojson')"))
+    files = read_documents(spark, input_dir, "layer_files")
+    return geojson.parse_collections(files.where("endswith(path, '.geojson')"))
 
 
 def load_geojson_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,5 +124,6 @@ def simplify_land_outlines(
     land = land_layer.usable_land(read_input(spark, input_dir, "land"))
     rings = materialize(simplify.thin_rings(land, "land_id", tolerance_m))
     with Outputs(spark, output_dir) as outputs:
-        outputs.geojson("land_outlines", polygon_layer(simplify.assemble_shapes(rings, "land_id"), "land_id", ["land_id"]))
+        shapes = simplify.assemble_shapes(rings, "land_id")
+        outputs.geojson("land_outlines", polygon_layer(shapes, "land_id", ["land_id"]))
     return rings.drop("ring")

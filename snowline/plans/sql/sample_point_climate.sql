@@ -5,7 +5,9 @@ WITH normals AS (
     WHERE type = 'temperature' AND isfinite(value) AND year BETWEEN 1991 AND 2020
     GROUP BY x, y
 ), nearest AS (
-    SELECT zone_code, point_type, grid_x, grid_y, round(sqrt((x - grid_x) ^ 2 + (y - grid_y) ^ 2), 3) AS distance_m, normal
+    SELECT
+        zone_code, point_type, grid_x, grid_y,
+        round(sqrt((x - grid_x) ^ 2 + (y - grid_y) ^ 2), 3) AS distance_m, normal
     FROM zone_sample_points LEFT JOIN normals ON round(sqrt((x - grid_x) ^ 2 + (y - grid_y) ^ 2), 3) <= 3000
     QUALIFY row_number() OVER (PARTITION BY zone_code, point_type ORDER BY distance_m, grid_y, grid_x) = 1
 )

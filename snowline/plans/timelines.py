@@ -9,6 +9,8 @@ from snowline.plans.maps import read_land_changes
 from snowline.plans.population import read_exclusive_cells, read_ranked_cells
 from snowline.runtime import materialize
 from snowline.sinks.outputs import Outputs
+from snowline.sources.cube_files import Selection
+from snowline.sources.cubes import open_cubes
 from snowline.sources.inputs import read_input
 
 ZONE_OUTPUT = "municipalities"
@@ -77,10 +79,11 @@ def christmas_eve_snow(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, month: int = 12, day: int = 24
 ) -> DataFrame:
     """Each zone's snow depth on one calendar day of every year, from the raw snow cubes."""
-    slabs = read_input(spark, input_dir, "grid_slabs")
+    source = open_cubes(spark, input_dir)
+    that_day = Selection(["snow_depth"], calendar_day=(month, day))
     with Outputs(spark, output_dir) as outputs:
-        outputs.reject("snow_files", cubes.yearless_snow_files(slabs))
-        depths = cubes.snow_on_calendar_day(slabs, month, day)
+        outputs.reject("snow_files", cubes.yearless_snow_files(source.contents()))
+        depths = cubes.values_of_own_year(source.slabs(cubes.IS_DATED_SNOW_FILE, that_day))
         snapshot = materialize(timelines.zone_snapshots(depths, read_ranked_cells(spark, input_dir)))
         outputs.csv(f"snow_on_{month:02d}_{day:02d}", snapshot, order=["year", "zone_code"])
     return snapshot

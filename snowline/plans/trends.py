@@ -19,6 +19,14 @@ def _zone_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return series_lines(read_documents(spark, input_dir, "series_files"))
 
 
+def _zone_years(spark: SparkSession, input_dir: str) -> DataFrame:
+    return yearly_values(_zone_lines(spark, input_dir), ZONE_SERIES)
+
+
+def _point_years(spark: SparkSession, input_dir: str) -> DataFrame:
+    return yearly_values(read_input(spark, input_dir, "grid_annual"), POINT_SERIES)
+
+
 def load_series_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the per-zone CSV files into one table, and set unreadable lines aside."""
     files = read_documents(spark, input_dir, "series_files")
@@ -60,22 +68,22 @@ def zone_change_rankings(spark: SparkSession, input_dir: str, *, count: int = 10
 
 def zone_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each zone's years as departures from its own normal, and ranked."""
-    return trends.departures(yearly_values(_zone_lines(spark, input_dir), ZONE_SERIES), ZONE_SERIES)
+    return trends.departures(_zone_years(spark, input_dir), ZONE_SERIES)
 
 
 def zone_robust_trends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each zone's trends, estimated so that single freak years cannot distort them."""
-    return trends.robust_trends(yearly_values(_zone_lines(spark, input_dir), ZONE_SERIES), ZONE_SERIES)
+    return trends.robust_trends(_zone_years(spark, input_dir), ZONE_SERIES)
 
 
 def point_trends(spark: SparkSession, input_dir: str) -> DataFrame:
     """The linear trend of every grid point and metric over all years."""
-    return trends.linear_trends(yearly_values(read_input(spark, input_dir, "grid_annual"), POINT_SERIES), POINT_SERIES)
+    return trends.linear_trends(_point_years(spark, input_dir), POINT_SERIES)
 
 
 def rolling_decade_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean of the last ten years as it stood in every year, against the baseline, at every grid point."""
-    return trends.rolling_decades(yearly_values(read_input(spark, input_dir, "grid_annual"), POINT_SERIES), POINT_SERIES)
+    return trends.rolling_decades(_point_years(spark, input_dir), POINT_SERIES)
 
 
 def record_years(spark: SparkSession, input_dir: str) -> DataFrame:

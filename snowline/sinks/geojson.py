@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowline import storage
 from snowline.functions import let
 from snowline.functions.geometry import COORDINATE_DECIMALS, LON_LAT, UTM33, closed, map_rings, point
 from snowline.functions.numbers import rounded
@@ -28,7 +29,9 @@ def _position(vertex: str) -> str:
     return f"array({rounded(f'{vertex}.x', COORDINATE_DECIMALS)}, {rounded(f'{vertex}.y', COORDINATE_DECIMALS)})"
 
 
-def _layer(rows: DataFrame, feature_id: str, properties: Sequence[str], kind: str, coordinates: str, srid: int) -> Layer:
+def _layer(
+    rows: DataFrame, feature_id: str, properties: Sequence[str], kind: str, coordinates: str, srid: int
+) -> Layer:
     shape = let("c", coordinates, f"if(c[0] IS NULL, NULL, named_struct('type', '{kind}', 'coordinates', c))")
     feature = f"""named_struct('type', 'Feature', 'id', {feature_id},
                                'properties', struct({', '.join(properties)}), 'geometry', {shape})"""
@@ -50,6 +53,7 @@ def polygon_layer(rows: DataFrame, feature_id: str, properties: Sequence[str], s
 
 def write_layer(layer: Layer, path: str, page_bytes: int = PAGE_BYTES) -> None:
     """Replace a layer. Features are dealt by hash into files of about `page_bytes`; a small layer is one file."""
+    storage.refuse_foreign_files(layer.features.sparkSession, path)
     features = materialize(layer.features)
     page_count = features.selectExpr(f"coalesce(sum(octet_length(feature)), 0) div {page_bytes:d} + 1").first()[0]
     pages = [F.expr(f"pmod(xxhash64(feature), {page_count})")] if page_count > 1 else []

@@ -3,14 +3,19 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from snowline import storage
 from snowline.functions.numbers import present
 from snowline.runtime import fresh_folder, task_count
 from snowline.sinks.geojson import Layer, write_layer
 
+# A write replaces the whole output, replaces only the folders that it has rows for, or adds to the output.
+Mode = Literal["replace", "replace_partitions", "append"]
+
 _CONCURRENT_WRITES = 8
 
 
@@ -44,7 +49,7 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame, by: Sequence[str] = (), mode: str = "replace") -> DataFrame:
+    def table(self, name: str, rows: DataFrame, by: Sequence[str] = (), mode: Mode = "replace") -> DataFrame:
         """Write a Parquet table now, as in `write_table`, and return what it then holds."""
         path = self.path(f"{name}.parquet")
         write_table(rows, path, by, mode)
@@ -65,13 +70,11 @@ class Outputs:
         self._pending.append(self._pool.submit(inheritable_thread_target(self.spark)(write)))
 
 
-def _writer(rows: DataFrame, by: Sequence[str], mode: str):
-    save_mode, scope = {
-        "replace": ("overwrite", "static"),
-        "replace_partitions": ("overwrite", "dynamic"),
-        "append": ("append", "static"),
-    }[mode]
-    writer = rows.write.mode(save_mode).option("partitionOverwriteMode", scope)
+def _writer(rows: DataFrame, path: str, by: Sequence[str], mode: Mode) -> DataFrameWriter:
+    if mode == "replace":
+        storage.refuse_foreign_files(rows.sparkSession, path)
+    scope = "dynamic" if mode == "replace_partitions" else "static"
+    writer = rows.write.mode("append" if mode == "append" else "overwrite").option("partitionOverwriteMode", scope)
     return writer.partitionBy(*by) if by else writer
 
 
@@ -80,12 +83,9 @@ def _clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *by) if by else rows
 
 
-def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), mode: str = "replace") -> None:
-    """Write Parquet with one folder per value of `by`.
-
-    `mode` is "replace" for the whole table, "replace_partitions" for only the folders written, or "append".
-    """
-    _writer(_clustered(rows, by), by, mode).parquet(path)
+def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), mode: Mode = "replace") -> None:
+    """Write Parquet with one folder per value of `by`."""
+    _writer(_clustered(rows, by), path, by, mode).parquet(path)
 
 
 def write_csv(
@@ -94,7 +94,7 @@ def write_csv(
     by: Sequence[str] = (),
     order: Sequence[str] = (),
     columns: Sequence[str] = (),
-    mode: str = "replace",
+    mode: Mode = "replace",
 ) -> None:
     """Write one headered CSV output per value of `by`; an output is a folder of part files, in `order` if given.
 
@@ -111,6 +111,6 @@ def write_csv(
         f"replace(string({present(name)}), 'Infinity', 'inf') AS {name}" if sql_type == "double" else name
         for name, sql_type in rows.dtypes
     )
-    _writer(rows.selectExpr(*fields), by, mode).csv(
+    _writer(rows.selectExpr(*fields), path, by, mode).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -4,10 +4,11 @@ Tasks get paths, not contents. A large file is cut into shares that different ta
 hands over one time step at a time, so neither a task nor a batch ever holds a whole cube.
 """
 
+import io
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 from typing import BinaryIO
 
@@ -23,85 +24,106 @@ from snowline.sources.files import list_files
 from snowline.sources.schemas import TABLES, ddl
 from snowline.storage import locate_in_task
 
-SHARE_BYTES = 128 * 2**20
+SHARE_BYTES = 32 * 2**20
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
-SLAB_SCHEMA = pa.schema(
-    (name, _ARROW_TYPES.get(sql_type, pa.list_(pa.float64()))) for name, sql_type in TABLES["grid_slabs"].items()
-)
+_BUFFER_BYTES = 2**16
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
+}
+SLAB_SCHEMA = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in TABLES["grid_slabs"].items())
 
 
 @dataclass(frozen=True)
-class CubeRequest:
-    """What one task wants from a file.
-
-    A decoder must return exactly its share of the file. It may use the rest to skip reading; the scan applies
-    those limits again in any case.
-    """
+class Selection:
+    """Which slabs are wanted: some variables, an inclusive time range, one (month, day) of every year, or all."""
 
     variables: Sequence[str] | None = None
-    start: datetime | None = None
-    end: datetime | None = None
-    path: str = ""
-    share: int = 0
-    share_count: int = 1
-
-    def share_of(self, piece_count: int) -> range:
-        """Which of a file's pieces, such as its time steps, belong to this task."""
-        return range(piece_count * self.share // self.share_count, piece_count * (self.share + 1) // self.share_count)
+    start: datetime = datetime.min
+    end: datetime = datetime.max
+    calendar_day: tuple[int, int] | None = None
+
+    @property
+    def condition(self) -> str:
+        """The selection as an SQL predicate over slabs."""
+        time, terms = decoded_time(), ["true"]
+        if self.variables is not None:
+            terms.append(f"variable IN ({quoted(*self.variables) or 'NULL'})")
+        if (self.start, self.end) != (datetime.min, datetime.max):
+            terms.append(f"{time} BETWEEN TIMESTAMP_NTZ '{self.start}' AND TIMESTAMP_NTZ '{self.end}'")
+        if self.calendar_day:
+            month, day = self.calendar_day
+            terms.append(f"month({time}) = {month:d} AND day({time}) = {day:d}")
+        return " AND ".join(terms)
 
     def wants_variable(self, name: str) -> bool:
         return self.variables is None or name in self.variables
 
     def wants_time(self, offset: int, units: str) -> bool:
-        match = re.fullmatch(TIME_UNITS, units)
-        if not match or not (self.start or self.end):
+        """False only for a step that certainly fails `condition`, so that a decoder need not read it."""
+        try:
+            unit, epoch = re.fullmatch(TIME_UNITS, units).groups()
+            time = datetime.fromisoformat(epoch) + timedelta(**{unit: offset})
+        except (AttributeError, ValueError, OverflowError):
             return True
-        epoch = datetime.fromisoformat(match[2])
-        first, last = ((moment - epoch).total_seconds() for moment in (self.start or datetime.min, self.end or datetime.max))
-        return first <= offset * SECONDS_PER_UNIT[match[1]] <= last
+        return self.start <= time <= self.end and self.calendar_day in (None, (time.month, time.day))
+
+
+@dataclass(frozen=True)
+class Share:
+    """One task's part of a file."""
+
+    path: str
+    number: int
+    count: int
+
+    def of(self, piece_count: int) -> range:
+        """Which of the file's pieces, such as its time steps, belong to this share."""
+        return range(piece_count * self.number // self.count, piece_count * (self.number + 1) // self.count)
 
 
-Decoder = Callable[[BinaryIO, CubeRequest], Iterable[pa.RecordBatch]]
+# A decoder gives exactly its share of a file, as batches of SLAB_SCHEMA. It may use the selection to read less;
+# the scan applies the selection in any case.
+Decoder = Callable[[BinaryIO, Share, Selection], Iterable[pa.RecordBatch]]
 
 
-def decode_arrow(file: BinaryIO, request: CubeRequest) -> Iterator[pa.RecordBatch]:
+def decode_arrow(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
     """Slabs kept in an Arrow IPC file, which keeps their original path, packing and repeats."""
     reader = pa.ipc.open_file(file)
-    return map(reader.get_batch, request.share_of(reader.num_record_batches))
+    return map(reader.get_batch, share.of(reader.num_record_batches))
 
 
-def decode_netcdf(file: BinaryIO, request: CubeRequest) -> Iterator[pa.RecordBatch]:
-    """Slabs of every NetCDF variable over time and the two map axes, whose names may be in either case."""
-    variables = netcdf.open_variables(file)
-    for name, variable in variables.items():
-        axes = [dimension.lower() for dimension in variable.dimensions]
-        if axes not in (["time", "y", "x"], ["time", "x", "y"]) or not request.wants_variable(name):
+def decode_netcdf(file: BinaryIO, share: Share, selection: Selection) -> Iterator[pa.RecordBatch]:
+    """Slabs of every NetCDF variable over time and the two map axes."""
+    for name, cube in netcdf.open_cubes(file).items():
+        if not selection.wants_variable(name):
             continue
-        time, x, y = (variables[variable.dimensions[axes.index(axis)]] for axis in ("time", "x", "y"))
-        offsets, units = _whole_offsets(time.values(), time.attributes["units"])
-        xs, ys = x.values().astype(float), y.values().astype(float)
+        offsets, units = _whole_offsets(cube.time.values(), cube.time.attributes["units"])
+        xs, ys = cube.x.values().astype(float), cube.y.values().astype(float)
         row_starts = np.arange(len(ys) + 1, dtype=np.int32) * len(xs)
         constants = {
-            "path": request.path,
+            "path": share.path,
             "variable": name,
             "time_units": units,
-            "fill_value": _number(variable, "_FillValue", "missing_value"),
-            "scale_factor": _number(variable, "scale_factor"),
-            "add_offset": _number(variable, "add_offset"),
+            "fill_value": cube.data.number("_FillValue", "missing_value"),
+            "scale_factor": cube.data.number("scale_factor"),
+            "add_offset": cube.data.number("add_offset"),
         }
         columns = {column: [value] * len(ys) for column, value in constants.items()}
         columns |= {"y": ys, "xs": pa.ListArray.from_arrays(row_starts, np.tile(xs, len(ys)))}
-        for step in request.share_of(len(offsets)):
-            if request.wants_time(offsets[step], units):
-                grid = variable.read(step).astype(float)
-                raw = pa.ListArray.from_arrays(row_starts, (grid if axes[1] == "y" else grid.T).ravel())
+        for step in share.of(len(offsets)):
+            if selection.wants_time(offsets[step], units):
+                raw = pa.ListArray.from_arrays(row_starts, cube.grid(step).astype(float).ravel())
                 yield pa.record_batch(columns | {"time_offset": [offsets[step]] * len(ys), "raw": raw}, SLAB_SCHEMA)
 
 
-def _number(variable: netcdf.Variable, *attributes: str) -> float | None:
-    found = (variable.attributes[name] for name in attributes if name in variable.attributes)
-    return next((float(np.ravel(value)[0]) for value in found), None)
+def decode_netcdf_header(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
+    """Only `path` and `variable`, once per cube. A file without any cube gives a null variable."""
+    if share.number == 0:
+        names = list(netcdf.open_cubes(file)) or [None]
+        yield pa.RecordBatch.from_pylist([{"path": share.path, "variable": name} for name in names], SLAB_SCHEMA)
 
 
 def _whole_offsets(offsets: np.ndarray, units: str) -> tuple[list[int], str]:
@@ -116,35 +138,31 @@ def scan_cubes(
     spark: SparkSession,
     folder: str,
     decoder: Decoder = decode_netcdf,
+    selection: Selection = Selection(),
     *,
-    suffix: str = ".nc",
-    variables: Sequence[str] | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    files: str = "endswith(path, '.nc')",
     share_bytes: int = SHARE_BYTES,
 ) -> DataFrame:
-    """The slabs of the files below `folder`, optionally only of some variables and an inclusive time range."""
-    slabs = (
+    """The selected slabs of those files below `folder` whose `path` meets the condition `files`."""
+    return (
         list_files(spark, folder)
-        .where(f"endswith(path, {quoted(suffix)})")
-        .selectExpr("path", f"size_bytes div {share_bytes:d} + 1 AS share_count")
-        .selectExpr("*", "explode(sequence(0, share_count - 1)) AS share")
-        .repartition(task_count(spark), "path", "share")
-        .mapInArrow(partial(_decode_shares, decoder, CubeRequest(variables, start, end)), ddl(TABLES["grid_slabs"]))
+        .where(files)
+        .selectExpr("path", f"size_bytes div {share_bytes:d} + 1 AS count")
+        .selectExpr("*", "explode(sequence(0, count - 1)) AS number")
+        .repartition(task_count(spark))
+        .mapInArrow(partial(_decode_shares, decoder, selection), ddl(TABLES["grid_slabs"]))
+        .where(selection.condition)
     )
-    if variables is not None:
-        slabs = slabs.where(slabs["variable"].isin(*variables))
-    for comparison, moment in ((">=", start), ("<=", end)):
-        if moment:
-            slabs = slabs.where(f"{decoded_time()} {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'")
-    return slabs
 
 
-def _decode_shares(decoder: Decoder, wanted: CubeRequest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for share in (row for batch in batches for row in batch.to_pylist()):
-        file_system, location = locate_in_task(share["path"])
+def _decode_shares(
+    decoder: Decoder, selection: Selection, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for share in (Share(**row) for batch in batches for row in batch.to_pylist()):
+        file_system, location = locate_in_task(share.path)
         try:
-            with file_system.open_input_file(location) as file:
-                yield from decoder(file, replace(wanted, **share))
+            # Headers and axes are read in many small pieces, each of which would be a request to an object store.
+            with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as file:
+                yield from decoder(file, share, selection)
         except (ValueError, KeyError) as error:
-            raise ValueError(f"Cannot decode {share['path']}: {error!r}") from error
+            raise ValueError(f"Cannot decode {share.path}: {error!r}") from error

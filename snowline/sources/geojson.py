@@ -31,12 +31,10 @@ def features(collections: DataFrame, properties: str = SITE_PROPERTIES) -> DataF
     A point becomes a single ring of one vertex, and heights are dropped. Types other than Point, Polygon and
     MultiPolygon leave both geometry columns null.
     """
-
-    def coordinates(depth: int) -> str:
-        nested = f"try_variant_get(feature, '$.geometry.coordinates', '{'array<' * depth}double{'>' * depth}')"
-        return f"{'array(' * (4 - depth)}{nested}{')' * (4 - depth)}"
-
-    positions = f"CASE kind WHEN 'Point' THEN {coordinates(1)} WHEN 'Polygon' THEN {coordinates(3)} ELSE {coordinates(4)} END"
+    coordinates = "try_variant_get(feature, '$.geometry.coordinates', '{}')".format
+    positions = f"""CASE kind WHEN 'Point' THEN array(array(array({coordinates("array<double>")})))
+                              WHEN 'Polygon' THEN array({coordinates("array<array<array<double>>>")})
+                              ELSE {coordinates("array<array<array<array<double>>>>")} END"""
     geom = geometry(map_vertices(positions, point("get(v, 0)", "get(v, 1)")), "srid")
     is_known = "kind IN ('Point', 'Polygon', 'MultiPolygon')"
     return (

@@ -41,7 +41,8 @@ def broken_pages(pages: DataFrame) -> DataFrame:
 def _ring(element: str) -> str:
     """The vertices of a ring element; null unless its list is made of pairs of numbers."""
     tokens = rf"regexp_extract_all({element}.`gml:LinearRing`.`gml:posList`, r'\S+', 0)"
-    pairs = f"transform(slice(numbers, 1, int(size(numbers) / 2)), (n, i) -> {point('numbers[2 * i]', 'numbers[2 * i + 1]')})"
+    xs, ys = (f"filter(numbers, (n, i) -> i % 2 = {parity})" for parity in (0, 1))
+    pairs = f"zip_with({xs}, {ys}, (x, y) -> {point('x', 'y')})"
     is_paired = "size(numbers) > 0 AND size(numbers) % 2 = 0 AND forall(numbers, n -> n IS NOT NULL)"
     return let("numbers", f"transform({tokens}, token -> {parse_decimal('token')})", f"if({is_paired}, {pairs}, NULL)")
 

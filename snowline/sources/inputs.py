@@ -27,17 +27,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def raw_folder(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The input's folder of raw files, or None if the input is a table."""
+    if storage.exists(spark, table_path(folder, name)):
+        return None
+    if name in _RAW_READERS and storage.exists(spark, f"{folder}/{name}"):
+        return f"{folder}/{name}"
+    raise InvalidInput(f"{folder} holds no input named {name}")
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of `<folder>/<name>.parquet`, or else of the raw files in `<folder>/<name>`.
 
     A missing column is an error. Read as nulls, it would turn into yearly sums and counts of zero.
     """
-    if storage.exists(spark, table_path(folder, name)):
-        rows = spark.read.parquet(table_path(folder, name))
-    elif name in _RAW_READERS and storage.exists(spark, f"{folder}/{name}"):
-        rows = _RAW_READERS[name](spark, f"{folder}/{name}")
+    if raw := raw_folder(spark, folder, name):
+        rows = _RAW_READERS[name](spark, raw)
     else:
-        raise InvalidInput(f"{folder} holds no input named {name}")
+        rows = spark.read.parquet(table_path(folder, name))
     require_columns(rows, TABLES[name], name)
     stored = dict(rows.dtypes)
     return rows.selectExpr(

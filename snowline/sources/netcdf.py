@@ -1,15 +1,14 @@
-"""Open a NetCDF file as a dictionary of variables that can be read in pieces.
+"""Open the cubes of a NetCDF file, to be read one time step at a time.
 
 The classic formats (CDF-1, CDF-2 and CDF-5) are a short header followed by plain arrays, and are read here by
 seeking. NetCDF-4 files are HDF5 containers and need the optional `h5netcdf` package on the executors.
 """
 
-import io
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -29,11 +28,41 @@ class Variable:
     def values(self) -> np.ndarray:
         return np.array([self.read(index) for index in range(self.shape[0])])
 
+    def number(self, *names: str) -> float | None:
+        """The value of the first of these attributes that the variable has."""
+        return next((float(np.ravel(self.attributes[name])[0]) for name in names if name in self.attributes), None)
 
-def open_variables(file: BinaryIO) -> dict[str, Variable]:
+
+@dataclass(frozen=True)
+class Cube:
+    """A variable over time and the map, with its three axes."""
+
+    data: Variable
+    time: Variable
+    x: Variable
+    y: Variable
+
+    def grid(self, step: int) -> np.ndarray:
+        """The stored values of one time step, with a row per `y`."""
+        values = self.data.read(step)
+        return values if self.data.dimensions[1].lower() == "y" else values.T
+
+
+def open_cubes(file: BinaryIO) -> dict[str, Cube]:
+    """The file's cubes by name. Axis names may be in either case, and the map axes in either order."""
+    variables = _open_variables(file)
+    cubes = {}
+    for name, variable in variables.items():
+        axes = {dimension.lower(): dimension for dimension in variable.dimensions}
+        if list(axes) in (["time", "y", "x"], ["time", "x", "y"]):
+            cubes[name] = Cube(variable, **{axis: variables[dimension] for axis, dimension in axes.items()})
+    return cubes
+
+
+def _open_variables(file: BinaryIO) -> dict[str, Variable]:
     magic = file.read(4)
     if magic in (b"CDF\x01", b"CDF\x02", b"CDF\x05"):
-        return _ClassicHeader(file, version=magic[3]).variables()
+        return _ClassicFile(file, version=magic[3]).variables()
     if magic != b"\x89HDF":
         raise ValueError("not a NetCDF file")
     try:
@@ -46,7 +75,26 @@ def open_variables(file: BinaryIO) -> dict[str, Variable]:
     }
 
 
-class _ClassicHeader:
+class _Entry(NamedTuple):
+    """What a classic header says of one variable. The unlimited dimension has the length 0."""
+
+    dimensions: tuple[str, ...]
+    shape: tuple[int, ...]
+    attributes: dict[str, Any]
+    dtype: np.dtype
+    start: int
+
+    @property
+    def is_interleaved(self) -> bool:
+        """Variables along the unlimited dimension are stored together, record by record."""
+        return self.shape[:1] == (0,)
+
+    @property
+    def slice_bytes(self) -> int:
+        return math.prod(self.shape[1:]) * self.dtype.itemsize
+
+
+class _ClassicFile:
     def __init__(self, file: BinaryIO, version: int):
         self._file = file
         self._count_bytes = 8 if version == 5 else 4
@@ -56,29 +104,21 @@ class _ClassicHeader:
         record_count = self._count()
         dimensions = list(self._named_list(self._count).items())
         _file_attributes = self._named_list(self._attribute)
-        entries = self._named_list(self._variable_entry)
-
-        # Variables along the unlimited dimension, whose length is given as 0, are interleaved record by record.
-        shapes = {name: [dimensions[index][1] for index in entry[0]] for name, entry in entries.items()}
-        slice_bytes = {name: math.prod(shapes[name][1:]) * entry[2].itemsize for name, entry in entries.items()}
-        interleaved = [slice_bytes[name] for name, shape in shapes.items() if shape[:1] == [0]]
-        record_bytes = sum(size + (-size % 4 if len(interleaved) > 1 else 0) for size in interleaved)
-        if interleaved and record_count == 256**self._count_bytes - 1:
-            # A file that was written as a stream leaves its number of records to be told from its length.
-            first_record = min(entries[name][3] for name, shape in shapes.items() if shape[:1] == [0])
-            record_count = (self._file.seek(0, io.SEEK_END) - first_record) // record_bytes
-
-        variables = {}
-        for name, (indexes, attributes, dtype, start) in entries.items():
-            stride = record_bytes if shapes[name][:1] == [0] else slice_bytes[name]
-            shape = tuple(length or record_count for length in shapes[name])
-            read = partial(self._slice, start, stride, dtype, shape[1:])
-            variables[name] = Variable(tuple(dimensions[index][0] for index in indexes), shape, attributes, read)
-        return variables
-
-    def _slice(self, start: int, stride: int, dtype: np.dtype, shape: tuple[int, ...], index: int) -> np.ndarray:
-        self._file.seek(start + stride * index)
-        return np.frombuffer(self._bytes(math.prod(shape) * dtype.itemsize), dtype).reshape(shape)
+        entries = self._named_list(partial(self._entry, dimensions))
+
+        sizes = [entry.slice_bytes for entry in entries.values() if entry.is_interleaved]
+        record_bytes = sum(size + (-size % 4 if len(sizes) > 1 else 0) for size in sizes)
+
+        def variable(entry: _Entry) -> Variable:
+            read = partial(self._slice, entry, record_bytes if entry.is_interleaved else entry.slice_bytes)
+            shape = tuple(length or record_count for length in entry.shape)
+            return Variable(entry.dimensions, shape, entry.attributes, read)
+
+        return {name: variable(entry) for name, entry in entries.items()}
+
+    def _slice(self, entry: _Entry, stride: int, index: int) -> np.ndarray:
+        self._file.seek(entry.start + stride * index)
+        return np.frombuffer(self._bytes(entry.slice_bytes), entry.dtype).reshape(entry.shape[1:])
 
     def _bytes(self, size: int) -> bytes:
         data = self._file.read(size)
@@ -107,8 +147,8 @@ class _ClassicHeader:
         data = self._padded(self._count() * dtype.itemsize)
         return data.decode(errors="replace").rstrip("\0") if dtype.kind == "S" else np.frombuffer(data, dtype)
 
-    def _variable_entry(self) -> tuple[list[int], dict[str, Any], np.dtype, int]:
-        dimension_indexes = [self._count() for _ in range(self._count())]
-        attributes, dtype = self._named_list(self._attribute), self._dtype()
-        _size = self._count()
-        return dimension_indexes, attributes, dtype, self._integer(self._offset_bytes)
+    def _entry(self, dimensions: list[tuple[str, int]]) -> _Entry:
+        axes = [dimensions[self._count()] for _ in range(self._count())]
+        attributes, dtype, _size = self._named_list(self._attribute), self._dtype(), self._count()
+        names, lengths = tuple(name for name, _ in axes), tuple(length for _, length in axes)
+        return _Entry(names, lengths, attributes, dtype, self._integer(self._offset_bytes))

@@ -23,7 +23,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def series_lines(files: DataFrame) -> DataFrame:
     """The lines of `files` (path, body) that hold a type, a four-digit year and a possibly missing value."""
-    value = f"CASE fields[2] WHEN 'inf' THEN {INFINITY} WHEN '-inf' THEN -{INFINITY} ELSE {parse_decimal('fields[2]')} END"
+    value = f"""CASE fields[2] WHEN 'inf' THEN {INFINITY} WHEN '-inf' THEN -{INFINITY}
+                               ELSE {parse_decimal("fields[2]")} END"""
     return (
         _data_lines(files)
         .where(_ACCEPTED)

@@ -44,6 +44,17 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    """Fail unless `folder` is absent or holds only what Spark writes, so that replacing it loses nobody's files."""
+    if count(spark, folder, "[^_.]*") > count(spark, folder, "{part-*,*=*}"):
+        raise FileExistsError(f"{folder} holds files that are not an earlier output; choose another output folder")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import READING_KEY
 from snowline.operators.timelines import best_cell_values
 from snowline.plans.population import read_ranked_cells
-from snowline.runtime import broadcast_if_small, materialize
+from snowline.runtime import broadcast_if_small
 from snowline.streaming.feed import Feed, StreamJob
 from snowline.streaming.log import BatchLog
 
@@ -20,12 +20,6 @@ def _with_decade(rows: DataFrame, date: str = "time") -> DataFrame:
     return rows.selectExpr("*", f"year({date}) - year({date}) % 10 AS decade")
 
 
-def _same_days(logged: DataFrame, batch: DataFrame) -> DataFrame:
-    """The logged rows of the days that a batch touches."""
-    days = ["decade", "time"]
-    return logged.join(broadcast_if_small(batch.select(*days).distinct()), days, "semi")
-
-
 def stream_annual_metrics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
@@ -59,13 +53,13 @@ def stream_snow_cover(
     would let one wild reading ruin its day's sum for good.
     """
     job = StreamJob(spark, "live_snow_cover", output_dir)
-    depths = _with_decade(job.open(input_dir, "grid_daily", feed).select(*_DELIVERY_KEY, "snow_depth"))
-    log = BatchLog.like(depths, job.state_path("depths"), "decade")
+    depths = job.open(input_dir, "grid_daily", feed).select(*_DELIVERY_KEY, "snow_depth")
+    log = BatchLog.like(depths, job.state_path("depths"), "time")
     days = job.table(_with_decade(snow.daily_cover(log.read())), "decade")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         stored = log.write(batch, batch_id)
-        days.upsert(_with_decade(snow.daily_cover(_same_days(log.read(), stored))), ["time"])
+        days.upsert(_with_decade(snow.daily_cover(log.read_dates_of(stored))), ["time"])
 
     job.for_each_batch(depths, recount)
     return days.read().drop("decade")
@@ -79,19 +73,18 @@ def stream_monthly_close(
     Lateness follows from a delivery's own `received_at`, so it does not depend on how files fall into batches.
     """
     job = StreamJob(spark, "closed_months", output_dir)
-    deliveries = _with_decade(job.open(input_dir, "grid_daily", feed))
-    seen = BatchLog.like(deliveries, job.state_path("seen"), "decade")
-    late = BatchLog.like(deliveries.drop("decade"), job.outputs.path("late_readings.parquet"))
-    subtotals = BatchLog.like(readings.month_subtotals(seen.read()), job.state_path("subtotals"))
+    deliveries = job.open(input_dir, "grid_daily", feed)
+    seen = BatchLog.like(deliveries, job.state_path("seen"), "time")
+    late = BatchLog.like(deliveries, job.outputs.path("late_readings.parquet"), "time")
+    subtotals = BatchLog.like(readings.month_subtotals(deliveries), job.state_path("subtotals"), "month_start")
     months = job.table(_with_decade(readings.close_months(subtotals.read()), "month_start"), "decade")
 
     def close(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        earlier = _same_days(seen.read().where(f"batch < {batch_id}"), batch)
+        earlier = seen.read_dates_of(batch).where(f"batch < {batch_id}")
         new = seen.write(batch.dropDuplicates(_DELIVERY_KEY).join(earlier, _DELIVERY_KEY, "anti"), batch_id)
-        late.write(new.where(readings.IS_LATE).drop("decade"), batch_id)
+        late.write(new.where(readings.IS_LATE), batch_id)
         touched = subtotals.write(readings.month_subtotals(new), batch_id)
-        totals = readings.close_months(subtotals.read().join(touched, "month_start", "semi"))
+        totals = readings.close_months(subtotals.read_dates_of(touched))
         months.upsert(_with_decade(totals, "month_start"), ["month_start"])
 
     job.for_each_batch(deliveries, close)

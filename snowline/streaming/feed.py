@@ -53,7 +53,8 @@ class StreamJob:
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Run until all files that are there now have been taken in."""
-        writer.option("checkpointLocation", self.state_path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+        query = writer.trigger(availableNow=True).start(checkpointLocation=self.state_path("checkpoint"))
+        query.awaitTermination()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         self.drain(stream.writeStream.outputMode("update").foreachBatch(handle))

@@ -10,28 +10,39 @@ from snowline.sinks.outputs import write_table
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Parquet with a folder per batch, optionally split further `by` some columns.
+    """Parquet with a folder per batch. A repeated batch replaces its own folder.
 
     A state store would have to hold and checkpoint every key for ever. Here history costs only its compressed
-    size and is never rewritten. A repeated batch replaces its own folder.
+    size and is never rewritten.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    by: tuple[str, ...] = ()
+    date_column: str
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, *by: str) -> "BatchLog":
-        storage.touch(rows.sparkSession, f"{path}/_STARTED")
-        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), by)
+    def like(cls, rows: DataFrame, path: str, date_column: str) -> "BatchLog":
+        """A log for rows with the columns of `rows`, to be looked up by `date_column`."""
+        storage.make_folder(rows.sparkSession, path)
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), date_column)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""
         folder = f"{self.path}/batch={batch_id}"
-        write_table(rows, folder, self.by)
+        write_table(rows.sortWithinPartitions(self.date_column), folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """All batches, with their number in `batch`."""
         return self.spark.read.schema(f"{self.schema}, batch long").parquet(self.path)
+
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """What all batches hold for the dates that occur in `rows`.
+
+        The calendar bounds that list of dates. As a literal filter it reaches the sorted files, so that Parquet
+        skips the pages of all other days.
+        """
+        dates = rows.selectExpr(f"collect_set({self.date_column})").first()[0]
+        literals = ", ".join(f"DATE '{date}'" for date in dates)
+        return self.read().where(f"{self.date_column} IN ({literals or 'NULL'})")

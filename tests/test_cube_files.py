@@ -1,5 +1,6 @@
 """Binary cube files: NetCDF, Arrow, a caller's own decoder, and fetching."""
 
+import io
 import json
 import math
 from datetime import datetime
@@ -13,10 +14,10 @@ from snowline.climate import Period
 from snowline.operators.cubes import decode_slabs, step_summaries
 from snowline.plans.cubes import convert_cubes_to_annual
 from snowline.plans.landing import download_cubes
-from snowline.sources.cube_files import SLAB_SCHEMA, decode_arrow, scan_cubes
+from snowline.sources.cube_files import SLAB_SCHEMA, Selection, Share, decode_arrow, decode_netcdf, scan_cubes
 from snowline.statements import statement
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, records, write_inputs
+from tests.support import assert_matches_sql, assert_rows, read_parquet, records, write_inputs
 
 TYPE_CODES = {"int16": 3, "int32": 4, "float32": 5, "float64": 6}
 
@@ -93,19 +94,24 @@ def depths(steps):
 
 @pytest.mark.parametrize(
     "layout",
-    [{}, {"x": "X", "y": "Y", "version": 2, "unlimited": "time"}, {"transposed": True, "version": 5, "unlimited": "time"}],
+    [
+        {},
+        {"x": "X", "y": "Y", "version": 2, "unlimited": "time"},
+        {"transposed": True, "version": 5, "unlimited": "time"},
+    ],
 )
 def test_netcdf_read_in_shares(spark, tmp_path, layout):
     (tmp_path / "sd 100%_2018.nc").write_bytes(snow_cube(**layout))
     (tmp_path / "notes.txt").write_text("not a cube")
-    slabs = scan_cubes(spark, str(tmp_path), variables=["snow_depth"], share_bytes=150)
+    slabs = scan_cubes(spark, str(tmp_path), selection=Selection(["snow_depth"]), share_bytes=150)
     assert_rows(decode_slabs(slabs).select("time", "x", "y", "value"), depths(range(4)))
 
 
 def test_netcdf_time_range_is_inclusive(spark, tmp_path):
     (tmp_path / "sd_2018.nc").write_bytes(snow_cube())
-    slabs = scan_cubes(spark, str(tmp_path), start=datetime(2018, 12, 24, 6), end=datetime(2018, 12, 25, 6))
-    assert_rows(decode_slabs(slabs).where("variable != 'age'").select("time", "x", "y", "value"), depths([1, 2]))
+    two_days = Selection(["snow_depth"], datetime(2018, 12, 24, 6), datetime(2018, 12, 25, 6))
+    slabs = scan_cubes(spark, str(tmp_path), selection=two_days)
+    assert_rows(decode_slabs(slabs).select("time", "x", "y", "value"), depths([1, 2]))
 
 
 @pytest.mark.parametrize("content", [snow_cube()[:-30], b"<html>"], ids=["cut off", "error page"])
@@ -116,10 +122,20 @@ def test_a_broken_cube_is_named(spark, tmp_path, content):
         scan_cubes(spark, str(tmp_path)).count()
 
 
+def test_a_decoder_skips_what_is_not_selected():
+    christmas_eve = Selection(["snow_depth"], calendar_day=(12, 24))
+    (batch,) = decode_netcdf(io.BytesIO(snow_cube()), Share("sd_2018.nc", 0, 1), christmas_eve)
+    assert batch["raw"].to_pylist() == PACKED[1].tolist()
+
+
 def test_conversion_straight_from_netcdf_files(spark, tmp_path):
     (tmp_path / "grid_slabs").mkdir()
-    (tmp_path / "grid_slabs/sd_2018.nc").write_bytes(snow_cube())
-    annual = convert_cubes_to_annual(spark, str(tmp_path)).where("x = -500 AND y = 30")
+    for name in ("sd_2018.nc", "sd_2018_fixed.nc", "grid2020_2018.nc"):
+        (tmp_path / "grid_slabs" / name).write_bytes(snow_cube())
+    (tmp_path / "grid_slabs/sd_2019.nc").write_bytes(classic_netcdf({}, {}))
+    annual = convert_cubes_to_annual(spark, str(tmp_path), str(tmp_path)).where("x = -500 AND y = 30")
+    reasons = {row["reason"] for row in read_parquet(tmp_path / "rejected/cube_files.parquet")}
+    assert reasons == {"lacks rr and tg", "lacks snow_depth"}
     expected = [("snow_depth", 28), ("ski_days", 2), ("snow_days", 3)]
     assert_rows(annual.select("output_name", "type", "value"), [("snow_depth_sd_2018.csv", *row) for row in expected])
 
@@ -129,19 +145,19 @@ def test_arrow_files_keep_odd_slabs(spark, tmp_path):
     rows = pa.Table.from_pylist([dict(zip(SLAB_SCHEMA.names, slab)) for slab in slabs], SLAB_SCHEMA)
     with pa.ipc.new_file(tmp_path / "all.arrow", SLAB_SCHEMA) as writer:
         writer.write_table(rows, max_chunksize=20)
-    scanned = scan_cubes(spark, str(tmp_path), decode_arrow, suffix=".arrow", share_bytes=9000)
+    scanned = scan_cubes(spark, str(tmp_path), decode_arrow, files="path LIKE '%.arrow'", share_bytes=9000)
     folder = write_inputs(tmp_path / "tables", grid_slabs=slabs)
     assert_matches_sql(step_summaries(scanned), statement("cube_step_summaries"), folder)
 
 
 def test_limits_apply_to_a_decoder_that_ignores_them(spark, tmp_path):
-    def decode_json(file, request):
-        slab = {"path": request.path, "time_units": "days since 2000-01-01", "y": 0, "xs": [1], "raw": [math.pi]}
+    def decode_json(file, share, _):
+        slab = {"path": share.path, "time_units": "days since 2000-01-01", "y": 0, "xs": [1], "raw": [math.pi]}
         yield pa.RecordBatch.from_pylist([slab | entry for entry in json.load(file)], SLAB_SCHEMA)
 
     entries = [{"variable": name, "time_offset": offset} for name in ("tg", "rr") for offset in (0, 1)]
     (tmp_path / "cube.json").write_text(json.dumps(entries))
-    slabs = scan_cubes(spark, str(tmp_path), decode_json, suffix=".json", variables=["rr"], start=datetime(2000, 1, 2))
+    slabs = scan_cubes(spark, str(tmp_path), decode_json, Selection(["rr"], start=datetime(2000, 1, 2)), files="true")
     assert_rows(slabs.select("variable", "time_offset"), [("rr", 1)])
 
 

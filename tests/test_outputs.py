@@ -119,7 +119,7 @@ def test_sample_points_stay_thirteen_on_a_rerun(spark, tmp_path):
 
 def test_conversion_outputs_and_rejects(spark, odd, tmp_path):
     annual = cubes.convert_cubes_to_annual(spark, odd, str(tmp_path))
-    outputs = [read_csv_output(folder) for folder in tmp_path.glob("grid_annual/path=*/file_name=*")]
+    outputs = [read_csv_output(folder) for folder in tmp_path.glob("converted/path=*/file_name=*")]
     assert len(outputs) == annual.select("path", "output_name").distinct().count()
     assert all(header == ["year", "type", "x", "y", "value"] for header, _ in outputs)
     assert sum(len(lines) for _, lines in outputs) == annual.count()
@@ -195,3 +195,11 @@ def test_large_layers_are_paged_and_empty_ones_stay_valid(spark, tmp_path):
 
     write_layer(point_layer(points.limit(0), "id", ["id"]), str(tmp_path / "layer"))
     assert [page["features"] for page in read_collections(tmp_path / "layer")] == [[]]
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, odd, tmp_path):
+    (tmp_path / "change_table").mkdir()
+    (tmp_path / "change_table/notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        trends.zone_change_table(spark, odd, str(tmp_path))
+    assert (tmp_path / "change_table/notes.txt").read_text() == "mine"

@@ -98,18 +98,18 @@ def test_a_stopped_conversion_resumes_without_redoing_finished_files(spark, fold
         stop_after(patch, cubes, "write_converted", calls=2)
         cubes.convert_new_cubes(spark, folder, str(tmp_path), files_per_commit=3)
     finished = {row["path"] for row in read_parquet(tmp_path / "converted_files")}
-    written = data_files(tmp_path / "grid_annual")
+    written = data_files(tmp_path / "converted")
 
     summary = cubes.convert_new_cubes(spark, folder, str(tmp_path)).toArrow()
     sql = f"""SELECT path, type, if(path IN {tuple(finished)}, 1, 2) AS run,
                      count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
               FROM ({statement("convert_cubes_to_annual")}) GROUP BY ALL"""
     assert_matches_sql(summary, sql, folder)
-    complete = data_files(tmp_path / "grid_annual")
+    complete = data_files(tmp_path / "converted")
     assert len({part.parent.parent for part in written & complete}) == len(finished) == 3
 
     assert_rows(cubes.convert_new_cubes(spark, folder, str(tmp_path)), summary)
-    assert data_files(tmp_path / "grid_annual") == complete
+    assert data_files(tmp_path / "converted") == complete
 
 
 def test_all_commands_stop_at_a_failure_and_go_on_from_it(spark, tmp_path):
