@@ -16,9 +16,16 @@ def exprs(*expressions: str) -> list[Column]:
 
 def quoted(*texts: str) -> str:
     """String literals, separated by commas."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    # Unescaped, "${name}" would be replaced by the value of a Spark setting.
+    escapes = str.maketrans({character: f"\\{character}" for character in "\\'{"})
+    return ", ".join(f"'{text.translate(escapes)}'" for text in texts)
 
 
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and use it as `name` in `body`; Spark shares no subexpressions inside lambdas."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def once(value: str) -> str:
+    """`value` as a one-row generator. Unlike a plain column, it is not evaluated again by each filter that uses it."""
+    return f"explode(array({value}))"

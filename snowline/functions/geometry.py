@@ -6,6 +6,8 @@ on its rings or inside an odd number of them.
 
 An edge is `struct<x1, y1, x2, y2>` with its lower end first, so that no predicate depends on ring direction.
 An outline is the array of all edges of one polygon.
+
+No expression here may fail on an unusable geometry, because Spark can evaluate it ahead of the filter that guards it.
 """
 
 from snowline.functions import let
@@ -53,8 +55,8 @@ def is_usable(geom: str) -> str:
 
 
 def closed(ring: str) -> str:
-    """A non-empty ring that ends on its first vertex."""
-    return f"if({ring}[0] = element_at({ring}, -1), {ring}, concat({ring}, slice({ring}, 1, 1)))"
+    """The ring, ending on its first vertex."""
+    return f"if(get({ring}, 0) = try_element_at({ring}, -1), {ring}, concat({ring}, slice({ring}, 1, 1)))"
 
 
 def cleaned(geom: str) -> str:
@@ -73,6 +75,10 @@ def vertices(geom: str) -> str:
     return f"flatten(flatten({geom}.polygons))"
 
 
+def first_vertex(geom: str) -> str:
+    return f"get(get(get({geom}.polygons, 0), 0), 0)"
+
+
 def bounds_columns(geom: str) -> list[str]:
     """`min_x`, `min_y`, `max_x` and `max_y`."""
     return [f"array_{end}({vertices(geom)}.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
@@ -115,7 +121,7 @@ def measures(geom: str) -> str:
     result = """named_struct('area', whole[0] / 2, 'length', whole[3],
                              'x', origin.x + try_divide(whole[1], 3 * whole[0]),
                              'y', origin.y + try_divide(whole[2], 3 * whole[0]))"""
-    return let("origin", f"{geom}.polygons[0][0][0]", let("whole", whole, result))
+    return let("origin", first_vertex(geom), let("whole", whole, result))
 
 
 def edge(a: str, b: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from snowline.functions import exprs
+from snowline.functions.geometry import first_vertex
 from snowline.operators.components import connected_components
 from snowline.operators.groups import with_group_totals
 from snowline.operators.population import usable_cells
@@ -22,7 +23,7 @@ def settlements(cells: DataFrame, min_population: int = MIN_POPULATION) -> DataF
     # Cells with the very same geometry act through one owner, so that copies never pair up with each other.
     shapes = materialize(rows.groupBy("geom").agg(*exprs("min(cell_id) AS owner")))
     owned = materialize(
-        rows.join(shapes, "geom").selectExpr("cell_id", "population", "owner", "geom.polygons[0][0][0] AS place")
+        rows.join(shapes, "geom").selectExpr("cell_id", "population", "owner", f"{first_vertex('geom')} AS place")
     )
     members = materialize(owned.groupBy("cell_id").agg(*exprs("max(population) AS population", "min(owner) AS node")))
     further_shapes = owned.join(members, "cell_id").where("node != owner")

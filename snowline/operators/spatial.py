@@ -60,7 +60,7 @@ class Regions:
         They do if an edge of the region touches the shape, or else if a ring of the shape lies inside the region,
         which any one of its vertices shows.
         """
-        x, y = "ring[0].x", "ring[0].y"
+        x, y = "get(ring, 0).x", "get(ring, 0).y"
         inside = f"{tile_of(x)} = tile_x AND {tile_of(y)} = tile_y AND {chip_covers(x, y)}"
         touching = f"{edge_near_box('e', 'min_x', 'min_y', 'max_x', 'max_y')} AND {touches('shape', 'e')}"
         return (

@@ -113,9 +113,10 @@ def polygon_edges(regions: DataFrame, finest_m: float) -> DataFrame:
     keys = [*attributes(regions), "tile_m"]
     spans = (f"array_max({vertices('geom')}.{axis}) - array_min({vertices('geom')}.{axis})" for axis in "xy")
     tile_size = _tile_size(f"greatest({', '.join(spans)})", _REGION_SPAN_TILES, finest_m)
+    # From a plain explode Spark infers a filter on the list, and then builds a derived geometry three times over.
     return (
         regions.selectExpr("*", f"{tile_size} AS tile_m")
-        .selectExpr(*keys, "posexplode(geom.polygons) AS (polygon, rings)")
+        .selectExpr(*keys, "posexplode_outer(geom.polygons) AS (polygon, rings)")
         .selectExpr(*keys, "polygon", "explode(rings) AS ring")
         .selectExpr(*keys, "polygon", f"inline(arrays_zip(ring, {successors('ring')})) AS (a, b)")
         .where("a != b")

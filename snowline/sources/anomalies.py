@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.climate import ARCHIVE_YEARS
-from snowline.functions import paths
+from snowline.functions import once, paths
 from snowline.functions.labels import recode
 from snowline.functions.numbers import parse_decimal, parse_integer
 from snowline.functions.text import csv_fields, lines
@@ -28,7 +28,7 @@ def read_anomaly_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _with_layout(files: DataFrame) -> DataFrame:
     text = "decode(content, 'ISO-8859-1')"
     return (
-        files.selectExpr("edition_id", "series", f"{lines(text)} AS lines")
+        files.selectExpr("edition_id", "series", f"{once(lines(text))} AS lines")
         .selectExpr("*", f"{csv_fields(f'get(lines, {PREAMBLE_LINES})')} AS header")
         .selectExpr(
             "*",
@@ -43,7 +43,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         _with_layout(files)
         .selectExpr("*", f"posexplode(if({_HAS_COLUMNS}, lines, NULL)) AS (offset, line)")
         .where(f"offset > {PREAMBLE_LINES} AND trim(line) != ''")
-        .selectExpr("*", f"explode(array({csv_fields('line')})) AS fields")
+        .selectExpr("*", f"{once(csv_fields('line'))} AS fields")
         .selectExpr(
             "edition_id",
             "series",

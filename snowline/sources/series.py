@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from snowline.functions import once
 from snowline.functions.numbers import INFINITY, parse_decimal
 from snowline.functions.paths import stem
 from snowline.functions.text import lines
@@ -28,7 +29,7 @@ def series_lines(files: DataFrame) -> DataFrame:
     return (
         _data_lines(files)
         .where(_ACCEPTED)
-        .selectExpr("*", "split(line, ',') AS fields")
+        .selectExpr("*", once("split(line, ',')") + " AS fields")
         .selectExpr(
             "path", "line_number", "zone_code", "fields[0] AS type", "int(fields[1]) AS year", f"{value} AS value"
         )

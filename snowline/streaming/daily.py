@@ -9,7 +9,6 @@ from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import READING_KEY
 from snowline.operators.timelines import best_cell_values
 from snowline.plans.population import read_ranked_cells
-from snowline.runtime import broadcast_if_small
 from snowline.streaming.feed import Feed, StreamJob
 from snowline.streaming.log import BatchLog
 

@@ -16,15 +16,18 @@ def _area(west, south, east, north):
 
 
 def _number(random: Random, low: int, high: int):
-    """Mostly a multiple of a quarter, so that sums are exact in any order."""
-    return random.choice([None, NAN, 0.0, 5.0, 25.0]) if random.random() < 0.3 else random.randint(low * 4, high * 4) / 4
+    """Missing, on a threshold, or a multiple of a quarter, so that sums are exact in any order."""
+    if random.random() < 0.3:
+        return random.choice([None, NAN, 0.0, 5.0, 25.0])
+    return random.randint(low * 4, high * 4) / 4
 
 
 def grid_daily(random: Random):
-    days = [date(year, *day) for year in (1957, 1968, 1990, 1991, 2020, 2022, 2024) for day in ((1, 1), (6, 30), (7, 1), (12, 24), (12, 31))]
+    years = (1957, 1968, 1990, 1991, 2020, 2022, 2024)
+    days = [date(year, *day) for year, day in product(years, ((1, 1), (6, 30), (7, 1), (12, 24), (12, 31)))]
     for day, (x, y) in product([*days, date(2020, 2, 29)], POINTS[::2]):
         for delay in random.sample([1, 7, 8, 15, 400, 30000], random.choice([0, 1, 1, 2, 3])):
-            values = [None] * 3 if x == -3000 else [_number(random, -9, 9), _number(random, 0, 9), _number(random, 0, 60)]
+            values = [None if x == -3000 else _number(random, *limits) for limits in ((-9, 9), (0, 9), (0, 60))]
             row = (day, x, y, *values, datetime(day.year, day.month, day.day) + timedelta(delay))
             yield from [row] * random.choice([1, 1, 1, 3])
     yield date(2023, 3, 1), 0.0, Y, INF, INF, INF, datetime(2023, 3, 12, 2, 30)
@@ -32,14 +35,17 @@ def grid_daily(random: Random):
 
 def grid_annual(random: Random):
     types = ["temperature", "precipitation", "snow_depth", "ski_days", "snow_days", ' "Wind", gusts ', ""]
+    odd_names = ["backup.csv", "ø b=%41+_2013.csv", "1960.csv", "a_1969.CSV", "0042", ""]
     for year, kind, (x, y) in product((1959, 1960, 1961, 1969, 1990, 1991, 2013, 2020, 2022), types, POINTS):
         for _ in range(random.choice([0, 1, 1, 1, 2])):
-            name = random.choice([f"a_{year}.csv"] * 12 + ["backup.csv", "ø b=%41+_2013.csv", "1960.csv", "a_1969.CSV", "0042", ""])
+            name = random.choice([f"a_{year}.csv"] * 12 + odd_names)
             yield year, kind, x, y, _number(random, -5, 90 if year < 2000 else 20), name
     for year, value in ((1960, 0.0), (2013, -3.0)):
         yield year, "from zero", 0.0, Y, value, f"z_{year}.csv"
         yield year, "unbounded", 0.0, Y, -INF if value else 1e-7, f"z_{year}.csv"
         yield year, "still zero", 0.0, Y, 0.0, f"z_{year}.csv"
+    for kind in ("two\nlines", "back\\slash\\", '""', "#", " ", "nan"):
+        yield 1900, kind, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, "a/b_1900.csv"
 
 
 def grid_slabs(random: Random):
@@ -51,14 +57,19 @@ def grid_slabs(random: Random):
         "old_fixed/sd_1960.nc": ["snow_depth"],
         "sd_2013.nc": ["snow_depth"],
         "raw/sd_fixed_2013.nc": ["snow_depth"],
-        "raw/sd_v2013.nc": ["snow_depth"],
+        "it's \\${spark.app.name}/sd_v2013.nc": ["snow_depth"],
         "rå data/sd_latest.nc": ["snow_depth"],
         "raw/SD_2013.nc": ["snow_depth"],
         "raw/sd_2013.nc.tmp": ["snow_depth"],
         "raw/notes": ["tg"],
     }
-    times = [(357, "days since 2013-01-01"), (-3, "hours since 1960-12-24 06:00:00"), (1, "seconds since 1960-12-31 23:59:59")]
-    times += [(1, "months since 2013-01-01"), (1, "days since 2013-02-30")]
+    times = [
+        (357, "days since 2013-01-01"),
+        (-3, "hours since 1960-12-24 06:00:00"),
+        (1, "seconds since 1960-12-31 23:59:59"),
+        (1, "months since 2013-01-01"),
+        (1, "days since 2013-02-30"),
+    ]
     for (path, variables), (offset, units), y in product(files.items(), times, (Y, Y + 1500, Y + 1500)):
         for variable in variables:
             xs = [-1500.0, 0.0, 1500.0, 3000.0][: random.choice([0, 4, 4, 4])]
@@ -69,10 +80,10 @@ def grid_slabs(random: Random):
 
 def pop_cells(random: Random):
     for cell_id, (x, y) in enumerate(product(range(-4000, 8000, 1000), range(-1000, 6000, 1000))):
-        ring = _area(x, y, x + 1000, y + 1000)
-        shape = random.choice([[ring]] * 4 + [[ring[::-1]], [ring[:3]], [ring, _area(x + 400, y + 400, x + 600, y + 700)]])
+        ring, hole = _area(x, y, x + 1000, y + 1000), _area(x + 400, y + 400, x + 600, y + 700)
+        shape = geom(random.choice([[ring]] * 4 + [[ring[::-1]], [ring[:3]], [ring, hole]]), srid=32633)
         population = random.choice([None, 0, -5, 7, 7, 50, 50, 900, 2_000_000_000])
-        row = (cell_id, population, random.choice([None, NAN, INF, 40.5, 30.0]), random.choice([None, 3]), 4, geom(shape, srid=32633))
+        row = (cell_id, population, random.choice([None, NAN, INF, 40.5, 30.0]), random.choice([None, 3]), 4, shape)
         yield from [row] * random.choice([0, 1, 1, 1, 1, 1, 2])
     yield 100, 60, None, None, None, None
     yield 101, 60, None, None, None, geom([_area(0, 0, 1000, 1000)], srid=3857)
@@ -96,6 +107,9 @@ def zones(_: Random):
     yield 9, 9, ["No ring"], ["nor"], geom(west, [])
     yield 10, 10, ["Not finite"], ["nor"], geom([[(0, Y), (NAN, Y), (5, INF), (None, 4)]])
     yield 11, 11, ["No system"], ["nor"], geom(west, srid=None)
+    ((ring, _hole),) = geom(west)["polygons"]
+    for feature_id, polygons in enumerate([None, [[ring], None], [[ring, None]], [[[*ring, None]]], [[ring, []]]], 12):
+        yield feature_id, 12, [None], ["nor"], {"polygons": polygons, "srid": 25833}
 
 
 def land(_: Random):
@@ -107,40 +121,55 @@ def land(_: Random):
 
 
 def landed_files(random: Random):
-    names = ["grid2020_1957.nc", "sd_1957.nc", "grid2020_1958.nc", "sd_1958.nc", "sd_2023.nc", "grid2020_2024.nc", "SD_1959.nc"]
-    names += ["sd_01960.nc", "xsd_1961.nc", "sd_1962_fixed.nc", "a.b.1999", "sd_١٩٦٣.nc", ".nc", "README", "sd_1964.nc ", ""]
+    names = ["grid2020_1957.nc", "sd_1957.nc", "grid2020_1958.nc", "sd_1958.nc", "sd_2023.nc", "grid2020_2024.nc"]
+    names += ["SD_1959.nc", "sd_01960.nc", "xsd_1961.nc", "sd_1962_fixed.nc", "a.b.1999", "sd_١٩٦٣.nc"]
+    names += [".nc", "README", "sd_1964.nc ", ""]
     for folder, name in product(["", "a_fixed/2001/", "snø v1.2/"], names):
         for _ in range(random.choice([0, 1, 2, 3])):
             yield folder + name, random.choice([None, 0, 5, 2**40]), datetime(2024, 3, random.choice([9, 10]), 2, 30)
 
 
 def series_files(random: Random):
-    junk = ["", "ski_days,total,3", ",1960,3", "ski_days,1960", "ski_days,1960,1,2", "ski_days, 1960,1", "ski_days,19600,1"]
-    for name, line_end in (("out/0301.csv", "\n"), ("old/0301.csv", "\r\n"), ("12345.csv", "\n"), ("a.b.csv", "\n"), ("0009.CSV", "\n")):
-        values = ["", "nan", "NaN", "Infinity", " 2", "1d", "0", "0", "1e1", "-.5", "3.", "+4.25", "7", "8.5"]
-        years = (1959, 1960, 1960, 1961, 1969, 1990, 2013, 2014, 2022)
-        lines = [f"{kind},{year},{random.choice(values)}" for kind, year in product(("ski_days", "Ski_days ", '"x"'), years)]
-        yield name, line_end.join(["ski_days,1960,99", *lines, *junk, "far,1960,2", "far,2013,-inf", "zero,1960,0", "zero,2013,1"])
+    line_ends = {"out/0301.csv": "\n", "old/0301.csv": "\r\n", "12345.csv": "\n", "a.b.csv": "\n", "0009.CSV": "\n"}
+    keys = list(product(("ski_days", "Ski_days ", '"x"'), (1959, 1960, 1960, 1961, 1969, 1990, 2013, 2014, 2022)))
+    values = ["", "nan", "NaN", "Infinity", " 2", "1d", "0", "0", "1e1", "-.5", "3.", "+4.25", "7", "8.5"]
+    junk = ["", "a,total,3", ",1960,3", "a,1960", "a,1960,1,2", "a, 1960,1", "a,19600,1"]
+    extremes = ["far,1960,2", "far,2013,-inf", "zero,1960,0", "zero,2013,1"]
+    for name, line_end in line_ends.items():
+        lines = [f"{kind},{year},{random.choice(values)}" for kind, year in keys]
+        yield name, line_end.join(["ski_days,1960,99", *lines, *junk, *extremes])
     yield "out/0042.csv", "type,year,value\n"
     yield "out/0043.csv", ""
 
 
 def areas(_: Random):
-    yield from [("NO", "Øvre Zøl (kyst)", None), ("R1", "øvre  zøl/kyst!", ""), ("C3", " Isle_2, \"x\"", "03"), ("C4", "", None)]
+    yield "NO", "Øvre Zøl (kyst)", None
+    yield "R1", "øvre  zøl/kyst!", ""
+    yield "C3", ' Isle_2, "x"', "03"
+    yield "C4", "", None
 
 
 def projection_documents(random: Random):
     def entries(width: int):
-        years = random.choices([2030, 2031, 2060, 2071, 2100, None], k=random.choice([0, 5, 8]))
-        return [[year, *(random.choice([None, -1, 0.5, 2, 2]) for _ in range(width))][: random.choice([1, 3, 3, 3])] for year in years]
+        for year in random.choices([2030, 2031, 2060, 2071, 2100, None], k=random.choice([0, 5, 8])):
+            entry = [year, *(random.choice([None, -1, 0.5, 2, 2]) for _ in range(width))]
+            yield entry[: random.choice([1, 3, 3, 3])]
 
     variables, scenarios = ("precipitation_amount", "air_temperature", "wind"), ("RCP45", "RCP85", "rcp85")
     for request in product(("NO", "R1", "C4", "gone"), variables, scenarios):
         for day in range(1, random.choice([1, 3, 4])):
-            data = {"minMaxModelValues": entries(2), "modelValues": [*entries(1), None, []], "obsValues": entries(1)}
+            data = {
+                "minMaxModelValues": [*entries(2)],
+                "modelValues": [*entries(1), None, []],
+                "obsValues": [*entries(1)],
+            }
             body = json.dumps({"data": data})
             broken = [None, "", body[:-1], body + "}", f"[{body}]", json.dumps({"data": data | {"obsValues": {}}})]
-            yield from [(*request, datetime(2024, 1, day), random.choice([body] * 9 + broken))] * random.choice([1, 2])
+            row = (*request, datetime(2024, 1, day), random.choice([body] * 9 + broken))
+            yield from [row] * random.choice([1, 2])
+    bands, observed = [[2031, 1, 2], [2031, 3, 0]], [[2031, value] for value in (0, 1, 2, 4)]
+    data = {"minMaxModelValues": bands, "modelValues": [[2031, 1.5], [2100, 4]], "obsValues": observed}
+    yield "C3", "air_temperature", "RCP45", datetime(2024, 1, 1), json.dumps({"data": data})
 
 
 def anomaly_files(_: Random):
@@ -148,7 +177,8 @@ def anomaly_files(_: Random):
         return line_end.join(["Title, °F", "", "1999,1", '"a, b"', "", "", header, *lines]).encode("latin-1")
 
     surface = "Earth's surface (land and ocean)"
-    lines = ["1956,1", "1957,-.5", " 1961 , 2 ", '"1990","1.5"', "1990,2.5", "2020,", "2021", "2022,n/a", "", "Note ±,1", "1999.5,1"]
+    lines = ["1956,1", "1957,-.5", " 1961 , 2 ", '"1990","1.5"', "1990,2.5"]
+    lines += ["2020,", "2021", "2022,n/a", "", "Note ±,1", "1999.5,1"]
     yield 1, "temperature", content(f'"Air, °F", "{surface}" ,Year', '"1,5",0.25,1961', ",1e0,2013", line_end="\r\n")
     yield 2, "temperature", content(f"Year,{surface}", "1961,")
     yield 1, "precipitation", content("Year,Anomaly", "1960,9")

@@ -96,7 +96,9 @@ def _sorted(rows: pa.Table) -> pa.Table:
     def key(column: pa.ChunkedArray):
         if pa.types.is_nested(column.type):
             return pa.array(map(str, column.to_pylist()), pa.string())
-        return pc.round(column, 6) if pa.types.is_floating(column.type) else column
+        if pa.types.is_floating(column.type):
+            return pc.round(pc.if_else(pc.greater(pc.abs(column), 1e300), pc.multiply(column, INF), column), 6)
+        return column
 
     keys = pa.table([key(column) for column in rows.columns], rows.column_names)
     return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in rows.column_names]))
@@ -126,7 +128,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     for name in got.column_names:
         for index in _differing(got[name][:shared], want[name][:shared]):
             found, wanted = (rows.slice(index, 1).to_pylist()[0] for rows in (got, want))
-            assert _is_other_side_of_tie(name, found), f"{name}: got {found} of {len(got)}, expected {wanted} of {len(want)}"
+            assert _is_other_side_of_tie(name, found), f"{name}: got {found}, expected {wanted}"
     assert len(got) == len(want), f"got {len(got)} rows, expected {len(want)}"
 
 

@@ -53,15 +53,17 @@ def test_snow_extent(spark, folder):
              FROM (SELECT *, unnest(['month', 'year', 'decade']) AS level FROM grid_daily) GROUP BY ALL ORDER BY ALL"""
     estimates = records(daily.approx_snow_extent(spark, folder).orderBy("level", "period_start"))
     for estimate, exact in zip(estimates, query(sql, folder).to_pylist(), strict=True):
-        bounds = {name: pytest.approx(exact[name], rel=0.05, abs=2) for name in ("snow_points", "ski_points") if exact[name]}
-        assert estimate == exact | bounds
+        inexact = [name for name in ("snow_points", "ski_points") if exact[name]]
+        assert estimate == exact | {name: pytest.approx(exact[name], rel=0.05, abs=2) for name in inexact}
 
 
 def test_models_score_every_case_within_range(spark, folder):
     cases = """SELECT x, y, year, avg(value) FILTER (type = 'ski_days') AS ski_days FROM grid_annual
-               WHERE year >= 2013 AND isfinite(value) AND type IN ('temperature', 'precipitation', 'ski_days', 'snow_depth')
+               WHERE year >= 2013 AND isfinite(value)
+                 AND type IN ('temperature', 'precipitation', 'ski_days', 'snow_depth')
                GROUP BY ALL HAVING count(DISTINCT type) = 4"""
-    seasons = learning.ski_days_model(spark, folder).where("predicted BETWEEN 0 AND 366 AND predicted_warmer BETWEEN 0 AND 366")
+    in_range = "predicted BETWEEN 0 AND 366 AND predicted_warmer BETWEEN 0 AND 366"
+    seasons = learning.ski_days_model(spark, folder).where(in_range)
     assert_matches_sql(seasons.drop("predicted", "predicted_warmer"), cases, folder)
 
     readings = f"""SELECT time, x, y, snow_depth > 5 AS is_snow_day FROM ({statement("daily_revision_merge")})
@@ -72,7 +74,8 @@ def test_models_score_every_case_within_range(spark, folder):
     means = ", ".join(f"avg(value) FILTER (type = '{name}') AS {name}" for name in NORMALS)
     normals = f"""SELECT x, y, {means} FROM grid_annual WHERE year BETWEEN 1991 AND 2020 AND isfinite(value)
                   GROUP BY ALL HAVING {" + ".join(NORMALS)} IS NOT NULL"""
-    assert_matches_sql(learning.climate_regions(spark, folder).where("region BETWEEN 1 AND 6").drop("region"), normals, folder)
+    regions = learning.climate_regions(spark, folder).where("region BETWEEN 1 AND 6")
+    assert_matches_sql(regions.drop("region"), normals, folder)
 
 
 def with_changed_future(spark, tmp_path, name, column, value):
@@ -85,12 +88,15 @@ def test_ski_days_on_held_out_years(spark, tmp_path):
     folder = data_folder("sf0.01")
     scored = learning.ski_days_model(spark, folder, str(tmp_path))
     rows = scored.toArrow().to_pandas()
-    measured = "grid_annual a SEMI JOIN (FROM grid_annual WHERE type = 'snow_depth') USING (x, y, year)"
-    usual = query(f"SELECT avg(value) FROM {measured} WHERE type = 'ski_days' AND year < 2013 AND isfinite(value)", folder)
-    assert np.linalg.norm(rows.predicted - rows.ski_days) <= 0.25 * np.linalg.norm(usual[0][0].as_py() - rows.ski_days)
+    sql = """SELECT avg(value)
+             FROM grid_annual SEMI JOIN (FROM grid_annual WHERE type = 'snow_depth') USING (x, y, year)
+             WHERE type = 'ski_days' AND year < 2013 AND isfinite(value)"""
+    usual = query(sql, folder)[0][0].as_py()
+    assert np.linalg.norm(rows.predicted - rows.ski_days) <= 0.25 * np.linalg.norm(usual - rows.ski_days)
     assert (rows.predicted_warmer < rows.predicted).all()
 
-    changed = with_changed_future(spark, tmp_path, "grid_annual", "value", "value + if(type = 'ski_days' AND year > 2012, 50, 0)")
+    longer_seasons = "value + if(type = 'ski_days' AND year > 2012, 50, 0)"
+    changed = with_changed_future(spark, tmp_path, "grid_annual", "value", longer_seasons)
     assert_rows(learning.ski_days_model(spark, changed).drop("ski_days"), scored.drop("ski_days"))
 
     climates = frame(spark, "temperature double, precipitation double", [(-5, 1000), (20, 1000)])
@@ -125,10 +131,13 @@ def test_climate_regions_are_compact_and_ordered(spark, tmp_path, scale):
     distances = ((scaled.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     own = distances[points.index, points.region - 1]
     assert (own <= distances.min(axis=1)).mean() >= 0.97 and own.sum() <= 0.2 * scaled.size
-    assert_rows(RegionModel.load(spark, str(tmp_path / "models/climate_regions")).assign(assigned.drop("region")), assigned)
+    stored = RegionModel.load(spark, str(tmp_path / "models/climate_regions"))
+    assert_rows(stored.assign(assigned.drop("region")), assigned)
 
 
-@pytest.mark.parametrize(("climates", "regions"), [([1], 1), ([1, 2, 3], 3), ([0, 1e-9, 2e-9, 3e-9, 4e-9, 5e-9, 90], 6)])
+@pytest.mark.parametrize(
+    ("climates", "regions"), [([1], 1), ([1, 2, 3], 3), ([0, 1e-9, 2e-9, 3e-9, 4e-9, 5e-9, 90], 6)]
+)
 def test_few_distinct_climates(spark, climates, regions):
     points = frame(spark, ", ".join(f"{name} double" for name in NORMALS), [(t, 0.1, 7) for t in climates] * 20)
     assigned = RegionModel.fit(points).assign(points)

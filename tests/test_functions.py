@@ -42,7 +42,8 @@ def test_numbers_are_parsed_strictly(apply):
 def test_labels(apply):
     check(apply, labels.zone_code("n"), "n long", [(301, "0301"), (12345, "12345"), (None, None)])
     names = ["A", "B", "C"]
-    languages = [(["sme", "nor"], "B"), (["sme", "fkv", "nor"], "A"), (["nor", "nor"], "A"), ([None, "nor"], "B"), (None, "A")]
+    languages = [(["sme", "nor"], "B"), (["sme", "fkv", "nor"], "A"), (["nor", "nor"], "A")]
+    languages += [([None, "nor"], "B"), (None, "A")]
     cases = [(names, *case) for case in languages] + [(["A"], ["sme", "nor"], None)]
     check(apply, labels.preferred_name("n", "l"), "n array<string>, l array<string>", cases)
     keys = [("03", "Any", "county-03"), ("", "Øvre Zøl (kyst)", "øvre-zøl-kyst-"), (None, " I_2", "-i_2")]

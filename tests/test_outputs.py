@@ -47,7 +47,8 @@ def odd(spark, tmp_path_factory):
 
 def test_yearly_metrics_and_a_rerun_for_one_year(spark, tmp_path):
     def readings(year, depths):
-        return [(date(year, 1, day), 0, 0, None, NAN, depth, datetime(year, 2, 1)) for day, depth in enumerate(depths, 1)]
+        received = datetime(year, 2, 1)
+        return [(date(year, 1, day), 0, 0, None, NAN, depth, received) for day, depth in enumerate(depths, 1)]
 
     for rows in (readings(2000, [0, 5, 6, 25, 26, None]) + readings(2001, [99]), readings(2001, [NAN, None])):
         stored = archive.annual_metrics(spark, write_inputs(tmp_path / "in", grid_daily=rows), str(tmp_path / "out"))
@@ -66,9 +67,9 @@ def test_zone_files_fall_back_by_rank_are_sorted_and_are_replaced(spark, tmp_pat
     annual = [(2001, "b", 500, 500, NAN), (2001, "b", 2500, 500, 7.00004), (2001, "b", 4500, 500, 9)]
     annual += [(2000, "b", 500, 500, 0), (2000, "b", 2500, 500, 1), (2002, "a", 4500, 500, None)]
     cells = [cell(3, 9, 0), cell(1, 5, 2000), cell(2, 5, 4000)]
+    write_inputs(tmp_path / "in", grid_annual=[(*row, "f") for row in annual], pop_cells=cells)
     for zone in ((1, 999, *ZONE[2:]), ZONE):
-        folder = write_inputs(tmp_path / "in", grid_annual=[(*row, "f") for row in annual], pop_cells=cells, zones=[zone])
-        timelines.zone_timeseries(spark, folder, str(tmp_path))
+        timelines.zone_timeseries(spark, write_inputs(tmp_path / "in", zones=[zone]), str(tmp_path))
     (output,) = (tmp_path / "municipalities").glob("zone_code=*")
     assert output.name == "zone_code=0301"
     lines = [["a", "2002", ""], ["b", "2000", "0.0"], ["b", "2001", "7.0"]]
@@ -138,10 +139,15 @@ def test_projection_outputs_ascend_by_year_within_each_request(spark, odd, tmp_p
 @pytest.mark.parametrize(
     ("job", "name", "columns", "expected"),
     [
-        (cubes.decode_cubes, "undated_slabs", ["time_units"], {("months since 2013-01-01",), ("days since 2013-02-30",)}),
+        (
+            cubes.decode_cubes,
+            "undated_slabs",
+            ["time_units"],
+            {("months since 2013-01-01",), ("days since 2013-02-30",)},
+        ),
         (maps.land_mask, "land", ["land_id", "reason"], {(3, "wrong_crs"), (4, "wrong_crs"), (5, "bad_geometry")}),
         (archive.annual_file_audit, "annual_rows", ["reason"], {("unknown_type",), ("wrong_year",)}),
-        (population.rank_zone_cells, "zones", ["feature_id"], {(5,), (7,), (8,), (9,), (10,), (11,)}),
+        (population.rank_zone_cells, "zones", ["feature_id"], {(number,) for number in (5, *range(7, 17))}),
         (trends.load_series_files, "series_lines", ["line_number"], {(number,) for number in range(30, 36)}),
         (
             comparisons.global_anomalies,
@@ -172,7 +178,8 @@ def test_download_plan_over_a_real_folder(spark, tmp_path):
     (tmp_path / "landed_files/sd_1958.nc").write_text("landed")
 
     def plan(variable):
-        return landing.download_plan(spark, str(tmp_path), years=Period(1957, 1959), variable=variable).select("file_name")
+        files = landing.download_plan(spark, str(tmp_path), years=Period(1957, 1959), variable=variable)
+        return files.select("file_name")
 
     assert_rows(plan("sd"), [("sd_1959.nc",)])
     assert_rows(plan("rr"), [(f"grid2020_{year}.nc",) for year in (1957, 1958, 1959)])

@@ -97,14 +97,14 @@ def test_a_stopped_conversion_resumes_without_redoing_finished_files(spark, fold
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_after(patch, cubes, "write_converted", calls=2)
         cubes.convert_new_cubes(spark, folder, str(tmp_path), files_per_commit=3)
-    finished = {row["path"] for row in read_parquet(tmp_path / "converted_files")}
+    finished = pq.read_table(tmp_path / "converted_files")
     written = data_files(tmp_path / "converted")
 
     summary = cubes.convert_new_cubes(spark, folder, str(tmp_path)).toArrow()
-    sql = f"""SELECT path, type, if(path IN {tuple(finished)}, 1, 2) AS run,
+    sql = f"""SELECT path, type, if(path IN (SELECT path FROM finished), 1, 2) AS run,
                      count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
               FROM ({statement("convert_cubes_to_annual")}) GROUP BY ALL"""
-    assert_matches_sql(summary, sql, folder)
+    assert_matches_sql(summary, sql, folder, finished=finished)
     complete = data_files(tmp_path / "converted")
     assert len({part.parent.parent for part in written & complete}) == len(finished) == 3
 

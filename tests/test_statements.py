@@ -31,7 +31,8 @@ def folder(request, spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected jobs, started side by side because on small tables they mostly wait."""
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in selected}
     pool.shutdown(cancel_futures=True)

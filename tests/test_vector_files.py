@@ -31,7 +31,8 @@ def page(*features):
 
 def polygon(outer, *holes, srs=' srsName="EPSG:25833"'):
     ring = "<gml:{0}><gml:LinearRing><gml:posList>{1}</gml:posList></gml:LinearRing></gml:{0}>".format
-    return f"<gml:Polygon{srs}>{ring('exterior', outer)}{''.join(ring('interior', hole) for hole in holes)}</gml:Polygon>"
+    rings = ring("exterior", outer) + "".join(ring("interior", hole) for hole in holes)
+    return f"<gml:Polygon{srs}>{rings}</gml:Polygon>"
 
 
 def feature(kind, shape=None, **fields):
@@ -44,7 +45,7 @@ def collection(*features, **members):
 
 
 SQUARE = "0 0 9000 0\n\t9e3 9000 0 9000.0 0 0 "
-PARTS = "".join(f"<gml:surfaceMember>{polygon(*rings, srs='')}</gml:surfaceMember>" for rings in ([SQUARE] * 2, [SQUARE]))
+PARTS = "".join(f"<gml:surfaceMember>{polygon(*[SQUARE] * rings, srs='')}</gml:surfaceMember>" for rings in (2, 1))
 CELL = feature("cell", polygon("1 1 2 1 2 2 1 1"), cell_id=[" 1\n"], pop_tot=["+7"], pop_ave2=["41.5"])
 POINT = {"properties": {"zone_code": "0301", "name": 'ø"\n'}, "geometry": {"coordinates": [1, 2.5, 9], "type": "Point"}}
 ODD_FILES = {
@@ -213,7 +214,8 @@ def test_merging_an_edition_twice(spark, folder, tmp_path):
 
 def sites_of(folder):
     def positions(nested):
-        return [nested] if nested and not isinstance(nested[0], list) else [p for part in nested for p in positions(part)]
+        is_position = nested and not isinstance(nested[0], list)
+        return [nested] if is_position else [p for part in nested for p in positions(part)]
 
     for path, document in files(folder, ".geojson", json.loads).items():
         for position, site in enumerate((document or {}).get("features", []), 1):
@@ -229,7 +231,8 @@ def sites_of(folder):
 
 def test_geojson_features(spark, folder, tmp_path):
     assert_rows(layers.load_geojson_features(spark, folder, str(tmp_path)), sites_of(folder))
-    broken = {path for path, document in files(folder, ".geojson", json.loads).items() if "features" not in (document or {})}
+    documents = files(folder, ".geojson", json.loads)
+    broken = {path for path, document in documents.items() if "features" not in (document or {})}
     assert {row["path"] for row in read_parquet(tmp_path / "rejected/geojson_files.parquet")} == broken
 
 
@@ -270,7 +273,8 @@ def test_exported_layers(spark, tmp_path):
     population.export_geo_layers(spark, data_folder("sf0.001"), str(tmp_path))
     written = population.export_geo_layers(spark, folder, str(tmp_path))
     assert_matches_sql(written.where("layer LIKE '%utm33'"), with_dependencies(EXPORTED_BOUNDS_IN_METRES), folder)
-    top_points = written.where("layer = 'top_points_4326'").selectExpr("bigint(feature) cell_id", "min_x lon", "max_y lat")
+    top_layer = written.where("layer = 'top_points_4326'")
+    top_points = top_layer.selectExpr("bigint(feature) cell_id", "min_x lon", "max_y lat")
     assert_matches_sql(top_points, f"SELECT cell_id, lon, lat FROM ({statement('top_cell_points')})", folder)
     assert all(0 < row["min_x"] < 15 and 55 < row["max_y"] < 65 for row in records(written.where("layer LIKE '%4326'")))
 
@@ -289,5 +293,5 @@ def test_exported_layers(spark, tmp_path):
         assert content["crs"]["properties"]["name"].endswith("CRS84" if system == "4326" else "EPSG::25833")
         assert all(set(item["properties"]) == properties[kind] for item in content["features"])
     for kind in ("top_cells", "sample_points"):
-        metres, degrees = ({item["id"] for item in found[f"{kind}_{system}"]["features"]} for system in ("utm33", "4326"))
-        assert metres == degrees
+        metres, degrees = (found[f"{kind}_{system}"]["features"] for system in ("utm33", "4326"))
+        assert {item["id"] for item in metres} == {item["id"] for item in degrees}
