@@ -20,7 +20,7 @@ def aggregate_structs(rows: DataFrame, keys: Sequence[str], *aggregates: str) ->
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The `columns` of each group's first row by the ascending SQL expressions in `order`, nulls first.
 
-    As an aggregate this reduces each group to one row per task before the shuffle, and it works on streams.
+    As an aggregate this reduces each group to one row per task before the shuffle.
     """
     terms = (term if term in columns else f"{term} AS order_{position}" for position, term in enumerate(order))
     fields = ", ".join(dict.fromkeys([*terms, *columns]))

@@ -9,6 +9,7 @@ from snowline.functions.projection import in_metres
 from snowline.operators.groups import number_rows, top_per_group
 from snowline.operators.spatial import Regions
 from snowline.operators.zones import usable_zones
+from snowline.runtime import task_count
 
 DEMOGRAPHICS = ["population", "average_age", "population_male", "population_female"]
 
@@ -33,7 +34,8 @@ def rejected_cells(cells: DataFrame) -> DataFrame:
 def _counted_pairs(cells: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct pairs of a cell row and a zone feature. Equal rows are tested once and counted in `copies`."""
     counted = cells.groupBy("cell_id", *DEMOGRAPHICS, "geom").agg(*exprs("count(*) AS copies"))
-    return Regions(usable_zones(zones).drop("names")).meeting(usable_cells(counted))
+    spread = counted.repartition(task_count(cells.sparkSession))
+    return Regions(usable_zones(zones).drop("names")).meeting(usable_cells(spread))
 
 
 def overlay(cells: DataFrame, zones: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from snowline.climate import SKI_DAY_CM, SNOW_DAY_CM
 from snowline.functions import exprs
 from snowline.functions.numbers import present
+from snowline.functions.times import decade, winter
 from snowline.operators.groups import aggregate_structs
 from snowline.operators.readings import READING_KEY
 
@@ -13,11 +14,10 @@ _IS_SKIABLE = f"snow_depth > {SKI_DAY_CM}"
 
 
 def winters(readings: DataFrame) -> DataFrame:
-    """Each point's winters, which run from July to June and are named by the year in which they end."""
+    """Each point's winters: their snow and ski days, first and last snow, and the first day of the deepest snow."""
     peak = "max(struct(snow_depth AS depth, -unix_date(time) AS earliness))"
-    winter = "year(time) + if(month(time) > 6, 1, 0) AS winter"
     return aggregate_structs(
-        readings.where("snow_depth IS NOT NULL").selectExpr("*", winter),
+        readings.where("snow_depth IS NOT NULL").selectExpr("*", f"{winter('time')} AS winter"),
         ["x", "y", "winter"],
         "count(*) AS reading_count",
         f"count_if({_IS_SNOWY}) AS snow_days",
@@ -69,7 +69,7 @@ def snow_extent(daily: DataFrame, precision_bits: int = 14) -> DataFrame:
     kinds = {"snow_points": _IS_SNOWY, "ski_points": _IS_SKIABLE}
     sketches = (f"hll_sketch_agg({name}, {precision_bits:d}) AS {name}" for name in kinds)
     estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in kinds)
-    decade = "make_date(year(month) - year(month) % 10, 1, 1)"
+    periods = f"'month', month, 'year', trunc(month, 'year'), 'decade', make_date({decade('month')}, 1, 1)"
     return (
         daily.selectExpr("time", "x", "y", f"{present('snow_depth')} AS snow_depth")
         .selectExpr(
@@ -78,9 +78,7 @@ def snow_extent(daily: DataFrame, precision_bits: int = 14) -> DataFrame:
         )
         .groupBy("month")
         .agg(*exprs("count(*) AS row_count", *sketches))
-        .selectExpr(
-            "*", f"stack(3, 'month', month, 'year', trunc(month, 'year'), 'decade', {decade}) AS (level, period_start)"
-        )
+        .selectExpr("*", f"stack(3, {periods}) AS (level, period_start)")
         .groupBy("level", "period_start")
         .agg(*exprs("sum(row_count) AS row_count", *estimates))
     )

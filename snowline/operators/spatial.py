@@ -23,20 +23,22 @@ SHAPE_TILE_M = 256
 REGION_TILE_M = 2048
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, tile_m: float = SHAPE_TILE_M) -> DataFrame:
-    """One row per point row and small shape that covers it. `points` may be a stream."""
-    index = index_shapes(describe_shapes(shapes, tile_m), attributes(shapes))
-    columns = [*points.columns, *attributes(shapes)]
-    # As a filter, the exact test would be pushed into the join and take it out of code generation for all rows,
-    # although only the few shapes that are not plain boxes need it.
-    return (
-        index.place_points(points)
-        .join(index.pieces, TILE)
-        .where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y")
-        .selectExpr(*columns, "if(is_box, NULL, shape) AS shape")
-        .selectExpr(*columns, f"explode(if(shape IS NULL OR {covers('shape', 'x', 'y')}, array(true), NULL))")
-        .selectExpr(*columns)
-    )
+class Shapes:
+    """A layer of geometries with few vertices, indexed once for any number of joins."""
+
+    def __init__(self, layer: DataFrame, tile_m: float = SHAPE_TILE_M):
+        self._attributes = attributes(layer)
+        self._index = index_shapes(describe_shapes(layer, tile_m), self._attributes)
+
+    def covering(self, points: DataFrame) -> DataFrame:
+        """One row per point row and shape that covers it, with the shape's attributes."""
+        in_bounds = "x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y"
+        return (
+            self._index.place_points(points)
+            .join(self._index.pieces, TILE)
+            .where(f"{in_bounds} AND (is_box OR {covers('shape', 'x', 'y')})")
+            .selectExpr(*points.columns, *self._attributes)
+        )
 
 
 class Regions:

@@ -152,7 +152,7 @@ def cut_chips(edges: DataFrame) -> DataFrame:
     where a chain joins one of the chip's own edges, leave their height in `loose_ends`. Tiles wholly inside get a
     chip without edges, and tiles wholly outside get none.
     """
-    row = [*edges.drop("e").columns, "tile_y"]
+    row = [*edges.drop("e", "tile_m").columns, "tile_y"]
     loose = (
         f"collect_list(if({tile_of(f'e.y{end}')} = tile_y AND {tile_of(f'e.x{end}')} > tile_x, e.y{end}, NULL))"
         for end in (1, 2)
@@ -161,7 +161,7 @@ def cut_chips(edges: DataFrame) -> DataFrame:
     return (
         place_edges(edges)
         .repartition(task_count(edges.sparkSession), *row)
-        .groupBy(*row, "tile_x")
+        .groupBy(*row, "tile_m", "tile_x")
         .agg(
             *exprs(
                 "collect_list(e) AS edges",
@@ -173,6 +173,7 @@ def cut_chips(edges: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(tile_x, if(entries % 2 = 1, next_x - 1, tile_x))) AS filled_x")
         .selectExpr(
             *row,
+            "tile_m",
             "filled_x AS tile_x",
             "entries",
             *(f"if(filled_x = tile_x, {name}, array()) AS {name}" for name in ("edges", "loose_ends")),

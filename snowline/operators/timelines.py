@@ -6,51 +6,35 @@ from pyspark.sql import DataFrame
 
 from snowline.climate import NEW_NORMAL, OLD_NORMAL, SNOW_DAY_CM, Period
 from snowline.functions import exprs
-from snowline.functions.geometry import UTM33
 from snowline.functions.labels import period_labels
 from snowline.functions.numbers import is_finite, present, rounded
 from snowline.operators.change import LOST_SKI_DAYS, ski_day_changes
 from snowline.operators.groups import first_per_group
 from snowline.operators.land import LandMask
-from snowline.operators.spatial import Regions, points_in_shapes, points_within
+from snowline.operators.spatial import Regions, Shapes, points_within
+from snowline.operators.zone_cells import ZoneCells
 from snowline.operators.zones import usable_zones
 from snowline.runtime import broadcast_if_small, materialize
 
 SAMPLE_RADIUS_M = 3000
 
-_CHECKED_GEOM = f"""if(geom.srid = {UTM33}, geom, raise_error(
-    concat('Ranked cells must be in EPSG:{UTM33}, not EPSG:', coalesce(string(geom.srid), 'null')))) AS geom"""
-
-
-def best_cell_values(
-    values: DataFrame, cells: DataFrame, keys: Sequence[str], carry: Sequence[str], last_resort: str = "value"
-) -> DataFrame:
-    """Per zone and value of `keys`, the rounded `value` of one grid point: the first with data in the best cell.
-
-    Cells are tried by `rank`, a cell's points from south-west, and one point's rows by `last_resort`. If none has
-    data the value is null. Of the cell's columns, those in `carry` that the layer has are kept.
-    """
-    carried = [name for name in carry if name in cells.columns]
-    by_rank = ["rank"] if "rank" in cells.columns else []
-    layer = cells.selectExpr("zone_code", *dict.fromkeys([*carried, *by_rank]), _CHECKED_GEOM)
-    matches = points_in_shapes(values.selectExpr("* EXCEPT (value)", f"{present('value')} AS value"), layer)
-    order = ["value IS NULL", *by_rank, "y", "x", last_resort]
-    best = first_per_group(matches, ["zone_code", *keys], order, ["value", *carried])
-    return best.selectExpr("zone_code", *keys, f"{rounded('value')} AS value", *carried)
+_PUBLISHED_VALUE = f"{rounded('value')} AS value"
 
 
 def zone_series(annual: DataFrame, ranked: DataFrame) -> DataFrame:
     """Each zone's yearly series of every metric. The cell is chosen anew for each metric and year."""
-    rows = annual.select("type", "year", "x", "y", "value")
-    series = best_cell_values(rows, ranked, ["type", "year"], ["zone_name", "cell_id", "rank"])
-    return series.select("zone_code", "zone_name", "type", "year", "value", "cell_id", "rank")
+    cells = ZoneCells(ranked, ["zone_name", "cell_id", "rank"])
+    rows = annual.selectExpr("type", "year", "x", "y", f"{present('value')} AS value")
+    best = cells.best(cells.match_long_table(rows), ["type", "year"])
+    return best.selectExpr("zone_code", "zone_name", "type", "year", _PUBLISHED_VALUE, "cell_id", "rank")
 
 
-def zone_snapshots(values: DataFrame, cells: DataFrame) -> DataFrame:
+def zone_snapshots(values: DataFrame, layer: DataFrame) -> DataFrame:
     """Each zone's value on one day per year, from (year, x, y, value). Population and rank come along if known."""
-    best = best_cell_values(values, cells, ["year"], ["zone_name", "population", "rank"])
-    leading = "year", "zone_code", "zone_name"
-    return best.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    extras = [name for name in ("population", "rank") if name in layer.columns]
+    cells = ZoneCells(layer, ["zone_name", *extras])
+    best = cells.best(cells.match(values), ["year"])
+    return best.selectExpr("year", "zone_code", "zone_name", _PUBLISHED_VALUE, *extras)
 
 
 def national_series(series: DataFrame) -> DataFrame:
@@ -98,11 +82,11 @@ def snow_odds(
     readings: DataFrame, ranked: DataFrame, periods: Sequence[Period] = (OLD_NORMAL, NEW_NORMAL)
 ) -> DataFrame:
     """How often each zone was white in each period, from the readings of one calendar day."""
-    depths = readings.where("snow_depth IS NOT NULL").selectExpr("year(time) AS year", "x", "y", "snow_depth")
-    matches = points_in_shapes(depths, ranked.select("zone_code", "rank", "geom"))
-    is_white = f"snow_depth > {SNOW_DAY_CM}"
+    cells = ZoneCells(ranked, ["rank"])
+    depths = readings.selectExpr("year(time) AS year", "x", "y", "snow_depth AS value").where("value IS NOT NULL")
+    is_white = f"value > {SNOW_DAY_CM}"
     return (
-        first_per_group(matches, ["zone_code", "year"], ["rank", "y", "x"], ["snow_depth"])
+        cells.best(cells.match(depths), ["year"])
         .selectExpr("*", f"explode({period_labels('year', periods)}) AS period")
         .groupBy("zone_code", "period")
         .agg(
@@ -110,7 +94,7 @@ def snow_odds(
                 "count(*) AS year_count",
                 f"count_if({is_white}) AS white_years",
                 f"count_if({is_white}) / count(*) AS white_share",
-                "avg(snow_depth) AS mean_depth",
+                "avg(value) AS mean_depth",
                 f"max(year) FILTER (WHERE {is_white}) AS last_white_year",
             )
         )
@@ -119,7 +103,7 @@ def snow_odds(
 
 def points_of_cells(rows: DataFrame, ranked: DataFrame) -> DataFrame:
     """Each cell's grid points, numbered from the south-west. A cell without any keeps one row, numbered 0."""
-    covered = points_in_shapes(rows.select("x", "y").distinct(), ranked.select("cell_id", "geom"))
+    covered = Shapes(ranked.select("cell_id", "geom")).covering(rows.select("x", "y").distinct())
     numbered = covered.selectExpr("*", "row_number() OVER (PARTITION BY cell_id ORDER BY y, x) AS number")
     return ranked.join(numbered, "cell_id", "left").selectExpr(
         "cell_id", "coalesce(number, 0) AS point_number", "zone_code", "rank", "x", "y"
@@ -148,7 +132,7 @@ def area_means(annual: DataFrame, zones: DataFrame, land: DataFrame) -> DataFram
 def ski_loss_exposure(changes: DataFrame, cells: DataFrame, lost_days: float = LOST_SKI_DAYS) -> DataFrame:
     """Per zone, the people whose cell has a known change in ski days, and those who lost at least `lost_days`."""
     cells = materialize(cells.select("cell_id", "zone_code", "population", "geom"))
-    matches = points_in_shapes(ski_day_changes(changes), cells.select("cell_id", "geom"))
+    matches = Shapes(cells.select("cell_id", "geom")).covering(ski_day_changes(changes))
     known = "sum(if(diff_abs IS NULL, 0, population))"
     return (
         cells.join(first_per_group(matches, ["cell_id"], ["y", "x"], ["diff_abs"]), "cell_id", "left")

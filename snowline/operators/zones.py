@@ -15,9 +15,13 @@ _IDENTITY = (
 
 
 def usable_zones(zones: DataFrame) -> DataFrame:
-    """The numbered features with usable geometry, with code, preferred name and cleaned rings in metres."""
-    tidy = zones.where(_IS_OK).selectExpr(*_IDENTITY, "names", f"{cleaned('geom')} AS geom")
-    return tidy.selectExpr("* EXCEPT (geom)", f"{in_metres('geom')} AS geom")
+    """The numbered features with usable geometry, with their code and preferred name, in metres."""
+    return zones.where(_IS_OK).selectExpr(*_IDENTITY, "names", f"{in_metres('geom')} AS geom")
+
+
+def clean_zones(zones: DataFrame) -> DataFrame:
+    """The usable zones with closed rings and without repeated vertices, as other tools expect them."""
+    return usable_zones(zones).selectExpr("* EXCEPT (geom)", f"{cleaned('geom')} AS geom")
 
 
 def rejected_zones(zones: DataFrame) -> DataFrame:

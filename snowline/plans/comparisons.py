@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.climate import ARCHIVE_YEARS
+from snowline.functions import quoted
+from snowline.functions.times import in_utc
 from snowline.operators import comparisons
 from snowline.operators.timelines import national_series
 from snowline.plans.timelines import read_zone_series
 from snowline.runtime import materialize
 from snowline.sinks.outputs import Outputs
 from snowline.sources.anomalies import rejected_anomalies, world_anomalies
+from snowline.sources.download import fetch_texts
 from snowline.sources.inputs import read_documents, read_input
 
 _PROJECTION_CSV_COLUMNS = ["area", "area_code", "type", "year", "min", "max", "model", "obs", "scenario"]
@@ -50,6 +53,17 @@ def projection_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return comparisons.request_status(_responses(spark, input_dir), read_input(spark, input_dir, "areas"))
 
 
+def fetch_projections(spark: SparkSession, input_dir: str, url_template: str, *, connections: int = 4) -> DataFrame:
+    """Fetch the requests that still lack a readable response, as rows to append to `projection_documents`.
+
+    `url_template` is the service's address, with `{request}` for the query string.
+    """
+    url = f"replace({quoted(url_template)}, '{{request}}', request) AS url"
+    pending = projection_requests(spark, input_dir).where("status IN ('missing', 'unreadable')")
+    requests = pending.selectExpr(*comparisons.REQUEST_KEY, f"{in_utc('current_timestamp()')} AS fetched_at", url)
+    return fetch_texts(requests, connections).drop("url")
+
+
 def scenario_projections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Projected band, model and observations per area, metric, scenario and year, with one CSV output per area."""
     responses = materialize(_responses(spark, input_dir))

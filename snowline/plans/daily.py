@@ -31,7 +31,7 @@ def daily_revision_merge(
     history = current(daily.where(f"NOT {is_new}"))
     table = StoredTable(spark, Outputs(spark, output_dir).path("current_readings.parquet"), history.schema, "year")
     table.create_if_absent(history)
-    table.merge(current(daily.where(is_new)), lambda stored, new: current(stored.unionByName(new)))
+    table.upsert(current(daily.where(is_new)), readings.READING_KEY, resolve=current)
     return table.read().drop("year")
 
 

@@ -9,7 +9,7 @@ from snowline.operators import land as land_layer
 from snowline.operators import simplify
 from snowline.operators.population import DEMOGRAPHICS
 from snowline.operators.repair import make_valid
-from snowline.operators.zones import crs_verdicts, rejected_zones, usable_zones
+from snowline.operators.zones import clean_zones, crs_verdicts, rejected_zones
 from snowline.runtime import materialize
 from snowline.sinks.geojson import polygon_layer
 from snowline.sinks.outputs import Outputs
@@ -75,7 +75,7 @@ def load_zones(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     rejected = rejected_zones(zones)
     with Outputs(spark, output_dir) as outputs:
         outputs.reject("zones", rejected)
-        clean = outputs.table("clean_zones", usable_zones(zones))
+        clean = outputs.table("clean_zones", clean_zones(zones))
     accepted = clean.selectExpr("feature_id", "zone_code", "zone_name", "'ok' AS status", *count_columns("geom"))
     return accepted.unionByName(rejected.drop("geom"), allowMissingColumns=True)
 
@@ -85,7 +85,7 @@ def repair_zone_polygons(spark: SparkSession, input_dir: str, output_dir: str |
     zones = read_input(spark, input_dir, "zones")
     with Outputs(spark, output_dir) as outputs:
         outputs.reject("zones", rejected_zones(zones))
-        repaired = outputs.table("valid_zones", make_valid(usable_zones(zones).drop("names"), "feature_id"))
+        repaired = outputs.table("valid_zones", make_valid(clean_zones(zones).drop("names"), "feature_id"))
     area = f"if(size(geom.polygons) > 0, {measures('geom')}.area, 0) AS area_m2"
     return repaired.selectExpr("* EXCEPT (geom)", *count_columns("geom"), area, "geom")
 

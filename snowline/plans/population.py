@@ -7,7 +7,7 @@ from snowline.functions.geometry import COORDINATE_DECIMALS, LON_LAT, bounds_col
 from snowline.functions.numbers import rounded
 from snowline.functions.projection import point_in_degrees
 from snowline.operators import population, settlements
-from snowline.operators.zones import rejected_zones, usable_zones
+from snowline.operators.zones import clean_zones, rejected_zones
 from snowline.plans.layers import read_gml_pages, stage_boundaries, stage_cells
 from snowline.runtime import materialize
 from snowline.sinks.geojson import point_layer, polygon_layer
@@ -62,7 +62,7 @@ def _publish_layers(ranked: DataFrame, zones: DataFrame, samples: DataFrame, out
         "top_cells_4326": polygon_layer(top_cells, "cell_id", about_cell, LON_LAT),
         "zone_cells_utm33": polygon_layer(ranked, "cell_id", [*about_cell, "rank"]),
         "top_points_4326": point_layer(top_points, "cell_id", [*about_cell, "rank"], LON_LAT),
-        "zones_utm33": polygon_layer(usable_zones(zones), "feature_id", ["zone_code", "names"]),
+        "zones_utm33": polygon_layer(clean_zones(zones), "feature_id", ["zone_code", "names"]),
         "sample_points_utm33": point_layer(samples, sample_id, about_sample),
         "sample_points_4326": point_layer(samples, sample_id, about_sample, LON_LAT),
     }

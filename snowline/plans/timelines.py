@@ -62,7 +62,7 @@ def zone_fallback_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def zone_timeseries_from_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """The zones' series straight from daily readings, so that totals too fall back past cells without data."""
     metrics = yearly_metrics(read_input(spark, input_dir, "grid_daily"), empty_totals_as_zero=False)
-    return timelines.zone_series(metrics, read_ranked_cells(spark, input_dir)).drop("zone_name")
+    return timelines.zone_series(materialize(metrics), read_ranked_cells(spark, input_dir)).drop("zone_name")
 
 
 def zone_area_means(spark: SparkSession, input_dir: str) -> DataFrame:

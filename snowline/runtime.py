@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results do not depend on any of these settings."""
@@ -24,6 +26,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+            # Stream state grows with the map, so it is kept off the heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),
         }
     )

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snowline import storage
-from snowline.runtime import materialize
+from snowline.functions import exprs
+from snowline.runtime import broadcast_within_limit, materialize, row_bytes
 from snowline.sinks.outputs import write_table
 
+# Reduces rows to one per key.
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -41,27 +45,31 @@ class StoredTable:
             write_table(rows, self.path, [self.partition])
             storage.touch(self.spark, finished)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Let `changes` replace the stored rows with their keys, which must determine the partition."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> None:
+        """Merge in `changes`, whose `keys` must determine the partition.
 
-        For a stopped merge to be safe to run again, combining the same changes twice must do no harm.
+        They replace the stored rows with the same keys, unless `resolve` is given to choose among both. For a
+        stopped merge to be safe to run again, offering it the same change twice must do no harm.
         """
         changes = materialize(changes)
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+        touched = dict(changes.groupBy(self.partition).agg(*exprs(f"sum({row_bytes(changes)})")).collect())
         if not touched:
             return
         self._recover()
         folders = self._folders(touched)
-        merged = combine(self._scan(folders), changes)
-        if not folders:
+        stored = self._scan(folders)
+        changed_keys = broadcast_within_limit(changes.select(*keys), sum(touched.values()))
+        if resolve:
+            changes = resolve(stored.join(changed_keys, list(keys), "semi").unionByName(changes))
+        merged = stored.join(changed_keys, list(keys), "anti").unionByName(changes)
+        if folders:
+            self._replace_through_journal(merged)
+        else:
             self._replace(merged)
-            return
+
+    def _replace_through_journal(self, rows: DataFrame) -> None:
         with storage.work_folder(self.spark, self._journal) as entry:
-            merged.write.parquet(f"{entry}/rows")
+            rows.write.parquet(f"{entry}/rows")
             storage.touch(self.spark, f"{entry}/_READY")
             self._apply(entry)
 

@@ -1,8 +1,8 @@
-"""Fetch files from the executors straight into shared storage."""
+"""Fetch files and documents from the executors."""
 
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from http.client import HTTPException
 from urllib.request import urlopen
 
@@ -17,15 +17,33 @@ _TIMEOUT_S = 120
 
 def download(files: DataFrame, connections: int) -> DataFrame:
     """Copy each `url` to its `path`, over at most `connections` at a time. Adds `error`, which is null on success."""
-    return materialize(files.repartition(connections).mapInPandas(_fetch_all, "url string, path string, error string"))
+    return _request_each(files, connections, "error", lambda row: _copy(row.url, row.path))
 
 
-def _fetch_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.assign(error=[_fetch(url, path) for url, path in zip(batch["url"], batch["path"])])
+def fetch_texts(requests: DataFrame, connections: int) -> DataFrame:
+    """Add the `body` behind each `url`, which is null where the request fails."""
+    return _request_each(requests, connections, "body", lambda row: _read(row.url))
 
 
-def _fetch(url: str | None, path: str) -> str | None:
+def _request_each(rows: DataFrame, connections: int, column: str, request: Callable[..., str | None]) -> DataFrame:
+    def request_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(**{column: [request(row) for row in batch.itertuples()]})
+
+    schema = f"{rows.schema.toNullable().toDDL()}, {column} string"
+    # Without this, every use of the result would send the requests again.
+    return materialize(rows.repartition(connections).mapInPandas(request_all, schema))
+
+
+def _read(url: str) -> str | None:
+    try:
+        with urlopen(url, timeout=_TIMEOUT_S) as response:
+            return response.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return None
+
+
+def _copy(url: str | None, path: str) -> str | None:
     """A file gets its name only once it is whole, so a broken transfer never passes for a landed file."""
     if url is None:
         return "no address was given for this file"

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline.functions.times import in_utc
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `modificationTime`, `length` and binary `content` of every file below `folder`."""
@@ -10,8 +12,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `size_bytes` and `modified_at` (UTC) of every file below `folder`. No content is read."""
-    modified_at = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return read_files(spark, folder).selectExpr("path", "length AS size_bytes", f"{modified_at} AS modified_at")
+    modified_at = f"{in_utc('modificationTime')} AS modified_at"
+    return read_files(spark, folder).selectExpr("path", "length AS size_bytes", modified_at)
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,5 +57,4 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input whose rows are whole files, dealt out evenly because parsing them dwarfs reading them."""
-    keys = [column for column in TABLES[name] if column not in ("body", "content")]
-    return read_input(spark, folder, name).repartition(task_count(spark), *keys)
+    return read_input(spark, folder, name).repartition(task_count(spark))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snowline.functions.numbers import present
+from snowline.functions.numbers import present, rounded
+from snowline.functions.times import decade
 from snowline.operators import readings, snow
 from snowline.operators.archive import ANNUAL_KEY
 from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import READING_KEY
-from snowline.operators.timelines import best_cell_values
+from snowline.operators.zone_cells import ZoneCells
 from snowline.plans.population import read_ranked_cells
 from snowline.streaming.feed import Feed, StreamJob
 from snowline.streaming.log import BatchLog
@@ -16,7 +17,7 @@ _DELIVERY_KEY = [*READING_KEY, "received_at"]
 
 
 def _with_decade(rows: DataFrame, date: str = "time") -> DataFrame:
-    return rows.selectExpr("*", f"year({date}) - year({date}) % 10 AS decade")
+    return rows.selectExpr("*", f"{decade(date)} AS decade")
 
 
 def stream_annual_metrics(
@@ -30,17 +31,29 @@ def stream_annual_metrics(
 def stream_zone_snow(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep each zone's daily snow depth current. A late reading from a better cell replaces a fallback."""
+    """Keep each zone's daily snow depth current. A late reading from a better cell replaces a fallback.
+
+    The stored table remembers where and when each depth was read, and so is all the state there is.
+    """
     job = StreamJob(spark, "live_zone_snow", output_dir)
-    depths = (
+    cells = ZoneCells(read_ranked_cells(spark, input_dir), ["cell_id", "rank"])
+    depths = _with_decade(
         job.open(input_dir, "grid_daily", feed)
-        .selectExpr(*_DELIVERY_KEY, f"{present('snow_depth')} AS value")
-        .where("value IS NOT NULL")
+        .selectExpr(*_DELIVERY_KEY, f"{rounded(present('snow_depth'))} AS snow_depth")
+        .where("snow_depth IS NOT NULL")
     )
-    latest_first = "TIMESTAMP_NTZ '1970-01-01' - received_at"
-    best = best_cell_values(depths, read_ranked_cells(spark, input_dir), ["time"], ["cell_id", "rank"], latest_first)
-    zone_days = _with_decade(best.withColumnRenamed("value", "snow_depth"))
-    return job.keep_current(zone_days, ["zone_code", "time"], "decade").drop("decade")
+
+    def best(matches: DataFrame) -> DataFrame:
+        latest_first = "TIMESTAMP_NTZ '1970-01-01' - received_at"
+        return cells.best(matches, ["decade", "time"], "snow_depth", latest_first)
+
+    days = job.table(best(cells.match(depths)), "decade")
+
+    def improve(batch: DataFrame, _: int) -> None:
+        days.upsert(best(cells.match_long_table(batch)), ["zone_code", "time"], resolve=best)
+
+    job.for_each_batch(depths, improve)
+    return days.read().select("zone_code", "time", "snow_depth", "cell_id", "rank")
 
 
 def stream_snow_cover(

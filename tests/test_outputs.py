@@ -210,3 +210,14 @@ def test_a_folder_with_other_files_is_never_replaced(spark, odd, tmp_path):
     with pytest.raises(FileExistsError):
         trends.zone_change_table(spark, odd, str(tmp_path))
     assert (tmp_path / "change_table/notes.txt").read_text() == "mine"
+
+
+def test_only_unanswered_projection_requests_are_fetched(spark, tmp_path):
+    body = json.dumps({"data": {"minMaxModelValues": [], "modelValues": [], "obsValues": []}})
+    answers = {"RCP45": body, "RCP85": ""}
+    stored = [("NO", "air_temperature", scenario, datetime(2024, 1, 1), text) for scenario, text in answers.items()]
+    folder = write_inputs(tmp_path, areas=[("NO", "All", None)], projection_documents=stored)
+    (tmp_path / "climateIndex=air_temperature&period=Annual&area=NO&scenario=RCP85").write_text(body)
+    fetched = comparisons.fetch_projections(spark, folder, f"{tmp_path.as_uri()}/{{request}}")
+    failed = [("NO", "precipitation_amount", scenario, None) for scenario in ("RCP45", "RCP85")]
+    assert_rows(fetched.drop("fetched_at"), [("NO", "air_temperature", "RCP85", body), *failed])

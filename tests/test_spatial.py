@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from snowline import runtime
-from snowline.operators.spatial import Regions, points_in_shapes, points_within, touching_shapes
+from snowline.operators.spatial import Regions, Shapes, points_within, touching_shapes
 from tests import brute_force
 from tests.support import INF, NAN, assert_rows, box, frame, layer
 
@@ -42,14 +42,15 @@ def test_points_in_regions(spark, points, tile_m):
 @pytest.mark.parametrize("tile_m", [0.3, 64])
 def test_points_in_shapes_of_mixed_sizes(spark, points, tile_m):
     mixed = shapes(2, 20, 2) + shapes(3, 4, 20)
-    assert_rows(points_in_shapes(points, layer(spark, mixed), tile_m), covered(mixed))
+    assert_rows(Shapes(layer(spark, mixed), tile_m).covering(points), covered(mixed))
 
 
 def test_joins_beyond_the_broadcast_limit_shuffle_and_agree(spark, points, set_conf, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     regions = shapes(4, 6, 20)
-    for joined in (points_in_shapes(points, layer(spark, regions)), Regions(layer(spark, regions), 4).covering(points)):
+    for index in (Shapes, Regions):
+        joined = index(layer(spark, regions), 4).covering(points)
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
         assert_rows(joined.distinct(), covered(regions))
 
@@ -74,7 +75,7 @@ def test_a_wildly_large_geometry_costs_a_bounded_number_of_tiles(spark):
     both, probes = layer(spark, [vast, small]), frame(spark, "x double, y double", [(5, 5), (2.0**40, 5), (-1, 5)])
     expected = [(5, 5, 0), (5, 5, 1), (2.0**40, 5, 0)]
     assert_rows(Regions(both).covering(probes), expected)
-    assert_rows(points_in_shapes(probes, both), expected)
+    assert_rows(Shapes(both).covering(probes), expected)
     assert_rows(Regions(layer(spark, [small], "region")).meeting(both).select("id"), [(0,), (1,)])
 
 
