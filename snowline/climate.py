@@ -11,6 +11,7 @@ METRICS = ("temperature", "precipitation", "snow_depth", "ski_days", "snow_days"
 # A day counts when its snow depth is strictly above the threshold.
 SNOW_DAY_CM = 5
 SKI_DAY_CM = 25
+DAY_THRESHOLDS_CM = {"ski_days": SKI_DAY_CM, "snow_days": SNOW_DAY_CM}
 
 # Distance between neighbouring points of the yearly grid.
 GRID_SPACING_M = 1500

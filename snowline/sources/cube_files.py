@@ -1,15 +1,15 @@
 """Scan binary cube files across the cluster into slabs: one row per variable, time step and grid row.
 
 Tasks get paths, not contents. A large file is cut into shares that different tasks read by seeking, and a decoder
-hands over one time step at a time, so neither a task nor a batch ever holds a whole cube.
+hands over one small piece at a time, so neither a task nor a batch ever holds a whole cube.
 """
 
 import io
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
+from itertools import product
 from typing import BinaryIO
 
 import numpy as np
@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions import quoted
-from snowline.functions.packing import SECONDS_PER_UNIT, TIME_UNITS, decoded_time
+from snowline.functions.packing import decoded_time
 from snowline.runtime import task_count
 from snowline.sources import netcdf
 from snowline.sources.files import list_files
 from snowline.sources.schemas import TABLES, ddl
+from snowline.sources.time_axis import decode_times, in_whole_units
 from snowline.storage import locate_in_task
 
-SHARE_BYTES = 32 * 2**20
+IS_NETCDF = "endswith(path, '.nc')"
+SHARE_BYTES = 64 * 2**20
 
 _BUFFER_BYTES = 2**16
 _ARROW_TYPES = {
@@ -61,13 +63,11 @@ class Selection:
     def wants_variable(self, name: str) -> bool:
         return self.variables is None or name in self.variables
 
-    def wants_time(self, offset: int, units: str) -> bool:
-        """False only for a step that certainly fails `condition`, so that a decoder need not read it."""
-        try:
-            unit, epoch = re.fullmatch(TIME_UNITS, units).groups()
-            time = datetime.fromisoformat(epoch) + timedelta(**{unit: offset})
-        except (AttributeError, ValueError, OverflowError):
-            return True
+    def wanted_steps(self, times: np.ndarray) -> list[int]:
+        """The positions of the times that may meet `condition`."""
+        return [step for step, time in enumerate(times.tolist()) if not isinstance(time, datetime) or self._has(time)]
+
+    def _has(self, time: datetime) -> bool:
         return self.start <= time <= self.end and self.calendar_day in (None, (time.month, time.day))
 
 
@@ -79,9 +79,9 @@ class Share:
     number: int
     count: int
 
-    def of(self, piece_count: int) -> range:
-        """Which of the file's pieces, such as its time steps, belong to this share."""
-        return range(piece_count * self.number // self.count, piece_count * (self.number + 1) // self.count)
+    def of[T](self, pieces: Sequence[T]) -> Sequence[T]:
+        """The run of a file's pieces that belongs to this share."""
+        return pieces[len(pieces) * self.number // self.count : len(pieces) * (self.number + 1) // self.count]
 
 
 # A decoder gives exactly its share of a file, as batches of SLAB_SCHEMA. It may use the selection to read less;
@@ -92,18 +92,19 @@ Decoder = Callable[[BinaryIO, Share, Selection], Iterable[pa.RecordBatch]]
 def decode_arrow(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
     """Slabs kept in an Arrow IPC file, which keeps their original path, packing and repeats."""
     reader = pa.ipc.open_file(file)
-    return map(reader.get_batch, share.of(reader.num_record_batches))
+    return map(reader.get_batch, share.of(range(reader.num_record_batches)))
 
 
 def decode_netcdf(file: BinaryIO, share: Share, selection: Selection) -> Iterator[pa.RecordBatch]:
-    """Slabs of every NetCDF variable over time and the two map axes."""
+    """Slabs of every NetCDF variable over time and the two map axes.
+
+    A share follows a few bands of the map through all time steps, so that its task can add up whole years.
+    """
     for name, cube in netcdf.open_cubes(file).items():
         if not selection.wants_variable(name):
             continue
-        offsets, units = _whole_offsets(cube.time.values(), cube.time.attributes["units"])
-        xs, ys = cube.x.values().astype(float), cube.y.values().astype(float)
-        row_starts = np.arange(len(ys) + 1, dtype=np.int32) * len(xs)
-        constants = {
+        offsets, units = in_whole_units(cube.time.values(), cube.time.attributes["units"])
+        about = {
             "path": share.path,
             "variable": name,
             "time_units": units,
@@ -111,12 +112,16 @@ def decode_netcdf(file: BinaryIO, share: Share, selection: Selection) -> Iterato
             "scale_factor": cube.data.number("scale_factor"),
             "add_offset": cube.data.number("add_offset"),
         }
-        columns = {column: [value] * len(ys) for column, value in constants.items()}
-        columns |= {"y": ys, "xs": pa.ListArray.from_arrays(row_starts, np.tile(xs, len(ys)))}
-        for step in share.of(len(offsets)):
-            if selection.wants_time(offsets[step], units):
-                raw = pa.ListArray.from_arrays(row_starts, cube.grid(step).astype(float).ravel())
-                yield pa.record_batch(columns | {"time_offset": [offsets[step]] * len(ys), "raw": raw}, SLAB_SCHEMA)
+        for band, step in share.of(list(product(cube.bands(), selection.wanted_steps(decode_times(offsets, units))))):
+            yield _slabs_of_grid(about | {"time_offset": offsets[step]}, *cube.read(step, band))
+
+
+def _slabs_of_grid(about: dict[str, object], xs: np.ndarray, ys: np.ndarray, grid: np.ndarray) -> pa.RecordBatch:
+    row_starts = np.arange(len(ys) + 1, dtype=np.int32) * len(xs)
+    columns = {name: [value] * len(ys) for name, value in about.items()}
+    columns["xs"] = pa.ListArray.from_arrays(row_starts, np.tile(xs, len(ys)))
+    columns["raw"] = pa.ListArray.from_arrays(row_starts, grid.astype(float).ravel())
+    return pa.record_batch(columns | {"y": ys}, SLAB_SCHEMA)
 
 
 def decode_netcdf_header(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
@@ -126,38 +131,36 @@ def decode_netcdf_header(file: BinaryIO, share: Share, _: Selection) -> Iterator
         yield pa.RecordBatch.from_pylist([{"path": share.path, "variable": name} for name in names], SLAB_SCHEMA)
 
 
-def _whole_offsets(offsets: np.ndarray, units: str) -> tuple[list[int], str]:
-    """A time axis in whole units. One with fractions, such as noon in days, is restated in seconds."""
-    unit, _, since = units.partition(" ")
-    if unit in SECONDS_PER_UNIT and (offsets % 1).any():
-        offsets, units = np.rint(offsets.astype(float) * SECONDS_PER_UNIT[unit]), f"seconds {since}"
-    return [int(offset) for offset in offsets], units
-
-
 def scan_cubes(
     spark: SparkSession,
     folder: str,
     decoder: Decoder = decode_netcdf,
     selection: Selection = Selection(),
     *,
-    files: str = "endswith(path, '.nc')",
+    files: str = IS_NETCDF,
     share_bytes: int = SHARE_BYTES,
 ) -> DataFrame:
     """The selected slabs of those files below `folder` whose `path` meets the condition `files`."""
+    shares = file_shares(spark, folder, files, share_bytes)
+    slabs = shares.mapInArrow(partial(decode_shares, decoder, selection), ddl(TABLES["grid_slabs"]))
+    return slabs.where(selection.condition)
+
+
+def file_shares(spark: SparkSession, folder: str, files: str, share_bytes: int = SHARE_BYTES) -> DataFrame:
+    """One row per share of each wanted file, dealt out evenly."""
     return (
         list_files(spark, folder)
         .where(files)
         .selectExpr("path", f"size_bytes div {share_bytes:d} + 1 AS count")
         .selectExpr("*", "explode(sequence(0, count - 1)) AS number")
         .repartition(task_count(spark))
-        .mapInArrow(partial(_decode_shares, decoder, selection), ddl(TABLES["grid_slabs"]))
-        .where(selection.condition)
     )
 
 
-def _decode_shares(
+def decode_shares(
     decoder: Decoder, selection: Selection, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Turn batches of `file_shares` into batches of slabs."""
     for share in (Share(**row) for batch in batches for row in batch.to_pylist()):
         file_system, location = locate_in_task(share.path)
         try:

@@ -1,4 +1,4 @@
-"""Open the cubes of a NetCDF file, to be read one time step at a time.
+"""Open the cubes of a NetCDF file, to be read one band and time step at a time.
 
 The classic formats (CDF-1, CDF-2 and CDF-5) are a short header followed by plain arrays, and are read here by
 seeking. NetCDF-4 files are HDF5 containers and need the optional `h5netcdf` package on the executors.
@@ -12,18 +12,24 @@ from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 
+_BAND_VALUES = 2**16
+
 # Big-endian element types by their code in the header.
 _TYPES = dict(enumerate(("i1", "S1", ">i2", ">i4", ">f4", ">f8", "u1", ">u2", ">u4", ">i8", ">u8"), 1))
 
 
 @dataclass(frozen=True)
 class Variable:
-    """`read(i)` gives the stored, still packed values at index `i` of the first dimension."""
+    """`read(index, rows)` gives stored, still packed values at one index of the first dimension.
+
+    `rows` is a slice of the second dimension. A compressed variable is best read `chunk_rows` at a time.
+    """
 
     dimensions: tuple[str, ...]
     shape: tuple[int, ...]
     attributes: dict[str, Any]
-    read: Callable[[int], np.ndarray]
+    read: Callable[..., np.ndarray]
+    chunk_rows: int | None = None
 
     def values(self) -> np.ndarray:
         return np.array([self.read(index) for index in range(self.shape[0])])
@@ -39,13 +45,21 @@ class Cube:
 
     data: Variable
     time: Variable
-    x: Variable
-    y: Variable
+    xs: np.ndarray
+    ys: np.ndarray
+
+    def bands(self) -> list[slice]:
+        """Strips of the map that can each be read in one piece."""
+        _, length, width = self.data.shape
+        rows = self.data.chunk_rows or max(1, _BAND_VALUES // width)
+        return [slice(start, start + rows) for start in range(0, length, rows)]
 
-    def grid(self, step: int) -> np.ndarray:
-        """The stored values of one time step, with a row per `y`."""
-        values = self.data.read(step)
-        return values if self.data.dimensions[1].lower() == "y" else values.T
+    def read(self, step: int, band: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The xs, the ys and the stored values of one band and time step, with a row per y."""
+        values = self.data.read(step, band)
+        if self.data.dimensions[1].lower() == "y":
+            return self.xs, self.ys[band], values
+        return self.xs[band], self.ys, values.T
 
 
 def open_cubes(file: BinaryIO) -> dict[str, Cube]:
@@ -55,7 +69,8 @@ def open_cubes(file: BinaryIO) -> dict[str, Cube]:
     for name, variable in variables.items():
         axes = {dimension.lower(): dimension for dimension in variable.dimensions}
         if list(axes) in (["time", "y", "x"], ["time", "x", "y"]):
-            cubes[name] = Cube(variable, **{axis: variables[dimension] for axis, dimension in axes.items()})
+            xs, ys = (variables[axes[axis]].values().astype(float) for axis in "xy")
+            cubes[name] = Cube(variable, variables[axes["time"]], xs, ys)
     return cubes
 
 
@@ -69,10 +84,12 @@ def _open_variables(file: BinaryIO) -> dict[str, Variable]:
         import h5netcdf
     except ImportError as error:
         raise ValueError("reading NetCDF-4 needs the h5netcdf package") from error
-    return {
-        name: Variable(stored.dimensions, stored.shape, dict(stored.attrs), stored.__getitem__)
-        for name, stored in h5netcdf.File(file, "r").variables.items()
-    }
+
+    def variable(stored) -> Variable:
+        chunk_rows = stored.chunks[1] if len(stored.chunks or ()) > 1 else None
+        return Variable(stored.dimensions, stored.shape, dict(stored.attrs), lambda *index: stored[index], chunk_rows)
+
+    return {name: variable(stored) for name, stored in h5netcdf.File(file, "r").variables.items()}
 
 
 class _Entry(NamedTuple):
@@ -116,9 +133,13 @@ class _ClassicFile:
 
         return {name: variable(entry) for name, entry in entries.items()}
 
-    def _slice(self, entry: _Entry, stride: int, index: int) -> np.ndarray:
-        self._file.seek(entry.start + stride * index)
-        return np.frombuffer(self._bytes(entry.slice_bytes), entry.dtype).reshape(entry.shape[1:])
+    def _slice(self, entry: _Entry, stride: int, index: int, rows: slice | None = None) -> np.ndarray:
+        start, shape = entry.start + stride * index, entry.shape[1:]
+        if rows:
+            wanted = range(shape[0])[rows]
+            start, shape = start + entry.slice_bytes // shape[0] * wanted.start, (len(wanted), *shape[1:])
+        self._file.seek(start)
+        return np.frombuffer(self._bytes(math.prod(shape) * entry.dtype.itemsize), entry.dtype).reshape(shape)
 
     def _bytes(self, size: int) -> bytes:
         data = self._file.read(size)

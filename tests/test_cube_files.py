@@ -3,7 +3,10 @@
 import io
 import json
 import math
+import sys
+from collections import Counter
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +14,11 @@ import pytest
 from pyspark.errors import PythonException
 
 from snowline.climate import Period
+from snowline.operators import slab_totals
 from snowline.operators.cubes import decode_slabs, step_summaries
 from snowline.plans.cubes import convert_cubes_to_annual
 from snowline.plans.landing import download_cubes
+from snowline.sources import netcdf
 from snowline.sources.cube_files import SLAB_SCHEMA, Selection, Share, decode_arrow, decode_netcdf, scan_cubes
 from snowline.statements import statement
 from tests import odd_tables
@@ -128,6 +133,44 @@ def test_a_decoder_skips_what_is_not_selected():
     assert batch["raw"].to_pylist() == PACKED[1].tolist()
 
 
+@pytest.mark.parametrize("transposed", [False, True])
+def test_narrow_bands_and_early_hand_overs_change_no_total(monkeypatch, transposed):
+    monkeypatch.setattr(netcdf, "_BAND_VALUES", 6)
+    monkeypatch.setattr(slab_totals, "_POINTS_HELD", 4)
+    content, found, expected = snow_cube(transposed=transposed), Counter(), Counter()
+    for number in range(3):
+        slabs = decode_netcdf(io.BytesIO(content), Share("sd_2018.nc", number, 3), Selection(["snow_depth"]))
+        for row in pa.Table.from_batches(slab_totals.add_up_slabs(slabs)).to_pylist():
+            found.update({(x, row["y"]): total for x, total in zip(row["xs"], row["total"])})
+    for _, x, y, value in depths(range(4)):
+        expected[x, y] += value or 0
+    assert found == expected
+
+
+def test_netcdf4_goes_through_the_optional_package_by_its_chunks(monkeypatch):
+    class Stored:
+        """A stand-in for a variable of that package."""
+
+        def __init__(self, values, *dimensions, chunks=None, **attrs):
+            self.values, self.dimensions, self.chunks, self.attrs = np.array(values), dimensions, chunks, attrs
+            self.shape = self.values.shape
+
+        def __getitem__(self, index):
+            return self.values[index]
+
+    def decode():
+        return list(decode_netcdf(io.BytesIO(b"\x89HDF"), Share("sd_2018.nc", 1, 2), Selection()))
+
+    monkeypatch.setitem(sys.modules, "h5netcdf", None)
+    with pytest.raises(ValueError, match="needs the h5netcdf package"):
+        decode()
+
+    variables = {"X": Stored(XS, "X"), "Y": Stored(YS, "Y"), "tg": Stored(PACKED, "time", "Y", "X", chunks=(1, 2, 3))}
+    file = SimpleNamespace(variables=variables | {"time": Stored(range(4), "time", units="days since 2018-01-01")})
+    monkeypatch.setitem(sys.modules, "h5netcdf", SimpleNamespace(File=lambda *_: file))
+    assert [batch["raw"].to_pylist() for batch in decode()] == PACKED[:, 2:].tolist()
+
+
 def test_conversion_straight_from_netcdf_files(spark, tmp_path):
     (tmp_path / "grid_slabs").mkdir()
     for name in ("sd_2018.nc", "sd_2018_fixed.nc", "grid2020_2018.nc"):

@@ -8,6 +8,7 @@ import pytest
 
 from snowline.functions import geometry, labels, numbers, packing, paths, projection, text
 from snowline.functions.geometry import GEOMETRY_TYPE
+from snowline.sources.time_axis import decode_times
 from tests.support import INF, NAN, box, frame, geom, polygons_of
 
 
@@ -62,8 +63,12 @@ def test_cube_times_and_values(apply):
         (-1, "days since 1582-10-15", datetime(1582, 10, 14)),
         (2**62, "days since 1900-01-01", None),
         (1, "weeks since 1900-01-01", None),
+        (1, "days since 1900-02-29", None),
+        (1, "days since 1900-01-01 24:00:00", None),
+        (1, "days since 1900-01-01\n", None),
     ]
     check(apply, packing.decoded_time("n", "u"), "n long, u string", times)
+    assert all(decode_times(np.array([offset]), units).tolist() == [time] for offset, units, time in times)
     values = [(150, -9999, 0.5, 1, 76), (-9999, -9999, 0.5, 1, None), (NAN, 0, 1, 0, None), (3, NAN, None, None, 3)]
     check(apply, packing.unpacked("r", "f", "s", "o"), "r double, f double, s double, o double", values)
 
