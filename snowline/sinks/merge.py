@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,12 +68,6 @@ class StoredTable:
         else:
             self._replace(merged)
 
-    def _replace_through_journal(self, rows: DataFrame) -> None:
-        with storage.work_folder(self.spark, self._journal) as entry:
-            rows.write.parquet(f"{entry}/rows")
-            storage.touch(self.spark, f"{entry}/_READY")
-            self._apply(entry)
-
     @property
     def _journal(self) -> str:
         return f"{self.path}.journal"
@@ -89,13 +84,19 @@ class StoredTable:
     def _replace(self, rows: DataFrame) -> None:
         write_table(rows, self.path, [self.partition], "replace_partitions")
 
-    def _apply(self, entry: str) -> None:
-        self._replace(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
-        # The marker lies outside the entry, so that it outlives an entry whose removal is interrupted.
-        storage.touch(self.spark, f"{entry}.applied")
+    def _replace_through_journal(self, rows: DataFrame) -> None:
+        # The rows are removed before the entry that marks them as applied, so half-removed rows are never replayed.
+        with storage.work_folder(self.spark, self._journal) as entry, storage.work_folder(self.spark, entry) as saved:
+            write_table(rows, saved, mode="append")
+            storage.touch(self.spark, f"{saved}/_READY")
+            self._apply(saved)
+
+    def _apply(self, saved: str) -> None:
+        marker = f"{dirname(saved)}/_APPLIED"
+        if not storage.exists(self.spark, marker):
+            self._replace(self.spark.read.schema(self.schema).parquet(saved))
+            storage.touch(self.spark, marker)
 
     def _recover(self) -> None:
-        for marker in storage.find(self.spark, self._journal, "*/_READY"):
-            entry = marker.removesuffix("/_READY")
-            if not storage.exists(self.spark, f"{entry}.applied"):
-                self._apply(entry)
+        for marker in storage.find(self.spark, self._journal, "*/*/_READY"):
+            self._apply(dirname(marker))

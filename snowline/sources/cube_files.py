@@ -22,7 +22,7 @@ from snowline.runtime import task_count
 from snowline.sources import netcdf
 from snowline.sources.files import list_files
 from snowline.sources.schemas import TABLES, ddl
-from snowline.sources.time_axis import decode_times, in_whole_units
+from snowline.sources.time_axis import decode_times
 from snowline.storage import locate_in_task
 
 IS_NETCDF = "endswith(path, '.nc')"
@@ -103,17 +103,17 @@ def decode_netcdf(file: BinaryIO, share: Share, selection: Selection) -> Iterato
     for name, cube in netcdf.open_cubes(file).items():
         if not selection.wants_variable(name):
             continue
-        offsets, units = in_whole_units(cube.time.values(), cube.time.attributes["units"])
+        steps = selection.wanted_steps(decode_times(cube.time_offsets, cube.time_units))
         about = {
             "path": share.path,
             "variable": name,
-            "time_units": units,
+            "time_units": cube.time_units,
             "fill_value": cube.data.number("_FillValue", "missing_value"),
             "scale_factor": cube.data.number("scale_factor"),
             "add_offset": cube.data.number("add_offset"),
         }
-        for band, step in share.of(list(product(cube.bands(), selection.wanted_steps(decode_times(offsets, units))))):
-            yield _slabs_of_grid(about | {"time_offset": offsets[step]}, *cube.read(step, band))
+        for band, step in share.of(list(product(cube.bands(), steps))):
+            yield _slabs_of_grid(about | {"time_offset": cube.time_offsets[step]}, *cube.read(step, band))
 
 
 def _slabs_of_grid(about: dict[str, object], xs: np.ndarray, ys: np.ndarray, grid: np.ndarray) -> pa.RecordBatch:
@@ -124,11 +124,15 @@ def _slabs_of_grid(about: dict[str, object], xs: np.ndarray, ys: np.ndarray, gri
     return pa.record_batch(columns | {"y": ys}, SLAB_SCHEMA)
 
 
-def decode_netcdf_header(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
-    """Only `path` and `variable`, once per cube. A file without any cube gives a null variable."""
+def decode_netcdf_steps(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
+    """One slab without values per variable and time step, and one with only the path, so that no file is missed."""
     if share.number == 0:
-        names = list(netcdf.open_cubes(file)) or [None]
-        yield pa.RecordBatch.from_pylist([{"path": share.path, "variable": name} for name in names], SLAB_SCHEMA)
+        steps = [
+            {"path": share.path, "variable": name, "time_offset": offset, "time_units": cube.time_units}
+            for name, cube in netcdf.open_cubes(file).items()
+            for offset in cube.time_offsets
+        ]
+        yield pa.RecordBatch.from_pylist([{"path": share.path}, *steps], SLAB_SCHEMA)
 
 
 def scan_cubes(

@@ -12,6 +12,8 @@ from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 
+from snowline.sources.time_axis import in_whole_units
+
 _BAND_VALUES = 2**16
 
 # Big-endian element types by their code in the header.
@@ -44,7 +46,8 @@ class Cube:
     """A variable over time and the map, with its three axes."""
 
     data: Variable
-    time: Variable
+    time_offsets: np.ndarray
+    time_units: str
     xs: np.ndarray
     ys: np.ndarray
 
@@ -70,7 +73,8 @@ def open_cubes(file: BinaryIO) -> dict[str, Cube]:
         axes = {dimension.lower(): dimension for dimension in variable.dimensions}
         if list(axes) in (["time", "y", "x"], ["time", "x", "y"]):
             xs, ys = (variables[axes[axis]].values().astype(float) for axis in "xy")
-            cubes[name] = Cube(variable, variables[axes["time"]], xs, ys)
+            time = variables[axes["time"]]
+            cubes[name] = Cube(variable, *in_whole_units(time.values(), time.attributes["units"]), xs, ys)
     return cubes
 
 

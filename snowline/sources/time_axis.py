@@ -1,11 +1,15 @@
 """Time axes as NumPy arrays, for the tasks that handle slabs before Spark sees them as rows."""
 
 import re
+from datetime import timedelta
 
 import numpy as np
 
 from snowline.functions.packing import SECONDS_PER_UNIT, TIME_UNITS
 
+_LOOSE_UNITS = re.compile(
+    r"(days|hours|minutes|seconds) since (\d+)-(\d+)-(\d+)(?:[ T](\d+):(\d+)(?::(\d+)(?:\.0*)?)?)? ?(?:Z|UTC|\+0+:?0*)?"
+)
 _NO_TIME = np.datetime64("NaT", "s")
 
 # Spark counts time in 64 bits of microseconds.
@@ -23,8 +27,16 @@ def decode_times(offsets: np.ndarray, units: str) -> np.ndarray:
 
 
 def in_whole_units(offsets: np.ndarray, units: str) -> tuple[np.ndarray, str]:
-    """An axis of integers. One with fractions, such as noon in days, is restated in seconds."""
-    unit, _, since = units.partition(" ")
-    if unit in SECONDS_PER_UNIT and (offsets % 1).any():
-        offsets, units = np.rint(offsets.astype(float) * SECONDS_PER_UNIT[unit]), f"seconds {since}"
-    return offsets.astype(np.int64), units
+    """A file's time axis in the strict form that slabs have: integers, and a fully written epoch.
+
+    Files are looser, with units such as "hours since 1900-1-1 0:0:0 +00:00". Minutes and fractions, such as noon
+    in days, are restated in seconds. Units that cannot be read are passed on as they are.
+    """
+    match = _LOOSE_UNITS.fullmatch(units.strip())
+    if not match:
+        return offsets.astype(np.int64), units
+    unit, *fields = match.groups("0")
+    epoch = "{:04d}-{:02d}-{:02d} {:02d}:{:02d}:{:02d}".format(*map(int, fields))
+    if unit not in SECONDS_PER_UNIT or (offsets % 1).any():
+        offsets, unit = np.rint(offsets.astype(float) * timedelta(**{unit: 1}).total_seconds()), "seconds"
+    return offsets.astype(np.int64), f"{unit} since {epoch}"

@@ -46,7 +46,8 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
     """Fail unless `folder` is absent or holds only what Spark writes, so that replacing it loses nobody's files."""
-    if count(spark, folder, "[^_.]*") > count(spark, folder, "{part-*,*=*}"):
+    file_system, location = _locate(spark, folder)
+    if file_system.isFile(location) or count(spark, folder, "[^_.]*") > count(spark, folder, "{part-*,*=*}"):
         raise FileExistsError(f"{folder} holds files that are not an earlier output; choose another output folder")
 
 

@@ -16,10 +16,11 @@ from pyspark.errors import PythonException
 from snowline.climate import Period
 from snowline.operators import slab_totals
 from snowline.operators.cubes import decode_slabs, step_summaries
-from snowline.plans.cubes import convert_cubes_to_annual
+from snowline.plans.cubes import convert_cubes_to_annual, cube_file_audit
 from snowline.plans.landing import download_cubes
 from snowline.sources import netcdf
 from snowline.sources.cube_files import SLAB_SCHEMA, Selection, Share, decode_arrow, decode_netcdf, scan_cubes
+from snowline.sources.time_axis import in_whole_units
 from snowline.statements import statement
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, read_parquet, records, write_inputs
@@ -112,6 +113,20 @@ def test_netcdf_read_in_shares(spark, tmp_path, layout):
     assert_rows(decode_slabs(slabs).select("time", "x", "y", "value"), depths(range(4)))
 
 
+@pytest.mark.parametrize(
+    ("offset", "units", "expected"),
+    [
+        (6.0, "hours since 1900-1-1 0:0:0.0 +00:00", (6, "hours since 1900-01-01 00:00:00")),
+        (0.5, "days since 1970-01-01T06:00Z", (43200, "seconds since 1970-01-01 06:00:00")),
+        (2, "minutes since 1970-01-01", (120, "seconds since 1970-01-01 00:00:00")),
+        (2, "hours since 1970-01-01 00:00 +01:00", (2, "hours since 1970-01-01 00:00 +01:00")),
+    ],
+)
+def test_loosely_written_time_axes(offset, units, expected):
+    offsets, strict_units = in_whole_units(np.array([offset]), units)
+    assert (offsets.item(), strict_units) == expected
+
+
 def test_netcdf_time_range_is_inclusive(spark, tmp_path):
     (tmp_path / "sd_2018.nc").write_bytes(snow_cube())
     two_days = Selection(["snow_depth"], datetime(2018, 12, 24, 6), datetime(2018, 12, 25, 6))
@@ -179,6 +194,8 @@ def test_conversion_straight_from_netcdf_files(spark, tmp_path):
     annual = convert_cubes_to_annual(spark, str(tmp_path), str(tmp_path)).where("x = -500 AND y = 30")
     reasons = {row["reason"] for row in read_parquet(tmp_path / "rejected/cube_files.parquet")}
     assert reasons == {"lacks rr and tg", "lacks snow_depth"}
+    audit = cube_file_audit(spark, str(tmp_path)).select("status", "step_count")
+    assert_rows(audit, [("ok", 4), ("ignored", 4), ("missing_variable", 4), ("missing_variable", 0)])
     expected = [("snow_depth", 28), ("ski_days", 2), ("snow_days", 3)]
     assert_rows(annual.select("output_name", "type", "value"), [("snow_depth_sd_2018.csv", *row) for row in expected])
 

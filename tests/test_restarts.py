@@ -97,19 +97,19 @@ def test_a_stopped_conversion_resumes_without_redoing_finished_files(spark, fold
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_after(patch, cubes, "write_converted", calls=2)
         cubes.convert_new_cubes(spark, folder, str(tmp_path), files_per_commit=3)
-    finished = pq.read_table(tmp_path / "converted_files")
-    written = data_files(tmp_path / "converted")
+    finished = pq.read_table(tmp_path / "converted/_ledger/finished")
+    written = set(tmp_path.rglob("part-*.csv"))
 
     summary = cubes.convert_new_cubes(spark, folder, str(tmp_path)).toArrow()
     sql = f"""SELECT path, type, if(path IN (SELECT path FROM finished), 1, 2) AS run,
                      count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
               FROM ({statement("convert_cubes_to_annual")}) GROUP BY ALL"""
     assert_matches_sql(summary, sql, folder, finished=finished)
-    complete = data_files(tmp_path / "converted")
+    complete = set(tmp_path.rglob("part-*.csv"))
     assert len({part.parent.parent for part in written & complete}) == len(finished) == 3
 
     assert_rows(cubes.convert_new_cubes(spark, folder, str(tmp_path)), summary)
-    assert data_files(tmp_path / "converted") == complete
+    assert set(tmp_path.rglob("part-*.csv")) == complete
 
 
 def test_all_commands_stop_at_a_failure_and_go_on_from_it(spark, tmp_path):
