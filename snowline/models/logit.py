@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions import exprs
 from snowline.runtime import materialize
+from snowline.sinks.tables import write_table
 
 # Just enough of a penalty to keep the fit finite when a feature is constant or separates the outcomes.
 _RIDGE = 1e-6
@@ -16,6 +17,8 @@ _RIDGE = 1e-6
 
 @dataclass(frozen=True)
 class Logit:
+    """The log-odds of the outcome as a linear function of named feature columns."""
+
     intercept: float
     weights: dict[str, float]
 
@@ -44,7 +47,7 @@ class Logit:
 
     def save(self, spark: SparkSession, path: str) -> None:
         columns = (f"{value!r}D AS {name}" for name, value in {"intercept": self.intercept, **self.weights}.items())
-        spark.sql(f"SELECT {', '.join(columns)}").write.parquet(path, mode="overwrite")
+        write_table(spark.sql(f"SELECT {', '.join(columns)}"), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Logit":

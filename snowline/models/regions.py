@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from snowline.functions import exprs
+from snowline.sinks.tables import write_table
 
 NORMALS = ("temperature", "precipitation", "snow_depth")
 
@@ -55,7 +56,7 @@ class RegionModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         centres = ", ".join(map(_array, self.centres))
         row = f"SELECT {_array(self.means)} AS means, {_array(self.scales)} AS scales, array({centres}) AS centres"
-        spark.sql(row).write.parquet(f"{folder}/centres.parquet", mode="overwrite")
+        write_table(spark.sql(row), f"{folder}/centres.parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RegionModel":

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowline.functions import exprs
 from snowline.models.logit import Logit
 from snowline.runtime import broadcast_if_small
+from snowline.sinks.tables import write_table
 
 _PLACE_AND_SEASON = ["x", "y", "month"]
 
@@ -33,7 +34,7 @@ class SnowCoverModel:
         return _features(readings, self.climatology).selectExpr(*readings.columns, f"{self.logit.share} AS probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.climatology.write.parquet(f"{folder}/climatology.parquet", mode="overwrite")
+        write_table(self.climatology, f"{folder}/climatology.parquet")
         self.logit.save(spark, f"{folder}/weights.parquet")
 
     @classmethod

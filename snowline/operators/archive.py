@@ -30,10 +30,12 @@ def from_dated_files(annual: DataFrame) -> DataFrame:
 
 
 def from_files_of_years(annual: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The rows of files whose name ends in one of `years`, whatever year the rows themselves give."""
     return annual.where(" OR ".join(f"endswith(file_name, '{year:04d}.csv')" for year in years))
 
 
 def yearless_files(annual: DataFrame) -> DataFrame:
+    """The files that `from_dated_files` leaves out, and how many rows each has."""
     files = annual.where(f"NOT {_HAS_NAME_YEAR}").groupBy("file_name").agg(*exprs("count(*) AS row_count"))
     return files.selectExpr("*", "'no_year_in_name' AS reason")
 

@@ -42,6 +42,7 @@ def parse_responses(documents: DataFrame) -> DataFrame:
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The responses that cannot be read or are about an unknown variable, with the `reason`."""
     reason = "if(data IS NULL, 'unreadable_body', 'unknown_variable') AS reason"
     return responses.where(f"data IS NULL OR NOT {_KNOWN_VARIABLE}").selectExpr("* EXCEPT (data)", reason)
 

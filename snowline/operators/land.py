@@ -17,6 +17,7 @@ def usable_land(land: DataFrame) -> DataFrame:
 
 
 def rejected_land(land: DataFrame) -> DataFrame:
+    """The other rows, with the `reason`."""
     reason = f"if({is_usable('geom')}, 'wrong_crs', 'bad_geometry') AS reason"
     return land.where(f"NOT ({_FITS_GRID})").selectExpr("*", reason)
 

@@ -27,6 +27,7 @@ def usable_cells(cells: DataFrame) -> DataFrame:
 
 
 def rejected_cells(cells: DataFrame) -> DataFrame:
+    """The other rows, with the `reason`."""
     reason = "if(population IS NULL, 'no_population', 'bad_geometry') AS reason"
     return cells.where(f"NOT ({_IS_PLACEABLE})").selectExpr("*", reason)
 
@@ -141,6 +142,7 @@ def offset_points(centres: DataFrame) -> DataFrame:
 
 
 def sample_points(ranked: DataFrame) -> DataFrame:
+    """Each zone's centre and the points around it."""
     centres = centre_points(ranked)
     return centres.union(offset_points(centres))
 

@@ -70,8 +70,14 @@ def scenario_projections(spark: SparkSession, input_dir: str, output_dir: str |
     with Outputs(spark, output_dir) as outputs:
         outputs.reject("projection_documents", comparisons.rejected_responses(responses))
         series = materialize(comparisons.projection_series(responses, read_input(spark, input_dir, "areas")))
-        order = ["area_id", "type", "scenario", "year"]
-        outputs.csv("projections", series, by=["file_key"], order=order, columns=_PROJECTION_CSV_COLUMNS)
+        outputs.csv(
+            "projections",
+            series,
+            by=["file_key"],
+            order=["area_id", "type", "scenario", "year"],
+            together=["file_key", "area_id"],
+            columns=_PROJECTION_CSV_COLUMNS,
+        )
     return series
 
 

@@ -26,6 +26,7 @@ def read_gml_pages(input_dir: str, outputs: Outputs) -> DataFrame:
 
 
 def stage_cells(pages: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace the table of population cells."""
     return outputs.table("staged_cells", gml.population_cells(pages))
 
 

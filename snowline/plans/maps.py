@@ -39,9 +39,10 @@ def read_land_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 def publish_map(
     annual: DataFrame, land: DataFrame, outputs: Outputs, name: str, baseline: Period, latest: Period
 ) -> DataFrame:
+    """Write the change map of two periods as the CSV output `name`, report unused input, and return the map."""
     _report_unused_input(annual, land, outputs)
     changes = materialize(_land_changes(annual, land, baseline, latest))
-    outputs.csv(name, changes)
+    outputs.csv(name, changes, order=POINT_SERIES)
     return changes
 
 
@@ -81,7 +82,7 @@ def change_map_endpoints(
         _report_unused_input(annual, land, outputs)
         endpoints = archive.from_files_of_years(annual, [*baseline, *latest])
         changes = materialize(LandMask(land).covers(_point_changes(endpoints, baseline, latest)))
-        outputs.csv("change_map_endpoints", changes.drop("land_id"))
+        outputs.csv("change_map_endpoints", changes.drop("land_id"), order=POINT_SERIES)
     return changes.select(*POINT_SERIES, "land_id", "diff_abs", "diff_rel")
 
 

@@ -24,12 +24,15 @@ def read_zone_series(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def publish_zone_series(series: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write one sorted CSV file per zone, and return the series without the need to compute them again."""
     series = materialize(series)
-    outputs.csv(ZONE_OUTPUT, series, by=["zone_code"], order=["type", "year"], columns=_SERIES_COLUMNS)
+    zone = ["zone_code"]
+    outputs.csv(ZONE_OUTPUT, series, by=zone, order=["type", "year"], together=zone, columns=_SERIES_COLUMNS)
     return series
 
 
 def publish_national_series(series: DataFrame, outputs: Outputs) -> DataFrame:
+    """Average the zones' series, write the result as CSV and return it."""
     national = materialize(timelines.national_series(series))
     outputs.csv("national_averages", national, order=["type", "year"], columns=_SERIES_COLUMNS)
     return national

@@ -38,6 +38,7 @@ def load_series_files(spark: SparkSession, input_dir: str, output_dir: str | Non
 def publish_change_table(
     files: DataFrame, outputs: Outputs, baseline: Period = BASELINE_DECADE, latest: Period = LATEST_DECADE
 ) -> DataFrame:
+    """Write the change table of per-zone files (path, body), set unreadable lines aside, and return the table."""
     outputs.reject("series_lines", rejected_series_lines(files))
     changes = change.period_change(series_lines(files), ZONE_SERIES, baseline, latest)
     table = materialize(changes.drop("baseline_count", "latest_count"))

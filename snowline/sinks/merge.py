@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from snowline import storage
 from snowline.functions import exprs
 from snowline.runtime import broadcast_within_limit, materialize, row_bytes
-from snowline.sinks.outputs import write_table
+from snowline.sinks.tables import write_table
 
 # Reduces rows to one per key.
 Resolver = Callable[[DataFrame], DataFrame]

@@ -3,18 +3,13 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
-from typing import Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from snowline import storage
-from snowline.functions.numbers import present
-from snowline.runtime import fresh_folder, task_count
+from snowline.runtime import fresh_folder
 from snowline.sinks.geojson import Layer, write_layer
-
-# A write replaces the whole output, replaces only the folders that it has rows for, or adds to the output.
-Mode = Literal["replace", "replace_partitions", "append"]
+from snowline.sinks.tables import Mode, write_csv, write_table
 
 _CONCURRENT_WRITES = 8
 
@@ -30,10 +25,10 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark)
+        self._pool = ThreadPoolExecutor(_CONCURRENT_WRITES)
         self._pending: list[Future] = []
 
     def __enter__(self) -> "Outputs":
-        self._pool = ThreadPoolExecutor(_CONCURRENT_WRITES)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -56,7 +51,7 @@ class Outputs:
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> None:
-        """Write CSV with the `by`, `order` and `columns` of `write_csv`."""
+        """Write CSV, laid out as in `write_csv`."""
         self._start(partial(write_csv, rows, self.path(name), **layout))
 
     def geojson(self, name: str, layer: Layer) -> None:
@@ -68,49 +63,3 @@ class Outputs:
 
     def _start(self, write: Callable[[], None]) -> None:
         self._pending.append(self._pool.submit(inheritable_thread_target(self.spark)(write)))
-
-
-def _writer(rows: DataFrame, path: str, by: Sequence[str], mode: Mode) -> DataFrameWriter:
-    if mode == "replace":
-        storage.refuse_foreign_files(rows.sparkSession, path)
-    scope = "dynamic" if mode == "replace_partitions" else "static"
-    writer = rows.write.mode("append" if mode == "append" else "overwrite").option("partitionOverwriteMode", scope)
-    return writer.partitionBy(*by) if by else writer
-
-
-def _clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring each output's rows together; adaptive execution splits the large outputs over several tasks."""
-    return rows.hint("rebalance", *by) if by else rows
-
-
-def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), mode: Mode = "replace") -> None:
-    """Write Parquet with one folder per value of `by`."""
-    _writer(_clustered(rows, by), path, by, mode).parquet(path)
-
-
-def write_csv(
-    rows: DataFrame,
-    path: str,
-    by: Sequence[str] = (),
-    order: Sequence[str] = (),
-    columns: Sequence[str] = (),
-    mode: Mode = "replace",
-) -> None:
-    """Write one headered CSV output per value of `by`; an output is a folder of part files, in `order` if given.
-
-    Texts keep their spaces and are quoted as in RFC 4180. Missing numbers are empty and infinities read `inf`.
-    """
-    if order:
-        ranges = [task_count(rows.sparkSession), *by] if by else []
-        rows = rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*by, *order)
-    else:
-        rows = _clustered(rows, by)
-    if columns:
-        rows = rows.selectExpr(*by, *columns)
-    fields = (
-        f"replace(string({present(name)}), 'Infinity', 'inf') AS {name}" if sql_type == "double" else name
-        for name, sql_type in rows.dtypes
-    )
-    _writer(rows.selectExpr(*fields), path, by, mode).csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline import storage
-from snowline.sinks.outputs import write_table
+from snowline.sinks.tables import write_table
 
 
 @dataclass(frozen=True)
