@@ -40,3 +40,13 @@ def cube_variables(path: str) -> str:
 def output_name(path: str, variable: str) -> str:
     """The name of the yearly CSV output for one variable of a cube file."""
     return f"concat({variable}, '_', {stem(path)}, '.csv')"
+
+
+def folder_label(text: str, ascii_only: bool) -> str:
+    """`text` as it names an output's folder: itself if possible, else a tilde and its URL encoding."""
+    needs_encoding = f"startswith({text}, '~') OR ({ascii_only} AND octet_length({text}) > length({text}))"
+    return f"if({needs_encoding}, concat('~', url_encode({text})), {text})"
+
+
+def from_folder_label(label: str) -> str:
+    return f"if(startswith({label}, '~'), url_decode(substring({label}, 2)), {label})"

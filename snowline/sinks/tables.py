@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from snowline import storage
 from snowline.functions.numbers import present
+from snowline.functions.paths import folder_label
 from snowline.runtime import task_count
 
 # A write replaces the whole output, replaces only the folders that it has rows for, or adds to the output.
@@ -35,6 +37,7 @@ def write_csv(
 
     Texts keep their spaces and are quoted as in RFC 4180. Missing numbers are empty and infinities read `inf`.
     """
+    rows = _with_folder_labels(rows, path, by)
     if order:
         # Many outputs need many writers however small they are; for a single one Spark may choose the number.
         writers = [task_count(rows.sparkSession)] if by else []
@@ -52,10 +55,16 @@ def write_csv(
     )
 
 
+def _with_folder_labels(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    ascii_only = storage.takes_only_ascii_names(rows.sparkSession, path)
+    texts = (name for name, sql_type in rows.dtypes if name in by and sql_type == "string")
+    return rows.withColumns({name: F.expr(folder_label(name, ascii_only)) for name in texts})
+
+
 def _writer(rows: DataFrame, path: str, by: Sequence[str], mode: Mode) -> DataFrameWriter:
     if mode == "replace":
         storage.refuse_foreign_files(rows.sparkSession, path)
-    scope = "dynamic" if mode == "replace_partitions" else "static"
+    scope = "DYNAMIC" if mode == "replace_partitions" else "STATIC"
     writer = rows.write.mode("append" if mode == "append" else "overwrite").option("partitionOverwriteMode", scope)
     return writer.partitionBy(*by) if by else writer
 

@@ -1,8 +1,10 @@
 """The yearly CSV archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowline import storage
+from snowline.functions.paths import from_folder_label
 from snowline.sources.schemas import TABLES, ddl
 
 CSV_COLUMNS = {name: sql_type for name, sql_type in TABLES["grid_annual"].items() if name != "file_name"}
@@ -25,7 +27,8 @@ def read_annual_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_annual_outputs(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """Yearly CSV outputs that were written with one folder level per key."""
     # CSV and folder names cannot tell an empty text from a null, and none of these texts is ever null.
-    return _scan(spark, folder, keys, multiLine=True).fillna("")
+    rows = _scan(spark, folder, keys, multiLine=True).fillna("")
+    return rows.withColumns({key: F.expr(from_folder_label(key)) for key in keys})
 
 
 def _scan(spark: SparkSession, folder: str, keys: list[str], **options) -> DataFrame:

@@ -44,6 +44,12 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def takes_only_ascii_names(spark: SparkSession, path: str) -> bool:
+    """True on a mounted file system if the JVM was started without a UTF-8 locale, as in many containers."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file" and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
 def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
     """Fail unless `folder` is absent or holds only what Spark writes, so that replacing it loses nobody's files."""
     file_system, location = _locate(spark, folder)

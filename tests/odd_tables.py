@@ -45,7 +45,7 @@ def grid_annual(random: Random):
         yield year, "unbounded", 0.0, Y, -INF if value else 1e-7, f"z_{year}.csv"
         yield year, "still zero", 0.0, Y, 0.0, f"z_{year}.csv"
     for kind in ("two\nlines", "back\\slash\\", '""', "#", " ", "nan"):
-        yield 1900, kind, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, "a/b_1900.csv"
+        yield 1900, kind, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, "~a/b+_1900.csv"
 
 
 def grid_slabs(random: Random):

@@ -14,10 +14,12 @@ from snowline.operators.timelines import zone_snapshots
 from snowline.plans import archive, commands, comparisons, cubes, landing, maps, population, timelines, trends
 from snowline.sinks.geojson import point_layer, write_layer
 from snowline.sources.schemas import InvalidInput
+from snowline.statements import statement
 from tests import odd_tables
 from tests.support import (
     INF,
     NAN,
+    assert_matches_sql,
     assert_rows,
     box,
     frame,
@@ -221,3 +223,9 @@ def test_only_unanswered_projection_requests_are_fetched(spark, tmp_path):
     fetched = comparisons.fetch_projections(spark, folder, f"{tmp_path.as_uri()}/{{request}}")
     failed = [("NO", "precipitation_amount", scenario, None) for scenario in ("RCP45", "RCP85")]
     assert_rows(fetched.drop("fetched_at"), [("NO", "air_temperature", "RCP85", body), *failed])
+
+
+def test_output_names_survive_a_file_system_that_takes_only_ascii(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("snowline.storage.takes_only_ascii_names", lambda *_: True)
+    assert_matches_sql(archive.annual_csv_folder(spark, odd, str(tmp_path)), statement("annual_csv_folder"), odd)
+    assert all(output.name.isascii() for output in (tmp_path / "annual_csv").iterdir())
