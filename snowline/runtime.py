@@ -8,30 +8,29 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Grids compress to about two bytes a row, and a few kilobytes of geometry are a lot of work.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Stream state grows with the map, so it is kept off the heap.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job is dozens of stages, many of them short, so their fixed costs matter.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Their results do not depend on any of these settings."""
-    builder = SparkSession.builder.appName("snowline").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Grids compress to about two bytes a row, so even a small file is worth several tasks.
-            "spark.sql.files.openCostInBytes": str(256 * 2**10),
-            "spark.sql.files.maxPartitionBytes": str(32 * 2**20),
-            # Likewise, a few kilobytes of geometry or documents are a lot of work.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 2**10),
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
-            # Stream state grows with the map, so it is kept off the heap.
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            **(settings or {}),
-        }
-    )
+    """Start a session tuned for these jobs. Their results do not depend on any of its settings."""
+    builder = SparkSession.builder.appName("snowline").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -40,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="snowline-"))
     return context.getCheckpointDir()
@@ -79,4 +78,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs far more than its input bytes suggest."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -142,3 +142,14 @@ def test_few_distinct_climates(spark, climates, regions):
     points = frame(spark, ", ".join(f"{name} double" for name in NORMALS), [(t, 0.1, 7) for t in climates] * 20)
     assigned = RegionModel.fit(points).assign(points)
     assert_rows(assigned.select("region").distinct(), [(region + 1,) for region in range(regions)])
+
+
+@pytest.mark.parametrize(
+    "cases",
+    [[(3, 900, 40)], [(3, 900, 0), (5, 0, 0), (9, -1, 0)], [(-9, 900, 366), (9, 900, 0)], [(0, 0, 183), (0, 0, 183)]],
+    ids=["one case", "never skiable", "perfectly separated", "nothing to learn"],
+)
+def test_degenerate_training_sets_are_reproduced(spark, cases):
+    rows = frame(spark, "temperature double, precipitation double, ski_days double", cases)
+    for row in records(SkiDaysModel.fit(rows).predict(rows, "predicted")):
+        assert row["predicted"] == pytest.approx(row["ski_days"], abs=1)
