@@ -158,7 +158,9 @@ def demographics(exclusive: DataFrame) -> DataFrame:
     """
     aged = f"FILTER (WHERE {is_finite('average_age')})"
     descending = "OVER (PARTITION BY zone_code ORDER BY size DESC)"
-    surplus_cells = "(2 * people_so_far - total) div (2 * size)"
+    # Of the cells of one size that take the running total past the half, some are not needed to get there.
+    passes_half = "total > 0 AND 2 * (people_so_far - cells * size) < total AND total <= 2 * people_so_far"
+    cells_needed = "cells_so_far - (2 * people_so_far - total) div (2 * size)"
     return (
         exclusive.groupBy(*exprs("zone_code", "bigint(population) AS size"))
         .agg(
@@ -185,9 +187,7 @@ def demographics(exclusive: DataFrame) -> DataFrame:
                 "coalesce(sum(women), 0) AS population_female",
                 "try_divide(sum(years), sum(people_with_age)) AS average_age",
                 "max(if(total > 0, size / total, NULL)) AS top_cell_share",
-                f"""int(min(if(total > 0 AND size > 0 AND 2 * people_so_far >= total,
-                               greatest(cells_so_far - {surplus_cells}, cells_so_far - cells + 1), NULL)))
-                    AS cells_for_half""",
+                f"int(min(if({passes_half}, {cells_needed}, NULL))) AS cells_for_half",
             )
         )
     )

@@ -7,7 +7,7 @@ After Patel and DeWitt, "Partition Based Spatial-Merge Join" (SIGMOD 1996). Ther
   one per tile, that hold only the edges near that tile. A huge region so spreads over many join keys, and a
   test against it costs the same as a test against a small one.
 
-Tile sizes are powers of four, chosen per geometry, so no geometry can produce more than a fixed number of tiles.
+A geometry that would span too many tiles gets tiles that are 4, 16, 64... times as wide, so each has a bounded number.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 
 from snowline.functions import exprs
 from snowline.functions.geometry import bounds_columns, crosses_ray, edge, on_edge, outlines, successors, vertices
-from snowline.functions.numbers import is_finite
+from snowline.functions.numbers import INFINITY, is_finite
 from snowline.runtime import broadcast_within_limit, materialize, row_bytes, task_count
 
 TILE = ["tile_m", "tile_x", "tile_y"]
@@ -32,7 +32,8 @@ def tile_of(coordinate: str) -> str:
 
 
 def _tile_size(span: str, max_tiles: int, finest_m: float) -> str:
-    return f"{finest_m!r}D * pow(4, ceil(log(4, greatest(({span}) / {max_tiles * finest_m!r}D, 1))))"
+    excess = f"greatest(nanvl({span}, {INFINITY}) / {max_tiles * finest_m!r}D, 1)"
+    return f"{finest_m!r}D * pow(4, ceil(log(4, {excess})))"
 
 
 def attributes(layer: DataFrame) -> list[str]:
@@ -49,6 +50,7 @@ class TileIndex:
 
     @classmethod
     def build(cls, pieces: DataFrame, edge_count: str) -> "TileIndex":
+        """Store the pieces and measure them, with the SQL `edge_count` of each, to decide on a broadcast."""
         pieces = materialize(pieces)
         extent = ("min(tile_x) AS west", "max(tile_x) AS east", "min(tile_y) AS south", "max(tile_y) AS north")
         size = f"sum({row_bytes(pieces)} + 48 * {edge_count}) AS bytes"

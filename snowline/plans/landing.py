@@ -42,7 +42,7 @@ def download_cubes(
     `url_templates` gives the address of the families "weather" and "snow", with `{year}` for the year.
     """
     storage.make_folder(spark, folder)
-    this_folder = spark.sql("SELECT :path AS path", {"path": f"{folder}/"})
+    this_folder = spark.sql("SELECT :path AS path", {"path": f"{storage.qualified(spark, folder)}/"})
     landed = list_files(spark, folder).selectExpr(f"{paths.file_name('path')} AS file_name")
     missing = landing.expected_files(this_folder, years, variable).join(landed, "file_name", "anti")
     url = f"replace({recode('family', url_templates)}, '{{year}}', string(year)) AS url"

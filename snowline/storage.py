@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def locate_in_task(path: str) -> tuple[FileSystem, str]:
-    """A Hadoop path as an Arrow file system and location, for Python tasks, which have no JVM to ask."""
+    """A qualified path as an Arrow file system and location, for Python tasks, which have no JVM to ask."""
     scheme, rest = re.fullmatch(r"(?s)(?:(\w+):)?(.*)", path).groups("file")
     if scheme == "file":
         return LocalFileSystem(), re.sub("^/+", "/", rest)
@@ -23,6 +23,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system, so that it means the same in a task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from snowline import runtime
+from snowline.operators.population import overlay
 from snowline.operators.spatial import Regions, Shapes, points_within, touching_shapes
 from tests import brute_force
-from tests.support import INF, NAN, assert_rows, box, frame, layer
+from tests.support import INF, NAN, assert_rows, box, frame, geom, layer
 
 LATTICE = list(product(range(-13, 14), repeat=2))
 ODD_POINTS = [(NAN, 0), (0, INF), (-INF, NAN), (None, 1), (1e300, -1e300)]
@@ -79,6 +80,15 @@ def test_a_wildly_large_geometry_costs_a_bounded_number_of_tiles(spark):
     assert_rows(Regions(layer(spark, [small], "region")).meeting(both).select("id"), [(0,), (1,)])
 
 
+def test_degrees_that_the_projection_cannot_take_do_not_stop_the_overlay(spark):
+    # Made up to be wrong: one zone touches the projection's pole, and one is in metres but labelled as degrees.
+    wrong = [geom([[(105, 0), (104.9, 0), (104.9, 0.1)]], srid=4326), geom([box(464, 720, 465, 721)], srid=4326)]
+    zones = [(i, i, None, None, shape) for i, shape in enumerate([geom([box(-9, -9, 0, 0)]), *wrong])]
+    cells = [(7, 1, None, None, None, geom([box(-5, -5, -4, -4)]))]
+    pairs = overlay(frame(spark, "pop_cells", cells), frame(spark, "zones", zones))
+    assert_rows(pairs.select("cell_id", "feature_id"), [(7, 0)])
+
+
 def test_points_within_a_radius_include_the_limit(spark, points):
     found = points_within(points, points, 5).selectExpr("x", "y", "near.x AS near_x", "near.y AS near_y")
     near = [(*p, *q) for p, q in product(LATTICE, repeat=2) if math.dist(p, q) <= 5]
