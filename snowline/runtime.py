@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+from snowline import storage
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SETTINGS = {
@@ -56,14 +60,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` as a new Parquet table at `path`."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows as a table in the shared folder until the block ends.
+
+    Unlike a checkpoint, such a table is columnar and shows Spark its true size, so that size estimates do not
+    compound in a loop. Materialize whatever has to outlive the block.
+    """
+    with storage.work_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def row_bytes(rows: DataFrame) -> str:
     """SQL for the size of a row in a hash table, with its texts but without the content of nested columns."""
     texts = (f"coalesce(octet_length({name}), 0)" for name, sql_type in rows.dtypes if sql_type == "string")
     return " + ".join([f"{48 + 8 * len(rows.columns)}L", *texts])
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with `rows` shuffle. Spark's own size estimate overlooks what an explode or a task adds."""
+    return rows.hint("shuffle_merge")
+
+
 def broadcast_within_limit(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else never_broadcast(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

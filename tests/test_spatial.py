@@ -46,9 +46,8 @@ def test_points_in_shapes_of_mixed_sizes(spark, points, tile_m):
     assert_rows(Shapes(layer(spark, mixed), tile_m).covering(points), covered(mixed))
 
 
-def test_joins_beyond_the_broadcast_limit_shuffle_and_agree(spark, points, set_conf, monkeypatch):
+def test_joins_beyond_the_broadcast_limit_shuffle_and_agree(spark, points, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     regions = shapes(4, 6, 20)
     for index in (Shapes, Regions):
         joined = index(layer(spark, regions), 4).covering(points)
