@@ -1,0 +1,53 @@
+"""Connected components of links between integer ids, within a task and across the cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snowline.runtime import materialize, never_broadcast, scratch_tables
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links to a forest in which `roots[i]` is the smallest node connected to node i."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots[:] = higher
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, root) for each node that can reach a smaller one. `links` holds (node, parent) with parent < node.
+
+    Large-star and small-star steps alternate until every component is a star (Kiveris et al., 2014), which takes
+    a number of passes that is logarithmic in practice. Both steps are a partial aggregate and a join that adaptive
+    execution can split, so no task needs all links of a hub.
+    """
+    with scratch_tables(links.sparkSession) as store:
+        links = store(links.select("node", "parent").distinct())
+        while not _are_stars(links):
+            links = store(_small_star(_large_star(links)).distinct())
+        return materialize(links.withColumnRenamed("parent", "root"))
+
+
+def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
+    return never_broadcast(materialize(links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link from its parent to that parent's lowest parent."""
+    moved = links.join(_lowest_parents(links, "parent"), "parent", "left")
+    return materialize(moved.selectExpr("node", "coalesce(lowest, parent) AS parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave every node with its lowest parent, and hang its other parents there too."""
+    return links.join(_lowest_parents(links, "node"), "node").selectExpr(
+        "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
+    )
+
+
+def _are_stars(links: DataFrame) -> bool:
+    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
+    roles = ends.groupBy("id").agg(F.sum("is_child").alias("parents"), F.count("*").alias("links"))
+    return roles.where("parents > 0 AND links > 1").count() == 0
