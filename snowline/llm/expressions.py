@@ -1,6 +1,5 @@
 """SQL expressions that several corpus operators share."""
 
-import json
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array, handed to Spark as one string instead of one expression for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """A constant array of values without spaces. Spark gets one string, which it folds, not one expression each."""
+    parts = F.split(F.lit(" ".join(map(str, values))), " ") if values else F.array()
+    return parts.cast(f"array<{element_type}>")
 
 
 def uniform(*inputs: Column | str) -> Column:
