@@ -17,10 +17,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Grids compress to about two bytes a row, and a few kilobytes of geometry are a lot of work.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Stream state grows with the map, so it is kept off the heap.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -28,7 +24,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

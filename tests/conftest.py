@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
