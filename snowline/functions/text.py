@@ -1,8 +1,10 @@
 """Lines, CSV fields and JSON documents inside text columns."""
 
-from snowline.functions import let
+from snowline.functions import let, quoted
 
-_SENTINEL = "end of the wrapped body"
+_SENTINEL = "end_of_the_wrapped_body"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'broken')"""
 
 
 def lines(body: str) -> str:
@@ -22,12 +24,22 @@ def csv_fields(line: str) -> str:
     return f"transform({fields}, field -> {stripped(unquoted)})"
 
 
+def json_value(text: str, schema: str) -> str:
+    """Valid JSON read as the declared type, whatever its size.
+
+    A member of the wrong type is null on its own, and one that is declared as a string keeps its JSON text. Of a
+    repeated key, the last value counts.
+    """
+    return f"from_json({text}, {quoted(schema)})"
+
+
 def json_document(body: str, schema: str) -> str:
-    """`body` read as the declared type; null unless the whole text is one valid JSON value.
+    """As `json_value`, but null unless the whole text is one valid JSON object.
 
-    A member of the wrong type is null on its own and does not spoil its siblings. Spark stops reading after the
-    first value, so the body is wrapped together with a sentinel that is only reached if nothing follows it.
+    Spark salvages what it can of broken JSON and stops reading after the first value. So the body is first skimmed
+    together with a sentinel, which is only reached without an error if it is sound and nothing follows it.
     """
-    wrapped = f"""try_parse_json(concat('[', {body}, ',"{_SENTINEL}"]'))"""
-    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_SENTINEL}'"
-    return let("parsed", wrapped, f"if({complete}, try_variant_get(parsed, '$[0]', '{schema}'), NULL)")
+    wrapped = f"""concat('{{"parts":[', {body}, ',{{"{_SENTINEL}":true}}]}}')"""
+    skimmed = f"from_json({wrapped}, 'parts array<struct<{_SENTINEL}: boolean>>, broken string', {_STRICT_JSON})"
+    is_valid = f"skimmed.broken IS NULL AND size(skimmed.parts) = 2 AND get(skimmed.parts, 1).{_SENTINEL}"
+    return f"if({let('skimmed', skimmed, is_valid)}, {json_value(body, schema)}, NULL)"

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from snowline.climate import LATE_CENTURY, MID_CENTURY, OLD_NORMAL, Period
-from snowline.functions import exprs, labels, quoted
-from snowline.functions.text import json_document
+from snowline.functions import exprs, labels, once, quoted
+from snowline.functions.text import json_document, json_value
 from snowline.operators.groups import with_group_totals
 from snowline.operators.trends import departures
 
@@ -35,10 +35,13 @@ def file_key_clashes(areas: DataFrame) -> DataFrame:
 
 def parse_responses(documents: DataFrame) -> DataFrame:
     """Add the `data` of each body; null unless the body is valid JSON and holds all three arrays."""
-    arrays = ", ".join(f"{name}: array<array<double>>" for name in RESPONSE_ARRAYS)
+    # Entries are kept as text at first, so that an odd one costs only itself.
+    arrays = ", ".join(f"{name}: array<string>" for name in RESPONSE_ARRAYS)
+    entry = f"try_cast({json_value('entry', 'array<string>')} AS array<double>)"
+    numbers = ", ".join(f"transform(data.{name}, entry -> {entry}) AS {name}" for name in RESPONSE_ARRAYS)
     is_complete = " AND ".join(f"data.{name} IS NOT NULL" for name in RESPONSE_ARRAYS)
     parsed = documents.selectExpr("*", f"inline(array({json_document('body', f'struct<data: struct<{arrays}>>')}))")
-    return parsed.selectExpr(*documents.columns, f"if({is_complete}, data, NULL) AS data")
+    return parsed.selectExpr(*documents.columns, once(f"if({is_complete}, struct({numbers}), NULL)") + " AS data")
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:

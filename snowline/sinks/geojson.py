@@ -1,5 +1,6 @@
 """GeoJSON layers, written as folders of files that are each a complete feature collection."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -57,13 +58,9 @@ def write_layer(layer: Layer, path: str, page_bytes: int = PAGE_BYTES) -> None:
     features = materialize(layer.features)
     page_count = features.selectExpr(f"coalesce(sum(octet_length(feature)), 0) div {page_bytes:d} + 1").first()[0]
     pages = [F.expr(f"pmod(xxhash64(feature), {page_count})")] if page_count > 1 else []
-    collections = (
-        features.groupBy(*pages)
-        .agg(F.expr("sort_array(collect_list(feature)) AS texts"))
-        .selectExpr(
-            "'FeatureCollection' AS type",
-            f"named_struct('type', 'name', 'properties', named_struct('name', '{_CRS_NAMES[layer.srid]}')) AS crs",
-            "transform(texts, text -> parse_json(text)) AS features",
-        )
-    )
-    collections.write.option("maxRecordsPerFile", 1).json(path, mode="overwrite")
+    crs = json.dumps({"type": "name", "properties": {"name": _CRS_NAMES[layer.srid]}})
+    opening = f'{{"type": "FeatureCollection", "crs": {crs}, "features": ['
+    texts = F.concat_ws(",", F.sort_array(F.collect_list("feature")))
+    collections = features.groupBy(*pages).agg(F.concat(F.lit(opening), texts, F.lit("]}")).alias("text"))
+    collections.select("text").write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    storage.rename_parts(features.sparkSession, path, ".txt", ".geojson")

@@ -1,21 +1,24 @@
 """GeoJSON feature collections."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions.geometry import LON_LAT, geometry, map_vertices, point
-from snowline.functions.text import json_document
+from snowline.functions.text import json_document, json_value
 from snowline.sources.files import read_texts
-from snowline.sources.schemas import refuse_any
+from snowline.sources.schemas import ddl, refuse_any
 
-SITE_PROPERTIES = "zone_code: string, name: string, population: int"
+SITE_PROPERTIES = {"zone_code": "string", "name": "string", "population": "int"}
 
-_COLLECTION = "struct<crs: variant, features: array<variant>>"
+# Features stay text until each is a row of its own, and coordinates until their depth is known.
+_COLLECTION = "struct<crs: string, features: array<string>>"
 
 
 def parse_collections(files: DataFrame) -> DataFrame:
     """The `srid` and `features` of each file (path, body). A broken file has a null list."""
-    crs_name = "try_variant_get(crs, '$.properties.name', 'string')"
-    srid = rf"""CASE WHEN crs IS NULL OR is_variant_null(crs) OR endswith({crs_name}, 'CRS84') THEN {LON_LAT}
+    crs_name = f"{json_value('crs', 'properties struct<name: string>')}.properties.name"
+    srid = rf"""CASE WHEN crs IS NULL OR endswith({crs_name}, 'CRS84') THEN {LON_LAT}
                      ELSE try_cast(regexp_extract({crs_name}, r'EPSG::(\d+)', 1) AS INT) END"""
     parsed = files.selectExpr("path", f"inline(array({json_document('body', _COLLECTION)}))")
     return parsed.selectExpr("path", f"{srid} AS srid", "features")
@@ -25,32 +28,36 @@ def broken_collections(collections: DataFrame) -> DataFrame:
     return collections.where("features IS NULL").selectExpr("path", "'not_a_feature_collection' AS reason")
 
 
-def features(collections: DataFrame, properties: str = SITE_PROPERTIES) -> DataFrame:
-    """One row per feature with its declared `properties`, `geometry_type` and `geom`.
+def features(collections: DataFrame, properties: Mapping[str, str] = SITE_PROPERTIES) -> DataFrame:
+    """One row per feature with its `properties`, given with their SQL types, and `geometry_type` and `geom`.
 
-    A point becomes a single ring of one vertex, and heights are dropped. Types other than Point, Polygon and
-    MultiPolygon leave both geometry columns null.
+    A property that does not fit its type is null. A point becomes a single ring of one vertex, and heights are
+    dropped. Types other than Point, Polygon and MultiPolygon leave both geometry columns null.
     """
-    coordinates = "try_variant_get(feature, '$.geometry.coordinates', '{}')".format
-    positions = f"""CASE kind WHEN 'Point' THEN array(array(array({coordinates("array<double>")})))
-                              WHEN 'Polygon' THEN array({coordinates("array<array<array<double>>>")})
-                              ELSE {coordinates("array<array<array<array<double>>>>")} END"""
+
+    def coordinates(depth: int) -> str:
+        return json_value("geometry.coordinates", "array<" * depth + "double" + ">" * depth)
+
+    def typed(name: str, sql_type: str) -> str:
+        text = f"properties.{name}" if sql_type == "string" else rf"regexp_replace(properties.{name}, r'\.0+\z', '')"
+        return f"try_cast({text} AS {sql_type}) AS {name}"
+
+    as_texts = ddl(dict.fromkeys(properties, "string"))
+    feature = f"id string, properties struct<{as_texts}>, geometry struct<type string, coordinates string>"
+    positions = f"""CASE geometry.type WHEN 'Point' THEN array(array(array({coordinates(1)})))
+                                       WHEN 'Polygon' THEN array({coordinates(3)}) ELSE {coordinates(4)} END"""
     geom = geometry(map_vertices(positions, point("get(v, 0)", "get(v, 1)")), "srid")
-    is_known = "kind IN ('Point', 'Polygon', 'MultiPolygon')"
+    is_known = "geometry.type IN ('Point', 'Polygon', 'MultiPolygon')"
     return (
         collections.selectExpr("path", "srid", "posexplode(features) AS (offset, feature)")
-        .selectExpr(
-            "*",
-            f"try_variant_get(feature, '$.properties', 'struct<{properties}>') AS properties",
-            "try_variant_get(feature, '$.geometry.type', 'string') AS kind",
-        )
+        .selectExpr("path", "srid", "offset", f"inline(array({json_value('feature', feature)}))")
         .selectExpr(
             "path",
             "offset + 1 AS position",
             "srid",
-            "try_variant_get(feature, '$.id', 'string') AS id",
-            "properties.*",
-            f"if({is_known}, kind, NULL) AS geometry_type",
+            "id",
+            *(typed(name, sql_type) for name, sql_type in properties.items()),
+            f"if({is_known}, geometry.type, NULL) AS geometry_type",
             f"if({is_known}, {geom}, NULL) AS geom",
         )
     )

@@ -34,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
@@ -58,11 +63,18 @@ def takes_only_ascii_names(spark: SparkSession, path: str) -> bool:
 
 def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
     """Fail unless `folder` is absent or holds only what Spark writes, so that replacing it loses nobody's files."""
-    file_system, location = _locate(spark, folder)
-    if file_system.isFile(location) or count(spark, folder, "[^_.]*") > count(spark, folder, "{part-*,*=*}"):
+    if is_file(spark, folder) or count(spark, folder, "[^_.]*") > count(spark, folder, "{part-*,*=*}"):
         raise FileExistsError(f"{folder} holds files that are not an earlier output; choose another output folder")
 
 
+def rename_parts(spark: SparkSession, folder: str, old_ending: str, new_ending: str) -> None:
+    """Change the ending of the part files that Spark has just written to `folder`."""
+    for part in find(spark, folder, f"part-*{old_ending}"):
+        file_system, location = _locate(spark, part)
+        if not file_system.rename(location, _locate(spark, part.removesuffix(old_ending) + new_ending)[1]):
+            raise OSError(f"Could not rename {part}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

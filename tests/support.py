@@ -23,6 +23,8 @@ NAN, INF = math.nan, math.inf
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -84,7 +86,7 @@ def read_csv_output(folder: Path) -> tuple[list[str], list[list[str]]]:
 
 
 def read_collections(folder: Path) -> list[dict]:
-    return [json.loads(part.read_text()) for part in sorted(folder.glob("part-*.json"))]
+    return [json.loads(part.read_text()) for part in sorted(folder.glob("part-*.geojson"))]
 
 
 def data_files(folder: Path) -> set[Path]:

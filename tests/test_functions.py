@@ -75,7 +75,7 @@ def test_cube_times_and_values(apply):
 
 def test_csv_fields_and_json_documents(apply):
     check(apply, text.csv_fields("t"), "t string", [(' a ,"b, ""c""",,', ["a", 'b, "c"', "", ""]), (None, None)])
-    documents = [(' {"a": 1}\n', {"a": 1}), ('{"a": []}', {"a": None})]
+    documents = [(' {"a": 1}\n', {"a": 1}), ('{"a": []}', {"a": None}), ('{"b": 1, "b": 1, "a": 2}', {"a": 2})]
     documents += [(body, None) for body in ('{"a": 1} x', '{"a": 1}]', '{"a": 1},"end"', "{'a': 1}", '{"a": NaN}', "")]
     check(apply, text.json_document("t", "struct<a: int>"), "t string", documents)
 
