@@ -1,50 +1,80 @@
-"""Connected components of graphs whose links lie on the map.
+"""Connected components of links between integer ids, within a task and across the cluster."""
 
-Each square block of the map resolves its own links. Only nodes that got different labels in different blocks go
-on, as links between those labels, to blocks that are sixteen times as wide. The number of passes so grows with
-the logarithm of the map's width and not with the length of any chain, and after the first pass a task sees only
-what crosses the seams inside its block.
-"""
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snowline.runtime import materialize
-
-_BLOCK_GROWTH = 16
+from snowline.runtime import broadcast_if_small, materialize, never_broadcast, scratch_tables
 
 
 def connected_components(links: DataFrame, block_m: float) -> DataFrame:
-    """For every `node` that occurs in `links` (a, b, x, y), the smallest node of its `component`."""
-    blocks = (f"floor({axis} / {block_m!r}D) AS block_{axis}" for axis in "xy")
-    return _merge_blocks(links.selectExpr("a", "b", *blocks))
+    """For every `node` that occurs in `links` (a, b, x, y), which lie on the map, the smallest node of its `component`.
+
+    The links are sorted by square blocks of the map, and each Arrow batch of them is resolved by itself, so a crowded
+    block is merely many batches. Only the labels that differ at the seams go on to `smallest_reachable`.
+    """
+    order = [F.floor(F.col(axis) / block_m) for axis in "yx"] + ["a", "b"]
+    batches = materialize(links).repartitionByRange(*order).sortWithinPartitions(*order)
+    local = materialize(batches.select("a", "b").mapInArrow(_label_batches, "node long, root long"))
+    labels = materialize(local.groupBy("node").agg(F.min("root").alias("label")))
+    seams = local.join(never_broadcast(labels), "node").where("root != label")
+    merged = smallest_reachable(seams.selectExpr("root AS node", "label AS parent")).toDF("label", "merged")
+    relabelled = labels.join(broadcast_if_small(merged), "label", "left")
+    return relabelled.selectExpr("node", "coalesce(merged, label) AS component")
+
+
+def _label_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in batches:
+        nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *np.split(ends, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links to a forest in which `roots[i]` is the smallest node connected to node i."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots[:] = higher
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, root) for each node that can reach a smaller one. `links` holds (node, parent) with parent < node.
 
+    Large-star and small-star steps alternate until every component is a star (Kiveris et al., 2014), which takes
+    a number of passes that is logarithmic in practice. Both steps are a partial aggregate and a join that adaptive
+    execution can split, so no task needs all links of a hub.
+    """
+    with scratch_tables(links.sparkSession) as store:
+        links = store(links.select("node", "parent").distinct())
+        while not _are_stars(links):
+            links = store(_small_star(_large_star(links)).distinct())
+        return materialize(links.withColumnRenamed("parent", "root"))
 
-def _merge_blocks(links: DataFrame) -> DataFrame:
-    local = materialize(
-        links.groupBy("block_x", "block_y")
-        .applyInArrow(_label_block, "node long, root long, block_x long, block_y long")
-        .selectExpr("*", "min(root) OVER (PARTITION BY node) AS component")
+
+def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
+    return never_broadcast(materialize(links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link from its parent to that parent's lowest parent."""
+    moved = links.join(_lowest_parents(links, "parent"), "parent", "left")
+    return materialize(moved.selectExpr("node", "coalesce(lowest, parent) AS parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave every node with its lowest parent, and hang its other parents there too."""
+    return links.join(_lowest_parents(links, "node"), "node").selectExpr(
+        "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
     )
-    labels = local.select("node", "component").distinct()
-    # `div` truncates towards zero, so blocks on both sides of an axis meet in the end.
-    wider = (f"block_{axis} div {_BLOCK_GROWTH} AS block_{axis}" for axis in "xy")
-    seams = local.where("root != component").selectExpr("component AS a", "root AS b", *wider)
-    if seams.isEmpty():
-        return labels
-    merged = _merge_blocks(seams.distinct()).toDF("component", "merged")
-    return labels.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
-
-
-def _label_block(block: tuple[pa.Scalar, ...], links: pa.Table) -> pa.Table:
-    """Hook the larger root of every link under the smaller one, and flatten the trees, until all links agree."""
-    nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    block_x, block_y = (pa.repeat(index, len(nodes)) for index in block)
-    return pa.table({"node": nodes, "root": nodes[root], "block_x": block_x, "block_y": block_y})
+
+
+def _are_stars(links: DataFrame) -> bool:
+    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
+    roles = ends.groupBy("id").agg(F.sum("is_child").alias("parents"), F.count("*").alias("links"))
+    return roles.where("parents > 0 AND links > 1").count() == 0

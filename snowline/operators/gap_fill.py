@@ -2,21 +2,26 @@
 
 A value moves at most one neighbour distance per step. A tile that also gets a halo of that distance times the
 number of steps can therefore run all those steps alone and be exact in its core. One shuffle so advances the
-front by many steps, and later sweeps carry only the front and the points that are still empty.
+front by many steps, and later sweeps carry only the front and the points that are still empty. While
+some tile is too crowded for one task, single steps are taken as a join, which spreads over many.
 """
 
 from functools import reduce
-from itertools import count, product
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from snowline.functions import exprs
 from snowline.functions.numbers import is_finite
-from snowline.runtime import materialize, task_count
+from snowline.operators.spatial import points_within
+from snowline.runtime import materialize, scratch_tables, task_count
 
 _SCHEMA = "x double, y double, value double, fill_round int"
 _TILE_WIDTH_IN_HALOS = 4
+# A tile is crowded if its squares, one neighbour distance wide, together hold more pairs of points than this.
+_PAIRS_PER_TILE = 250_000
 
 
 def fill_gaps(points: DataFrame, reach_m: float, steps_per_sweep: int = 32) -> DataFrame:
@@ -28,14 +33,31 @@ def fill_gaps(points: DataFrame, reach_m: float, steps_per_sweep: int = 32) -> D
     points = materialize(points.selectExpr("x", "y", "value", "if(value IS NULL, NULL, 0) AS fill_round"))
     located = f"{is_finite('x')} AND {is_finite('y')}"
     settled = [points.where(f"fill_round = 0 OR NOT ({located})")]
-    active = points.where(located)
-    for steps_done in count(0, steps_per_sweep):
-        swept = materialize(_sweep(active, reach_m, steps_done, steps_per_sweep))
-        on_front = f"fill_round = {steps_done + steps_per_sweep}"
-        if swept.where(on_front).isEmpty():
-            return reduce(DataFrame.union, [*settled, swept])
-        settled.append(swept.where("fill_round IS NOT NULL"))
-        active = swept.where(f"fill_round IS NULL OR {on_front}")
+    active, done = points.where(located), 0
+    with scratch_tables(points.sparkSession) as store:
+        while True:
+            if _is_crowded(active, reach_m, steps_per_sweep):
+                swept, done = store(_step(active, reach_m, done)), done + 1
+            else:
+                swept, done = store(_sweep(active, reach_m, done, steps_per_sweep)), done + steps_per_sweep
+            if swept.where(f"fill_round = {done}").isEmpty():
+                return materialize(reduce(DataFrame.union, [*settled, swept]))
+            settled.append(swept.where("fill_round IS NOT NULL"))
+            active = swept.where(f"fill_round IS NULL OR fill_round = {done}")
+
+
+def _is_crowded(points: DataFrame, reach_m: float, steps: int) -> bool:
+    squares = points.groupBy(*exprs(*(f"floor({axis} / {reach_m!r}D) AS {axis}" for axis in "xy"))).count()
+    tiles = squares.groupBy(*exprs(*(f"floor({axis} / {steps * _TILE_WIDTH_IN_HALOS})" for axis in "xy")))
+    return not tiles.agg(*exprs("sum(pow(count, 2)) AS pairs")).where(f"pairs > {_PAIRS_PER_TILE}").isEmpty()
+
+
+def _step(points: DataFrame, reach_m: float, steps_done: int) -> DataFrame:
+    """The points that were empty, after one more step."""
+    empty, front = points.where("fill_round IS NULL").select("x", "y"), points.where("fill_round IS NOT NULL")
+    reached = points_within(empty, front, reach_m).groupBy("x", "y")
+    filled = reached.agg(*exprs("avg(near.value) AS value", f"{steps_done + 1} AS fill_round"))
+    return empty.join(filled, ["x", "y"], "left")
 
 
 def _sweep(points: DataFrame, reach_m: float, steps_done: int, steps: int) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from snowline.functions import exprs
-from snowline.runtime import broadcast_if_small, materialize
+from snowline.runtime import broadcast_if_small, materialize, never_broadcast, task_count
+
+_ROWS_PER_LANE = 256
 
 
 def aggregate_structs(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -33,6 +35,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> Dat
     return rows.join(broadcast_if_small(rows.groupBy(*keys).agg(*exprs(*totals))), list(keys))
 
 
+def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on `keys` for sides that may both have many rows with one key, as in a crowded tile of the map.
+
+    Such a key's left rows are dealt into lanes of a few hundred, and its right rows go to every lane, so that its
+    pairs are shared among many tasks. Adaptive execution would not do that, since it looks only at bytes.
+    """
+    left = materialize(left)
+    sizes = left.groupBy(*keys).agg(*exprs(f"ceil(count(*) / {_ROWS_PER_LANE}) AS lanes"))
+    crowded, lanes = broadcast_if_small(sizes.where("lanes > 1")), "coalesce(lanes, 1)"
+
+    def dealt(rows: DataFrame, lane: str) -> DataFrame:
+        in_lanes = rows.join(crowded, list(keys), "left").selectExpr(*rows.columns, f"{lane} AS lane")
+        return in_lanes.repartition(task_count(rows.sparkSession), *keys, "lane")
+
+    one, every = dealt(left, f"pmod(xxhash64(*), {lanes})"), dealt(right, f"explode(sequence(0, {lanes} - 1))")
+    return one.join(never_broadcast(every), [*keys, "lane"]).drop("lane")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """Each group's first `count` rows, numbered from 1 in `name`. Spark applies the limit before the shuffle too."""
     number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"

@@ -33,8 +33,8 @@ class LandMask:
         return self._regions.covering(points).distinct()
 
     def dry_points(self, points: DataFrame) -> DataFrame:
-        """The distinct rows of `points` that lie on land. Every row is tested, so reduce long tables first."""
-        return self._regions.covering(points).drop("land_id").distinct()
+        """Of distinct rows, those that lie on land. Every row is tested, so reduce long tables first."""
+        return self._regions.covered(points)
 
     def dry_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of a long table, repeats included, that lie on land. Each point is tested once."""

@@ -6,8 +6,10 @@ speed alone.
 
 from pyspark.sql import DataFrame
 
+from snowline.functions import exprs
 from snowline.functions.geometry import covers, edge_near_box, touches
 from snowline.functions.numbers import is_finite
+from snowline.operators.groups import join_in_lanes
 from snowline.operators.tiling import (
     SHAPE_COLUMNS,
     TILE,
@@ -56,6 +58,14 @@ class Regions:
         matches = self._index.place_points(points).join(self._index.pieces, TILE).where(chip_covers("x", "y"))
         return matches.selectExpr(*points.columns, *self._attributes)
 
+    def covered(self, points: DataFrame) -> DataFrame:
+        """Of distinct rows, those whose point any region covers. With tiles of one size that takes no shuffle."""
+        if len(self._index.grids) > 1:
+            return self.covering(points).select(*points.columns).distinct()
+        placed, chips = self._index.place_points(points).alias("point"), self._index.pieces.alias("chip")
+        same_tile = (f"point.{name} = chip.{name}" for name in TILE)
+        return placed.join(chips, exprs(*same_tile, chip_covers("x", "y")), "semi").select(*points.columns)
+
     def meeting(self, shapes: DataFrame) -> DataFrame:
         """The distinct pairs of a small shape's row and a region's attributes whose geometries share a point.
 
@@ -74,8 +84,11 @@ class Regions:
         )
 
 
-def touching_shapes(shapes: DataFrame, key: str, tile_m: float = SHAPE_TILE_M) -> DataFrame:
-    """Pairs of different keys `a` and `b` whose small shapes share a point, near `x`, `y`. Each pair comes once."""
+def touching_shapes(shapes: DataFrame, key: str, tile_m: float = 1) -> DataFrame:
+    """Pairs of different keys `a` and `b` whose small shapes share a point, near `x`, `y`. Each pair comes once.
+
+    Every shape gets tiles of about its own size, so a tile is crowded only where shapes overlap.
+    """
     described = describe_shapes(shapes, tile_m).select(key, *SHAPE_COLUMNS, "own_tile_m")
     index = index_shapes(described, [key])
     x, y = "greatest(one.min_x, other.min_x)", "greatest(one.min_y, other.min_y)"
@@ -84,11 +97,10 @@ def touching_shapes(shapes: DataFrame, key: str, tile_m: float = SHAPE_TILE_M) -
         for first, second in (("one", "other"), ("other", "one"))
     ]
     # A pair is found from its smaller shape, in the one tile that holds the corner of the boxes' overlap.
+    ones = index.place_shapes(described, "tile_m >= own_tile_m").selectExpr(*TILE, "struct(*) AS one")
     return (
-        index.place_shapes(described, "tile_m >= own_tile_m")
-        .alias("one")
-        .join(index.pieces.alias("other"), TILE)
-        .where(f"if(own_tile_m = tile_m, one.{key} < other.{key}, one.{key} != other.{key})")
+        join_in_lanes(ones, index.stored.selectExpr(*TILE, "struct(*) AS other"), TILE)
+        .where(f"if(one.own_tile_m = tile_m, one.{key} < other.{key}, one.{key} != other.{key})")
         .where(f"{tile_of(x)} = tile_x AND {tile_of(y)} = tile_y")
         .where(f"{x} <= least(one.max_x, other.max_x) AND {y} <= least(one.max_y, other.max_y)")
         .where(f"(one.is_box AND other.is_box) OR {' OR '.join(reaches)}")
@@ -108,7 +120,7 @@ def points_within(points: DataFrame, candidates: DataFrame, radius_m: float) ->
         "struct(*) AS near", f"floor(x / {side}) AS tile_x", f"floor(y / {side}) AS tile_y"
     )
     return (
-        probes.join(placed, ["tile_x", "tile_y"])
+        join_in_lanes(probes, placed, ["tile_x", "tile_y"])
         .selectExpr(*points.columns, "near", "sqrt(pow(near.x - x, 2) + pow(near.y - y, 2)) AS gap_m")
         .where(f"gap_m <= {radius_m!r}D")
     )

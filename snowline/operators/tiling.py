@@ -43,9 +43,9 @@ def attributes(layer: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class TileIndex:
-    """Stored pieces of a layer, keyed by tile, and for each tile size in use the extent of its grid."""
+    """The `stored` pieces of a layer, keyed by tile, and for each tile size in use the extent of its grid."""
 
-    pieces: DataFrame
+    stored: DataFrame
     grids: list[Row]
 
     @classmethod
@@ -54,8 +54,12 @@ class TileIndex:
         pieces = materialize(pieces)
         extent = ("min(tile_x) AS west", "max(tile_x) AS east", "min(tile_y) AS south", "max(tile_y) AS north")
         size = f"sum({row_bytes(pieces)} + 48 * {edge_count}) AS bytes"
-        grids = pieces.groupBy("tile_m").agg(*exprs(*extent, size)).collect()
-        return cls(broadcast_within_limit(pieces, sum(grid.bytes for grid in grids)), grids)
+        return cls(pieces, pieces.groupBy("tile_m").agg(*exprs(*extent, size)).collect())
+
+    @property
+    def pieces(self) -> DataFrame:
+        """The pieces as one side of a join."""
+        return broadcast_within_limit(self.stored, sum(grid.bytes for grid in self.grids))
 
     def _in_each_grid(self, rows: DataFrame) -> DataFrame:
         literals = (f"(double('{g.tile_m!r}'), {g.west}L, {g.east}L, {g.south}L, {g.north}L)" for g in self.grids)

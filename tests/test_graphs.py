@@ -7,11 +7,14 @@ from statistics import fmean
 
 import pytest
 
+from snowline.operators.change import loss_regions
 from snowline.operators.components import connected_components
 from snowline.operators.gap_fill import fill_gaps
 from snowline.operators.groups import number_rows
 from snowline.operators.settlements import settlements
-from tests.support import INF, assert_rows, box, frame, geom
+from snowline.operators.spatial import points_within
+from snowline.plans.maps import fill_masked_points
+from tests.support import INF, NAN, assert_rows, box, frame, geom, write_inputs
 
 
 def test_numbering_a_group_that_spans_partitions(spark, set_conf):
@@ -65,3 +68,32 @@ def test_gap_filling_equals_filling_step_by_step(spark, steps_per_sweep):
     expected = fill_by_hand(values, 1500)
     assert max(row[3] or 0 for row in expected) > 15
     assert_rows(fill_gaps(points, 1500, steps_per_sweep), expected)
+
+
+def test_the_normal_map_is_filled_from_finite_temperatures_of_the_normal_period(spark, tmp_path):
+    rows = [(1991, "temperature", 0, 2), (2020, "temperature", 0, 4), (2020, "temperature", 0, INF)]
+    rows += [(1990, "temperature", 1500, 99), (2000, "temperature", 3000, 9), (2000, "temperature", 4500, NAN)]
+    rows += [(2000, "ski_days", 6000, 1), (2000, "ski_days", 7501, 1)]
+    folder = write_inputs(tmp_path, grid_annual=[(year, kind, x, 0, value, "f") for year, kind, x, value in rows])
+    expected = [(0, 3, 0), (1500, 6, 1), (3000, 9, 0), (4500, 9, 1), (6000, 9, 2), (7501, None, None)]
+    assert_rows(fill_masked_points(spark, folder).drop("y"), expected)
+
+
+DENSE_PATCH = [(10.0 + 35 * i, 10.0 + 35 * j) for i, j in product(range(40), repeat=2)]
+
+
+def test_the_pairs_of_a_crowded_tile_are_shared_among_tasks(spark):
+    points = frame(spark, "x double, y double", DENSE_PATCH)
+    by_task = points_within(points, points, 1500).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in by_task.collect()]
+    assert sum(counts) == sum(math.dist(p, q) <= 1500 for p, q in product(DENSE_PATCH, repeat=2))
+    assert len(counts) >= min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_a_crowded_patch_is_filled_and_grouped_like_any_other(spark):
+    values = dict.fromkeys([*DENSE_PATCH, *((1375 + 1500 * step, 10) for step in range(1, 4)), (9000, 10)])
+    values |= {DENSE_PATCH[0]: 1.0, DENSE_PATCH[3]: 8.0}
+    points = frame(spark, "x double, y double, value double", [(*place, value) for place, value in values.items()])
+    assert_rows(fill_gaps(points, 1500), fill_by_hand(values, 1500))
+    regions = loss_regions(points.selectExpr("'ski_days' AS type", "x", "y", "-30D AS diff_abs"))
+    assert_rows(regions.select("region_x", "point_count").distinct(), [(10, 1603), (9000, 1)])
