@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from snowline.runtime import task_count
 TOLERANCE_M = 100
 
 _MIN_VERTICES = 4
+_FIRST_SPAN = 64
 
 
 def thin_rings(layer: DataFrame, key: str, tolerance_m: float = TOLERANCE_M) -> DataFrame:
@@ -45,36 +47,92 @@ def assemble_shapes(rings: DataFrame, key: str) -> DataFrame:
 
 def _mark_kept(tolerance_m: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vertices, lengths = batch["ring"].flatten(), batch["ring"].value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        points = vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
-        keep = _douglas_peucker(points, starts, lengths, tolerance_m)
-        positions = np.arange(len(points)) - np.repeat(starts, lengths) + 1
-        offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(keep, starts))])
-        yield batch.append_column("kept", pa.ListArray.from_arrays(offsets, positions[keep].astype(np.int32)))
-
-
-def _douglas_peucker(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tolerance_m: float) -> np.ndarray:
-    """Split every segment that strays too far at its farthest vertex, for all rings of a batch at once."""
-    ring_of = np.repeat(np.arange(len(starts)), lengths)
-    keep = np.zeros(len(points), bool)
-    keep[starts] = keep[starts + lengths - 1] = True
-    undecided = np.flatnonzero(~keep)
-    while len(undecided):
-        kept = np.flatnonzero(keep)
-        following = np.searchsorted(kept, undecided)
-        distance = _distance_to_segment(points[undecided], points[kept[following - 1]], points[kept[following]])
-        _, firsts, segment_of = np.unique(following, return_index=True, return_inverse=True)
-        farthest = np.lexsort((-distance, segment_of))[firsts]
-        is_short = np.add.reduceat(keep, starts)[ring_of[undecided[farthest]]] < _MIN_VERTICES
-        strays = distance[farthest] > tolerance_m
-        # A ring that is only too short gains one vertex at a time, in its first segment that has any to give.
-        leads_ring = np.diff(ring_of[undecided[farthest]], prepend=-1) > 0
-        keep[undecided[farthest[strays | (is_short & leads_ring)]]] = True
-        undecided = undecided[(strays | is_short)[segment_of] & ~keep[undecided]]
-    return keep
-
-
-def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    along = np.divide(point - start, end - start, out=np.zeros_like(point), where=end != start).real
-    return np.abs(point - start - along.clip(0, 1) * (end - start))
+        rings = (ring.values.field("x").to_numpy() + 1j * ring.values.field("y").to_numpy() for ring in batch["ring"])
+        kept = [[position + 1 for position in thin_ring(ring, tolerance_m)] for ring in rings]
+        yield batch.append_column("kept", pa.array(kept, pa.list_(pa.int32())))
+
+
+def thin_ring(points: np.ndarray, tolerance_m: float) -> list[int]:
+    """The positions to keep of a closed ring of complex points: at most twice as many as the fewest possible.
+
+    The fewest are a shortest path over all valid shortcuts (Imai and Iri, 1988), but a ring has quadratically many.
+    So the breadth-first search follows only the farthest few vertices of each level, and is widened until its path
+    is provably short enough: within twice a lower bound, or found without leaving any vertex out.
+    """
+    if len(points) <= _MIN_VERTICES:
+        return list(range(len(points)))
+    enough, width = 2 * _fewest_possible(points, tolerance_m), 1
+    while True:
+        path, is_shortest = _search(points, tolerance_m, width)
+        if is_shortest or len(path) <= enough:
+            return path
+        width *= 4
+
+
+def _search(points: np.ndarray, tolerance_m: float, width: int) -> tuple[list[int], bool]:
+    last, levels, is_complete = len(points) - 1, [{0: None}], True
+    while last not in levels[-1]:
+        # Until a path has its least number of vertices, it must leave room for them and may revisit any.
+        if (still_due := _MIN_VERTICES - 1 - len(levels)) >= 0:
+            is_open = np.arange(len(points)) <= last - still_due
+        reached = {}
+        for start in levels[-1]:
+            for end in islice(_shortcuts(points, start, is_open, tolerance_m), width + 1):
+                reached[end], is_open[end] = start, False
+        is_complete &= len(reached) <= width or last in reached
+        levels.append({end: reached[end] for end in sorted(reached, reverse=True)[:width]})
+    path = [last]
+    for level in levels[:0:-1]:
+        path.append(level[path[-1]])
+    return path[::-1], is_complete
+
+
+def _shortcuts(points: np.ndarray, start: int, is_open: np.ndarray, tolerance_m: float) -> Iterator[int]:
+    """The open vertices that a valid segment from `start` reaches, the farthest first.
+
+    Each vertex confines later segments to a wedge of directions, and the scan ends when the wedges have none in
+    common. They are drawn a little wide, and what passes them is measured exactly.
+    """
+    slack, span = tolerance_m * (1 + 1e-6), _FIRST_SPAN
+    while True:
+        offsets = points[start + 1 : start + 1 + span] - points[start]
+        distances = np.abs(offsets)
+        confines = distances > slack
+        angles = np.angle(offsets * offsets[confines.argmax()].conjugate())
+        halves = np.where(confines, np.arcsin(slack / np.maximum(distances, slack or 1)), np.inf)
+        lowest, highest = np.maximum.accumulate(angles - halves), np.minimum.accumulate(angles + halves)
+        if lowest[-1] > highest[-1] or len(offsets) < span:
+            break
+        span *= 4
+    passes = (lowest <= angles) & (angles <= highest) & (distances + slack >= np.maximum.accumulate(distances))
+    for step in np.flatnonzero(passes & is_open[start + 1 : start + 1 + span])[::-1].tolist():
+        if _farthest_from_segment(offsets[: step + 1]) <= tolerance_m:
+            yield start + 1 + step
+
+
+def _farthest_from_segment(offsets: np.ndarray) -> float:
+    """The greatest distance of points from the segment between the origin and the last of them."""
+    along = (offsets / offsets[-1]).real.clip(0, 1) if offsets[-1] else 0
+    return np.abs(offsets - along * offsets[-1]).max()
+
+
+def _fewest_possible(points: np.ndarray, tolerance_m: float) -> int:
+    """A lower bound: both ends, and a vertex inside each of some consecutive runs that no segment can span."""
+    count, start = 2, 0
+    while True:
+        narrow, wide = 2, 4
+        while not _is_wide(points[start : start + wide], tolerance_m):
+            if start + wide >= len(points):
+                return max(count, _MIN_VERTICES)
+            narrow, wide = wide, 2 * wide
+        while (middle := (narrow + wide) // 2) > narrow:
+            narrow, wide = (narrow, middle) if _is_wide(points[start : start + middle], tolerance_m) else (middle, wide)
+        count, start = count + 1, start + wide - 1
+
+
+def _is_wide(run: np.ndarray, tolerance_m: float) -> bool:
+    """True only if three of the points form a triangle whose every height is over twice the tolerance."""
+    offsets = run - run[np.abs(run - run[0]).argmax()]
+    base = offsets[np.abs(offsets).argmax()]
+    doubled_areas = np.abs((offsets * base.conjugate()).imag)
+    return (doubled_areas > 2 * tolerance_m * (1 + 1e-9) * np.maximum(abs(base), np.abs(offsets - base))).any()
