@@ -1,5 +1,7 @@
 """Rebuild geometries with crossing, touching or overlapping rings as valid multipolygons of the same area.
 
+Most shapes are plainly valid, which joins alone can show. The others go through three steps:
+
 1. A tile join finds where a shape's edges meet, and the edges are cut there.
 2. Each piece looks up, in the shape's chips, whether the ground on its two sides is covered. Those with ground on
    exactly one side are the true boundary.
@@ -7,53 +9,95 @@
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from snowline.functions import exprs, let
-from snowline.functions.geometry import POLYGONS_TYPE, UTM33, edge, edges_meet, geometry, on_edge, point, turn
+from snowline.functions.geometry import (
+    POLYGONS_TYPE,
+    UTM33,
+    edge,
+    edge_near_box,
+    edges_meet,
+    geometry,
+    on_edge,
+    point,
+    quantized,
+    successors,
+    turn,
+)
 from snowline.functions.numbers import rounded
+from snowline.operators.groups import join_in_lanes
 from snowline.operators.tiling import TILE, attributes, chip_parity, cut_chips, place_edges, polygon_edges, tile_of
-from snowline.runtime import materialize, task_count
+from snowline.runtime import broadcast_if_small, materialize, scratch_tables, task_count
 
 _TILE_M = 256
 
-# Crossings are placed to a micrometre. That can bend an edge across a close neighbour, so cutting is repeated.
-_CROSSING_DECIMALS = 6
-_CUTTING_PASSES = 8
+# A shape that has to be cut is snapped to a grid of micrometres.
+_GRID_DECIMALS = 6
 
+_Store = Callable[[DataFrame], DataFrame]
 _POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
 
 
 def make_valid(layer: DataFrame, key: str) -> DataFrame:
     """Repair a layer of cleaned geometries in metres. Shells run anticlockwise and holes clockwise.
 
-    `repair` is "none" for a shape that was valid, "rebuilt", or "collapsed" if no area is left. A shape whose
-    crossings lie too close together for floating point to settle keeps its geometry and says "failed".
+    `repair` is "none" for a shape that was valid, "rebuilt", or "collapsed" if no area is left.
     """
-    layer = materialize(layer)
-    pieces, unsettled = _cut_where_edges_meet(polygon_edges(layer.select(key, "geom"), _TILE_M), key)
-    rebuilt = (
-        _boundary(pieces, key)
-        .repartition(task_count(layer.sparkSession), key)
-        .groupBy(key)
-        .applyInArrow(_assemble, f"{key} {dict(layer.dtypes)[key]}, polygons {POLYGONS_TYPE}, closes boolean")
-    )
-    repair = f"""CASE WHEN is_unsettled OR NOT closes THEN 'failed' WHEN polygons IS NULL THEN 'collapsed'
-                      WHEN {_structure('polygons')} = {_structure('geom.polygons')} THEN 'none' ELSE 'rebuilt' END"""
-    return (
-        layer.join(rebuilt, key, "left")
-        .join(unsettled.selectExpr(key, "true AS is_unsettled").distinct(), key, "left")
-        .selectExpr("*", f"{repair} AS repair")
-        .selectExpr(
-            *attributes(layer),
-            "repair",
-            f"if(repair = 'failed', geom, {geometry('coalesce(polygons, array())', UTM33)}) AS geom",
+    with scratch_tables(layer.sparkSession) as store:
+        layer = store(layer.selectExpr(*attributes(layer), f"{_oriented('geom')} AS geom"))
+        suspects = broadcast_if_small(_suspects(layer.select(key, "geom"), key, store))
+        doubtful = store(layer.join(suspects, key))
+        snapped = doubtful.selectExpr(key, f"if(needs_cuts, {quantized('geom', _GRID_DECIMALS)}, geom) AS geom")
+        pieces = _cut_where_edges_meet(polygon_edges(snapped, _TILE_M), doubtful.where("needs_cuts"), key, store)
+        rebuilt = (
+            _boundary(pieces.drop("polygon").distinct(), pieces, key)
+            .repartition(task_count(layer.sparkSession), key)
+            .groupBy(key)
+            .applyInArrow(_assemble, f"{key} {dict(layer.dtypes)[key]}, polygons {POLYGONS_TYPE}")
         )
+        repair = f"""CASE WHEN polygons IS NULL THEN 'collapsed'
+                     WHEN {_structure('polygons')} = {_structure('geom.polygons')} THEN 'none' ELSE 'rebuilt' END"""
+        mended = doubtful.join(rebuilt, key, "left").selectExpr(
+            *attributes(layer), f"{repair} AS repair", f"{geometry('coalesce(polygons, array())', UTM33)} AS geom"
+        )
+        valid = layer.join(suspects, key, "anti").selectExpr(*attributes(layer), "'none' AS repair", "geom")
+        return materialize(valid.union(mended))
+
+
+def _oriented(geom: str) -> str:
+    """The geometry with each polygon's first ring anticlockwise and the others clockwise."""
+    cross = "(a.x - ring[0].x) * (b.y - ring[0].y) - (b.x - ring[0].x) * (a.y - ring[0].y)"
+    area = f"aggregate(zip_with(ring, {successors('ring')}, (a, b) -> {cross}), 0D, (total, term) -> total + term)"
+    rings = f"transform(rings, (ring, position) -> if(({area} > 0) = (position = 0), ring, reverse(ring)))"
+    return geometry(f"transform({geom}.polygons, rings -> {rings})", f"{geom}.srid")
+
+
+def _suspects(shapes: DataFrame, key: str, store: _Store) -> DataFrame:
+    """The oriented shapes that may be invalid, and whether their edges `needs_cuts`.
+
+    A shape is valid if its rings touch neither themselves nor each other, and the first edge of each ring has
+    covered ground on its left only.
+    """
+    edges = store(polygon_edges(shapes, _TILE_M))
+    corners = edges.selectExpr(key, f"explode(array({point('e.x1', 'e.y1')}, {point('e.x2', 'e.y2')})) AS corner")
+    junctions = corners.groupBy(key, "corner").count().where("count > 2")
+    directed = (f"get(ring, {n - 1}).{axis} AS {axis}{n}" for n in (1, 2) for axis in "xy")
+    firsts = store(
+        shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring")
+        .selectExpr(key, f"{edge('get(ring, 0)', 'get(ring, 1)')} AS e", *directed)
+        .join(edges.select(key, "tile_m").distinct(), key, "left")
     )
+    bounding = _boundary(firsts.select(key, "tile_m", "e"), edges, key)
+    misplaced = firsts.join(bounding, bounding.columns, "anti")
+    uncut = junctions.select(key).union(misplaced.select(key)).selectExpr(key, "false AS needs_cuts")
+    flagged = uncut.union(_meetings(edges, key, on_edge).selectExpr(key, "true"))
+    return flagged.groupBy(key).agg(*exprs("max(needs_cuts) AS needs_cuts"))
 
 
 def _structure(polygons: str) -> str:
@@ -63,51 +107,65 @@ def _structure(polygons: str) -> str:
     return f"sort_array(transform({polygons}, rings -> {polygon}))"
 
 
-def _cut_where_edges_meet(edges: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Edges that share at most their ends, and the cuts that were still due after the last pass."""
-    for _ in range(_CUTTING_PASSES):
+def _cut_where_edges_meet(edges: DataFrame, to_cut: DataFrame, key: str, store: _Store) -> DataFrame:
+    """Edges that share at most their ends, by iterated snap rounding (Halperin and Packer, 2002).
+
+    Rounding a crossing bends both edges a little, which could make them cross others without end. So an edge is also
+    led through every vertex whose square of the grid it passes. A shape goes on until a pass cuts nothing of it.
+    """
+    finished = []
+    while True:
         # An edge that a polygon has twice bounds nothing.
-        edges = materialize(edges.groupBy(key, "tile_m", "polygon", "e").count().where("count % 2 = 1").drop("count"))
-        cuts = materialize(_cuts(edges, key))
+        edges = store(edges.groupBy(key, "tile_m", "polygon", "e").count().where("count % 2 = 1").drop("count"))
+        cuts = store(_cuts(edges.join(to_cut, key, "semi"), key))
         if cuts.isEmpty():
-            break
+            return store(reduce(DataFrame.union, finished, edges))
+        to_cut = cuts.select(key).distinct()
+        finished.append(edges.join(to_cut, key, "anti"))
         stops = f"concat(array({point('e.x1', 'e.y1')}), coalesce(cuts, array()), array({point('e.x2', 'e.y2')}))"
         parts = f"transform(slice(stops, 2, size(stops)), (stop, i) -> {edge('stops[i]', 'stop')})"
         edges = (
-            edges.join(cuts, [key, "e"], "left")
+            edges.join(to_cut, key, "semi")
+            .join(cuts, [key, "e"], "left")
             .selectExpr(key, "tile_m", "polygon", f"{stops} AS stops")
             .selectExpr(key, "tile_m", "polygon", f"explode({parts}) AS e")
         )
-    return edges, cuts
+
+
+def _passes_square(e: str, x: str, y: str) -> str:
+    """The edge, whose ends lie on the grid, meets the square of the grid around the point."""
+    reach = f"0.5e-{_GRID_DECIMALS} * (abs({e}.x2 - {e}.x1) + {e}.y2 - {e}.y1)"
+    return f"({edge_near_box(e, x, y, x, y)} AND abs({turn(e, x, y)}) < {reach})"
 
 
 def _cuts(edges: DataFrame, key: str) -> DataFrame:
     """For each edge that others cross or end on, those places in order along it."""
+    in_order = "sort_array(collect_set(struct(hypot(place.x - e.x1, place.y - e.y1), place))).place AS cuts"
+    return _meetings(edges, key, _passes_square).groupBy(key, "e").agg(*exprs(in_order))
+
+
+def _meetings(edges: DataFrame, key: str, passes: Callable[[str, str, str], str]) -> DataFrame:
+    """Each `place` inside an edge `e` where another crosses it, or has an end that it `passes`."""
     placed = place_edges(edges.drop("polygon").distinct()).drop("step")
-    ends_on = (f"if({on_edge('e', f'f.x{n}', f'f.y{n}')}, {point(f'f.x{n}', f'f.y{n}')}, NULL)" for n in (1, 2))
+    ends_on = (f"if({passes('e', f'f.x{n}', f'f.y{n}')}, {point(f'f.x{n}', f'f.y{n}')}, NULL)" for n in (1, 2))
     sides = [turn(line, f"{other}.x{n}", f"{other}.y{n}") for line, other in (("b", "a"), ("a", "b")) for n in (1, 2)]
-    share = f"{sides[0]} / ({sides[0]} - {sides[1]})"
-    crossing = point(*(rounded(f"a.{axis}1 + {share} * (a.{axis}2 - a.{axis}1)", _CROSSING_DECIMALS) for axis in "xy"))
-    crosses = f"if({' AND '.join(f'{side} != 0' for side in sides)}, {crossing}, NULL)"
+    share = f"try_divide({sides[0]}, {sides[0]} - {sides[1]})"
+    crossing = point(*(rounded(f"a.{axis}1 + {share} * (a.{axis}2 - a.{axis}1)", _GRID_DECIMALS) for axis in "xy"))
+    crosses = f"if({' AND '.join([edges_meet('a', 'b'), *(f'{side} != 0' for side in sides)])}, {crossing}, NULL)"
     return (
-        placed.join(placed.withColumnRenamed("e", "f"), [key, *TILE])
-        .where(f"e != f AND {edges_meet('e', 'f')}")
+        join_in_lanes(placed, placed.withColumnRenamed("e", "f"), [key, *TILE])
+        .where(f"e != f AND {edge_near_box('e', 'least(f.x1, f.x2)', 'f.y1', 'greatest(f.x1, f.x2)', 'f.y2')}")
         # Both edges must get the very same point, so it is worked out from the pair in a fixed order.
         .selectExpr(key, "e", "f", "least(e, f) AS a", "greatest(e, f) AS b")
         .selectExpr(key, "e", f"explode(array({', '.join(ends_on)}, {crosses})) AS place")
         .where(f"place != {point('e.x1', 'e.y1')} AND place != {point('e.x2', 'e.y2')}")
-        .groupBy(key, "e")
-        .agg(*exprs("sort_array(collect_set(struct(hypot(place.x - e.x1, place.y - e.y1), place))).place AS cuts"))
     )
 
 
-def _boundary(pieces: DataFrame, key: str) -> DataFrame:
-    """The pieces between covered and open ground, as (x1, y1, x2, y2) with the covered side on their left."""
-    middles = (
-        pieces.drop("polygon")
-        .distinct()
-        .selectExpr("*", "(e.x1 + e.x2) / 2 AS x", "(e.y1 + e.y2) / 2 AS y")
-        .selectExpr("*", f"{tile_of('x')} AS tile_x", f"{tile_of('y')} AS tile_y")
+def _boundary(tested: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """Those `tested` pieces that part covered from open ground, as (x1, y1, x2, y2) with the covered side left."""
+    middles = tested.selectExpr("*", "(e.x1 + e.x2) / 2 AS x", "(e.y1 + e.y2) / 2 AS y").selectExpr(
+        "*", f"{tile_of('x')} AS tile_x", f"{tile_of('y')} AS tile_y"
     )
     # A ray that ignores the piece itself starts just east of it, or just north of a level one.
     return (
@@ -127,11 +185,11 @@ def _boundary(pieces: DataFrame, key: str) -> DataFrame:
 
 def _assemble(pieces: pa.Table) -> pa.Table:
     starts, ends = ((pieces[f"x{n}"].to_numpy() + 1j * pieces[f"y{n}"].to_numpy()) for n in (1, 2))
-    closes = np.array_equal(np.sort(starts), np.sort(ends))
-    polygons = _nest(list(_walk(starts, ends))) if closes else []
+    if not np.array_equal(np.sort(starts), np.sort(ends)):
+        raise ArithmeticError(f"The boundary of shape {pieces[0][0]} does not close")
+    polygons = _nest(list(_walk(starts, ends)))
     nested = [[[{"x": z.real, "y": z.imag} for z in ring.tolist()] for ring in rings] for rings in polygons]
-    result = pieces.select([0]).slice(0, 1)
-    return result.append_column("polygons", pa.array([nested], _POLYGONS)).append_column("closes", [[closes]])
+    return pieces.select([0]).slice(0, 1).append_column("polygons", pa.array([nested], _POLYGONS))
 
 
 def _walk(starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
@@ -161,7 +219,10 @@ def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     areas = [np.sum(((ring[:-1] - ring[0]).conj() * (ring[1:] - ring[0])).imag) for ring in rings]
     polygons = [[rings[index]] for index in np.argsort(areas, kind="stable") if areas[index] > 0]
     for hole in (ring for ring, area in zip(rings, areas) if area < 0):
-        next((polygon for polygon in polygons if _encloses(polygon[0], (hole[0] + hole[1]) / 2)), []).append(hole)
+        around = next((polygon for polygon in polygons if _encloses(polygon[0], (hole[0] + hole[1]) / 2)), None)
+        if around is None:
+            raise ArithmeticError(f"The hole at {hole[0]} lies in no shell")
+        around.append(hole)
     return polygons[::-1]
 
 
