@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from snowline.climate import METRICS, NEW_NORMAL, Period
-from snowline.functions import exprs, quoted
+from snowline.functions import exprs, once, quoted
 from snowline.functions.numbers import finite, is_finite, present
 from snowline.functions.paths import final_year
 from snowline.operators.groups import aggregate_structs
@@ -35,9 +35,10 @@ def from_files_of_years(annual: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def yearless_files(annual: DataFrame) -> DataFrame:
-    """The files that `from_dated_files` leaves out, and how many rows each has."""
-    files = annual.where(f"NOT {_HAS_NAME_YEAR}").groupBy("file_name").agg(*exprs("count(*) AS row_count"))
-    return files.selectExpr("*", "'no_year_in_name' AS reason")
+    """The files that `from_dated_files` leaves out, and how many rows each has. Only the names are read."""
+    files = annual.groupBy("file_name").agg(*exprs("count(*) AS row_count"))
+    yearless = files.selectExpr("*", f"{once(NAME_YEAR)} AS name_year").where("name_year IS NULL")
+    return yearless.selectExpr(*files.columns, "'no_year_in_name' AS reason")
 
 
 def invalid_rows(annual: DataFrame) -> DataFrame:

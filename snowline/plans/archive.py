@@ -6,16 +6,25 @@ from snowline.climate import ARCHIVE_YEARS, Period
 from snowline.operators import archive
 from snowline.operators.archive import ANNUAL_KEY
 from snowline.operators.metrics import yearly_metrics
-from snowline.runtime import materialize
+from snowline.runtime import fresh_folder, materialize, write_and_reread
 from snowline.sinks.merge import StoredTable
 from snowline.sinks.outputs import Outputs
-from snowline.sources.annual_csv import CSV_COLUMNS, read_annual_outputs
-from snowline.sources.inputs import read_input
+from snowline.sources.annual_csv import CSV_COLUMNS, annual_lines, read_annual_outputs
+from snowline.sources.inputs import declared_columns, raw_folder, read_input
 from snowline.sources.schemas import refuse_any
 
 LAST_TWO_YEARS = Period(ARCHIVE_YEARS.last - 1, ARCHIVE_YEARS.last)
 
 
+def read_annual(input_dir: str, outputs: Outputs) -> DataFrame:
+    """The yearly rows. A CSV folder is parsed once, however often a job reads them, and bad lines are set aside."""
+    if not (folder := raw_folder(outputs.spark, input_dir, "grid_annual")):
+        return read_input(outputs.spark, input_dir, "grid_annual")
+    lines = write_and_reread(annual_lines(outputs.spark, folder), fresh_folder(outputs.spark))
+    outputs.reject("annual_lines", lines.where("NOT is_sound").drop("is_sound"))
+    return declared_columns(lines.where("is_sound"), "grid_annual")
+
+
 def annual_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce daily readings to five metrics per point and year. Years that the input lacks stay in the table."""
     metrics = yearly_metrics(read_input(spark, input_dir, "grid_daily"))
@@ -47,7 +56,7 @@ def annual_upsert(
 def annual_csv_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the yearly rows as one CSV output per file name, and return them as read back from there."""
     with Outputs(spark, output_dir) as outputs:
-        outputs.csv("annual_csv", read_input(spark, input_dir, "grid_annual"), by=["file_name"])
+        outputs.csv("annual_csv", read_annual(input_dir, outputs), by=["file_name"])
     written = read_annual_outputs(spark, outputs.path("annual_csv"), ["file_name"])
     return written.selectExpr("file_name", f"{archive.NAME_YEAR} AS name_year", *CSV_COLUMNS)
 
@@ -56,9 +65,9 @@ def annual_file_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Count each yearly file's flaws and set mislabelled rows aside. With `strict`, a yearless name is an error."""
-    annual = read_input(spark, input_dir, "grid_annual")
-    if strict:
-        refuse_any(archive.yearless_files(annual), "{file_name} has no year at the end of its name")
     with Outputs(spark, output_dir) as outputs:
+        annual = read_annual(input_dir, outputs)
+        if strict:
+            refuse_any(archive.yearless_files(annual), "{file_name} has no year at the end of its name")
         outputs.reject("annual_rows", archive.invalid_rows(annual))
         return archive.audit_files(annual)

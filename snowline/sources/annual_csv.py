@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowline import storage
+from snowline.functions import let
 from snowline.functions.paths import from_folder_label
 from snowline.sources.schemas import TABLES, ddl
 
@@ -11,17 +12,27 @@ CSV_COLUMNS = {name: sql_type for name, sql_type in TABLES["grid_annual"].items(
 
 
 def read_annual_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of yearly CSV files, with the `file_name` that each came from.
+    """The sound rows of `annual_lines`."""
+    return annual_lines(spark, folder).where("is_sound").drop("is_sound", "broken_line")
 
-    The folder holds either plain files or the outputs of a job, in `file_name=...` folders. Outputs of a cube
-    conversion lie below `path=...` folders and also get that column.
+
+def annual_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of yearly CSV files, with the `file_name` that each came from and whether it `is_sound`.
+
+    It is not if it lacks its year or place, or if it cannot be parsed, in which case `broken_line` has its text. A
+    file with any other header than `year,type,x,y,value` is an error. The folder holds either plain files or the
+    outputs of a job, in `file_name=...` folders. Outputs of a cube conversion also get their `path`.
     """
     layouts = {"path=*": ["path", "file_name"], "file_name=*": ["file_name"]}
     keys = next((keys for pattern, keys in layouts.items() if storage.count(spark, folder, pattern)), None)
     if keys:
-        return read_annual_outputs(spark, folder, keys)
-    plain = _scan(spark, folder, [], pathGlobFilter="*.csv")
-    return plain.selectExpr("*", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name").fillna("")
+        return read_annual_outputs(spark, folder, keys).withColumn("is_sound", F.lit(True))
+    plain = _scan(spark, folder, ["broken_line"], pathGlobFilter="*.csv", columnNameOfCorruptRecord="broken_line")
+    # Spark parses and checks only the fields that a job uses. Naming them all makes every job see the same lines.
+    fields = f"struct(broken_line, {', '.join(CSV_COLUMNS)})"
+    is_sound = let("line", fields, "line.broken_line IS NULL AND line.year + line.x + line.y IS NOT NULL")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return plain.selectExpr("*", f"{name} AS file_name", f"{is_sound} AS is_sound").fillna("", "type")
 
 
 def read_annual_outputs(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
@@ -31,8 +42,7 @@ def read_annual_outputs(spark: SparkSession, folder: str, keys: list[str]) -> Da
     return rows.withColumns({key: F.expr(from_folder_label(key)) for key in keys})
 
 
-def _scan(spark: SparkSession, folder: str, keys: list[str], **options) -> DataFrame:
-    schema = ddl(CSV_COLUMNS | dict.fromkeys(keys, "string"))
-    return spark.read.csv(
-        folder, schema, header=True, escape='"', nanValue="nan", positiveInf="inf", negativeInf="-inf", **options
-    )
+def _scan(spark: SparkSession, folder: str, further_texts: list[str], **options) -> DataFrame:
+    schema = ddl(CSV_COLUMNS | dict.fromkeys(further_texts, "string"))
+    numbers = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+    return spark.read.csv(folder, schema, header=True, enforceSchema=False, escape='"', **numbers, **options)

@@ -27,7 +27,9 @@ from snowline.storage import locate_in_task
 
 IS_NETCDF = "endswith(path, '.nc')"
 SHARE_BYTES = 64 * 2**20
+STEP_SCHEMA = "path string, variable string, time_offset bigint, time_units string, problem string"
 
+_SHARES_PER_TASK = 4
 _BUFFER_BYTES = 2**16
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -95,23 +97,22 @@ def decode_arrow(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.Reco
     return map(reader.get_batch, share.of(range(reader.num_record_batches)))
 
 
-def decode_netcdf(file: BinaryIO, share: Share, selection: Selection) -> Iterator[pa.RecordBatch]:
-    """Slabs of every NetCDF variable over time and the two map axes.
+def decode_netcdf(file: BinaryIO, share: Share, selection: Selection, strict: bool = True) -> Iterator[pa.RecordBatch]:
+    """Slabs of every NetCDF variable over time and the two map axes. Unless `strict`, an unreadable file has none.
 
     A share follows a few bands of the map through all time steps, so that its task can add up whole years.
     """
-    for name, cube in netcdf.open_cubes(file).items():
+    try:
+        cubes = netcdf.open_cubes(file)
+    except netcdf.UNREADABLE:
+        if strict:
+            raise
+        return
+    for name, cube in cubes.items():
         if not selection.wants_variable(name):
             continue
         steps = selection.wanted_steps(decode_times(cube.time_offsets, cube.time_units))
-        about = {
-            "path": share.path,
-            "variable": name,
-            "time_units": cube.time_units,
-            "fill_value": cube.data.number("_FillValue", "missing_value"),
-            "scale_factor": cube.data.number("scale_factor"),
-            "add_offset": cube.data.number("add_offset"),
-        }
+        about = {"path": share.path, "variable": name, "time_units": cube.time_units} | cube.packing()
         for band, step in share.of(list(product(cube.bands(), steps))):
             yield _slabs_of_grid(about | {"time_offset": cube.time_offsets[step]}, *cube.read(step, band))
 
@@ -120,19 +121,20 @@ def _slabs_of_grid(about: dict[str, object], xs: np.ndarray, ys: np.ndarray, gri
     row_starts = np.arange(len(ys) + 1, dtype=np.int32) * len(xs)
     columns = {name: [value] * len(ys) for name, value in about.items()}
     columns["xs"] = pa.ListArray.from_arrays(row_starts, np.tile(xs, len(ys)))
-    columns["raw"] = pa.ListArray.from_arrays(row_starts, grid.astype(float).ravel())
+    columns["raw"] = pa.ListArray.from_arrays(row_starts, grid.ravel())
     return pa.record_batch(columns | {"y": ys}, SLAB_SCHEMA)
 
 
 def decode_netcdf_steps(file: BinaryIO, share: Share, _: Selection) -> Iterator[pa.RecordBatch]:
-    """One slab without values per variable and time step, and one with only the path, so that no file is missed."""
-    if share.number == 0:
-        steps = [
-            {"path": share.path, "variable": name, "time_offset": offset, "time_units": cube.time_units}
-            for name, cube in netcdf.open_cubes(file).items()
-            for offset in cube.time_offsets
-        ]
-        yield pa.RecordBatch.from_pylist([{"path": share.path}, *steps], SLAB_SCHEMA)
+    """Rows of STEP_SCHEMA: one per variable and time step, and one with only the path and its `problem`, if any."""
+    try:
+        cubes, problem = netcdf.open_cubes(file), None
+    except netcdf.UNREADABLE as error:
+        cubes, problem = {}, str(error) if isinstance(error, ValueError) else "the NetCDF header is damaged"
+    steps = [(name, offset, cube.time_units, None) for name, cube in cubes.items() for offset in cube.time_offsets]
+    rows = [(share.path, *step) for step in [*steps, (None, None, None, problem)]]
+    schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in map(str.split, STEP_SCHEMA.split(",")))
+    yield pa.record_batch(list(zip(*rows)), schema)
 
 
 def scan_cubes(
@@ -150,26 +152,27 @@ def scan_cubes(
     return slabs.where(selection.condition)
 
 
-def file_shares(spark: SparkSession, folder: str, files: str, share_bytes: int = SHARE_BYTES) -> DataFrame:
-    """One row per share of each wanted file, dealt out evenly."""
-    return (
-        list_files(spark, folder)
-        .where(files)
-        .selectExpr("path", f"size_bytes div {share_bytes:d} + 1 AS count")
-        .selectExpr("*", "explode(sequence(0, count - 1)) AS number")
-        .repartition(task_count(spark))
-    )
+def file_shares(spark: SparkSession, folder: str, files: str, share_bytes: int | None = SHARE_BYTES) -> DataFrame:
+    """One row per share of each wanted file, or per whole file. A task gets only a few, so losing it costs little."""
+    count = f"size_bytes div {share_bytes:d} + 1" if share_bytes else "1"
+    wanted = list_files(spark, folder).where(files).selectExpr("path", f"{count} AS count")
+    tasks = max(task_count(spark), (wanted.selectExpr("sum(count)").first()[0] or 0) // _SHARES_PER_TASK)
+    return wanted.selectExpr("*", "explode(sequence(0, count - 1)) AS number").repartition(tasks)
 
 
 def decode_shares(
     decoder: Decoder, selection: Selection, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of `file_shares` into batches of slabs."""
-    for share in (Share(**row) for batch in batches for row in batch.to_pylist()):
-        file_system, location = locate_in_task(share.path)
+    """Turn batches of `file_shares` into batches of slabs. A share may bring its file's `content` along."""
+    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
         try:
-            # Headers and axes are read in many small pieces, each of which would be a request to an object store.
-            with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as file:
-                yield from decoder(file, share, selection)
-        except (ValueError, KeyError) as error:
-            raise ValueError(f"Cannot decode {share.path}: {error!r}") from error
+            with io.BytesIO(row.pop("content")) if "content" in row else _open(row["path"]) as file:
+                yield from decoder(file, Share(**row), selection)
+        except netcdf.UNREADABLE as error:
+            raise ValueError(f"Cannot decode {row['path']}: {error!r}") from error
+
+
+def _open(path: str) -> BinaryIO:
+    """Headers and axes are read in many small pieces, each of which would be a request to an object store."""
+    file_system, location = locate_in_task(path)
+    return io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline.functions.paths import stem
 from snowline.functions.times import in_utc
 
 
@@ -19,3 +20,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and UTF-8 `body` of every file below `folder`."""
     return read_files(spark, folder).selectExpr("path", "string(content) AS body")
+
+
+def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Projection responses saved as `<area id>/<variable>/<scenario>.json`, fetched when they were last modified."""
+    files = read_files(spark, folder).where("endswith(path, '.json')")
+    return files.selectExpr(
+        "split_part(path, '/', -3) AS area_id",
+        "split_part(path, '/', -2) AS variable",
+        f"{stem('path')} AS scenario",
+        f"{in_utc('modificationTime')} AS fetched_at",
+        "string(content) AS body",
+    )

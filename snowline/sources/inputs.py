@@ -6,22 +6,24 @@ from snowline import storage
 from snowline.runtime import task_count
 from snowline.sources.annual_csv import read_annual_csv
 from snowline.sources.anomalies import read_anomaly_folder
-from snowline.sources.cube_files import scan_cubes
-from snowline.sources.files import list_files, read_texts
+from snowline.sources.files import list_files, read_response_folder, read_texts
 from snowline.sources.geojson import read_land_folder
 from snowline.sources.schemas import TABLES, InvalidInput, require_columns
 
 # How to read an input that is a folder of raw files instead of a table.
 _RAW_READERS = {
-    "grid_slabs": scan_cubes,
     "grid_annual": read_annual_csv,
     "layer_files": read_texts,
     "series_files": read_texts,
     "landed_files": list_files,
     "anomaly_files": read_anomaly_folder,
     "land": read_land_folder,
+    "projection_documents": read_response_folder,
 }
 
+# These may be folders of NetCDF files, which `cubes.open_cubes` reads.
+_CUBE_INPUTS = ("grid_slabs", "netcdf_files")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -31,20 +33,20 @@ def raw_folder(spark: SparkSession, folder: str, name: str) -> str | None:
     """The input's folder of raw files, or None if the input is a table."""
     if storage.exists(spark, table_path(folder, name)):
         return None
-    if name in _RAW_READERS and storage.exists(spark, f"{folder}/{name}"):
+    if name in (*_RAW_READERS, *_CUBE_INPUTS) and storage.exists(spark, f"{folder}/{name}"):
         return f"{folder}/{name}"
     raise InvalidInput(f"{folder} holds no input named {name}")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of `<folder>/<name>.parquet`, or else of the raw files in `<folder>/<name>`.
-
-    A missing column is an error. Read as nulls, it would turn into yearly sums and counts of zero.
-    """
+    """The declared columns of `<folder>/<name>.parquet`, or else of the raw files in `<folder>/<name>`."""
     if raw := raw_folder(spark, folder, name):
-        rows = _RAW_READERS[name](spark, raw)
-    else:
-        rows = spark.read.parquet(table_path(folder, name))
+        return declared_columns(_RAW_READERS[name](spark, raw), name)
+    return declared_columns(spark.read.parquet(table_path(folder, name)), name)
+
+
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """A missing column is an error. Read as nulls, it would turn into yearly sums and counts of zero."""
     require_columns(rows, TABLES[name], name)
     stored = dict(rows.dtypes)
     return rows.selectExpr(

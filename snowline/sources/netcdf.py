@@ -4,6 +4,7 @@ The classic formats (CDF-1, CDF-2 and CDF-5) are a short header followed by plai
 seeking. NetCDF-4 files are HDF5 containers and need the optional `h5netcdf` package on the executors.
 """
 
+import io
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,9 +13,14 @@ from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 
-from snowline.sources.time_axis import in_whole_units
+from snowline.sources.time_axis import decode_times, in_whole_units
+
+# What opening a file raises if the file is at fault, and not the store that it is in.
+UNREADABLE = (ValueError, LookupError, TypeError)
 
 _BAND_VALUES = 2**16
+# The CF names of the calendars in which modern dates are the ordinary ones.
+_GREGORIAN = ("standard", "gregorian", "proleptic_gregorian")
 
 # Big-endian element types by their code in the header.
 _TYPES = dict(enumerate(("i1", "S1", ">i2", ">i4", ">f4", ">f8", "u1", ">u2", ">u4", ">i8", ">u8"), 1))
@@ -36,9 +42,9 @@ class Variable:
     def values(self) -> np.ndarray:
         return np.array([self.read(index) for index in range(self.shape[0])])
 
-    def number(self, *names: str) -> float | None:
-        """The value of the first of these attributes that the variable has."""
-        return next((float(np.ravel(self.attributes[name])[0]) for name in names if name in self.attributes), None)
+    def numbers(self, *names: str) -> list[float]:
+        """All values of those of these attributes that the variable has."""
+        return [float(value) for name in names for value in np.ravel(self.attributes.get(name, []))]
 
 
 @dataclass(frozen=True)
@@ -50,34 +56,60 @@ class Cube:
     time_units: str
     xs: np.ndarray
     ys: np.ndarray
+    missing_markers: list[float]
+
+    def packing(self) -> dict[str, float | None]:
+        """The columns of a slab that say how to unpack it."""
+        found = {name: self.data.numbers(name) for name in ("scale_factor", "add_offset")}
+        found["fill_value"] = self.missing_markers
+        return {name: values[0] if values else None for name, values in found.items()}
 
     def bands(self) -> list[slice]:
         """Strips of the map that can each be read in one piece."""
         _, length, width = self.data.shape
-        rows = self.data.chunk_rows or max(1, _BAND_VALUES // width)
+        rows = self.data.chunk_rows or max(1, _BAND_VALUES // max(width, 1))
         return [slice(start, start + rows) for start in range(0, length, rows)]
 
     def read(self, step: int, band: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The xs, the ys and the stored values of one band and time step, with a row per y."""
-        values = self.data.read(step, band)
+        """The xs, the ys and the stored values of one band and time step, with a row per y.
+
+        A slab has room for one fill value, so every marker of a missing value is replaced by the first.
+        """
+        stored = self.data.read(step, band)
+        values = stored.astype(float)
+        for marker in self.missing_markers:
+            values[stored == marker] = self.missing_markers[0]
         if self.data.dimensions[1].lower() == "y":
             return self.xs, self.ys[band], values
         return self.xs[band], self.ys, values.T
 
 
 def open_cubes(file: BinaryIO) -> dict[str, Cube]:
-    """The file's cubes by name. Axis names may be in either case, and the map axes in either order."""
+    """The file's cubes by name. Axis names may be in either case, and the map axes in either order.
+
+    A file that is cut off, or whose times cannot be turned into dates, is refused before any value is read.
+    """
     variables = _open_variables(file)
     cubes = {}
     for name, variable in variables.items():
         axes = {dimension.lower(): dimension for dimension in variable.dimensions}
         if list(axes) in (["time", "y", "x"], ["time", "x", "y"]):
             xs, ys = (variables[axes[axis]].values().astype(float) for axis in "xy")
-            time = variables[axes["time"]]
-            cubes[name] = Cube(variable, *in_whole_units(time.values(), time.attributes["units"]), xs, ys)
+            markers = variable.numbers("_FillValue", "missing_value")
+            cubes[name] = Cube(variable, *_time_axis(variables[axes["time"]]), xs, ys, markers)
     return cubes
 
 
+def _time_axis(time: Variable) -> tuple[np.ndarray, str]:
+    calendar = str(time.attributes.get("calendar", _GREGORIAN[0]))
+    if calendar.strip().lower() not in _GREGORIAN:
+        raise ValueError(f"the calendar {calendar!r} is not Gregorian")
+    offsets, units = in_whole_units(time.values(), str(time.attributes.get("units", "")))
+    if np.isnat(decode_times(offsets, units)).any():
+        raise ValueError(f"times in {units!r} cannot be read")
+    return offsets, units
+
+
 def _open_variables(file: BinaryIO) -> dict[str, Variable]:
     magic = file.read(4)
     if magic in (b"CDF\x01", b"CDF\x02", b"CDF\x05"):
@@ -120,6 +152,8 @@ class _ClassicFile:
         self._file = file
         self._count_bytes = 8 if version == 5 else 4
         self._offset_bytes = 4 if version == 1 else 8
+        position, self._size = file.tell(), file.seek(0, io.SEEK_END)
+        file.seek(position)
 
     def variables(self) -> dict[str, Variable]:
         record_count = self._count()
@@ -131,9 +165,11 @@ class _ClassicFile:
         record_bytes = sum(size + (-size % 4 if len(sizes) > 1 else 0) for size in sizes)
 
         def variable(entry: _Entry) -> Variable:
-            read = partial(self._slice, entry, record_bytes if entry.is_interleaved else entry.slice_bytes)
+            stride = record_bytes if entry.is_interleaved else entry.slice_bytes
             shape = tuple(length or record_count for length in entry.shape)
-            return Variable(entry.dimensions, shape, entry.attributes, read)
+            if slices := math.prod(shape[:1]):
+                self._require(entry.start + stride * (slices - 1) + entry.slice_bytes)
+            return Variable(entry.dimensions, shape, entry.attributes, partial(self._slice, entry, stride))
 
         return {name: variable(entry) for name, entry in entries.items()}
 
@@ -145,11 +181,13 @@ class _ClassicFile:
         self._file.seek(start)
         return np.frombuffer(self._bytes(math.prod(shape) * entry.dtype.itemsize), entry.dtype).reshape(shape)
 
-    def _bytes(self, size: int) -> bytes:
-        data = self._file.read(size)
-        if len(data) < size:
+    def _require(self, size: int) -> None:
+        if size > self._size:
             raise ValueError("the NetCDF file is cut off")
-        return data
+
+    def _bytes(self, size: int) -> bytes:
+        self._require(self._file.tell() + size)
+        return self._file.read(size)
 
     def _padded(self, size: int) -> bytes:
         return self._bytes(size + -size % 4)[:size]

@@ -64,7 +64,18 @@ TABLES = {
         "body": "string",
     },
     "anomaly_files": {"edition_id": "bigint", "series": "string", "content": "binary"},
+    "netcdf_files": {"path": "string", "content": "binary"},
+    "mirror_transfers": {
+        "folder": "string",
+        "file_name": "string",
+        "attempt": "int",
+        "status": "int",
+        "announced_bytes": "bigint",
+        "announced_sha256": "string",
+        "content": "binary",
+    },
 }
+TABLES["draft_zones"] = TABLES["zones"]
 
 
 class InvalidInput(ValueError):
