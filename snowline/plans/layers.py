@@ -1,9 +1,12 @@
 """Jobs that load, check and reshape vector layers."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline.functions import quoted
 from snowline.functions.geometry import UTM33, bounds_columns, count_columns, measures
 from snowline.operators import land as land_layer
 from snowline.operators import simplify
@@ -13,15 +16,18 @@ from snowline.operators.zones import clean_zones, crs_verdicts, rejected_zones
 from snowline.runtime import materialize
 from snowline.sinks.geojson import polygon_layer
 from snowline.sinks.outputs import Outputs
-from snowline.sources import geojson, gml
+from snowline.sinks.tables import write_table
+from snowline.sources import geojson, gml, gml_discovery
+from snowline.sources.gml import GmlNames
 from snowline.sources.inputs import read_documents, read_input
 from snowline.sources.schemas import refuse_any
 
 
-def read_gml_pages(input_dir: str, outputs: Outputs) -> DataFrame:
-    """Parse the GML files once, and set the broken ones aside."""
-    pages = materialize(gml.parse_pages(read_documents(outputs.spark, input_dir, "layer_files")))
+def read_gml_pages(input_dir: str, outputs: Outputs, names: GmlNames) -> DataFrame:
+    """Parse the GML files once, and report those that are broken or hold none of the named layers."""
+    pages = materialize(gml.parse_pages(read_documents(outputs.spark, input_dir, "layer_files"), names))
     outputs.reject("gml_pages", gml.broken_pages(pages))
+    outputs.reject("unused_gml_pages", gml.pages_without_layers(pages))
     return pages
 
 
@@ -41,28 +47,59 @@ def stage_boundaries(pages: DataFrame, outputs: Outputs) -> tuple[DataFrame, Dat
     )
 
 
-def load_population_gml(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_population_gml(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, names: GmlNames = GmlNames()
+) -> DataFrame:
     """Load the population grid from GML pages into a table. Returns its cells, with bounds in place of geometry."""
     with Outputs(spark, output_dir) as outputs:
-        cells = stage_cells(read_gml_pages(input_dir, outputs), outputs)
+        cells = stage_cells(read_gml_pages(input_dir, outputs, names), outputs)
     return cells.selectExpr("path", "position", "cell_id", *DEMOGRAPHICS, "geom.srid", *bounds_columns("geom"))
 
 
-def load_boundary_gml(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_boundary_gml(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, names: GmlNames = GmlNames()
+) -> DataFrame:
     """Load zones and counties from GML pages into two tables. Returns both, with counts in place of geometry."""
     with Outputs(spark, output_dir) as outputs:
-        zones, counties = stage_boundaries(read_gml_pages(input_dir, outputs), outputs)
+        zones, counties = stage_boundaries(read_gml_pages(input_dir, outputs, names), outputs)
     return zones.union(counties).selectExpr("* EXCEPT (geom)", "geom.srid", *count_columns("geom"))
 
 
-def _collections(spark: SparkSession, input_dir: str) -> DataFrame:
+def infer_gml_layers(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    layers: Sequence[str] | None = None,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Discover the fields of all or some GML `layers`, load each layer as a typed table, and describe the fields.
+
+    `renames` gives fields other column names in the tables.
+    """
+    pages = materialize(gml_discovery.parse_any_pages(read_documents(spark, input_dir, "layer_files")))
+    features = gml_discovery.page_features(pages).where(f"layer IN ({quoted(*layers)})" if layers else "true")
+    fields = materialize(gml_discovery.describe_fields(features))
+    with Outputs(spark, output_dir) as outputs:
+        outputs.reject("gml_pages", pages.where("features IS NULL").selectExpr("path", "'not_well_formed' AS reason"))
+        unused = pages.where("features IS NOT NULL").select("path").subtract(features.select("path"))
+        outputs.reject("unused_gml_pages", unused.selectExpr("path", "'no_named_layer' AS reason"))
+        for (layer,) in features.select("layer").distinct().toLocalIterator():
+            columns = fields.where(f"layer = {quoted(layer)}").collect()
+            table = gml_discovery.typed_layer(features, layer, columns, renames or {})
+            write_table(table, outputs.path(f"gml_layers/{quote(layer)}.parquet"))
+    return fields
+
+
+def read_collections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The GeoJSON files among the input's layer files, parsed."""
     files = read_documents(spark, input_dir, "layer_files")
     return geojson.parse_collections(files.where("endswith(path, '.geojson')"))
 
 
 def load_geojson_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load GeoJSON collections into one table. Returns its features, with size and bounds in place of geometry."""
-    collections = materialize(_collections(spark, input_dir))
+    collections = materialize(read_collections(spark, input_dir))
     with Outputs(spark, output_dir) as outputs:
         outputs.reject("geojson_files", geojson.broken_collections(collections))
         features = outputs.table("site_features", geojson.features(collections))
@@ -81,23 +118,35 @@ def load_zones(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return accepted.unionByName(rejected.drop("geom"), allowMissingColumns=True)
 
 
-def repair_zone_polygons(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the zones as topologically valid multipolygons. Returns them with what was done and their new measures."""
-    zones = read_input(spark, input_dir, "zones")
+def repair_zone_polygons(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str = "zones"
+) -> DataFrame:
+    """Store the zones as topologically valid multipolygons. Returns them with what was done and their new measures.
+
+    Features that are unusable, or have no area left, are set aside.
+    """
+    zones = read_input(spark, input_dir, table)
+    repaired = make_valid(clean_zones(zones).drop("names"), "feature_id")
     with Outputs(spark, output_dir) as outputs:
-        outputs.reject("zones", rejected_zones(zones))
-        repaired = outputs.table("valid_zones", make_valid(clean_zones(zones).drop("names"), "feature_id"))
+        outputs.reject(table, rejected_zones(zones))
+        outputs.reject(f"collapsed_{table}", repaired.where("repair = 'collapsed'").drop("geom"))
+        outputs.table(f"valid_{table}", repaired.where("repair != 'collapsed'"))
     area = f"if(size(geom.polygons) > 0, {measures('geom')}.area, 0) AS area_m2"
     return repaired.selectExpr("* EXCEPT (geom)", *count_columns("geom"), area, "geom")
 
 
+def repair_draft_zones(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same for hand-drawn boundaries, whose rings loop, overlap and nest wrongly."""
+    return repair_zone_polygons(spark, input_dir, output_dir, table="draft_zones")
+
+
 def layer_crs_check(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
     """Count each layer's features by coordinate system. With `strict`, any but the grid's own is an error."""
     tables = (
         read_input(spark, input_dir, name).selectExpr(f"'{name}' AS layer", "geom.srid")
         for name in ("pop_cells", "zones", "land")
     )
-    files = geojson.features(_collections(spark, input_dir)).selectExpr("path AS layer", "srid")
+    files = geojson.features(read_collections(spark, input_dir)).selectExpr("path AS layer", "srid")
     verdicts = crs_verdicts(reduce(DataFrame.union, tables, files))
     if strict:
         refuse_any(verdicts.where("verdict != 'ok'").orderBy("layer"), f"Layer {{layer}} is not in EPSG:{UTM33}")

@@ -15,9 +15,11 @@ from snowline.sinks.merge import StoredTable
 from snowline.sinks.outputs import Outputs
 from snowline.sources import geojson, gml
 from snowline.sources.files import read_texts
+from snowline.sources.gml import GmlNames
 from snowline.sources.inputs import read_input
 
 RANKED_CELLS = "ranked_cells"
+RANKED_LAYER = "geo/zone_cells_utm33"
 TOP_POINT_COUNT = 10
 
 _LAYER_FOLDER = "geo"
@@ -125,7 +127,7 @@ def export_geo_layers(spark: SparkSession, input_dir: str, output_dir: str | Non
     with Outputs(spark, output_dir) as outputs:
         _publish_layers(ranked, zones, population.sample_points(ranked), outputs)
     collections = geojson.parse_collections(read_texts(spark, outputs.path(_LAYER_FOLDER)))
-    return geojson.features(collections, "zone_code: string, point_type: string").selectExpr(
+    return geojson.features(collections, {"zone_code": "string", "point_type": "string"}).selectExpr(
         f"{paths.file_name(paths.folder('path'))} AS layer",
         "zone_code",
         "coalesce(point_type, id) AS feature",
@@ -133,13 +135,15 @@ def export_geo_layers(spark: SparkSession, input_dir: str, output_dir: str | Non
     )
 
 
-def rank_cells_from_gml(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rank_cells_from_gml(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, names: GmlNames = GmlNames()
+) -> DataFrame:
     """The whole population job, from GML pages to staged tables, ranked cells, sample points and GeoJSON layers.
 
     Each step is complete before the next begins, so the first failure stops the job.
     """
     with Outputs(spark, output_dir) as outputs:
-        pages = read_gml_pages(input_dir, outputs)
+        pages = read_gml_pages(input_dir, outputs, names)
         cells = stage_cells(pages, outputs).where("cell_id IS NOT NULL")
         features, _ = stage_boundaries(pages, outputs)
         outputs.wait()
@@ -152,12 +156,14 @@ def rank_cells_from_gml(spark: SparkSession, input_dir: str, output_dir: str | N
     return ranked.select("cell_id", "zone_code", "zone_name", "rank", "population")
 
 
-def population_edition_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def population_edition_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, names: GmlNames = GmlNames()
+) -> DataFrame:
     """Upsert a GML edition of the population grid into the stored cells, which the first run loads from the table."""
     bucket = f"int(pmod(xxhash64(cell_id), {_CELL_BUCKETS})) AS bucket"
     first_edition = population.one_row_per_cell(read_input(spark, input_dir, "pop_cells")).selectExpr("*", bucket)
     with Outputs(spark, output_dir) as outputs:
-        delivered = materialize(gml.population_cells(read_gml_pages(input_dir, outputs)))
+        delivered = materialize(gml.population_cells(read_gml_pages(input_dir, outputs, names)))
         outputs.reject("cells_without_id", delivered.where("cell_id IS NULL"))
         table = StoredTable(spark, outputs.path("current_cells.parquet"), first_edition.schema, "bucket")
         table.create_if_absent(first_edition)

@@ -1,5 +1,7 @@
 """Population cells and boundaries from pages of a GML feature collection."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from snowline.functions import let, quoted
@@ -10,27 +12,53 @@ from snowline.functions.text import stripped
 _RING = "struct<`gml:LinearRing`: struct<`gml:posList`: string>>"
 _POLYGON = f"struct<_srsName: string, `gml:exterior`: array<{_RING}>, `gml:interior`: array<{_RING}>>"
 _SURFACE = f"struct<_srsName: string, `gml:surfaceMember`: array<struct<`gml:Polygon`: {_POLYGON}>>>"
-_GEOMETRY = f"`app:geometry`: struct<`gml:Polygon`: {_POLYGON}, `gml:MultiSurface`: {_SURFACE}>"
-_CELL = f"""struct<`app:cell_id`: string, `app:pop_tot`: string, `app:pop_ave2`: string,
-                   `app:pop_mal`: string, `app:pop_fem`: string, {_GEOMETRY}>"""
-_BOUNDARY = f"struct<`app:number`: string, `app:name`: array<string>, `app:language`: array<string>, {_GEOMETRY}>"
-
-# Every leaf is read as text, so that an unreadable number costs one field and not the whole page.
-_PAGE = f"""`gml:featureMember` array<struct<`app:cell`: {_CELL}, `app:zone`: {_BOUNDARY}, `app:county`: {_BOUNDARY}>>,
-            broken string"""
-
-# Spark stops reading at the end of the root element, where only comments and instructions may follow.
-_TRAILING_CONTENT = r"body RLIKE r'(?s)</wfs:FeatureCollection\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+.'"
 
-
-def parse_pages(files: DataFrame) -> DataFrame:
-    """The `members` of each ".gml" file in `files` (path, body). A page that `is_broken` has none."""
+# Spark stops reading at the end of the root element, where only comments and instructions may follow. Those, and
+# the text of CDATA sections, are taken out first, since they may hold anything.
+_MARKUP = r"regexp_replace(body, r'(?s)<!--.*?-->|<\?.*?\?>|(<)!\[CDATA\[.*?\]\]>', '$1')"
+_TRAILING_CONTENT = rf"{_MARKUP} RLIKE r'</wfs:FeatureCollection\s*>\s*\S'"
+
+
+@dataclass(frozen=True)
+class GmlNames:
+    """What a service calls its three layers and their fields, with the prefixes that its pages use."""
+
+    cell: str = "app:cell"
+    zone: str = "app:zone"
+    county: str = "app:county"
+    cell_id: str = "app:cell_id"
+    population: str = "app:pop_tot"
+    average_age: str = "app:pop_ave2"
+    population_male: str = "app:pop_mal"
+    population_female: str = "app:pop_fem"
+    cell_geometry: str = "app:geometry"
+    zone_number: str = "app:number"
+    county_number: str = "app:number"
+    name: str = "app:name"
+    language: str = "app:language"
+    boundary_geometry: str = "app:geometry"
+
+    def members_type(self) -> str:
+        """Every leaf is read as text, so that an unreadable number costs one field and not the whole page."""
+        shape = f"struct<`gml:Polygon`: {_POLYGON}, `gml:MultiSurface`: {_SURFACE}>"
+        figures = self.cell_id, self.population, self.average_age, self.population_male, self.population_female
+        cell = "".join(f"`{name}`: string, " for name in figures) + f"`{self.cell_geometry}`: {shape}"
+        labels = f"`{self.name}`: array<string>, `{self.language}`: array<string>, `{self.boundary_geometry}`: {shape}"
+        return f"""array<struct<`{self.cell}`: struct<{cell}>,
+                                `{self.zone}`: struct<`{self.zone_number}`: string, {labels}>,
+                                `{self.county}`: struct<`{self.county_number}`: string, {labels}>>>"""
+
+
+def parse_pages(files: DataFrame, names: GmlNames = GmlNames()) -> DataFrame:
+    """The `members` of each ".gml" file in `files` (path, body), under the default names, unless it `is_broken`."""
+    schema = f"`gml:featureMember` {names.members_type()}, broken string"
     options = "map('columnNameOfCorruptRecord', 'broken', 'ignoreSurroundingSpaces', 'false')"
+    members = f"CAST(page.`gml:featureMember` AS {GmlNames().members_type()})"
     return (
         files.where("endswith(path, '.gml')")
-        .selectExpr("path", "body", f"from_xml(body, {quoted(_PAGE)}, {options}) AS page")
+        .selectExpr("path", "body", f"from_xml(body, {quoted(schema)}, {options}) AS page")
         .selectExpr("path", "page", f"page IS NULL OR page.broken IS NOT NULL OR {_TRAILING_CONTENT} AS is_broken")
-        .selectExpr("path", "is_broken", "if(is_broken, NULL, page.`gml:featureMember`) AS members")
+        .selectExpr("path", "is_broken", f"if(is_broken, NULL, {members}) AS members")
     )
 
 
@@ -38,6 +66,13 @@ def broken_pages(pages: DataFrame) -> DataFrame:
     return pages.where("is_broken").selectExpr("path", "'not_well_formed' AS reason")
 
 
+def pages_without_layers(pages: DataFrame) -> DataFrame:
+    """The well-formed pages without a feature of any named layer, which usually means that the names are wrong."""
+    is_named = " OR ".join(f"m.`app:{layer}` IS NOT NULL" for layer in ("cell", "zone", "county"))
+    unused = pages.where(f"NOT is_broken AND NOT coalesce(exists(members, m -> {is_named}), false)")
+    return unused.selectExpr("path", "'no_named_layer' AS reason")
+
+
 def _ring(element: str) -> str:
     """The vertices of a ring element; null unless its list is made of pairs of numbers."""
     tokens = rf"regexp_extract_all({element}.`gml:LinearRing`.`gml:posList`, r'\S+', 0)"

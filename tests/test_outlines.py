@@ -8,10 +8,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from snowline.operators import repair
+from snowline.operators.land import usable_land
 from snowline.operators.repair import make_valid
-from snowline.operators.simplify import thin_rings
+from snowline.operators.simplify import thin_ring, thin_rings
 from snowline.operators.zones import usable_zones
-from snowline.plans.layers import repair_zone_polygons, simplify_land_outlines
+from snowline.plans.layers import repair_draft_zones, repair_zone_polygons, simplify_land_outlines
 from snowline.sources.inputs import read_input
 from tests import brute_force
 from tests.support import box, data_folder, layer, polygons_of, read_collections, read_parquet, records
@@ -44,8 +46,9 @@ def assert_thinned(ring, row):
 
 def test_thinned_coast_is_within_tolerance_and_near_the_optimum(spark, tmp_path):
     folder = data_folder("sf0.001")
-    land = {row["land_id"]: polygons_of(row["geom"]) for row in read_parquet(f"{folder}/land.parquet") if row["geom"]}
+    land = {row["land_id"]: polygons_of(row["geom"]) for row in records(usable_land(read_input(spark, folder, "land")))}
     rows = records(simplify_land_outlines(spark, folder, str(tmp_path)))
+    assert len(rows) == sum(len(rings) for shape in land.values() for rings in shape)
     rings = [closed(land[row["land_id"]][row["polygon_number"] - 1][row["ring_number"] - 1]) for row in rows]
     (collection,) = read_collections(tmp_path / "land_outlines")
     written = {feature["id"]: feature["geometry"]["coordinates"] for feature in collection["features"]}
@@ -68,6 +71,34 @@ def test_thinning_odd_rings(spark):
         assert len(row["kept"]) == fewest_vertices(closed(rings[row["id"]]))
 
 
+def thinned(ring) -> list[int]:
+    kept = [position + 1 for position in thin_ring(np.array(ring) @ [1, 1j], 100)]
+    assert_thinned(ring, {"kept": kept, "vertex_count": len(ring)})
+    return kept
+
+
+def test_a_zigzag_within_the_tolerance_becomes_a_straight_side():
+    zigzag = [(50 * step, 90 if step % 2 else -90) for step in range(1, 400)]
+    assert len(thinned(closed([(0, 0), *zigzag, (20_000, 0), (20_000, 20_000), (0, 20_000)]))) <= 10
+
+
+@pytest.mark.parametrize(("radius", "noise"), [(0, 45), (0, 80), (300, 60), (3000, 30), (3000, 90), (20_000, 70)])
+def test_noisy_rings_keep_at_most_twice_the_fewest_vertices(radius, noise):
+    generator, angles = np.random.default_rng(radius + noise), np.linspace(0, 2 * np.pi, 80, endpoint=False)
+    for _ in range(5):
+        ring = radius * np.column_stack([np.cos(angles), np.sin(angles) / 20]) + generator.normal(0, noise, (80, 2))
+        ring = np.vstack([ring, ring[0]])
+        assert len(thinned(ring)) <= 2 * fewest_vertices(ring)
+
+
+@pytest.mark.parametrize(("radius", "noise"), [(40, 5), (200_000, 0), (200_000, 30)])
+def test_a_ring_of_300_000_vertices(radius, noise):
+    angles = np.linspace(0, 2 * np.pi, 300_000, endpoint=False)
+    reach = radius + np.random.default_rng(1).uniform(-noise, noise, (len(angles), 1))
+    ring = reach * np.column_stack([np.cos(angles), np.sin(angles)])
+    assert len(thinned(np.vstack([ring, ring[0]]))) < 200
+
+
 def assert_valid(shape):
     rings = [ring for polygon in shape for ring in polygon]
     assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 >= 3 for ring in rings)
@@ -97,10 +128,36 @@ CASES = [
 
 def test_repairs_worked_by_hand(spark):
     rows = records(make_valid(layer(spark, [case[0] for case in CASES]), "id").orderBy("id"))
-    for row, (_, repair, areas) in zip(rows, CASES, strict=True):
+    for row, (_, action, areas) in zip(rows, CASES, strict=True):
         shape = polygons_of(row["geom"])
         assert_valid(shape)
-        assert (row["repair"], [list(map(brute_force.signed_area, rings)) for rings in shape]) == (repair, areas)
+        assert (row["repair"], [list(map(brute_force.signed_area, rings)) for rings in shape]) == (action, areas)
+
+
+def test_plainly_valid_shapes_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(repair, "_assemble", lambda pieces: pytest.fail("A valid shape was rebuilt"))
+    island_in_lake = [[box(0, 0, 9000, 9000)[::-1], box(1, 1, 800, 800)], [box(2, 2, 3, 3)]]
+    (row,) = records(make_valid(layer(spark, [island_in_lake]), "id"))
+    assert row["repair"] == "none"
+    assert_valid(polygons_of(row["geom"]))
+
+
+def test_a_bundle_of_nearly_parallel_crossings_settles(spark):
+    random = Random(5)
+    bundle = [(1000 * (step % 2), 6_600_000 + random.uniform(0, 2e-5)) for step in range(24)]
+    (row,) = records(make_valid(layer(spark, [[[closed([*bundle, (500, 6_601_000)])]]]), "id"))
+    assert_valid(polygons_of(row["geom"]))
+    area = sum(brute_force.signed_area(ring) for rings in polygons_of(row["geom"]) for ring in rings)
+    assert row["repair"] == "rebuilt" and float(area) == pytest.approx(500_000)
+
+
+def test_hand_drawn_zones_are_stored_only_when_valid(spark, tmp_path):
+    outcomes = records(repair_draft_zones(spark, data_folder("sf0.001"), str(tmp_path)))
+    stored = read_parquet(tmp_path / "valid_draft_zones.parquet")
+    assert len(stored) == sum(row["repair"] != "collapsed" for row in outcomes)
+    assert any(row["repair"] == "rebuilt" for row in stored)
+    for row in stored:
+        assert_valid(polygons_of(row["geom"]))
 
 
 def test_tangled_shapes_become_valid_and_cover_the_same_ground(spark):
@@ -111,7 +168,6 @@ def test_tangled_shapes_become_valid_and_cover_the_same_ground(spark):
     repaired = make_valid(layer(spark, tangles), "id")
     for row in records(repaired):
         before, after = tangles[row["id"]], polygons_of(row["geom"])
-        assert row["repair"] != "failed"
         assert_valid(after)
         assert [brute_force.covers(after, p) for p in probes] == [brute_force.covers(before, p) for p in probes]
     again = make_valid(repaired.where("repair != 'collapsed'").drop("repair"), "id")

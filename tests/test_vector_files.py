@@ -2,11 +2,14 @@
 
 import json
 import re
+from collections import Counter
 from xml.etree import ElementTree
 
 import pytest
 
+from snowline.functions import quoted
 from snowline.plans import layers, population
+from snowline.sources import geojson
 from snowline.sources.schemas import InvalidInput
 from snowline.statements import statement, with_dependencies
 from tests.support import (
@@ -66,6 +69,7 @@ ODD_FILES = {
         feature("zone", polygon(SQUARE, srs=""), language=["nor", "sme"]),
     )
     + "<!-- the end -->",
+    "comment.gml": page("<!-- </wfs:FeatureCollection> -->", "<![CDATA[</wfs:FeatureCollection>]]>", feature("cell")),
     "empty.gml": page(),
     "cut.gml": page(CELL)[:-9],
     "trailing.gml": page(CELL) + "junk",
@@ -83,6 +87,7 @@ ODD_FILES = {
     ),
     "plain.geojson": collection(POINT, POINT),
     "unknown.geojson": collection(POINT, crs={"properties": {"name": "EPSG:25833"}}),
+    "repeated key.geojson": collection(POINT).replace('"zone_code"', '"note": 1, "note": 2, "zone_code"'),
     "none.geojson": collection(),
     "cut.geojson": collection(POINT)[:-1],
     "trailing.geojson": collection(POINT) + "}",
@@ -183,6 +188,28 @@ def test_boundary_pages(spark, folder, tmp_path):
     assert len(skipped) + len(expected) == len(list(elements(folder, "zone", "county")))
 
 
+def test_unknown_layers_are_discovered_and_loaded(spark, tmp_path):
+    first = feature("Lake", polygon(SQUARE), id=[" +7 "], depth=["1"], big=[str(2**63)], tag=["a&amp;b", ""], no=[""])
+    second = feature("Lake", id=["", "-8"], depth=["2.5e1"], Tag=["١"])
+    pages = {"a.gml": page(first, "<app:road/>"), "b.gml": page(second), "c.gml": page("<app:road/>"), "d.gml": "<"}
+    folder = write_inputs(tmp_path / "in", layer_files=pages.items())
+    fields = layers.infer_gml_layers(spark, folder, str(tmp_path), layers=["Lake"], renames={"depth": "depth.m"})
+    expected = [("id", "integer", 2, 2), ("depth", "decimal", 2, 1), ("big", "decimal", 1, 1), ("tag", "text", 1, 2)]
+    expected += [("Tag", "text", 1, 1), ("no", "text", 1, 1), ("geometry", "geometry", 1, 1)]
+    assert_rows(fields, [("Lake", name, kind, 2, *counts) for name, kind, *counts in expected])
+    lakes = sorted(read_parquet(tmp_path / "gml_layers/Lake.parquet"), key=lambda row: row["path"])
+    loaded = [(row["id"], row["depth.m"], row["Tag"], row["tag_"], row["geometry"]) for row in lakes]
+    assert loaded == [([7], 1, None, ["a&b", None], geom([box(0, 0, 9000, 9000)])), ([None, -8], 25, "١", None, None)]
+    for name, path in (("gml_pages", "d.gml"), ("unused_gml_pages", "c.gml")):
+        assert [row["path"] for row in read_parquet(tmp_path / f"rejected/{name}.parquet")] == [path]
+
+
+def test_discovery_counts_the_features_of_the_known_layers(spark, folder):
+    counts = Counter(element.tag.split("}")[1] for *_, element in elements(folder, "cell", "zone", "county"))
+    shapes = layers.infer_gml_layers(spark, folder).where("field_type = 'geometry'")
+    assert_rows(shapes.select("layer", "feature_count"), counts.items())
+
+
 def test_ranking_from_pages_equals_ranking_their_features(spark, folder, tmp_path):
     cells = [(*fields, geom(*polygons, srid=srid)) for _, _, fields, polygons, srid in cells_of(folder) if fields[0]]
     features = (row[3:] for row in boundaries_of(folder) if row[2] == "zone")
@@ -236,6 +263,13 @@ def test_geojson_features(spark, folder, tmp_path):
     assert {row["path"] for row in read_parquet(tmp_path / "rejected/geojson_files.parquet")} == broken
 
 
+def test_a_collection_of_140_megabytes_loses_no_feature(spark):
+    site = json.dumps(POINT | {"remark": "x" * 1000})
+    body = f"""concat('{{"features": [', repeat({quoted(f"{site},")}, int(id)), {quoted(site)}, ']}}') AS body"""
+    files = spark.range(140_000, 140_001).selectExpr("'large.geojson' AS path", body)
+    assert geojson.features(geojson.parse_collections(files)).where("zone_code = '0301'").count() == 140_001
+
+
 def test_coordinate_system_check(spark, folder):
     sites = table("layer string, srid int", [(site[0], site[2]) for site in sites_of(folder)])
     tables = "".join(f" UNION ALL SELECT '{name}', geom.srid FROM {name}" for name in ("pop_cells", "zones", "land"))
