@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from snowline.climate import NEW_NORMAL, OLD_NORMAL, SNOW_DAY_CM, Period
 from snowline.functions import exprs
+from snowline.functions.geometry import is_usable
 from snowline.functions.labels import period_labels
 from snowline.functions.numbers import is_finite, present, rounded
+from snowline.functions.projection import in_metres
 from snowline.operators.change import LOST_SKI_DAYS, ski_day_changes
 from snowline.operators.groups import first_per_group
 from snowline.operators.land import LandMask
 from snowline.operators.spatial import Regions, Shapes, points_within
-from snowline.operators.zone_cells import ZoneCells
+from snowline.operators.zone_cells import BY_RANK, ZoneCells
 from snowline.operators.zones import usable_zones
 from snowline.runtime import broadcast_if_small, materialize
 
@@ -23,12 +25,44 @@ _PUBLISHED_VALUE = f"{rounded('value')} AS value"
 
 def zone_series(annual: DataFrame, ranked: DataFrame) -> DataFrame:
     """Each zone's yearly series of every metric. The cell is chosen anew for each metric and year."""
-    cells = ZoneCells(ranked, ["zone_name", "cell_id", "rank"])
-    rows = annual.selectExpr("type", "year", "x", "y", f"{present('value')} AS value")
-    best = cells.best(cells.match_long_table(rows), ["type", "year"])
+    best = _best_by_year(annual, ZoneCells(ranked, ["zone_name", "cell_id", "rank"]))
     return best.selectExpr("zone_code", "zone_name", "type", "year", _PUBLISHED_VALUE, "cell_id", "rank")
 
 
+def layer_series(annual: DataFrame, layer: DataFrame) -> DataFrame:
+    """The same from any layer, whose features are tried by rank and population, where known, and then as they come."""
+    preferences = {"rank": BY_RANK, "population": ["population IS NULL", "-bigint(population)"]}
+    columns = [name for name in (*preferences, "path", "position") if name in layer.columns]
+    order = [term for name in columns for term in preferences.get(name, [name])]
+    best = _best_by_year(annual, ZoneCells(layer, columns, order))
+    return best.selectExpr("zone_code", "type", "year", _PUBLISHED_VALUE, "path", "position")
+
+
+def _best_by_year(annual: DataFrame, cells: ZoneCells) -> DataFrame:
+    rows = annual.selectExpr("type", "year", "x", "y", f"{present('value')} AS value")
+    return cells.best(cells.match_long_table(rows), ["type", "year"])
+
+
+def series_changes(series: DataFrame, published_lines: DataFrame) -> DataFrame:
+    """Each key of new series or of published lines, of which a key's last counts, and what would `change` there."""
+    key = ["zone_code", "type", "year"]
+    last = "max(struct(path, line_number, value)).value"
+    old = published_lines.groupBy(*key).agg(*exprs(f"{rounded(last)} AS old_value", "true AS is_old"))
+    change = """CASE WHEN is_old IS NULL THEN 'added' WHEN is_new IS NULL THEN 'removed'
+                     WHEN old_value <=> new_value THEN 'same' ELSE 'changed' END AS change"""
+    new = series.selectExpr(*key, "value AS new_value", "true AS is_new")
+    return old.join(new, key, "full").selectExpr(*key, "old_value", "new_value", change)
+
+
+def counties_of_zones(centres: DataFrame, counties: DataFrame) -> DataFrame:
+    """For each zone's centre, the smallest `county_number` of the boundary features that cover it, or null."""
+    usable = counties.where(f"number IS NOT NULL AND {is_usable('geom')}")
+    regions = Regions(usable.selectExpr("path", "position", "number", f"{in_metres('geom')} AS geom"))
+    places = centres.select("zone_code", "x", "y")
+    covers = regions.covering(places).unionByName(places, allowMissingColumns=True)
+    return covers.groupBy("zone_code").agg(*exprs("min(number) AS county_number"))
+
+
 def zone_snapshots(values: DataFrame, layer: DataFrame) -> DataFrame:
     """Each zone's value on one day per year, from (year, x, y, value). Population and rank come along if known."""
     extras = [name for name in ("population", "rank") if name in layer.columns]
@@ -37,9 +71,9 @@ def zone_snapshots(values: DataFrame, layer: DataFrame) -> DataFrame:
     return best.selectExpr("year", "zone_code", "zone_name", _PUBLISHED_VALUE, *extras)
 
 
-def national_series(series: DataFrame) -> DataFrame:
-    """The plain mean over zones, in which a small zone counts as much as a large one."""
-    return series.groupBy("type", "year").agg(*exprs("avg(value) AS value", "count(value) AS zone_count"))
+def national_series(series: DataFrame, *by: str) -> DataFrame:
+    """The plain mean over all zones, or `by` some columns, in which a small zone counts as much as a large one."""
+    return series.groupBy(*by, "type", "year").agg(*exprs("avg(value) AS value", "count(value) AS zone_count"))
 
 
 def weighted_national_series(series: DataFrame, populations: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from snowline.operators.groups import first_per_group
 from snowline.operators.spatial import Shapes
 from snowline.runtime import broadcast_if_small
 
+BY_RANK = ["rank IS NULL", "rank"]
+
 _CHECKED_GEOM = f"""if(geom.srid = {UTM33}, geom, raise_error(
     concat('Ranked cells must be in EPSG:{UTM33}, not EPSG:', coalesce(string(geom.srid), 'null')))) AS geom"""
 
@@ -16,12 +18,13 @@ _CHECKED_GEOM = f"""if(geom.srid = {UTM33}, geom, raise_error(
 class ZoneCells:
     """The cells of all zones, with their `zone_code` and the given further `columns`.
 
-    Unless `rank` is among those, a zone's cells all count alike.
+    A zone's cells are tried by the ascending SQL terms in `order`. By default that is their `rank`, or, if it is
+    not among the columns, nothing: they all count alike.
     """
 
-    def __init__(self, cells: DataFrame, columns: Sequence[str]):
+    def __init__(self, cells: DataFrame, columns: Sequence[str], order: Sequence[str] | None = None):
         self._columns = columns
-        self._by_rank = ["rank"] if "rank" in columns else []
+        self._by_rank = order or (BY_RANK if "rank" in columns else [])
         self._shapes = Shapes(cells.selectExpr("zone_code", *columns, _CHECKED_GEOM))
 
     def match(self, rows: DataFrame) -> DataFrame:

@@ -1,17 +1,26 @@
 """Jobs that give each zone, and the country, its climate."""
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline.climate import NEW_NORMAL, OLD_NORMAL
 from snowline.operators import archive, cubes, population, timelines
 from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import latest_readings
+from snowline.plans.archive import read_annual
+from snowline.plans.layers import read_collections, read_gml_pages
 from snowline.plans.maps import read_land_changes
 from snowline.plans.population import read_exclusive_cells, read_ranked_cells
-from snowline.runtime import materialize
+from snowline.runtime import broadcast_if_small, materialize
 from snowline.sinks.outputs import Outputs
+from snowline.sources import gml
+from snowline.sources.cell_layer import layer_of_collections, read_cell_layer
 from snowline.sources.cube_files import Selection
 from snowline.sources.cubes import open_cubes
-from snowline.sources.inputs import read_input
+from snowline.sources.gml import GmlNames
+from snowline.sources.inputs import read_documents, read_input
+from snowline.sources.series import series_lines
 
 ZONE_OUTPUT = "municipalities"
 
@@ -23,6 +32,16 @@ def read_zone_series(spark: SparkSession, input_dir: str) -> DataFrame:
     return timelines.zone_series(read_input(spark, input_dir, "grid_annual"), read_ranked_cells(spark, input_dir))
 
 
+def _cells(spark: SparkSession, input_dir: str, layer: str | None) -> DataFrame:
+    """The cells of a ready `layer`, which must be in the grid's coordinate system, or else the input's, ranked anew."""
+    return read_cell_layer(spark, layer).checked().cells if layer else read_ranked_cells(spark, input_dir)
+
+
+def _series_to_publish(input_dir: str, outputs: Outputs, layer: str | None) -> DataFrame:
+    annual, cells = read_annual(input_dir, outputs), _cells(outputs.spark, input_dir, layer)
+    return (timelines.zone_series if "rank" in cells.columns else timelines.layer_series)(annual, cells)
+
+
 def publish_zone_series(series: DataFrame, outputs: Outputs) -> DataFrame:
     """Write one sorted CSV file per zone, and return the series without the need to compute them again."""
     series = materialize(series)
@@ -38,16 +57,62 @@ def publish_national_series(series: DataFrame, outputs: Outputs) -> DataFrame:
     return national
 
 
-def zone_timeseries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each zone's yearly series from its most populated cell that has data, with one CSV output per zone."""
+def zone_timeseries(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, layer: str | None = None
+) -> DataFrame:
+    """Each zone's yearly series from its most populated cell that has data, with one CSV output per zone.
+
+    `layer` names cells that are already ranked, as GeoJSON or a table.
+    """
     with Outputs(spark, output_dir) as outputs:
-        return publish_zone_series(read_zone_series(spark, input_dir), outputs)
+        return publish_zone_series(_series_to_publish(input_dir, outputs, layer), outputs)
 
 
-def national_averages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def national_averages(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, layer: str | None = None
+) -> DataFrame:
     """The national yearly series, as the plain mean of the zones'."""
     with Outputs(spark, output_dir) as outputs:
-        return publish_national_series(read_zone_series(spark, input_dir), outputs)
+        return publish_national_series(_series_to_publish(input_dir, outputs, layer), outputs)
+
+
+def timeseries_from_layer(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    layer: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The zones' series from a ready layer of cells or sites, by default the input's GeoJSON files.
+
+    Files that are not in the grid's coordinate system are reported and left out, or with `strict` are an error.
+    """
+    found = read_cell_layer(spark, layer) if layer else layer_of_collections(read_collections(spark, input_dir))
+    cells, refused_files, skipped_features = found.checked() if strict else found
+    with Outputs(spark, output_dir) as outputs:
+        outputs.reject("layer_files", refused_files)
+        outputs.reject("layer_features", skipped_features)
+        return publish_zone_series(timelines.layer_series(read_annual(input_dir, outputs), cells), outputs)
+
+
+def county_timelines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, names: GmlNames = GmlNames()
+) -> DataFrame:
+    """Each county's yearly series, as the plain mean of the zones whose most populated cell has its centre there."""
+    ranked = materialize(read_ranked_cells(spark, input_dir))
+    with Outputs(spark, output_dir) as outputs:
+        counties = gml.boundaries(read_gml_pages(input_dir, outputs, names)).where("is_sound AND layer = 'county'")
+        homes = broadcast_if_small(timelines.counties_of_zones(population.centre_points(ranked), materialize(counties)))
+        outputs.reject("zones_without_county", homes.where("county_number IS NULL").select("zone_code"))
+        series = timelines.zone_series(read_annual(input_dir, outputs), ranked).join(homes, "zone_code")
+    return timelines.national_series(series.where("county_number IS NOT NULL"), "county_number")
+
+
+def publication_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What publishing the zones' series anew would add to, remove from or change in the last published files."""
+    published = series_lines(read_documents(spark, input_dir, "series_files"))
+    return timelines.series_changes(read_zone_series(spark, input_dir), published)
 
 
 def population_weighted_averages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,22 +144,34 @@ def cell_point_join(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def christmas_eve_snow(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, month: int = 12, day: int = 24
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    month: int = 12,
+    day: int = 24,
+    layer: str | None = None,
+    cube_input: str = "grid_slabs",
 ) -> DataFrame:
-    """Each zone's snow depth on one calendar day of every year, from the raw snow cubes."""
-    source = open_cubes(spark, input_dir)
+    """Each zone's snow depth on one calendar day of every year, from the raw snow cubes.
+
+    `layer` names ready cells, as GeoJSON or a table. Population and rank are published if it has them.
+    """
+    source = open_cubes(spark, input_dir, cube_input)
     that_day = Selection(["snow_depth"], calendar_day=(month, day))
     with Outputs(spark, output_dir) as outputs:
-        outputs.reject("snow_files", cubes.yearless_snow_files(source.contents()))
+        outputs.reject("snow_files", cubes.unusable_snow_files(source.steps(cubes.IS_SNOW_FILE)))
         depths = cubes.values_of_own_year(source.slabs(cubes.IS_DATED_SNOW_FILE, that_day))
-        snapshot = materialize(timelines.zone_snapshots(depths, read_ranked_cells(spark, input_dir)))
-        outputs.csv(f"snow_on_{month:02d}_{day:02d}", snapshot, order=["year", "zone_code"])
+        snapshot = materialize(timelines.zone_snapshots(depths, _cells(spark, input_dir, layer)))
+        outputs.csv(f"snow_on_{month:02d}_{day:02d}", snapshot)
     return snapshot
 
 
 def white_christmas_odds(spark: SparkSession, input_dir: str, *, month: int = 12, day: int = 24) -> DataFrame:
     """How often each zone had snow cover on one calendar day, in each of the two normal periods."""
-    that_day = read_input(spark, input_dir, "grid_daily").where(f"month(time) = {month:d} AND day(time) = {day:d}")
+    years = (year for year in (*OLD_NORMAL.years, *NEW_NORMAL.years) if day <= monthrange(year, month)[1])
+    dates = ", ".join(f"DATE '{year}-{month:d}-{day:d}'" for year in years)
+    that_day = read_input(spark, input_dir, "grid_daily").where(f"time IN ({dates or 'NULL'})")
     return timelines.snow_odds(latest_readings(that_day), read_ranked_cells(spark, input_dir))
 
 

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from snowline.operators.spatial import Regions
 from snowline.operators.tiling import TILE, cut_chips, polygon_edges
 from snowline.plans import daily, maps, population, timelines, trends
 from snowline.runtime import shared_folder
-from tests.support import data_folder, layer
+from snowline.sources.inputs import read_input
+from tests.support import box, data_folder, geom, layer, write_inputs
 
 
 @pytest.fixture
@@ -42,6 +44,7 @@ def test_grid_rows_stay_in_the_jvm_and_are_reduced_before_they_are_shuffled(plan
 def test_periods_and_columns_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(year,1960)" in plan_of(maps.read_land_changes)
     assert "GreaterThanOrEqual(time,1991-01-01)" in plan_of(daily.monthly_normals)
+    assert "In(time, [1961-12-24,1962-12-24," in plan_of(timelines.white_christmas_odds)
     assert "struct<time:date,x:double,y:double,snow_depth:double,received_at" in plan_of(daily.ski_spells)
 
 
@@ -58,6 +61,13 @@ def test_a_long_coastline_becomes_many_small_join_keys(spark):
     assert keys > 29_000 and most_edges < 60
 
 
+def test_a_small_file_that_makes_a_large_index_is_not_broadcast(spark, tmp_path):
+    squares = [(n, geom([box(n * 2e6, 0, n * 2e6 + 1e6, 1e6)])) for n in range(8)]
+    regions = Regions(read_input(spark, write_inputs(tmp_path, land=squares), "land"))
+    joined = regions.covering(spark.range(10**9).selectExpr("double(id) AS x", "1D AS y"))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
