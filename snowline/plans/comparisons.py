@@ -14,7 +14,7 @@ from snowline.sources.anomalies import rejected_anomalies, world_anomalies
 from snowline.sources.download import fetch_texts
 from snowline.sources.inputs import read_documents, read_input
 
-_PROJECTION_CSV_COLUMNS = ["area", "area_code", "type", "year", "min", "max", "model", "obs", "scenario"]
+PROJECTION_CSV_COLUMNS = ["area", "area_code", "type", "year", "min", "max", "model", "obs", "scenario"]
 
 
 def _responses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def global_anomalies(
     with Outputs(spark, output_dir) as outputs:
         outputs.reject("anomalies", rejected_anomalies(files))
         anomalies = materialize(world_anomalies(files, since))
-        outputs.csv("global_anomalies", anomalies, order=["edition_id", "type", "year"])
+        outputs.csv("global_anomalies", anomalies)
     return anomalies
 
 
@@ -76,7 +76,7 @@ def scenario_projections(spark: SparkSession, input_dir: str, output_dir: str |
             by=["file_key"],
             order=["area_id", "type", "scenario", "year"],
             together=["file_key", "area_id"],
-            columns=_PROJECTION_CSV_COLUMNS,
+            columns=PROJECTION_CSV_COLUMNS,
         )
     return series
 

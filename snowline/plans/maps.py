@@ -8,6 +8,7 @@ from snowline.operators import archive, change
 from snowline.operators.archive import POINT_SERIES
 from snowline.operators.gap_fill import fill_gaps
 from snowline.operators.land import LandMask, rejected_land
+from snowline.plans.archive import read_annual
 from snowline.runtime import materialize
 from snowline.sinks.geojson import point_layer
 from snowline.sinks.outputs import Outputs
@@ -27,13 +28,14 @@ def _report_unused_input(annual: DataFrame, land: DataFrame, outputs: Outputs) -
     outputs.reject("land", rejected_land(land))
 
 
-def _annual_and_land(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, input_dir, "grid_annual"), read_input(spark, input_dir, "land")
+def _annual_and_land(input_dir: str, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    return read_annual(input_dir, outputs), read_input(outputs.spark, input_dir, "land")
 
 
 def read_land_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the change map for use within another job."""
-    return _land_changes(*_annual_and_land(spark, input_dir), BASELINE_DECADE, LATEST_DECADE)
+    annual, land = (read_input(spark, input_dir, name) for name in ("grid_annual", "land"))
+    return _land_changes(annual, land, BASELINE_DECADE, LATEST_DECADE)
 
 
 def publish_map(
@@ -42,7 +44,7 @@ def publish_map(
     """Write the change map of two periods as the CSV output `name`, report unused input, and return the map."""
     _report_unused_input(annual, land, outputs)
     changes = materialize(_land_changes(annual, land, baseline, latest))
-    outputs.csv(name, changes, order=POINT_SERIES)
+    outputs.csv(name, changes)
     return changes
 
 
@@ -56,13 +58,13 @@ def change_map(
 ) -> DataFrame:
     """The absolute and relative change of every metric between two periods, at every land point."""
     with Outputs(spark, output_dir) as outputs:
-        return publish_map(*_annual_and_land(spark, input_dir), outputs, "change_map", baseline, latest)
+        return publish_map(*_annual_and_land(input_dir, outputs), outputs, "change_map", baseline, latest)
 
 
 def normals_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The change map between the two thirty-year climate normals."""
     with Outputs(spark, output_dir) as outputs:
-        return publish_map(*_annual_and_land(spark, input_dir), outputs, "normals_map", OLD_NORMAL, NEW_NORMAL)
+        return publish_map(*_annual_and_land(input_dir, outputs), outputs, "normals_map", OLD_NORMAL, NEW_NORMAL)
 
 
 def change_map_endpoints(
@@ -77,12 +79,12 @@ def change_map_endpoints(
 
     Four years make a noisy map. This variant is for checking maps that were made that way.
     """
-    annual, land = _annual_and_land(spark, input_dir)
     with Outputs(spark, output_dir) as outputs:
+        annual, land = _annual_and_land(input_dir, outputs)
         _report_unused_input(annual, land, outputs)
         endpoints = archive.from_files_of_years(annual, [*baseline, *latest])
         changes = materialize(LandMask(land).covers(_point_changes(endpoints, baseline, latest)))
-        outputs.csv("change_map_endpoints", changes.drop("land_id"), order=POINT_SERIES)
+        outputs.csv("change_map_endpoints", changes.drop("land_id"))
     return changes.select(*POINT_SERIES, "land_id", "diff_abs", "diff_rel")
 
 
@@ -114,8 +116,8 @@ def snow_loss_regions(spark: SparkSession, input_dir: str, *, lost_days: float =
 
 def land_mask(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify every grid point as land or sea, and store the mask."""
-    annual, land = _annual_and_land(spark, input_dir)
     with Outputs(spark, output_dir) as outputs:
+        annual, land = _annual_and_land(input_dir, outputs)
         outputs.reject("land", rejected_land(land))
         return outputs.table("land_mask", LandMask(land).classify(annual))
 

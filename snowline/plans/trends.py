@@ -42,7 +42,7 @@ def publish_change_table(
     outputs.reject("series_lines", rejected_series_lines(files))
     changes = change.period_change(series_lines(files), ZONE_SERIES, baseline, latest)
     table = materialize(changes.drop("baseline_count", "latest_count"))
-    outputs.csv("change_table", table, order=ZONE_SERIES)
+    outputs.csv("change_table", table)
     return table
 
 

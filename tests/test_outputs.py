@@ -13,6 +13,7 @@ from snowline.functions.geometry import GEOMETRY_TYPE, LON_LAT
 from snowline.operators.timelines import zone_snapshots
 from snowline.plans import archive, commands, comparisons, cubes, landing, maps, population, timelines, trends
 from snowline.sinks.geojson import point_layer, write_layer
+from snowline.sources.inputs import read_input
 from snowline.sources.schemas import InvalidInput
 from snowline.statements import statement
 from tests import odd_tables
@@ -99,6 +100,20 @@ def test_change_map_from_raw_csv_and_geojson_folders(spark, tmp_path):
     assert_rows(other.select("type", "diff_abs"), [("a", 4.5), ("z", 0)])
 
 
+def test_csv_headers_are_checked_and_bad_lines_are_set_aside(spark, tmp_path):
+    (tmp_path / "grid_annual").mkdir()
+    # Made-up lines, all but the first two broken on purpose.
+    lines = ["1960,a,1,2,3", "1961,a,1,2,", "total,a,1,2,3", "1962,a,1,2", "1963,a,1,2,n/a", "1964,a,,2,3"]
+    (tmp_path / "grid_annual/a_1960.csv").write_text("\n".join(["year,type,x,y,value", *lines]))
+    assert_rows(archive.annual_csv_folder(spark, str(tmp_path), str(tmp_path)).select("year"), [(1960,), (1961,)])
+    assert rejected(tmp_path, "annual_lines", "broken_line") == {*((line,) for line in lines[2:5]), (None,)}
+    assert_rows(read_input(spark, str(tmp_path), "grid_annual").select("year"), [(1960,), (1961,)])
+
+    (tmp_path / "grid_annual/b_1960.csv").write_text("year,type,y,x,value\n1960,a,2,1,3")
+    with pytest.raises(Exception, match="b_1960.csv"):
+        archive.annual_file_audit(spark, str(tmp_path))
+
+
 def test_a_snapshot_carries_only_what_the_cell_layer_has_and_checks_its_system(spark):
     values = frame(spark, "year int, x double, y double, value double", [(2000, 1, 2, 7), (2000, 2, 1, 8)])
 
