@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from snowline.climate import ARCHIVE_YEARS, FIRST_SNOW_YEAR, Period
 from snowline.functions import exprs, paths, quoted
 from snowline.functions.labels import recode
+from snowline.operators.groups import first_per_group
+from snowline.runtime import broadcast_if_small, materialize, never_broadcast
 
 # A family's yearly file is named by its prefix, the year and ".nc".
 FILE_PREFIXES = {"weather": "grid2020_", "snow": "sd_"}
@@ -49,6 +51,29 @@ def pending_files(listings: DataFrame, years: Period = ARCHIVE_YEARS, variable:
     return expected.join(cube_listings(listings, years), ["folder", "family", "year"], "anti").select(expected.columns)
 
 
+def first_whole_transfers(planned: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Each planned file with the `content` of its first whole transfer, if any, and the `attempt_count` up to there.
+
+    A transfer is whole if it succeeded, is not empty, and has the length and SHA-256 that were announced, if they
+    were. Attempts are counted without their contents.
+    """
+    key = ["folder", "file_name"]
+    is_whole = """status = 200 AND length(content) > 0 AND coalesce(length(content) = announced_bytes, true)
+                  AND coalesce(sha2(content, 256) = lower(announced_sha256), true)"""
+    wanted = transfers.join(broadcast_if_small(planned.select(*key)), key, "semi")
+    first = first_per_group(wanted.where(is_whole), key, ["attempt"], ["attempt", "content"])
+    first = materialize(first.withColumnRenamed("attempt", "whole_attempt"))
+    counts = (
+        wanted.select(*key, "attempt")
+        .distinct()
+        .join(first.drop("content"), key, "left")
+        .groupBy(*key)
+        .agg(*exprs("int(count_if(attempt <= coalesce(whole_attempt, attempt))) AS attempt_count"))
+    )
+    files = planned.join(counts, key, "left").join(never_broadcast(first), key, "left")
+    return files.selectExpr(*key, "coalesce(attempt_count, 0) AS attempt_count", "content")
+
+
 def arrival_status(listings: DataFrame, years: Period = ARCHIVE_YEARS) -> DataFrame:
     """Per folder and variable, and for "all", how many expected files and bytes have landed."""
     landed = (

@@ -9,6 +9,8 @@ from snowline.climate import ARCHIVE_YEARS, Period
 from snowline.functions import paths
 from snowline.functions.labels import recode
 from snowline.operators import landing
+from snowline.sinks.files import land_files
+from snowline.sinks.outputs import Outputs
 from snowline.sources.download import download
 from snowline.sources.files import list_files
 from snowline.sources.inputs import read_input
@@ -29,6 +31,29 @@ def download_plan(
 
 
 def download_cubes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    years: Period = ARCHIVE_YEARS,
+    variable: str | None = None,
+) -> DataFrame:
+    """Land the planned files from a mirror's transfers in their folders below the output folder, and report the rest.
+
+    A broken transfer never lands. A file that an earlier run landed is measured, but not touched.
+    """
+    planned = download_plan(spark, input_dir, years=years, variable=variable)
+    files = landing.first_whole_transfers(planned, read_input(spark, input_dir, "mirror_transfers"))
+    outcome = "if(size_bytes IS NOT NULL, 'landed', if(attempt_count = 0, 'unavailable', 'failed'))"
+    with Outputs(spark, output_dir) as outputs:
+        result = land_files(files, outputs.folder).selectExpr(
+            "folder", "file_name", f"{outcome} AS outcome", "attempt_count", "size_bytes", "sha256"
+        )
+        outputs.reject("downloads", result.where("outcome != 'landed'").drop("size_bytes", "sha256"))
+    return result
+
+
+def fetch_cubes(
     spark: SparkSession,
     folder: str,
     url_templates: Mapping[str, str],

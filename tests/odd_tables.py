@@ -1,5 +1,6 @@
 """A small, deliberately hostile set of input tables. Everything in it, broken files included, is made up."""
 
+import hashlib
 import json
 from datetime import date, datetime, timedelta
 from itertools import product
@@ -129,6 +130,19 @@ def landed_files(random: Random):
             yield folder + name, random.choice([None, 0, 5, 2**40]), datetime(2024, 3, random.choice([9, 10]), 2, 30)
 
 
+def mirror_transfers(random: Random):
+    # The contents are made up, and some are damaged on purpose.
+    names = [f"{family}_{year}.nc" for family in ("grid2020", "sd", "SD") for year in (*range(1957, 1966), 2024)]
+    for folder, name in product(["", "snø v1.2", "unlisted"], names):
+        for attempt in random.sample(range(1, 6), random.choice([0, 1, 3, 4])):
+            sent = f"{folder} {name} {attempt}".encode()
+            digest = hashlib.sha256(sent).hexdigest()
+            announced = random.choice([len(sent), None]), random.choice([digest, digest.upper(), None])
+            content = random.choice([sent, sent, sent, sent[:-1], sent[::-1], b"", None])
+            row = folder, name, attempt, random.choice([200, 200, 200, 503, None]), *announced, content
+            yield from [row] * random.choice([1, 2])
+
+
 def series_files(random: Random):
     line_ends = {"out/0301.csv": "\n", "old/0301.csv": "\r\n", "12345.csv": "\n", "a.b.csv": "\n", "0009.CSV": "\n"}
     keys = list(product(("ski_days", "Ski_days ", '"x"'), (1959, 1960, 1960, 1961, 1969, 1990, 2013, 2014, 2022)))
@@ -190,7 +204,8 @@ def anomaly_files(_: Random):
 
 def build(seed: int = 7) -> dict[str, list[tuple]]:
     makers = [grid_daily, grid_annual, grid_slabs, pop_cells, zones, land, landed_files, series_files, areas]
-    return {make.__name__: list(make(Random(seed))) for make in (*makers, projection_documents, anomaly_files)}
+    makers += [projection_documents, anomaly_files, mirror_transfers]
+    return {make.__name__: list(make(Random(seed))) for make in makers}
 
 
 def input_folder(kind: str, tmp_path_factory) -> str:

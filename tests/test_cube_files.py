@@ -16,8 +16,8 @@ from pyspark.errors import PythonException
 from snowline.climate import Period
 from snowline.operators import slab_totals
 from snowline.operators.cubes import decode_slabs, step_summaries
-from snowline.plans.cubes import convert_cubes_to_annual, cube_file_audit
-from snowline.plans.landing import download_cubes
+from snowline.plans.cubes import convert_cubes_to_annual, convert_new_cubes, cube_file_audit, scan_netcdf_files
+from snowline.plans.landing import download_cubes, fetch_cubes
 from snowline.sources import netcdf
 from snowline.sources.cube_files import SLAB_SCHEMA, Selection, Share, decode_arrow, decode_netcdf, scan_cubes
 from snowline.sources.time_axis import in_whole_units
@@ -49,7 +49,7 @@ def classic_netcdf(dimensions, variables, version=1, unlimited=None):
     def attribute(value):
         if isinstance(value, str):
             return integer(2, 4) + text(value)
-        return integer(TYPE_CODES[value.dtype.name], 4) + integer(1) + stored(value)
+        return integer(TYPE_CODES[value.dtype.name], 4) + integer(value.size) + stored(value)
 
     by_record = [name for name, (axes, _, _) in variables.items() if axes[:1] == [unlimited]]
     fixed = {name: stored(array) for name, (_, _, array) in variables.items() if name not in by_record}
@@ -76,14 +76,15 @@ XS, YS = [-500.0, 500.0, 1500.0], [30.0, 20.0, 10.0]
 PACKED = np.where(np.arange(36) % 7 == 0, -9999, np.arange(36) * 3).astype("int16").reshape(4, 3, 3)
 
 
-def snow_cube(x="x", y="y", transposed=False, **layout):
+def snow_cube(x="x", y="y", transposed=False, about_time=(), about_depth=(), **layout):
     packing = {"_FillValue": np.int16(-9999), "scale_factor": np.float32(0.5), "add_offset": np.float64(1)}
+    packing |= about_depth
     axes, values = (["time", x, y], PACKED.swapaxes(1, 2)) if transposed else (["time", y, x], PACKED)
     variables = {
         "crs": ([], {}, np.int32(0)),
         x: ([x], {}, np.array(XS)),
         y: ([y], {}, np.array(YS, "float32")),
-        "time": (["time"], {"units": "days since 2018-12-23"}, np.arange(4) + 0.25),
+        "time": (["time"], {"units": "days since 2018-12-23"} | dict(about_time), np.arange(4) + 0.25),
         "snow_depth": (axes, packing, values),
         "age": (axes, {}, values),
     }
@@ -200,6 +201,58 @@ def test_conversion_straight_from_netcdf_files(spark, tmp_path):
     assert_rows(annual.select("output_name", "type", "value"), [("snow_depth_sd_2018.csv", *row) for row in expected])
 
 
+# Made-up cubes that are unusable on purpose, by the reason that they should be reported with.
+UNUSABLE_CUBES = {
+    "the NetCDF file is cut off": snow_cube(unlimited="time")[:-30],
+    "not a NetCDF file": b"<html>",
+    "the calendar '360_day' is not Gregorian": snow_cube(about_time={"calendar": "360_day"}),
+    "times in 'steps' cannot be read": snow_cube(about_time={"units": "steps"}),
+}
+
+
+def test_unusable_cubes_are_reported_and_tried_again_and_ignored_ones_are_not_opened(spark, tmp_path):
+    (tmp_path / "grid_slabs").mkdir()
+    files = {f"sd_{2000 + n}.nc": content for n, content in enumerate([*UNUSABLE_CUBES.values(), snow_cube()])}
+    for name, content in (files | {"sd_2018_fixed.nc": b"CDF\x01 cut"}).items():
+        (tmp_path / "grid_slabs" / name).write_bytes(content)
+
+    def finished():
+        return convert_new_cubes(spark, str(tmp_path), str(tmp_path)).selectExpr("right(path, 10)", "run").distinct()
+
+    assert_rows(finished(), [("sd_2004.nc", 1)])
+    reported = {row["path"][-10:]: row["reason"] for row in read_parquet(tmp_path / "rejected/cube_files.parquet")}
+    assert reported == dict(zip(files, UNUSABLE_CUBES))
+    (tmp_path / "grid_slabs/sd_2003.nc").write_bytes(snow_cube())
+    assert_rows(finished(), [("sd_2004.nc", 1), ("sd_2003.nc", 2)])
+
+
+def test_cubes_in_a_table_are_masked_by_every_marker(spark, tmp_path):
+    cube = snow_cube(about_time={"calendar": "Gregorian"}, about_depth={"missing_value": np.int16([3, 6])})
+    folder = write_inputs(tmp_path / "in", netcdf_files=[("sd_2018.nc", cube), *UNUSABLE_CUBES.items()])
+    values = decode_slabs(scan_netcdf_files(spark, folder, str(tmp_path))).where("variable = 'snow_depth'")
+    expected = [(*place, None if value in (2.5, 4) else value) for *place, value in depths(range(4))]
+    assert_rows(values.select("time", "x", "y", "value"), expected)
+    reported = read_parquet(tmp_path / "rejected/unreadable_cubes.parquet")
+    assert {row["path"]: row["reason"] for row in reported} == {reason: reason for reason in UNUSABLE_CUBES}
+
+
+def test_only_whole_transfers_land_and_only_once(spark, tmp_path):
+    # Made-up transfers: the first is cut off, and one folder tries to leave the output folder.
+    transfers = [("rå", "sd_1958.nc", n, 200, 4, None, sent) for n, sent in enumerate([b"sn", b"snow", b"next"], 1)]
+    transfers += [("rå", "sd_1959.nc", 1, 404, None, None, b"gone"), ("..", "sd_1958.nc", 1, 200, None, None, b"up")]
+    listings = [(f"{folder}/sd_1960.nc", 1, datetime(2024, 1, 1)) for folder in ("rå", "..")]
+    inputs, outputs = write_inputs(tmp_path / "in", landed_files=listings, mirror_transfers=transfers), tmp_path / "out"
+
+    def run() -> dict:
+        result = download_cubes(spark, inputs, str(outputs), years=Period(1958, 1960), variable="sd")
+        expected = [("rå", "landed", 2), ("rå", "failed", 1), ("..", "landed", 1), ("..", "unavailable", 0)]
+        assert_rows(result.select("folder", "outcome", "attempt_count"), expected)
+        return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("sd_*")}
+
+    assert (landed := run()) == run()
+    assert {file.read_bytes() for file in landed if outputs in file.parents} == {b"snow", b"up"} and len(landed) == 2
+
+
 def test_arrow_files_keep_odd_slabs(spark, tmp_path):
     slabs = odd_tables.build()["grid_slabs"]
     rows = pa.Table.from_pylist([dict(zip(SLAB_SCHEMA.names, slab)) for slab in slabs], SLAB_SCHEMA)
@@ -229,7 +282,7 @@ def test_downloading_fetches_only_what_is_absent(spark, tmp_path):
     urls = {family: f"{mirror.as_uri()}/{family}{{year}}" for family in ("weather", "snow")}
 
     def attempts():
-        rows = records(download_cubes(spark, str(landing), urls, years=Period(1957, 1958), connections=2))
+        rows = records(fetch_cubes(spark, str(landing), urls, years=Period(1957, 1958), connections=2))
         return {row["path"].rsplit("/", 1)[1]: row["error"] is None for row in rows}
 
     assert attempts() == {"grid2020_1957.nc": True, "grid2020_1958.nc": False, "sd_1958.nc": True}
