@@ -2,13 +2,15 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from snowline.climate import ARCHIVE_YEARS, Period
 from snowline.operators.landing import FAMILY_OF_VARIABLE, FILE_PREFIXES
-from snowline.plans.commands import COMMANDS, run_all_commands, run_command
-from snowline.plans.landing import download_cubes
+from snowline.plans.commands import COMMANDS, publish_from_raw_files, raw_file_commands, run_all_commands, run_command
+from snowline.plans.landing import fetch_cubes
 from snowline.runtime import build_session
+from snowline.sources.gml import GmlNames
 from snowline.sources.schemas import refuse_any
 
 
@@ -23,11 +25,19 @@ def _parser() -> argparse.ArgumentParser:
     for family in FILE_PREFIXES:
         download.add_argument(f"--{family}-url", required=True, help="address with {year} for the year")
 
-    for name in (*COMMANDS, "all"):
+    for name in (*COMMANDS, "all", "publish"):
         command = commands.add_parser(name)
         command.add_argument("--input", required=True, help="the folder of input tables or raw files")
         command.add_argument("--output", required=True, help="the folder that the commands share")
     commands.choices["all"].add_argument("--start-at", choices=COMMANDS, default=next(iter(COMMANDS)))
+
+    publish = commands.choices["publish"]
+    publish.description = "Publish everything from NetCDF cubes and GML pages, without redoing finished cubes."
+    steps = publish.add_mutually_exclusive_group()
+    steps.add_argument("--start-at", choices=raw_file_commands(), default=next(iter(COMMANDS)))
+    steps.add_argument("--only", choices=raw_file_commands())
+    for name, default in asdict(GmlNames()).items():
+        publish.add_argument(f"--gml-{name.replace('_', '-')}", default=default, metavar=default)
     return parser
 
 
@@ -36,8 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.command == "download":
         urls = {family: getattr(options, f"{family}_url") for family in FILE_PREFIXES}
-        attempts = download_cubes(spark, options.output, urls, years=Period(*options.years), variable=options.variable)
+        attempts = fetch_cubes(spark, options.output, urls, years=Period(*options.years), variable=options.variable)
         refuse_any(attempts.where("error IS NOT NULL"), "Could not fetch {url}: {error}")
+    elif options.command == "publish":
+        names = GmlNames(**{name: getattr(options, f"gml_{name}") for name in asdict(GmlNames())})
+        steps = {"only": options.only, "start_at": options.start_at}
+        publish_from_raw_files(spark, options.input, options.output, names=names, **steps)
     elif options.command == "all":
         run_all_commands(spark, options.input, options.output, start_at=options.start_at)
     else:
