@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.components import unite
 from snowline.llm.ordering import with_position
+from snowline.operators.components import unite
 from snowline.runtime import materialize, never_broadcast, task_count
 
 _TABLE_FAN_OUT = 32

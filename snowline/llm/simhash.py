@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.components import smallest_reachable
 from snowline.llm.gray_index import near_links
 from snowline.llm.words import Words, hash_strings, text_slices
+from snowline.operators.components import smallest_reachable
 from snowline.runtime import broadcast_if_small, materialize, never_broadcast
 
 

@@ -5,9 +5,9 @@ import pytest
 import xxhash
 
 from snowline.llm import jobs
-from snowline.llm.components import smallest_reachable
 from snowline.llm.gray_index import gray_rank, near_links, near_pairs
 from snowline.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from snowline.operators.components import smallest_reachable
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import assert_rows, data_folder, frame
 
