@@ -46,10 +46,10 @@ def nearest_neighbours(
 ) -> Neighbours:
     """For each of `queries`, the `k` other `vectors` with the largest inner products. Both hold (vec_id, embedding).
 
-    One more coordinate turns the largest inner product into the smallest distance on a sphere. Vectors and queries
-    are sorted together along each curve and cut into blocks of equal size, so a crowd of equal vectors spreads over
-    many tasks. A query meets the blocks around its own, and its hits from all curves are merged and ranked by exact
-    double-precision products, ties to the smaller id.
+    One more coordinate turns the largest inner product into the smallest distance on a sphere. The vectors are
+    sorted along each curve and cut into blocks of equal size, so a crowd of equal ones spreads over many tasks. A
+    query meets the blocks around its own place, which hold `k` others if the table does. Its hits from all curves are
+    merged and ranked by exact double-precision products, ties to the smaller id.
 
     The window is as wide as the data need: at most `sample_queries` queries are answered by brute force, and the
     narrowest window is taken that finds `target_recall` of their neighbours. On clustered embeddings that is a few
@@ -59,15 +59,17 @@ def nearest_neighbours(
     part. A shorter vector counts as padded with zeros. Of several vectors with one id, the first in sort order counts.
     """
     entries = materialize(_usable(vectors, False).union(_usable(queries, True)))
-    count, width, longest = entries.selectExpr("count(*)", "max(size(vector))", "max(IF(is_query, 0, norm))").first()
-    if not longest:
+    measures = "count_if(NOT is_query)", "max(size(vector))", "max(IF(is_query, 0, norm))"
+    count, width, longest = entries.selectExpr(*measures).first()
+    if not count:
         return Neighbours(_top(vectors.sparkSession.createDataFrame([], _HITS), k), 0, 0, 1.0)
 
     block_size = max(min(math.ceil(count / _WANTED_BLOCKS), _LARGEST_BLOCK), _SMALLEST_BLOCK, k + 1)
-    placed = _place(entries, ShiftedCurves.random(curves, width + 1, curve_dimensions, seed), longest, block_size)
+    orderings = ShiftedCurves.random(curves, width + 1, curve_dimensions, seed)
+    placed = _place(entries, count, orderings, longest, block_size)
     packs = materialize(
-        placed.selectExpr("is_query", "struct(id, vector) AS member", "posexplode(blocks) AS (curve, block)")
-        .groupBy("curve", "block", "is_query")
+        placed.selectExpr("is_query", "struct(id, vector) AS member", "inline(places)")
+        .groupBy("curve", "block", "is_query", "lane")
         .agg(F.collect_list("member").alias("pack"))
     )
     blocks = math.ceil(count / block_size)
@@ -94,8 +96,11 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     return single.withColumns({"norm": F.aggregate("vector", F.lit(0.0), F.hypot), "is_query": F.lit(is_query)})
 
 
-def _place(entries: DataFrame, curves: ShiftedCurves, longest: float, block_size: int) -> DataFrame:
-    """`entries` with `blocks`, their block on each curve. Only keys and ids go through the sort."""
+def _place(entries: DataFrame, indexed: int, curves: ShiftedCurves, longest: float, block_size: int) -> DataFrame:
+    """`entries` with their `places` (curve, block, lane). Only keys and ids go through the sort.
+
+    Any number of queries can fall into one block, so they are dealt into lanes no larger than a block.
+    """
     count, lifted_width, _ = curves.projections.shape
 
     @F.arrow_udf("array<long>")
@@ -107,11 +112,13 @@ def _place(entries: DataFrame, curves: ShiftedCurves, longest: float, block_size
     scale = F.when(F.col("is_query"), F.col("norm")).otherwise(longest)
     keyed = entries.select("id", "is_query", curve_keys("vector", scale).alias("keys"))
     keys = materialize(keyed).select("id", "is_query", F.posexplode("keys").alias("curve", "key"))
-    on_curve = f"(position - curve * {entries.count()}L) DIV {block_size}"
     # Queries come first among equal keys, next to the equal vectors that win ties.
-    blocks = with_position(keys.withColumn("is_indexed", ~F.col("is_query")), "curve", "key", "is_indexed", "id")
-    by_entry = blocks.groupBy("id", "is_query").agg(
-        F.expr(f"sort_array(collect_list(struct(curve, {on_curve} AS block))).block AS blocks")
+    order = "curve", "key", "is_indexed", "id"
+    positions = with_position(keys.withColumn("is_indexed", ~F.col("is_query")), *order, counted="is_indexed")
+    block = f"least(position - curve * {indexed}L, {indexed - 1}) DIV {block_size} AS block"
+    lane = f"IF(is_query, serial DIV {block_size}, 0) AS lane"
+    by_entry = positions.groupBy("id", "is_query").agg(
+        F.expr(f"sort_array(collect_list(struct(curve, {block}, {lane}))) AS places")
     )
     return materialize(entries.join(never_broadcast(by_entry), ["id", "is_query"]))
 
@@ -131,9 +138,9 @@ def _calibrate(
 
     everything = packs.where("curve = 0 AND NOT is_query").select("pack").repartition(task_count(packs.sparkSession))
     truth = _top(everything.mapInArrow(score, _HITS), k)
-    wanted = truth.join(F.broadcast(sample.selectExpr("id AS query_id", "blocks AS query_blocks")), "query_id")
+    wanted = truth.join(F.broadcast(sample.selectExpr("id AS query_id", "places.block AS own")), "query_id")
     found = placed.where("NOT is_query").join(F.broadcast(wanted), F.col("id") == F.col("vec_id"))
-    needs = found.selectExpr("array_min(zip_with(blocks, query_blocks, (a, b) -> abs(a - b)))").toArrow().column(0)
+    needs = found.selectExpr("array_min(zip_with(places.block, own, (a, b) -> abs(a - b)))").toArrow().column(0)
     if not len(needs):
         return 1, 1.0
     reach = max(int(np.quantile(needs, target_recall, method="higher")), 1)

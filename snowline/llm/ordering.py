@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowline.llm.expressions import array_literal
@@ -12,14 +12,19 @@ from snowline.runtime import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, *order: str) -> DataFrame:
-    """`rows` with a gapless `position` from 0. `order` should tell all rows apart, so that no range is hot.
+def with_position(rows: DataFrame, *order: str, counted: str | None = None) -> DataFrame:
+    """`rows` with their `position`: how many rows come before, or how many that have the flag `counted`.
 
     The rows are range-partitioned and sorted, and each partition goes on counting where the one before it ended.
+    `order` should tell all rows apart, so that no range is hot. `serial` ascends with it, but has gaps.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ranges.withColumn("position", F.monotonically_increasing_id()))
-    partition = F.shiftright("position", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
+    numbered = materialize(ranges.withColumn("serial", F.monotonically_increasing_id()))
+    partition = F.shiftright("serial", _ROW_BITS).cast("int")
+    step, within = F.lit(1), F.col("serial") % 2**_ROW_BITS
+    if counted:
+        step = F.col(counted).cast("int")
+        within = F.sum(step).over(Window.partitionBy(partition).orderBy("serial")) - step
+    sizes = dict(numbered.groupBy(partition).agg(F.sum(step)).collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    return numbered.withColumn("position", array_literal(starts, "long")[partition] + F.col("position") % 2**_ROW_BITS)
+    return numbered.withColumn("position", array_literal(starts, "long")[partition] + within)

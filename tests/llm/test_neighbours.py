@@ -64,6 +64,13 @@ def test_a_crowd_of_equal_vectors_gives_the_smallest_ids(spark):
     assert_rows(found.rows, brute_force(vectors, list(vectors)[::20], 5))
 
 
+def test_a_crowd_of_equal_queries_needs_no_wider_window(spark):
+    vectors = {n: [1.0, 2.0] for n in range(1000)}
+    found = nearest_neighbours(*[embeddings(spark, vectors.items())] * 2, 3)
+    assert found.reach == 1
+    assert_rows(found.rows, brute_force(vectors, list(vectors), 3))
+
+
 @pytest.mark.parametrize(("vectors", "queries"), [([], []), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, vectors, queries):
     assert nearest_neighbours(embeddings(spark, vectors), embeddings(spark, queries), 3).rows.collect() == []
