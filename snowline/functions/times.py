@@ -6,6 +6,11 @@ def decade(date: str) -> str:
     return f"(year({date}) - year({date}) % 10)"
 
 
+def year_month(date: str) -> str:
+    """The date's month as a number such as 202406."""
+    return f"(year({date}) * 100 + month({date}))"
+
+
 def winter(date: str) -> str:
     """A winter runs from July to June and is named by the year in which it ends."""
     return f"(year({date}) + if(month({date}) > 6, 1, 0))"

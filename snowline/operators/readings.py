@@ -14,6 +14,10 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 GRACE_DAYS = 7
 IS_LATE = f"date(received_at) > date_add(last_day(time), {GRACE_DAYS})"
 
+# A month's counts and sums, and the means of its deliveries on time that follow from them.
+MONTH_SUBTOTALS = ["on_time_count", "late_count", *(f"{of}_{name}" for of in ("sum", "count") for name in VARIABLES)]
+MONTH_MEANS = [f"try_divide(sum_{name}, count_{name}) AS mean_{name}" for name in VARIABLES]
+
 # 64-bit words that hold one bit for each day of a year.
 _DAY_WORDS = range(6)
 
@@ -122,7 +126,7 @@ def yearly_quantiles(daily: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def month_subtotals(deliveries: DataFrame) -> DataFrame:
-    """Counts and sums per month of distinct deliveries, which `close_months` can add up over any number of batches."""
+    """The `MONTH_SUBTOTALS` of distinct deliveries, which can be added up over any number of batches."""
     on_time = {name: f"if(is_late, NULL, {present(name)})" for name in VARIABLES}
     return (
         deliveries.selectExpr("*", f"{IS_LATE} AS is_late")
@@ -136,10 +140,3 @@ def month_subtotals(deliveries: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def close_months(subtotals: DataFrame) -> DataFrame:
-    """Per month, how many deliveries were on time or late, and the means of those on time."""
-    means = (f"try_divide(sum(sum_{name}), sum(count_{name})) AS mean_{name}" for name in VARIABLES)
-    counts = ("sum(on_time_count) AS on_time_count", "sum(late_count) AS late_count")
-    return subtotals.groupBy("month_start").agg(*exprs(*counts, *means))

@@ -64,9 +64,9 @@ class StoredTable:
             changes = resolve(stored.join(changed_keys, list(keys), "semi").unionByName(changes))
         merged = stored.join(changed_keys, list(keys), "anti").unionByName(changes)
         if folders:
-            self._replace_through_journal(merged)
+            self._replace_through_journal(merged, len(touched))
         else:
-            self._replace(merged)
+            self._replace(merged, len(touched))
 
     @property
     def _journal(self) -> str:
@@ -81,20 +81,20 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.schema.names)
 
-    def _replace(self, rows: DataFrame) -> None:
-        write_table(rows, self.path, [self.partition], "replace_partitions")
+    def _replace(self, rows: DataFrame, folders: int) -> None:
+        write_table(rows, self.path, [self.partition], "replace_partitions", folders)
 
-    def _replace_through_journal(self, rows: DataFrame) -> None:
+    def _replace_through_journal(self, rows: DataFrame, folders: int) -> None:
         # The rows are removed before the entry that marks them as applied, so half-removed rows are never replayed.
         with storage.work_folder(self.spark, self._journal) as entry, storage.work_folder(self.spark, entry) as saved:
             write_table(rows, saved, mode="append")
             storage.touch(self.spark, f"{saved}/_READY")
-            self._apply(saved)
+            self._apply(saved, folders)
 
-    def _apply(self, saved: str) -> None:
+    def _apply(self, saved: str, folders: int = 0) -> None:
         marker = f"{dirname(saved)}/_APPLIED"
         if not storage.exists(self.spark, marker):
-            self._replace(self.spark.read.schema(self.schema).parquet(saved))
+            self._replace(self.spark.read.schema(self.schema).parquet(saved), folders)
             storage.touch(self.spark, marker)
 
     def _recover(self) -> None:

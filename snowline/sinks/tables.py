@@ -15,9 +15,9 @@ from snowline.runtime import task_count
 Mode = Literal["replace", "replace_partitions", "append"]
 
 
-def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), mode: Mode = "replace") -> None:
-    """Write Parquet with one folder per value of `by`."""
-    _writer(_clustered(rows, by), path, by, mode).parquet(path)
+def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), mode: Mode = "replace", folders: int = 0) -> None:
+    """Write Parquet with one folder per value of `by`. `folders` is their number, if it is known."""
+    _writer(_clustered(rows, by, folders), path, by, mode).parquet(path)
 
 
 def write_csv(
@@ -69,6 +69,11 @@ def _writer(rows: DataFrame, path: str, by: Sequence[str], mode: Mode) -> DataFr
     return writer.partitionBy(*by) if by else writer
 
 
-def _clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring each output's rows together; adaptive execution splits the large outputs over several tasks."""
+def _clustered(rows: DataFrame, by: Sequence[str], outputs: int = 0) -> DataFrame:
+    """Bring each output's rows together, with a large output split over several tasks.
+
+    Adaptive execution sizes tasks by bytes, and would leave one of them to open the files of many small outputs.
+    """
+    if outputs > (tasks := task_count(rows.sparkSession)):
+        return rows.repartitionByRange(tasks, *by, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", *by) if by else rows

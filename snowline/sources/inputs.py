@@ -6,12 +6,15 @@ from snowline import storage
 from snowline.runtime import task_count
 from snowline.sources.annual_csv import read_annual_csv
 from snowline.sources.anomalies import read_anomaly_folder
-from snowline.sources.files import list_files, read_response_folder, read_texts
+from snowline.sources.cube_files import scan_cubes
+from snowline.sources.files import list_files, read_files, read_response_folder, read_texts
 from snowline.sources.geojson import read_land_folder
 from snowline.sources.schemas import TABLES, InvalidInput, require_columns
 
 # How to read an input that is a folder of raw files instead of a table.
 _RAW_READERS = {
+    "grid_slabs": scan_cubes,
+    "netcdf_files": read_files,
     "grid_annual": read_annual_csv,
     "layer_files": read_texts,
     "series_files": read_texts,
@@ -21,9 +24,6 @@ _RAW_READERS = {
     "projection_documents": read_response_folder,
 }
 
-# These may be folders of NetCDF files, which `cubes.open_cubes` reads.
-_CUBE_INPUTS = ("grid_slabs", "netcdf_files")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -33,7 +33,7 @@ def raw_folder(spark: SparkSession, folder: str, name: str) -> str | None:
     """The input's folder of raw files, or None if the input is a table."""
     if storage.exists(spark, table_path(folder, name)):
         return None
-    if name in (*_RAW_READERS, *_CUBE_INPUTS) and storage.exists(spark, f"{folder}/{name}"):
+    if name in _RAW_READERS and storage.exists(spark, f"{folder}/{name}"):
         return f"{folder}/{name}"
     raise InvalidInput(f"{folder} holds no input named {name}")
 

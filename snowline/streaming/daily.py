@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snowline.climate import VARIABLES
+from snowline.functions import exprs
 from snowline.functions.numbers import present, rounded
-from snowline.functions.times import decade
+from snowline.functions.times import decade, year_month
 from snowline.operators import readings, snow
 from snowline.operators.archive import ANNUAL_KEY
 from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import READING_KEY
 from snowline.operators.zone_cells import ZoneCells
 from snowline.plans.population import read_ranked_cells
+from snowline.runtime import materialize
 from snowline.streaming.feed import Feed, StreamJob
-from snowline.streaming.log import BatchLog
+from snowline.streaming.log import BatchLog, DailyLog
 
 _DELIVERY_KEY = [*READING_KEY, "received_at"]
 
 
 def _with_decade(rows: DataFrame, date: str = "time") -> DataFrame:
+    """For tables with one row per day or month, of which a decade is small however large the map is."""
     return rows.selectExpr("*", f"{decade(date)} AS decade")
 
 
@@ -37,17 +41,17 @@ def stream_zone_snow(
     """
     job = StreamJob(spark, "live_zone_snow", output_dir)
     cells = ZoneCells(read_ranked_cells(spark, input_dir), ["cell_id", "rank"])
-    depths = _with_decade(
+    depths = (
         job.open(input_dir, "grid_daily", feed)
-        .selectExpr(*_DELIVERY_KEY, f"{rounded(present('snow_depth'))} AS snow_depth")
+        .selectExpr(*_DELIVERY_KEY, f"{rounded(present('snow_depth'))} AS snow_depth", f"{year_month('time')} AS month")
         .where("snow_depth IS NOT NULL")
     )
 
     def best(matches: DataFrame) -> DataFrame:
         latest_first = "TIMESTAMP_NTZ '1970-01-01' - received_at"
-        return cells.best(matches, ["decade", "time"], "snow_depth", latest_first)
+        return cells.best(matches, ["month", "time"], "snow_depth", latest_first)
 
-    days = job.table(best(cells.match(depths)), "decade")
+    days = job.table(best(cells.match(depths)), "month")
 
     def improve(batch: DataFrame, _: int) -> None:
         days.upsert(best(cells.match_long_table(batch)), ["zone_code", "time"], resolve=best)
@@ -66,12 +70,12 @@ def stream_snow_cover(
     """
     job = StreamJob(spark, "live_snow_cover", output_dir)
     depths = job.open(input_dir, "grid_daily", feed).select(*_DELIVERY_KEY, "snow_depth")
-    log = BatchLog.like(depths, job.state_path("depths"), "time")
-    days = job.table(_with_decade(snow.daily_cover(log.read())), "decade")
+    log = DailyLog.like(depths, job.state_path("depths"))
+    days = job.table(_with_decade(snow.daily_cover(depths)), "decade")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        stored = log.write(batch, batch_id)
-        days.upsert(_with_decade(snow.daily_cover(log.read_dates_of(stored))), ["time"])
+        log.write(batch, batch_id)
+        days.upsert(_with_decade(snow.daily_cover(log.read_dates_of(batch))), ["time"])
 
     job.for_each_batch(depths, recount)
     return days.read().drop("decade")
@@ -83,21 +87,30 @@ def stream_monthly_close(
     """Keep one row per month over the deliveries that came within a week of its end; later ones go to a side table.
 
     Lateness follows from a delivery's own `received_at`, so it does not depend on how files fall into batches.
+    A stored month also holds its running sums, and the last batch that was added to them.
     """
     job = StreamJob(spark, "closed_months", output_dir)
     deliveries = job.open(input_dir, "grid_daily", feed)
-    seen = BatchLog.like(deliveries, job.state_path("seen"), "time")
-    late = BatchLog.like(deliveries, job.outputs.path("late_readings.parquet"), "time")
-    subtotals = BatchLog.like(readings.month_subtotals(deliveries), job.state_path("subtotals"), "month_start")
-    months = job.table(_with_decade(readings.close_months(subtotals.read()), "month_start"), "decade")
+    seen = DailyLog.like(deliveries, job.state_path("seen"))
+    late = BatchLog.like(deliveries, job.outputs.path("late_readings.parquet"))
+
+    def add_up(subtotals: DataFrame) -> DataFrame:
+        sums = (f"sum({name}) AS {name}" for name in readings.MONTH_SUBTOTALS)
+        totals = subtotals.groupBy("month_start").agg(*exprs(*sums, "max(batch) AS batch"))
+        return _with_decade(totals.selectExpr("*", *readings.MONTH_MEANS), "month_start")
+
+    def months_of(rows: DataFrame, batch_id: int) -> DataFrame:
+        return add_up(readings.month_subtotals(rows).selectExpr("*", f"{batch_id:d}L AS batch"))
+
+    months = job.table(months_of(deliveries, 0), "decade")
 
     def close(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read_dates_of(batch).where(f"batch < {batch_id}")
-        new = seen.write(batch.dropDuplicates(_DELIVERY_KEY).join(earlier, _DELIVERY_KEY, "anti"), batch_id)
+        new = materialize(batch.dropDuplicates(_DELIVERY_KEY).join(earlier, _DELIVERY_KEY, "anti"))
+        seen.write(new, batch_id)
         late.write(new.where(readings.IS_LATE), batch_id)
-        touched = subtotals.write(readings.month_subtotals(new), batch_id)
-        totals = readings.close_months(subtotals.read_dates_of(touched))
-        months.upsert(_with_decade(totals, "month_start"), ["month_start"])
+        not_yet_added = months_of(new, batch_id).join(months.read(), ["month_start", "batch"], "anti")
+        months.upsert(not_yet_added, ["month_start"], resolve=add_up)
 
     job.for_each_batch(deliveries, close)
-    return months.read().drop("decade")
+    return months.read().select("month_start", "on_time_count", "late_count", *(f"mean_{name}" for name in VARIABLES))

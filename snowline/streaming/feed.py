@@ -1,6 +1,5 @@
 """Where a stream's files come from, and where its progress and results are kept."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,23 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from snowline import storage
 from snowline.sinks.merge import StoredTable
 from snowline.sinks.outputs import Outputs
-from snowline.sources.inputs import read_input, table_path
+from snowline.sources.inputs import declared_columns, table_path
 from snowline.sources.schemas import TABLES, ddl
 
-_DATA_FILES = "[^_.]*.parquet"
-_FILES_PER_REPLAYED_BATCH = 4
-
 
 @dataclass(frozen=True)
 class Feed:
     """A `folder` in which Parquet files keep arriving, taken `files_per_batch` at a time.
 
-    Without a folder the job's input table is replayed as a backfill, in about `replay_batches` batches.
+    Without a folder it is the job's input table itself, which may be partitioned and may gain files between runs.
     """
 
     folder: str | None = None
     files_per_batch: int = 1000
-    replay_batches: int = 3
 
 
 class StreamJob:
@@ -42,10 +37,13 @@ class StreamJob:
         return self.outputs.path(f"streams/{self.name}/{name}")
 
     def open(self, input_dir: str, table: str, feed: Feed) -> DataFrame:
-        if feed.folder is None:
-            feed = self._replay(input_dir, table, feed.replay_batches)
-        reader = self.spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", feed.files_per_batch)
-        return reader.parquet(feed.folder)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", feed.files_per_batch)
+        if feed.folder:
+            return reader.schema(ddl(TABLES[table])).parquet(feed.folder)
+        path = table_path(input_dir, table)
+        # Spark streams a folder or a pattern, so a table that is a single file is named by a pattern.
+        source = f"{path[:-1]}[{path[-1]}]" if storage.is_file(self.spark, path) else path
+        return declared_columns(reader.schema(self.spark.read.parquet(path).schema).parquet(source), table)
 
     def table(self, like: DataFrame, partition: str) -> StoredTable:
         """The job's stored table, with the columns of `like`."""
@@ -64,14 +62,3 @@ class StreamJob:
         table = self.table(aggregated, partition)
         self.for_each_batch(aggregated, lambda changes, _: table.upsert(changes, keys))
         return table.read()
-
-    def _replay(self, input_dir: str, table: str, batches: int) -> Feed:
-        """A stream advances by whole files, so a table with too few of them is first cut up, once."""
-        rows, folder = read_input(self.spark, input_dir, table), table_path(input_dir, table)
-        if storage.count(self.spark, folder, _DATA_FILES) < batches:
-            folder = self.state_path("deliveries")
-            if not storage.exists(self.spark, f"{folder}/_READY"):
-                rows_per_file = rows.count() // (batches * _FILES_PER_REPLAYED_BATCH) + 1
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-                storage.touch(self.spark, f"{folder}/_READY")
-        return Feed(folder, math.ceil(storage.count(self.spark, folder, _DATA_FILES) / batches))

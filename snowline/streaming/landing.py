@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline.operators import landing
+from snowline.operators.groups import first_per_group
 from snowline.streaming.feed import Feed, StreamJob
-
-_FOLDER_BUCKETS = 8
+from snowline.streaming.log import BatchLog
 
 
 def stream_conversion_queue(
@@ -21,8 +21,12 @@ def stream_conversion_queue(
 def stream_complete_years(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep a table of the years whose cubes have all landed in a folder. Half-complete years wait in the state."""
+    """Keep a table of the years whose cubes have all landed in a folder. Half-complete years wait in the state.
+
+    A batch only appends the years that it touched. Of a year's rows in the table, that of the last `batch` holds.
+    """
     job = StreamJob(spark, "ready_years", output_dir)
     years = landing.complete_years(job.open(input_dir, "landed_files", feed))
-    bucketed = years.selectExpr("*", f"int(pmod(xxhash64(folder), {_FOLDER_BUCKETS})) AS bucket")
-    return job.keep_current(bucketed, ["folder", "year"], "bucket").drop("bucket")
+    log = BatchLog.like(years, job.table_path)
+    job.for_each_batch(years, log.write)
+    return first_per_group(log.read(), ["folder", "year"], ["-batch"], ["weather_at", "snow_at", "ready_at"])

@@ -1,48 +1,55 @@
-"""An append-only table for state that is as large as the stream itself."""
+"""Append-only tables for state that is as large as the stream itself.
+
+A state store would have to hold and checkpoint every key for ever. Here history costs only its compressed size and
+is never rewritten.
+"""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snowline import storage
+from snowline.functions.times import year_month
 from snowline.sinks.tables import write_table
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """Parquet with a folder per batch. A repeated batch replaces its own folder.
-
-    A state store would have to hold and checkpoint every key for ever. Here history costs only its compressed
-    size and is never rewritten.
-    """
-
+class _Log:
     spark: SparkSession
     path: str
     schema: str
-    date_column: str
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, date_column: str) -> "BatchLog":
-        """A log for rows with the columns of `rows`, to be looked up by `date_column`."""
+    def like(cls, rows: DataFrame, path: str) -> Self:
+        """A log for rows with the columns of `rows`. They are read back with the number of their `batch`."""
         storage.make_folder(rows.sparkSession, path)
-        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), date_column)
+        return cls(rows.sparkSession, path, f"{rows.schema.toNullable().toDDL()}, batch long")
+
+
+class BatchLog(_Log):
+    """Parquet with a folder per batch. A repeated batch replaces its own folder."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        write_table(rows.sortWithinPartitions(self.date_column), folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows.hint("rebalance"), f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        """All batches, with their number in `batch`."""
-        return self.spark.read.schema(f"{self.schema}, batch long").parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """What all batches hold for the dates that occur in `rows`.
 
-        The calendar bounds that list of dates. As a literal filter it reaches the sorted files, so that Parquet
-        skips the pages of all other days.
-        """
-        dates = rows.selectExpr(f"collect_set({self.date_column})").first()[0]
+class DailyLog(_Log):
+    """Parquet with a folder per month of the date `time`, so that looking up a day opens only its month.
+
+    A repeated batch adds its rows again, so whoever reads them must not count repeats.
+    """
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        filed = rows.selectExpr("*", f"{batch_id:d}L AS batch", f"{year_month('time')} AS month")
+        write_table(filed, self.path, ["month"], "append", filed.selectExpr("size(collect_set(month))").first()[0])
+
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """What all batches hold for the dates that occur in `rows`. The calendar bounds that list of dates."""
+        dates, months = rows.selectExpr("collect_set(time)", f"collect_set(string({year_month('time')}))").first()
+        folders = storage.find(self.spark, self.path, f"month={{{','.join(months)}}}")
         literals = ", ".join(f"DATE '{date}'" for date in dates)
-        return self.read().where(f"{self.date_column} IN ({literals or 'NULL'})")
+        return self.spark.read.schema(self.schema).parquet(*folders).where(f"time IN ({literals or 'NULL'})")

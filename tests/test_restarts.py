@@ -1,5 +1,6 @@
 """Jobs that keep state survive being stopped at the worst moment, and being run again."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
@@ -16,6 +17,7 @@ from snowline.streaming import daily as daily_streams
 from snowline.streaming import landing as landing_streams
 from snowline.streaming import maps as map_streams
 from snowline.streaming.feed import Feed
+from snowline.streaming.log import BatchLog
 from tests import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -157,22 +159,60 @@ def deliver(arrivals: Path, source: str, *parts: int) -> Feed:
 @pytest.mark.parametrize(("job", "source"), STREAMS)
 def test_a_stream_stopped_between_writing_and_committing_a_batch(spark, folder, tmp_path, monkeypatch, job, source):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        stop_after(patch, StoredTable, "upsert", calls=2)
+        stop_after(patch, *((BatchLog, "write") if source == "landed_files" else (StoredTable, "upsert")), calls=2)
         job(spark, folder, str(tmp_path / "out"), feed=deliver(tmp_path / "in", source, 0, 1))
     result = job(spark, folder, str(tmp_path / "out"), feed=deliver(tmp_path / "in", source, 2))
     assert_matches_sql(result, statement(job.__name__), folder)
 
 
 def test_late_readings_are_set_aside_once(spark, folder, tmp_path):
-    months = records(daily_streams.stream_monthly_close(spark, folder, str(tmp_path)))
+    feed = deliver(tmp_path / "in", "grid_daily", 0, 1, 2)
+    months = records(daily_streams.stream_monthly_close(spark, folder, str(tmp_path), feed=feed))
     assert len(list(tmp_path.glob("streams/*/checkpoint/commits/[0-9]"))) == 3
     late = read_parquet(tmp_path / "late_readings.parquet")
     assert len(late) == sum(month["late_count"] for month in months)
     assert min(row["received_at"] for row in late if row["time"] == date(1968, 6, 30)) == datetime(1968, 7, 8)
 
 
-def test_the_queue_takes_a_file_once_across_restarts(spark, folder, tmp_path):
-    for parts in ([0], [1, 2], []):
-        feed = deliver(tmp_path / "in", "landed_files", *parts)
-        queue = landing_streams.stream_conversion_queue(spark, folder, str(tmp_path / "out"), feed=feed)
-    assert_matches_sql(queue, statement("stream_conversion_queue"), folder)
+def test_every_stream_follows_its_input_table_as_it_grows(spark, tmp_path):
+    def follow(job, source: str) -> None:
+        inputs, rows = tmp_path / job.__name__, Random(1).sample(TABLES[source], len(TABLES[source]))
+        write_inputs(inputs, **{name: TABLES[name] for name in TABLES if name != source})
+        (inputs / f"{source}.parquet").mkdir()
+        for parts in ([0], [1], [2], [3, 4]):
+            for part in parts:
+                pq.write_table(table(source, rows[part::5]), inputs / f"{source}.parquet/{part}.parquet")
+            assert_matches_sql(job(spark, str(inputs), str(inputs / "out")), statement(job.__name__), inputs)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(follow, *zip(*STREAMS, (landing_streams.stream_conversion_queue, "landed_files"))))
+
+
+def test_a_partitioned_table_is_streamed_where_it_lies(spark, folder, tmp_path):
+    inputs = write_inputs(tmp_path / "in", land=TABLES["land"])
+    for is_recent in (False, True):
+        rows = table("grid_annual", [row for row in TABLES["grid_annual"] if (row[0] > 2000) == is_recent])
+        pq.write_to_dataset(rows, f"{inputs}/grid_annual.parquet", ["year"])
+        changes = map_streams.stream_change_map(spark, inputs, str(tmp_path / "out"))
+    assert_matches_sql(changes, statement("stream_change_map"), folder)
+    assert not data_files(tmp_path / "out/streams")
+
+
+@pytest.mark.parametrize(
+    "job", [daily_streams.stream_zone_snow, daily_streams.stream_snow_cover, daily_streams.stream_monthly_close]
+)
+def test_a_new_day_reads_and_writes_only_its_own_month(spark, folder, tmp_path, job):
+    feed, outputs = deliver(tmp_path / "in", "grid_daily", 0, 1), tmp_path / "out"
+    job(spark, folder, str(outputs), feed=feed)
+
+    def of_other_months() -> set[Path]:
+        return set(outputs.glob("**/month=*/**/part-*")) - set(outputs.glob("**/month=196806/**/part-*"))
+
+    # Files that are ruined on purpose would fail any batch that opened them.
+    for part in (ruined := of_other_months()):
+        part.write_bytes(b"ruined")
+    one_day = [row for row in TABLES["grid_daily"] if row[0] == date(1968, 6, 30)]
+    pq.write_table(table("grid_daily", one_day), tmp_path / "in/day.parquet")
+    before = set(outputs.glob("**/month=196806/**/part-*"))
+    job(spark, folder, str(outputs), feed=feed)
+    assert ruined and of_other_months() == ruined and set(outputs.glob("**/month=196806/**/part-*")) - before
