@@ -1,5 +1,6 @@
 """A text classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal (McMahan et al., 2013)."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,7 +17,8 @@ from snowline.runtime import broadcast_if_small, materialize
 
 # A word's shape has one letter for each run of capitals, other letters or digits, and keeps everything else.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
-_EXAMPLES_PER_TASK = 2500
+# Every training task sends one copy of the state back in each epoch, so their number is bounded.
+_EXAMPLES_PER_TASK, _MOST_TASKS = 2500, 16
 
 
 class _Features(NamedTuple):
@@ -117,9 +119,9 @@ def train_classifier(
 ) -> Classifier:
     """Learn `labels` (doc_id, label of 0 or 1) from the texts of `docs`.
 
-    At most `max_examples` labelled documents are used, drawn by a hash of their ids. In every epoch, tasks of a few
-    thousand examples each go on from the shared state, and their changes are averaged. The model does not depend on
-    how the input is partitioned, and its size is fixed by the featurizer.
+    At most `max_examples` labelled documents are used, drawn by a hash of their ids. In every epoch, several tasks
+    each stream their share of them through the shared state, and their changes are averaged. The model does not
+    depend on how the input is partitioned, and its size is fixed by the featurizer.
 
     Null ids and null labels teach nothing. An id counts once, with the mean of its labels and the first of its texts
     in sort order. Without any example every score is 0.5.
@@ -127,7 +129,7 @@ def train_classifier(
     marked = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label"))
     drawn = marked.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     sample = broadcast_if_small(drawn.orderBy("draw", "doc_id").limit(max_examples))
-    tasks = -(-sample.count() // _EXAMPLES_PER_TASK)
+    tasks = min(math.ceil(sample.count() / _EXAMPLES_PER_TASK), _MOST_TASKS)
     state = np.zeros((2, 2**featurizer.bits))
     if tasks:
         texts = docs.select("doc_id", "text").join(sample, "doc_id")
@@ -153,15 +155,12 @@ def _summed_changes(examples: DataFrame, state: np.ndarray, featurizer: Featuriz
             bounds = pairwise(np.searchsorted(rows, np.arange(len(batch) + 1)))
             for (start, end), label in zip(bounds, batch["label"].to_pylist()):
                 optimizer.learn(own, slots[start:end], values[start:end], label)
-        own -= shared.value
-        changed = np.flatnonzero(own.any(axis=0))
-        yield pa.record_batch({"slot": changed, "sums": own[0, changed], "squares": own[1, changed]})
+        yield pa.record_batch({"change": [(own - shared.value).astype(np.float32).tobytes()]})
 
-    changes = examples.select("text", "label").mapInArrow(one_pass, "slot long, sums double, squares double")
-    slots, *columns = changes.groupBy("slot").sum("sums", "squares").toArrow().columns
-    shared.destroy()
     total = np.zeros_like(state)
-    total[:, slots.to_numpy()] = [column.to_numpy() for column in columns]
+    for change in examples.select("text", "label").mapInArrow(one_pass, "change binary").toArrow()["change"]:
+        total += np.frombuffer(change.as_buffer(), np.float32).reshape(state.shape)
+    shared.destroy()
     return total
 
 
