@@ -8,6 +8,7 @@ down, so a pair of nodes that is over the distance is dropped with everything be
 The levels above a block of fingerprints are Spark tables, and the levels within it are arrays in a task.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def near_links(entries: DataFrame, max_distance: int, block_size: int | None = N
     that it finds to a forest, so a dense cluster gives links in proportion to its size.
     """
     count = entries.count()
-    block_size = block_size or min(max(-(-count // _WANTED_BLOCKS), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+    block_size = block_size or min(max(math.ceil(count / _WANTED_BLOCKS), _SMALLEST_BLOCK), _LARGEST_BLOCK)
     ordered = with_position(entries.select("id", "fingerprint", gray_rank(F.col("fingerprint")).alias("rank")), "rank")
     blocks = materialize(
         ordered.groupBy(F.expr(f"position DIV {block_size}").alias("node"))
@@ -52,7 +53,7 @@ def near_links(entries: DataFrame, max_distance: int, block_size: int | None = N
         )
         .selectExpr("node", "ones", "zeros", "struct(members.fingerprint AS fingerprints, members.id AS ids) AS block")
     )
-    pairs = _near_nodes(blocks.drop("block"), -(-count // block_size), max_distance)
+    pairs = _near_nodes(blocks.drop("block"), math.ceil(count / block_size), max_distance)
     return (
         _with_both(pairs, blocks.select("node", "block"))
         .select("left", "right")
@@ -78,7 +79,7 @@ def _near_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
         .agg(F.bit_and("ones"), F.bit_and("zeros"), F.collect_list(F.struct("node", "ones", "zeros")))
         .toDF("node", "ones", "zeros", "children")
     )
-    above = _near_nodes(parents.drop("children"), -(-count // _TABLE_FAN_OUT), max_distance)
+    above = _near_nodes(parents.drop("children"), math.ceil(count / _TABLE_FAN_OUT), max_distance)
     return (
         _with_both(above, parents.select("node", "children"))
         .select(F.explode("left").alias("a"), "right")

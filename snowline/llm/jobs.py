@@ -38,7 +38,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a document is in one of `folds` stable parts of the corpus, by the CRC-32 of its id as text."""
+    """Whether a document is in one of `folds` stable parts of the corpus, by the CRC-32 of its id as text.
+
+    This is null for a row without an id, which is therefore scored but never learnt from.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
