@@ -57,13 +57,24 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     known = prints.where("doc_id IS NOT NULL")
-    entries = materialize(known.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")))
-    copies = known.join(never_broadcast(entries), "fingerprint").where("doc_id > id")
-    links = near_links(entries, max_distance, block_size).union(copies.select("doc_id", "id"))
-    roots = smallest_reachable(links).withColumnRenamed("node", "doc_id")
-    return prints.join(broadcast_if_small(roots), "doc_id", "left").select(
-        "doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
+    by_fingerprint = known.groupBy("fingerprint")
+    entries = materialize(by_fingerprint.agg(F.min("doc_id").cast("long").alias("id"), F.count("*").alias("copies")))
+    roots = smallest_reachable(near_links(entries, max_distance, block_size).union(_shared_id_links(known, entries)))
+    groups = (
+        entries.join(never_broadcast(roots.withColumnRenamed("node", "id")), "id", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(root, id) AS root")
     )
+    return prints.join(broadcast_if_small(groups), "fingerprint", "left").selectExpr(
+        "doc_id", "fingerprint", "IF(root < doc_id, root, doc_id) AS component_id"
+    )
+
+
+def _shared_id_links(prints: DataFrame, entries: DataFrame) -> DataFrame:
+    """Links from each id that has several fingerprints to the first ids of those."""
+    spans = prints.groupBy("doc_id").agg(F.expr("min(fingerprint) < max(fingerprint) AS is_shared"))
+    shared = prints.join(broadcast_if_small(spans.where("is_shared")), "doc_id").distinct()
+    return entries.join(broadcast_if_small(shared), "fingerprint").where("doc_id > id").select("doc_id", "id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
