@@ -35,7 +35,8 @@ def rejected_cells(cells: DataFrame) -> DataFrame:
 def _counted_pairs(cells: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct pairs of a cell row and a zone feature. Equal rows are tested once and counted in `copies`."""
     counted = cells.groupBy("cell_id", *DEMOGRAPHICS, "geom").agg(*exprs("count(*) AS copies"))
-    spread = counted.repartition(task_count(cells.sparkSession))
+    # Dealt out by columns of the result, the pairs need no further shuffle to be made distinct.
+    spread = counted.repartition(task_count(cells.sparkSession), "cell_id", "population")
     return Regions(usable_zones(zones).drop("names")).meeting(usable_cells(spread))
 
 

@@ -48,6 +48,14 @@ def test_many_cells_with_one_geometry_do_not_pair_up(spark):
     assert_rows(settlements(cells).drop("cell_id").distinct(), [(1, 50_000, 3_000_000, 1)])
 
 
+def test_a_pile_of_overlapping_cells_and_a_patch_of_tiny_ones(spark):
+    pile = [box(step, step, step + 1000, step + 1000) for step in range(600)]
+    specks = [box(5000 + 2 * i, 2 * j, 5001 + 2 * i, 2 * j + 1) for i, j in product(range(30), repeat=2)]
+    cells = frame(spark, "pop_cells", [(n, 50, None, None, None, geom([ring])) for n, ring in enumerate(pile + specks)])
+    expected = [(0, 600), *((n, 1) for n in range(600, 1500))]
+    assert_rows(settlements(cells).select("settlement_id", "cell_count").distinct(), expected)
+
+
 def fill_by_hand(values, reach):
     filled = {place: (value, 0) for place, value in values.items() if value is not None}
     for step in count(1):
