@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowline.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, shard_of
-from snowline.llm.words import Words, as_lists, hash_grams, hash_strings, ordinals, sliced
+from snowline.llm.packing import pack, pack_batch, pack_sorted, unpack_all, unpack_batch, unpack_sorted
+from snowline.llm.words import Words, hash_grams, hash_strings, ordinals, sliced, text_slices
 from snowline.runtime import materialize, never_broadcast, scratch_tables
 
 MODEL_BROADCAST_BYTES = 192 * 2**20
@@ -21,35 +23,66 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 # No word holds white space, so no word is mistaken for the end of a text.
 _END = "\n"
 # A shard of the counts is built from about this much text, divided by the model's order.
-_TEXT_PER_SHARD = 16 * 2**20
+_TEXT_PER_SHARD = 8 * 2**20
 _FEWEST_SHARDS = 16
 _COMBINED_KEYS = 2**21
+_BLOCK_BYTES = 4 * 2**20
+# Single tokens have the keys below this one and longer n-grams the others, so that a shard holds keys of one kind.
+_FIRST_GRAM_KEY = np.uint64(2**63)
+# The key of a longer n-gram has this many bits more than it takes to number the n-grams of the corpus.
+_SPARE_BITS = 6
+_FEWEST_KEY_BITS = 32
 
 
 class _Tokens(NamedTuple):
     """The tokens of some texts: their words with A-Z lowered, and one end each, which is the next text's context too.
 
     `grams[n]` has a key for the n + 1 tokens that end at each token, and `places` counts each text's tokens from 0.
-    The lowest bit of a key tells single tokens, where it is 0, from longer n-grams.
     """
 
     grams: list[np.ndarray]
     places: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "_Tokens":
-        words = Words.of(texts)
-        (end,) = hash_strings(pa.array([_END]))
-        tokens = np.concatenate([np.full(order - 1, end), np.insert(words.hashes(), np.cumsum(words.counts), end)])
-        grams = [hash_grams(tokens, n + 1)[order - 1 - n :] >> 1 << 1 | np.uint64(n > 0) for n in range(order)]
-        return cls(grams, ordinals(words.counts + 1), words.counts + 1)
-
     def keys(self) -> np.ndarray:
         """All n-grams that reach no further back than the start of their text."""
         return np.concatenate([keys[self.places + 1 >= n] for n, keys in enumerate(self.grams)])
 
 
+@dataclass(frozen=True)
+class KeySpace:
+    """How n-grams of up to `order` tokens become keys, and into how many `shards` the range of keys is cut.
+
+    A single token is counted exactly, so its key has 63 bits of hash. Longer n-grams go only into the filter. They
+    keep `gram_bits` leading bits, with which they collide far less often than the filter errs, and pack much smaller.
+    """
+
+    order: int
+    gram_bits: int
+    shards: int
+
+    @classmethod
+    def for_corpus(cls, corpus_bytes: int, order: int) -> "KeySpace":
+        gram_bits = min(max((corpus_bytes * order).bit_length() + _SPARE_BITS, _FEWEST_KEY_BITS), 64)
+        return cls(order, gram_bits, max(math.ceil(corpus_bytes * order / _TEXT_PER_SHARD), _FEWEST_SHARDS))
+
+    def tokens(self, texts: pa.Array) -> _Tokens:
+        words, lead = Words.of(texts), self.order - 1
+        (end,) = hash_strings(pa.array([_END]))
+        hashes = np.concatenate([np.full(lead, end), np.insert(words.hashes(), np.cumsum(words.counts), end)])
+        single, *longer = (hash_grams(hashes, n + 1)[lead - n :] for n in range(self.order))
+        dropped = 64 - self.gram_bits
+        grams = [single >> 1, *(keys >> dropped << dropped | _FIRST_GRAM_KEY for keys in longer)]
+        return _Tokens(grams, ordinals(words.counts + 1), words.counts + 1)
+
+    def by_shard(self, keys: np.ndarray, **beside: np.ndarray) -> pa.RecordBatch:
+        """One row for each shard of the sorted `keys`, with its packed stretch of them and of every array `beside`."""
+        shards, firsts = np.unique(shard_of(keys, self.shards), return_index=True)
+        columns = {"shard": shards, "keys": [pack_sorted(own) for own in np.split(keys, firsts[1:])]}
+        columns |= {name: [pack(own) for own in np.split(values, firsts[1:])] for name, values in beside.items()}
+        return pa.record_batch(columns)
+
+
 class _Counts(NamedTuple):
     """What is known of some shards' n-grams: quantised counts of all, and exact counts of the sorted single tokens."""
 
@@ -61,7 +94,7 @@ class _Counts(NamedTuple):
         """The level of each key, and its exact count if it is a single token."""
         exact = np.zeros(len(keys), np.int64)
         if len(self.tokens):
-            single = np.flatnonzero(keys & 1 == 0)
+            single = np.flatnonzero(keys < _FIRST_GRAM_KEY)
             found = np.minimum(np.searchsorted(self.tokens, keys[single]), len(self.tokens) - 1)
             exact[single] = np.where(self.tokens[found] == keys[single], self.token_counts[found], 0)
         return self.filter.levels(keys), exact
@@ -76,7 +109,6 @@ class Smoothing:
     followed h so far; it is estimated as `novelty` * sqrt(c(h)), the way that vocabularies grow.
     """
 
-    order: int
     tokens: int
     vocabulary: int
     novelty: float
@@ -86,7 +118,7 @@ class Smoothing:
         slots = self.tokens + self.vocabulary + 1
         shorter = levels[0]
         chance = np.minimum((LEVEL_COUNTS[shorter] + 1) / slots, 1)
-        for n in range(1, self.order):
+        for n in range(1, len(levels)):
             context = np.where(tokens.places + 1 >= n, np.roll(shorter, 1), 0)
             # An n-gram cannot be more frequent than its parts, which undoes most false positives.
             shorter = np.minimum(levels[n], np.minimum(shorter, context))
@@ -100,10 +132,10 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`shards` has a row (shard, bits, tokens, token_counts) for each of `shard_count` ranges of keys that has any."""
+    """`shards` has a row (shard, bits, tokens, token_counts) for each shard of `space` that holds any keys."""
 
     shards: DataFrame
-    shard_count: int
+    space: KeySpace
     smoothing: Smoothing
 
     def score(self, docs: DataFrame, broadcast_bytes: int = MODEL_BROADCAST_BYTES) -> DataFrame:
@@ -119,11 +151,12 @@ class LanguageModel:
         return self._score_everywhere(texts) if (size.first()[0] or 0) <= broadcast_bytes else self._score_routed(texts)
 
     def _score_everywhere(self, texts: DataFrame) -> DataFrame:
-        counts, smoothing = texts.sparkSession.sparkContext.broadcast(self._gathered()), self.smoothing
+        space, smoothing = self.space, self.smoothing
+        counts = texts.sparkSession.sparkContext.broadcast(self._gathered())
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
-                tokens = _Tokens.of(batch["text"], smoothing.order)
+                tokens = space.tokens(batch["text"])
                 keys, where = np.unique(tokens.grams, return_inverse=True)
                 levels, exact = counts.value.look_up(keys)
                 yield smoothing.scores(batch["doc_id"], tokens, levels[where], exact[where])
@@ -132,7 +165,7 @@ class LanguageModel:
 
     def _gathered(self) -> _Counts:
         """All shards end to end, filled in one partition at a time. A shard without keys is one empty byte."""
-        sizes = np.tile(np.array([1, 0], np.uint64), (self.shard_count, 1))
+        sizes = np.tile(np.array([1, 0], np.uint64), (self.space.shards, 1))
         measured = self.shards.selectExpr("shard", "octet_length(bits)", "octet_length(tokens) DIV 8")
         for shard, *own in measured.collect():
             sizes[shard] = own
@@ -149,35 +182,32 @@ class LanguageModel:
         return whole
 
     def _score_routed(self, texts: DataFrame) -> DataFrame:
-        shard_count, smoothing = self.shard_count, self.smoothing
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
-                yield pa.record_batch([as_lists(column, np.array([len(batch)])) for column in batch], ["ids", "texts"])
+        space, smoothing = self.space, self.smoothing
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, own in zip(batch["block"], batch["texts"]):
-                    asked = _by_shard(shard_count, keys=np.unique(_Tokens.of(own.values, smoothing.order).grams))
+                for block, packed in zip(batch["block"], batch["docs"]):
+                    asked = space.by_shard(np.unique(space.tokens(unpack_batch(packed.as_py())["text"]).grams))
                     yield asked.append_column("block", pa.repeat(block, len(asked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for ids, own, answers in zip(batch["ids"], batch["texts"], batch["answers"]):
-                    tokens = _Tokens.of(own.values, smoothing.order)
+                for packed, answers in zip(batch["docs"], batch["answers"]):
+                    docs = unpack_batch(packed.as_py())
+                    tokens = space.tokens(docs["text"])
                     _, where = np.unique(tokens.grams, return_inverse=True)
-                    levels, exact = (answers.values.field(name).flatten().to_numpy() for name in ("levels", "exact"))
-                    yield smoothing.scores(ids.values, tokens, levels[where], exact[where])
+                    levels, exact = (unpack_all(answers.values.field(name).to_pylist()) for name in ("levels", "exact"))
+                    yield smoothing.scores(docs["doc_id"], tokens, levels[where], exact.view(np.int64)[where])
 
         with scratch_tables(texts.sparkSession) as store:
-            packed = texts.mapInArrow(pack, "ids array<long>, texts array<string>")
-            blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
-            questions = blocks.select("block", "texts").mapInArrow(ask, "shard long, keys binary, block long")
+            blocks = texts.mapInArrow(_blocks, "docs binary")
+            blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+            questions = blocks.mapInArrow(ask, "shard long, keys binary, block long")
             answers = (
                 questions.unionByName(self.shards, allowMissingColumns=True)
-                .repartition(shard_count, "shard")
+                .repartition(space.shards, "shard")
                 .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-                .mapInArrow(_answer, "block long, shard long, levels array<byte>, exact array<long>")
+                .mapInArrow(_answer, "block long, shard long, levels binary, exact binary")
                 .groupBy("block")
                 .agg(F.sort_array(F.collect_list(F.struct("shard", "levels", "exact"))).alias("answers"))
             )
@@ -194,22 +224,21 @@ def train_language_model(
     told apart by 63-bit hashes. A model of no documents gives every text probability 1.
     """
     texts = docs.select("text")
-    text_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    shard_count = max(math.ceil(text_bytes * order / _TEXT_PER_SHARD), _FEWEST_SHARDS)
+    space = KeySpace.for_corpus(texts.selectExpr("sum(octet_length(text))").first()[0] or 0, order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in _joined((_Tokens.of(batch["text"], order).keys() for batch in sliced(batches)), _COMBINED_KEYS):
+        for keys in _joined((space.tokens(batch["text"]).keys() for batch in sliced(batches)), _COMBINED_KEYS):
             distinct, counts = np.unique(keys, return_counts=True)
-            yield _by_shard(shard_count, keys=distinct, counts=counts.astype(np.uint32))
+            yield space.by_shard(distinct, counts=counts)
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _in_portions(batches):
             keys, counts = _added_up(
-                np.concatenate([keys, *(np.frombuffer(part.as_buffer(), np.uint64) for part in batch["keys"])]),
-                np.concatenate([counts, *(np.frombuffer(part.as_buffer(), np.uint32) for part in batch["counts"])]),
+                np.concatenate([keys, *map(unpack_sorted, batch["keys"].to_pylist())]),
+                np.concatenate([counts, unpack_all(batch["counts"].to_pylist()).view(np.int64)]),
             )
-        single = keys & 1 == 0
+        single = keys < _FIRST_GRAM_KEY
         yield pa.record_batch(
             {
                 "shard": [key[0].as_py()],
@@ -222,12 +251,12 @@ def train_language_model(
 
     shards = materialize(
         texts.mapInArrow(count, "shard long, keys binary, counts binary")
-        .repartition(shard_count, "shard")
+        .repartition(space.shards, "shard")
         .groupBy("shard")
         .applyInArrow(build, "shard long, bits binary, tokens binary, token_counts binary, total long")
     )
     tokens, vocabulary = shards.selectExpr("sum(total)", "sum(octet_length(tokens) DIV 8)").first()
-    return LanguageModel(shards.drop("total"), shard_count, Smoothing(order, tokens or 0, vocabulary or 0, novelty))
+    return LanguageModel(shards.drop("total"), space, Smoothing(tokens or 0, vocabulary or 0, novelty))
 
 
 def _joined(arrays: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -248,12 +277,13 @@ def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _by_shard(shard_count: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard of the sorted `keys`, with its stretch of every column as bytes."""
-    shards, firsts = np.unique(shard_of(columns["keys"], shard_count), return_index=True)
-    stretches = list(pairwise([*firsts, None]))
-    packed = {name: [values[start:end].tobytes() for start, end in stretches] for name, values in columns.items()}
-    return pa.record_batch({"shard": shards, **packed})
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of packed `keys`, few enough at a time to be unpacked together."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["keys"], _BLOCK_BYTES))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"docs": [pack_batch(docs)]}) for docs in sliced(batches, _BLOCK_BYTES))
 
 
 def _read_shard(bits: bytes, tokens: bytes, token_counts: bytes) -> _Counts:
@@ -264,13 +294,14 @@ def _read_shard(bits: bytes, tokens: bytes, token_counts: bytes) -> _Counts:
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look up the keys of a stream of questions, in which each shard comes just before the questions about it."""
     held, nothing = {}, _read_shard(b"\0", b"", b"")
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["block"] is None:
-                held = {row["shard"]: _read_shard(row["bits"], row["tokens"], row["token_counts"])}
-            else:
-                levels, exact = held.get(row["shard"], nothing).look_up(np.frombuffer(row["keys"], np.uint64))
-                answers.append((row["block"], row["shard"], levels.view(np.int8), exact))
-        if answers:
-            yield pa.record_batch([pa.array(column) for column in zip(*answers)], ["block", "shard", "levels", "exact"])
+    for batch in _in_portions(batches):
+        for shard, own in groupby(batch.to_pylist(), itemgetter("shard")):
+            rows = list(own)
+            if rows[0]["block"] is None:
+                held = {shard: _read_shard(*itemgetter("bits", "tokens", "token_counts")(rows.pop(0)))}
+            if asked := [unpack_sorted(row["keys"]) for row in rows]:
+                found = held.get(shard, nothing).look_up(np.concatenate(asked))
+                ends = np.cumsum([len(keys) for keys in asked])[:-1]
+                levels, exact = ([pack(part) for part in np.split(values, ends)] for values in found)
+                blocks = [row["block"] for row in rows]
+                yield pa.record_batch({"block": blocks, "shard": [shard] * len(rows), "levels": levels, "exact": exact})
