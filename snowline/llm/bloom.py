@@ -3,16 +3,18 @@
 A count c is quantised to the level 1 + floor(log2 c), and the key is entered once for every level up to that. To
 read the count back, the levels are probed from 1 until one is absent. An error can only make a level too high, and
 each further level of error is as unlikely as a false positive.
+
+An entry is one bit in each word of a small block, so that a probe costs one memory access (Putze et al., 2007).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from snowline.llm.words import scramble
 
-_HASHES = 4
+_BLOCK_WORDS, _WORD_BITS = 4, 64
+BLOCK_BYTES = _BLOCK_WORDS * _WORD_BITS // 8
 _LEVELS = 63
 # The count that stands for each level: the geometric mean of the level's lowest and highest count.
 LEVEL_COUNTS = np.array([0.0, *(np.sqrt(2.0 ** (level - 1) * (2.0**level - 1)) for level in range(1, _LEVELS + 1))])
@@ -37,24 +39,26 @@ class LogFrequencyFilter(NamedTuple):
     def build(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: float) -> "LogFrequencyFilter":
         """One shard, sized for what it holds."""
         _, levels = np.frexp(counts)
-        flags = np.zeros(8 * (1 + int(levels.sum() * bits_per_entry) // 8), bool)
+        size = 1 + int(levels.sum() * bits_per_entry) // (8 * BLOCK_BYTES)
+        flags = np.zeros((size, _BLOCK_WORDS, _WORD_BITS), bool)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for places in _places(keys, level, np.uint64(len(flags))):
-                flags[places.view(np.int64)] = True
+            blocks, bits = _places(keys, level, np.uint64(size))
+            flags[blocks[:, None], np.arange(_BLOCK_WORDS), bits] = True
         return cls.of_shard(np.packbits(flags, bitorder="little"))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level; 0 if it was never entered."""
-        shards = shard_of(keys, len(self.bounds) - 1)
-        starts, sizes = 8 * self.bounds[shards], 8 * np.diff(self.bounds)[shards]
+        words, bounds = self.bits.view("<u8").reshape(-1, _BLOCK_WORDS), self.bounds // BLOCK_BYTES
+        shards = shard_of(keys, len(bounds) - 1)
+        starts, sizes = bounds.view(np.int64)[shards], np.diff(bounds)[shards]
         levels, rows = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _LEVELS + 1):
-            present = np.ones(len(rows), np.uint8)
-            for places in _places(keys, level, sizes):
-                places += starts
-                present &= self.bits.take((places >> 3).view(np.int64)) >> (places.astype(np.uint8) & 7)
-            found = np.flatnonzero(present)
+            blocks, bits = _places(keys, level, sizes)
+            probed = words.take(starts + blocks, axis=0)
+            probed >>= bits
+            # The four bytes that say whether a bit is missing are tested as one number.
+            found = np.flatnonzero((~probed.astype(np.uint8) & 1).view(np.uint32) == 0)
             if not len(found):
                 break
             rows, keys, starts, sizes = rows[found], keys[found], starts[found], sizes[found]
@@ -62,10 +66,8 @@ class LogFrequencyFilter(NamedTuple):
         return levels
 
 
-def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits that stand for the keys at a level, in shards of fewer than 2 ** 32 bits, by double hashing."""
+def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each key at a level, in shards of fewer than 2 ** 32 blocks, and its bit in each word of that."""
     mixed = scramble(keys, level)
-    step = mixed << 32
-    for _ in range(_HASHES):
-        yield (mixed >> 32) * sizes >> 32
-        mixed += step
+    bits = mixed.astype("<u4").view(np.uint8).reshape(-1, _BLOCK_WORDS) & (_WORD_BITS - 1)
+    return ((mixed >> 32) * sizes >> 32).view(np.int64), bits

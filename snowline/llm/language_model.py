@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, shard_of
+from snowline.llm.bloom import BLOCK_BYTES, LEVEL_COUNTS, LogFrequencyFilter, shard_of
 from snowline.llm.packing import pack, pack_batch, pack_sorted, unpack_all, unpack_batch, unpack_sorted
 from snowline.llm.words import Words, hash_grams, hash_strings, ordinals, sliced, text_slices
 from snowline.runtime import materialize, never_broadcast, scratch_tables
@@ -26,7 +26,7 @@ _END = "\n"
 _TEXT_PER_SHARD = 8 * 2**20
 _FEWEST_SHARDS = 16
 _COMBINED_KEYS = 2**21
-_BLOCK_BYTES = 4 * 2**20
+_PORTION_BYTES = 4 * 2**20
 # Single tokens have the keys below this one and longer n-grams the others, so that a shard holds keys of one kind.
 _FIRST_GRAM_KEY = np.uint64(2**63)
 # The key of a longer n-gram has this many bits more than it takes to number the n-grams of the corpus.
@@ -164,8 +164,8 @@ class LanguageModel:
         return texts.mapInArrow(score, _SCORES)
 
     def _gathered(self) -> _Counts:
-        """All shards end to end, filled in one partition at a time. A shard without keys is one empty byte."""
-        sizes = np.tile(np.array([1, 0], np.uint64), (self.space.shards, 1))
+        """All shards end to end, filled in one partition at a time. A shard without keys is one empty block."""
+        sizes = np.tile(np.array([BLOCK_BYTES, 0], np.uint64), (self.space.shards, 1))
         measured = self.shards.selectExpr("shard", "octet_length(bits)", "octet_length(tokens) DIV 8")
         for shard, *own in measured.collect():
             sizes[shard] = own
@@ -220,8 +220,8 @@ def train_language_model(
     """Count every n-gram of up to `order` tokens in `docs`, singletons included. Repeated rows count again.
 
     Tasks add up their own counts first, so a frequent n-gram reaches its shard once for each task. Both the number
-    of shards and the bits of each follow from the corpus, which holds false positives near 1% at any size. Tokens are
-    told apart by 63-bit hashes. A model of no documents gives every text probability 1.
+    of shards and the bits of each follow from the corpus, which holds false positives under 2% at any size. Tokens
+    are told apart by 63-bit hashes. A model of no documents gives every text probability 1.
     """
     texts = docs.select("text")
     space = KeySpace.for_corpus(texts.selectExpr("sum(octet_length(text))").first()[0] or 0, order)
@@ -279,11 +279,11 @@ def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of packed `keys`, few enough at a time to be unpacked together."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["keys"], _BLOCK_BYTES))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["keys"], _PORTION_BYTES))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"docs": [pack_batch(docs)]}) for docs in sliced(batches, _BLOCK_BYTES))
+    return (pa.record_batch({"docs": [pack_batch(docs)]}) for docs in sliced(batches, _PORTION_BYTES))
 
 
 def _read_shard(bits: bytes, tokens: bytes, token_counts: bytes) -> _Counts:
@@ -293,7 +293,7 @@ def _read_shard(bits: bytes, tokens: bytes, token_counts: bytes) -> _Counts:
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look up the keys of a stream of questions, in which each shard comes just before the questions about it."""
-    held, nothing = {}, _read_shard(b"\0", b"", b"")
+    held, nothing = {}, _read_shard(bytes(BLOCK_BYTES), b"", b"")
     for batch in _in_portions(batches):
         for shard, own in groupby(batch.to_pylist(), itemgetter("shard")):
             rows = list(own)
