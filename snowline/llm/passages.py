@@ -25,8 +25,8 @@ class PassageFinder:
     """Finds passages of `min_words` or more that agree with an earlier document in `min_identity` of their words.
 
     Words are runs of anything but ASCII white space, with A-Z lowered. Of every `window` consecutive stretches of
-    `seed_words` words, the one with the smallest hash is a seed. With the defaults any 25 equal words share a seed,
-    and an edited passage is found if the seeds that survive its edits span 20 words. The seeds that two documents
+    `seed_words` words, the one with the smallest hash is a seed. With the defaults any 18 equal words share a seed,
+    and an edited passage is found if the seeds that survive its edits span 14 words. The seeds that two documents
     share are chained, and each chain is aligned word by word.
 
     An occurrence of a seed is joined only to the seed's first occurrence, so a passage in n documents costs n pairs.
@@ -36,8 +36,8 @@ class PassageFinder:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 10
-    window: int = 16
+    seed_words: int = 7
+    window: int = 12
 
     def __post_init__(self) -> None:
         if self._window_words > self.min_words:
@@ -126,6 +126,11 @@ class PassageFinder:
         """The words from the first to the last seed of an exact repeat, at the least."""
         return self.min_words - 2 * (self.window - 1)
 
+    @property
+    def _least_chain(self) -> int:
+        """The words that a chain must span to be aligned. Edits may leave no more than two seeds side by side."""
+        return min(2 * self.seed_words, self._least_span)
+
     def _chains(self, anchors: DataFrame) -> DataFrame:
         """(doc_id, source_id, matches, chain). A pair of documents has at most two anchors for each word."""
 
@@ -134,7 +139,7 @@ class PassageFinder:
                 pairs, chains = [], []
                 for pair, own in enumerate(batch["anchors"]):
                     matches = merge_anchors(*(field.to_numpy() for field in own.values.flatten()), self.min_words)
-                    wide = [c for c in collinear_chains(matches) if c[-1].end - c[0].start >= self._least_span]
+                    wide = [c for c in collinear_chains(matches) if c[-1].end - c[0].start >= self._least_chain]
                     pairs += [pair] * len(wide)
                     chains += wide
                 if chains:
@@ -145,7 +150,7 @@ class PassageFinder:
             F.expr("max(start + length) - min(start) AS span"),
             F.expr("max(source_start + length) - min(source_start) AS source_span"),
         )
-        wide_pairs = pairs.where(f"least(span, source_span) >= {self._least_span}").drop("span", "source_span")
+        wide_pairs = pairs.where(f"least(span, source_span) >= {self._least_chain}").drop("span", "source_span")
         chained = wide_pairs.mapInArrow(chain, "doc_id long, source_id long, matches array<array<long>>")
         return chained.withColumn("chain", F.monotonically_increasing_id())
 

@@ -96,6 +96,22 @@ def test_no_exact_repeat_hides_behind_fragments_or_repetition(spark):
     assert_sound_and_complete(records(PassageFinder().find(documents(spark, texts.items()))), texts)
 
 
+def test_most_passages_with_scattered_edits_are_found(spark):
+    generator, texts, planted = random.Random(4), [], defaultdict(set)
+    least_found = {(60, 3): 36, (60, 6): 24, (120, 12): 38, (120, 18): 32, (400, 60): 40}
+    for size, edits in [*least_found] * 40:
+        words = prose(len(texts), size).split()
+        texts.append(" ".join(words))
+        for place in generator.sample(range(size), edits):
+            words[place] = "changed"
+        planted[size, edits].add(len(texts))
+        texts.append(f"{prose(len(texts), 30)} {' '.join(words)} {prose(1000 + len(texts), 30)}")
+    passages = records(PassageFinder().find(documents(spark, enumerate(texts))))
+    assert_sound_and_complete(passages, dict(enumerate(texts)))
+    found = {kind: len(ids & {row["doc_id"] for row in passages}) for kind, ids in planted.items()}
+    assert all(found[kind] >= least for kind, least in least_found.items()), found
+
+
 def test_removal_cuts_only_the_given_words(spark):
     docs = documents(spark, [(1, " a b\tc\nd  e f"), (2, "x y"), (3, None), (4, "p\u00a0q r"), (None, "a b")])
     spans = [(1, 1, 3), (1, 2, 4), (1, 5, 6), (3, 0, 1), (4, 0, 1)]
