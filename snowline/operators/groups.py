@@ -75,4 +75,5 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
         .agg(*exprs("count(*) AS size", "max(serial) AS last"))
         .selectExpr(key, "part", f"sum(size) OVER (PARTITION BY {key} ORDER BY part) - last AS shift")
     )
-    return ordered.join(offsets, [key, "part"]).selectExpr(*rows.columns, f"int(serial + shift) AS {name}")
+    shifted = ordered.join(broadcast_if_small(offsets), [key, "part"])
+    return shifted.selectExpr(*rows.columns, f"int(serial + shift) AS {name}")
