@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowline.llm.chaining import REACH, Match, align_chain, collinear_chains, merge_anchors
+from snowline.llm.partners import PartnerSearch
 from snowline.llm.words import Words, as_lists, hash_grams, sliced
 from snowline.runtime import broadcast_if_small, materialize, never_broadcast, scratch_tables
 
@@ -29,9 +30,10 @@ class PassageFinder:
     and an edited passage is found if the seeds that survive its edits span 14 words. The seeds that two documents
     share are chained, and each chain is aligned word by word.
 
-    An occurrence of a seed is joined only to the seed's first occurrence, so a passage in n documents costs n pairs.
-    That alone could hide a passage whose seeds all occur in still earlier fragments. So wherever a seed has three or
-    more occurrences, each stretch of `min_words` around it is a seed as well, and no exact repeat is missed.
+    At first a seed is joined only to its first occurrence, so a passage in n documents costs n pairs. That alone
+    could hide a passage whose seeds all occur in still earlier fragments. So wherever a seed has three or more
+    occurrences, each stretch of `min_words` around it is a seed as well, and no exact repeat is missed. The words
+    that are then still outside all passages go to a `PartnerSearch` of every earlier occurrence.
     """
 
     min_words: int = 50
@@ -61,13 +63,27 @@ class PassageFinder:
             columns = "doc_id long, digest binary, n_words long, seeds array<long>, places array<int>"
             sketches = store(digested.mapInArrow(self._sketch, columns).where(f"n_words >= {self.min_words:d}"))
             copies = store(_whole_copies(sketches, store))
-            seeds = sketches.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti").selectExpr(
+            copied = broadcast_if_small(copies.select("doc_id"))
+            seeds = sketches.join(copied, "doc_id", "left_anti").selectExpr(
                 "doc_id", "inline(arrays_zip(seeds, places)) AS (seed, start)"
             )
             short = store(_anchors(seeds, self.seed_words, store))
             long = _anchors(store(self._long_seeds(short, texts)), self.min_words, store)
             chains = store(self._chains(short.union(long).where("doc_id > source_id")))
-            return materialize(self._aligned(chains, texts).distinct().union(copies))
+            known = store(self._aligned(chains, texts))
+            further = self._further(texts.join(copied, "doc_id", "left_anti"), known, store)
+            return materialize(known.union(further).distinct().union(copies))
+
+    def _further(self, texts: DataFrame, known: DataFrame, store: _Store) -> DataFrame:
+        """The passages around seeds outside the `known` ones. Partners are chained, so that long ones come whole."""
+        search = PartnerSearch(self.min_words, self.min_identity, self.seed_words)
+        partners = store(search.find(_with_known(texts, known), store))
+        chained = store(self._aligned(store(self._chains(partners)), texts))
+        is_held = "exists(known, span -> span[0] <= start AND start + length <= span[1])"
+        here = "doc_id", "start - before", "start + length + after"
+        there = "source_id", "source_start - source_before", "source_start + length + source_after"
+        rest = _with_known(partners, chained).where(f"known IS NULL OR NOT {is_held}")
+        return chained.union(rest.selectExpr(*here, *there, "edits"))
 
     def _seed_of_each_window(self, words: Words, grams: np.ndarray) -> np.ndarray:
         """For each word, where the seed of the window that it begins stands; -1 if the window would leave its text."""
@@ -231,6 +247,11 @@ def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
 
 
+def _with_known(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("known"))
+    return rows.join(never_broadcast(spans), "doc_id", "left")
+
+
 def _whole_copies(sketches: DataFrame, store: _Store) -> DataFrame:
     groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies"))
     copies = sketches.join(store(groups.where("copies > 1")), "digest").where("doc_id > source_id")

@@ -96,6 +96,25 @@ def test_no_exact_repeat_hides_behind_fragments_or_repetition(spark):
     assert_sound_and_complete(records(PassageFinder().find(documents(spark, texts.items()))), texts)
 
 
+def test_edited_passages_do_not_hide_behind_earlier_fragments(spark):
+    # The passage and its corrupted copies are made up for the test.
+    pool = prose(1, 400).split()
+    fragments = [f"{' '.join(pool[at : at + 45])}{f' own{at}-{n}' * 20}" for at in range(0, 400, 15) for n in range(3)]
+    edited = ["changed" if at % 40 == 20 else word for at, word in enumerate(pool)]
+    texts = dict(enumerate(fragments)) | {1000: " ".join(pool), 1001: " ".join(edited)}
+    passages = PassageFinder().find(documents(spark, texts.items()))
+    assert_rows(passages, [(1001, 0, 400, 1000, 0, 400, levenshtein(edited, pool))])
+
+
+def test_the_one_partner_among_thousands_with_the_same_line_is_found(spark):
+    # The passage and its corrupted copy are made up for the test.
+    line, rest = prose(1, 24), prose(2, 27).split()
+    edited = ["changed" if at % 3 == 0 else word for at, word in enumerate(rest)]
+    texts = {doc_id: line + f" own{doc_id}" * 30 for doc_id in range(9000)}
+    texts |= {7000: f"{line} {' '.join(rest)}", 8000: f"{line} {' '.join(edited)}"}
+    assert_rows(PassageFinder().find(documents(spark, texts.items())), [(8000, 0, 51, 7000, 0, 51, 9)])
+
+
 def test_most_passages_with_scattered_edits_are_found(spark):
     generator, texts, planted = random.Random(4), [], defaultdict(set)
     least_found = {(60, 3): 36, (60, 6): 24, (120, 12): 38, (120, 18): 32, (400, 60): 40}
