@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowline.llm.words import Words, hash_grams, ordinals, runs_by_size, scramble, sliced
-from snowline.runtime import never_broadcast
+from snowline.runtime import broadcast_if_small, never_broadcast
 
 # The occurrences of a frequent seed are dealt into blocks of about this many, and every block is searched.
 _BLOCK_ROWS = 4096
-_PAIRS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 256
 _ROW_BITS = 20
+_GOLDEN = np.uint32(0x9E3779B1)
 _ROUNDING = 1e-9
 _FOUND = ["doc_id", "start", "source_id", "source_start", "length"]
 _GROWTH = ["before", "source_before", "after", "source_after", "edits"]
@@ -27,12 +28,16 @@ class PartnerSearch:
     """Every `seed_words` consecutive words are a seed. A seed is open unless known passages hold all its words.
 
     An open seed is aligned with its occurrences in earlier documents, in order, until one gives a passage or none is
-    left. An index passes over only those with fewer word pairs in common than any passage has.
+    left. Only those with fewer words or word pairs in common than any passage has are passed over.
     """
 
     min_words: int
     min_identity: float
-    seed_words: int
+
+    @property
+    def seed_words(self) -> int:
+        """The most equal words in a row that every passage has, however evenly its edits are spread."""
+        return min(n // (self._most_edits(n) + 1) for n in range(self.min_words, self._reach + 1))
 
     @property
     def _reach(self) -> int:
@@ -58,8 +63,8 @@ class PartnerSearch:
         totals = seeds.groupBy("seed").agg(
             F.expr("min(doc_id) AS first_id"), F.expr("max(doc_id) FILTER (WHERE open) AS last_id")
         )
-        wanted = store(totals.where("first_id < last_id").select("seed", "last_id"))
-        shared = store(seeds.join(never_broadcast(wanted), "seed").where("doc_id <= last_id").drop("last_id"))
+        wanted = broadcast_if_small(totals.where("first_id < last_id").select("seed", "last_id"))
+        shared = store(seeds.join(wanted, "seed").where("doc_id <= last_id").drop("last_id"))
         # Neighbouring seeds with one `pattern` and neighbouring origins occur only together, and are searched as one.
         origins = shared.groupBy("seed").agg(F.min("start").alias("origin"))
         patterns = (
@@ -117,7 +122,7 @@ class PartnerSearch:
             places = (np.cumsum(words.counts) - words.counts)[owners] + (2 * owners + 1) * self._reach + starts
             windows = sliding_window_view(padded, self._reach)
 
-            homes = scramble(fillers[owners] + starts.astype(np.uint64)).view(np.int64) % blocks
+            homes = scramble(fillers[owners] + starts.astype(np.uint64) // self._reach).view(np.int64) % blocks
             copies = np.where(is_open, blocks, 1)
             for part in runs_by_size(copies, _BLOCK_ROWS):
                 run, copy = np.repeat(np.arange(part.start, part.stop), copies[part]), ordinals(copies[part])
@@ -142,8 +147,11 @@ class PartnerSearch:
             while waiting:
                 rows = np.repeat(list(waiting), [len(others[:step]) for others in waiting.values()])
                 sources = np.concatenate([others[:step] for others in waiting.values()])
-                for at in range(0, len(rows), _PAIRS_AT_ONCE):
-                    here, there = rows[at : at + _PAIRS_AT_ONCE], sources[at : at + _PAIRS_AT_ONCE]
+                matches = np.concatenate([self._match_keys(ids, starts, around, *part) for part in _cut(rows, sources)])
+                _, firsts, numbers = np.unique(matches, return_index=True, return_inverse=True)
+                parts = _cut(rows[firsts], sources[firsts])
+                close = np.concatenate([self._close(around[a], around[b], lengths[a]) for a, b in parts])[numbers]
+                for here, there in _cut(rows[close], sources[close]):
                     for pair, growth in self._grown(around[here], around[there], lengths[here]):
                         row, other = here[pair], there[pair]
                         found.setdefault(row, (ids[row], starts[row], ids[other], starts[other], lengths[row], *growth))
@@ -162,10 +170,8 @@ class PartnerSearch:
         asking = asking[doc_starts[asking] > block_starts[asking]]
 
         # An entry of the index holds, from its highest bits down: block, side, a hash of a word pair, and row.
-        pairs = around.copy()
-        pairs[:, :, 1:] += around[:, :, :-1] * np.uint32(0x9E3779B1)
         lanes = (2 * block_starts[:, None] + [0, 1])[:, :, None]
-        keys = ((lanes << 22 | pairs >> 10) << _ROW_BITS).reshape(len(batch), -1)
+        keys = ((lanes << 22 | _word_pairs(around) >> 10) << _ROW_BITS).reshape(len(batch), -1)
         index = np.sort(keys[answering] | answering[:, None], axis=None)
         probes = np.sort(keys[asking])
         firsts = np.searchsorted(index, probes)
@@ -182,12 +188,44 @@ class PartnerSearch:
                 granted = min(common, lacking[at] - 1)
                 read = np.argsort(-counts[at])[granted:]
                 entries = np.repeat(firsts[at, read], counts[at, read]) + ordinals(counts[at, read])
-                # A word pair counts once for each row that has it, however often.
-                fresh = (ordinals(counts[at, read]) == 0) | (index[entries] != index[entries - 1])
-                others = np.flatnonzero(np.bincount(holders[entries[fresh]]) >= lacking[at] - granted)
+                others = np.flatnonzero(np.bincount(holders[entries]) >= lacking[at] - granted)
             if len(others):
                 yield row, others
 
+    def _match_keys(
+        self, ids: np.ndarray, starts: np.ndarray, around: np.ndarray, rows: np.ndarray, sources: np.ndarray
+    ) -> np.ndarray:
+        """One key for all pairs of rows on the same stretch of equal words, of which repetitive text has many."""
+        back = (around[rows, 0] != around[sources, 0]).argmax(axis=1)
+        keys = np.zeros(len(rows), np.uint64)
+        for part in ids[rows], starts[rows] - back, ids[sources], starts[sources] - back:
+            keys = scramble(keys + part.view(np.uint64))
+        return keys
+
+    def _close(self, here: np.ndarray, there: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether each pair had a passage if every word with an equal nearby in the other text were unedited."""
+        here, there = (np.ascontiguousarray(words.T) for words in (here, there))
+        kept = np.stack([here == there] * 2)
+        for shift in range(1, self._most_edits(self._reach) + 1):
+            for own, other in (slice(shift, None), slice(-shift)), (slice(-shift), slice(shift, None)):
+                equal = here[own] == there[other]
+                kept[0, own] |= equal
+                kept[1, other] |= equal
+        share, words = 1 - self.min_identity, np.arange(self._reach + 1)
+        close = np.ones(len(lengths), bool)
+        for own, least in zip(kept, (self.min_words, self.min_words - self._most_edits(self.min_words))):
+            own = np.pad(own.transpose(1, 2, 0)[:, close], ((0, 0), (0, 0), (1, 0)), constant_values=True)
+            spare = np.where(own, share * words - np.cumsum(~own, axis=2, dtype=np.int32), -np.inf)
+            close[close] = self._can_span(least, spare, lengths[close])
+        return close
+
+    def _can_span(self, least: int, spare: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether two ends `least` words apart leave edits to `spare`, which is given by side, pair and words taken."""
+        from_on = np.maximum.accumulate(spare[1, :, ::-1], axis=1)[:, ::-1]
+        lacking = np.maximum(least - lengths[:, None] - np.arange(self._reach + 1), 0)
+        best = (spare[0] + np.take_along_axis(from_on, lacking, axis=1)).max(axis=1)
+        return best + (1 - self.min_identity) * lengths > -_ROUNDING
+
     def _grown(self, here: np.ndarray, there: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, tuple]]:
         """The pairs whose `lengths` equal words lie in a passage, with the one that has most edits to spare."""
         share = 1 - self.min_identity
@@ -195,10 +233,7 @@ class PartnerSearch:
         spare = np.full((2, len(here), self._reach + 1), -np.inf)
         for own, (pair, words, source_words, edits) in zip(spare, sides):
             np.maximum.at(own, (pair, words), share * np.maximum(words, source_words) - edits)
-        from_on = np.maximum.accumulate(spare[1, :, ::-1], axis=1)[:, ::-1]
-        lacking = np.maximum(self.min_words - lengths[:, None] - np.arange(self._reach + 1), 0)
-        at_most = (spare[0] + np.take_along_axis(from_on, lacking, axis=1)).max(axis=1) + share * lengths
-        for pair in np.flatnonzero(at_most > -_ROUNDING):
+        for pair in np.flatnonzero(self._can_span(self.min_words, spare, lengths)):
             left, right = (ends[1:, slice(*np.searchsorted(ends[0], [pair, pair + 1]))] for ends in sides)
             words, source_words, edits = left[:, :, None] + right[:, None, :]
             valid = words + lengths[pair] >= self.min_words
@@ -236,6 +271,20 @@ class PartnerSearch:
         return np.array([pairs, words, words + shifts[diagonals], table.ravel()[cells]])
 
 
+def _word_pairs(around: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before it. Repeats are numbered, so a pair counts as often as both have it."""
+    pairs, places = around.copy(), np.arange(around.shape[2], dtype=np.uint32)
+    pairs[:, :, 1:] += around[:, :, :-1] * _GOLDEN
+    pairs.sort()
+    firsts = np.maximum.accumulate(places * (np.diff(pairs, prepend=np.uint32(0)) != 0), axis=2)
+    return pairs + (places - firsts) * _GOLDEN
+
+
+def _cut(rows: np.ndarray, sources: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for at in range(0, len(rows), _PAIRS_AT_ONCE):
+        yield rows[at : at + _PAIRS_AT_ONCE], sources[at : at + _PAIRS_AT_ONCE]
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by `block`, in batches that part no block."""
     held = []

@@ -25,15 +25,17 @@ _PAGE_WORDS = 128
 class PassageFinder:
     """Finds passages of `min_words` or more that agree with an earlier document in `min_identity` of their words.
 
-    Words are runs of anything but ASCII white space, with A-Z lowered. Of every `window` consecutive stretches of
-    `seed_words` words, the one with the smallest hash is a seed. With the defaults any 18 equal words share a seed,
-    and an edited passage is found if the seeds that survive its edits span 14 words. The seeds that two documents
-    share are chained, and each chain is aligned word by word.
-
-    At first a seed is joined only to its first occurrence, so a passage in n documents costs n pairs. That alone
-    could hide a passage whose seeds all occur in still earlier fragments. So wherever a seed has three or more
-    occurrences, each stretch of `min_words` around it is a seed as well, and no exact repeat is missed. The words
-    that are then still outside all passages go to a `PartnerSearch` of every earlier occurrence.
+    Words are runs of anything but ASCII white space, with A-Z lowered. A passage begins and ends with a word that
+    its source has there too.
+
+    A first pass settles the bulk cheaply. Of every `window` consecutive stretches of `seed_words` words, the one with
+    the smallest hash is a seed, and is joined to its first occurrence, so a passage in n documents costs n pairs.
+    Wherever a seed has three or more occurrences, each stretch of `min_words` around it is a seed as well. The seeds
+    that two documents share are chained, and every chain is aligned word by word.
+
+    The words that are then still outside all passages go to a `PartnerSearch` of every earlier occurrence. Its seeds
+    are so short that no passage is without one: any four words, with the defaults. So every passage is found, or
+    overlaps one that is, whatever `seed_words` and `window` are.
     """
 
     min_words: int = 50
@@ -53,9 +55,9 @@ class PassageFinder:
         """(doc_id, start, end, source_id, source_start, source_end, edits) for each passage and its earlier source.
 
         Positions count words from 0, and ends are exclusive. Passages of one document may overlap. A whole copy of a
-        text has one row, whose source is the first document with that text. Repeats within one document, texts
-        shorter than `min_words` and rows without an id give nothing. Of several texts with one id, the first in sort
-        order counts.
+        text has one row, whose source is the first document with that text. Repeats within one document and rows
+        without an id give nothing, and a text shorter than `min_words` can only be a source. Of several texts with
+        one id, the first in sort order counts.
         """
         texts = _one_text_per_id(docs)
         with scratch_tables(docs.sparkSession) as store:
@@ -76,7 +78,7 @@ class PassageFinder:
 
     def _further(self, texts: DataFrame, known: DataFrame, store: _Store) -> DataFrame:
         """The passages around seeds outside the `known` ones. Partners are chained, so that long ones come whole."""
-        search = PartnerSearch(self.min_words, self.min_identity, self.seed_words)
+        search = PartnerSearch(self.min_words, self.min_identity)
         partners = store(search.find(_with_known(texts, known), store))
         chained = store(self._aligned(store(self._chains(partners)), texts))
         is_held = "exists(known, span -> span[0] <= start AND start + length <= span[1])"
@@ -142,11 +144,6 @@ class PassageFinder:
         """The words from the first to the last seed of an exact repeat, at the least."""
         return self.min_words - 2 * (self.window - 1)
 
-    @property
-    def _least_chain(self) -> int:
-        """The words that a chain must span to be aligned. Edits may leave no more than two seeds side by side."""
-        return min(2 * self.seed_words, self._least_span)
-
     def _chains(self, anchors: DataFrame) -> DataFrame:
         """(doc_id, source_id, matches, chain). A pair of documents has at most two anchors for each word."""
 
@@ -155,19 +152,16 @@ class PassageFinder:
                 pairs, chains = [], []
                 for pair, own in enumerate(batch["anchors"]):
                     matches = merge_anchors(*(field.to_numpy() for field in own.values.flatten()), self.min_words)
-                    wide = [c for c in collinear_chains(matches) if c[-1].end - c[0].start >= self._least_chain]
-                    pairs += [pair] * len(wide)
-                    chains += wide
+                    own_chains = collinear_chains(matches)
+                    pairs += [pair] * len(own_chains)
+                    chains += own_chains
                 if chains:
                     yield batch.drop_columns("anchors").take(pairs).append_column("matches", pa.array(chains))
 
         pairs = anchors.groupBy("doc_id", "source_id").agg(
-            F.expr("collect_list(struct(start, source_start, length)) AS anchors"),
-            F.expr("max(start + length) - min(start) AS span"),
-            F.expr("max(source_start + length) - min(source_start) AS source_span"),
+            F.expr("collect_list(struct(start, source_start, length)) AS anchors")
         )
-        wide_pairs = pairs.where(f"least(span, source_span) >= {self._least_chain}").drop("span", "source_span")
-        chained = wide_pairs.mapInArrow(chain, "doc_id long, source_id long, matches array<array<long>>")
+        chained = pairs.mapInArrow(chain, "doc_id long, source_id long, matches array<array<long>>")
         return chained.withColumn("chain", F.monotonically_increasing_id())
 
     def _aligned(self, chains: DataFrame, texts: DataFrame) -> DataFrame:

@@ -29,6 +29,19 @@ def exactly_repeated_words(texts: dict[int, str | None]) -> set[tuple[int, int]]
     return repeated
 
 
+def share_a_passage(a: list[str], b: list[str]) -> bool:
+    """Fills the whole table of edit distances from every pair of equal words."""
+    for start, source_start in ((i, j) for i, x in enumerate(a[:-49]) for j, y in enumerate(b) if x == y):
+        row = list(range(len(b) - source_start + 1))
+        for i, x in enumerate(a[start:], 1):
+            above, row = row, [i]
+            for j, y in enumerate(b[source_start:]):
+                if x == y and i >= 50 and 5 * above[j] <= max(i, j + 1):
+                    return True
+                row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+    return False
+
+
 def assert_sound_and_complete(passages: list[dict], texts: dict[int, str | None]) -> None:
     covered = {(row["doc_id"], place) for row in passages for place in range(row["start"], row["end"])}
     assert exactly_repeated_words(texts) <= covered
@@ -115,9 +128,9 @@ def test_the_one_partner_among_thousands_with_the_same_line_is_found(spark):
     assert_rows(PassageFinder().find(documents(spark, texts.items())), [(8000, 0, 51, 7000, 0, 51, 9)])
 
 
-def test_most_passages_with_scattered_edits_are_found(spark):
+def test_all_passages_with_scattered_edits_are_found(spark):
     generator, texts, planted = random.Random(4), [], defaultdict(set)
-    least_found = {(60, 3): 36, (60, 6): 24, (120, 12): 38, (120, 18): 32, (400, 60): 40}
+    least_found = {(60, 3): 40, (60, 6): 40, (120, 12): 40, (120, 18): 40, (400, 60): 40}
     for size, edits in [*least_found] * 40:
         words = prose(len(texts), size).split()
         texts.append(" ".join(words))
@@ -131,6 +144,44 @@ def test_most_passages_with_scattered_edits_are_found(spark):
     assert all(found[kind] >= least for kind, least in least_found.items()), found
 
 
+def test_the_shortest_passages_with_a_fifth_edited_are_found(spark):
+    # The passages and their corrupted copies are made up for the test.
+    generator, texts, planted = random.Random(5), [], {}
+    cases = [(50, range(3, 50, 5)), (50, range(4, 44, 4)), (50, range(20, 30)), (122, range(49, 73))]
+    cases += [(size, generator.sample(range(1, size - 1), size // 5)) for size in (50, 60, 120) * 40]
+    for size, places in cases:
+        words = prose(len(texts), size).split()
+        texts += [" ".join(words), " ".join("changed" if at in places else word for at, word in enumerate(words))]
+        runs = [range(at, at + 4) for at in range(size - 3) if set(places).isdisjoint(range(at, at + 4))]
+        planted[len(texts) - 1] = set(range(50)) if size == 50 else set().union(*runs)
+    passages, covered = records(PassageFinder().find(documents(spark, enumerate(texts)))), defaultdict(set)
+    assert_sound_and_complete(passages, dict(enumerate(texts)))
+    for row in passages:
+        covered[row["doc_id"]].update(range(row["start"], row["end"]))
+    assert sum(places <= covered[doc_id] for doc_id, places in planted.items()) == len(cases)
+
+
+def test_edited_passages_behind_fragments_agree_with_brute_force(spark):
+    # The passages and their corrupted copies are made up for the test.
+    generator, texts, expected = random.Random(6), [], set()
+    for family in range(40):
+        pool = [f"{family}-{generator.randrange(60)}" for _ in range(58)]
+        members = [pool[at : at + 35] + [f"own{family}-{at}"] * 20 for at in (0, 12, 23)]
+        for _ in range(4):
+            words = list(pool)
+            for at in sorted(generator.sample(range(58), generator.randint(4, 9)), reverse=True):
+                words[at : at + 1] = generator.choice([[], [f"new{len(members)}"], [words[at], f"new{len(members)}"]])
+            members.append(words)
+        for number, words in enumerate(members):
+            if any(share_a_passage(words, source) for source in members[:number]):
+                expected.add(len(texts))
+            texts.append(" ".join(words))
+    passages = records(PassageFinder().find(documents(spark, enumerate(texts))))
+    assert_sound_and_complete(passages, dict(enumerate(texts)))
+    found = {row["doc_id"] for row in passages}
+    assert expected and found == expected, f"{len(found)} of {len(expected)}"
+
+
 def test_removal_cuts_only_the_given_words(spark):
     docs = documents(spark, [(1, " a b\tc\nd  e f"), (2, "x y"), (3, None), (4, "p\u00a0q r"), (None, "a b")])
     spans = [(1, 1, 3), (1, 2, 4), (1, 5, 6), (3, 0, 1), (4, 0, 1)]
