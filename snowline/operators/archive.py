@@ -8,7 +8,7 @@ from snowline.climate import METRICS, NEW_NORMAL, Period
 from snowline.functions import exprs, once, quoted
 from snowline.functions.numbers import finite, is_finite, present
 from snowline.functions.paths import final_year
-from snowline.operators.groups import aggregate_structs
+from snowline.operators.long_tables import one_per_key
 from snowline.runtime import broadcast_if_small
 
 ANNUAL_KEY = ["year", "type", "x", "y"]
@@ -81,9 +81,9 @@ def audit_files(annual: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(annual: DataFrame) -> DataFrame:
-    """Settle repeats: the file that sorts last wins, and within it the greatest value."""
-    winner = f"max(struct(file_name, {present('value')} AS value))"
-    return aggregate_structs(annual, ANNUAL_KEY, f"{winner}.value AS value")
+    """Settle repeats: the file that sorts last wins, and within it the greatest value. Rows come gathered by year."""
+    rows = annual.selectExpr(*ANNUAL_KEY, "file_name", f"{present('value')} AS value")
+    return one_per_key(rows, ANNUAL_KEY, ["file_name", "value"], greatest=True).drop("file_name")
 
 
 def yearly_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from snowline.climate import ARCHIVE_YEARS, Period
 from snowline.operators import archive
 from snowline.operators.archive import ANNUAL_KEY
 from snowline.operators.metrics import yearly_metrics
-from snowline.runtime import fresh_folder, materialize, write_and_reread
+from snowline.runtime import fresh_folder, materialize, narrow_rows, write_and_reread
 from snowline.sinks.merge import StoredTable
 from snowline.sinks.outputs import Outputs
 from snowline.sources.annual_csv import CSV_COLUMNS, annual_lines, read_annual_outputs
@@ -40,7 +40,8 @@ def annual_upsert(
     """
     archived = archive.one_row_per_key(read_input(spark, input_dir, "grid_annual"))
     table = StoredTable(spark, Outputs(spark, output_dir).path("annual_archive.parquet"), archived.schema, "year")
-    table.create_if_absent(archived)
+    with narrow_rows(spark):
+        table.create_if_absent(archived, gathered=True)
 
     fresh = yearly_metrics(read_input(spark, input_dir, "grid_daily").where(years.holds_date("time")))
     known = table.read(years.years).selectExpr(*ANNUAL_KEY, "'updated' AS action")

@@ -37,13 +37,16 @@ class StoredTable:
             return self._scan(self._folders(partitions))
         return self._scan([self.path] if storage.exists(self.spark, self.path) else [])
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Load the first content, unless the table exists and is not the remains of a stopped first load."""
+    def create_if_absent(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Load the first content, unless the table exists and is not the remains of a stopped first load.
+
+        `gathered` is as in `write_table`.
+        """
         begun, finished = (f"{self._journal}/load.{stage}" for stage in ("begun", "finished"))
         was_stopped = storage.exists(self.spark, begun) and not storage.exists(self.spark, finished)
         if was_stopped or not storage.exists(self.spark, self.path):
             storage.touch(self.spark, begun)
-            write_table(rows, self.path, [self.partition])
+            write_table(rows, self.path, [self.partition], gathered=gathered)
             storage.touch(self.spark, finished)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> None:
