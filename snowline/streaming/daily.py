@@ -8,11 +8,12 @@ from snowline.functions.numbers import present, rounded
 from snowline.functions.times import decade, year_month
 from snowline.operators import readings, snow
 from snowline.operators.archive import ANNUAL_KEY
+from snowline.operators.long_tables import one_per_key
 from snowline.operators.metrics import yearly_metrics
 from snowline.operators.readings import READING_KEY
 from snowline.operators.zone_cells import ZoneCells
 from snowline.plans.population import read_ranked_cells
-from snowline.runtime import materialize
+from snowline.runtime import materialize, narrow_rows
 from snowline.streaming.feed import Feed, StreamJob
 from snowline.streaming.log import BatchLog, DailyLog
 
@@ -91,7 +92,7 @@ def stream_monthly_close(
     """
     job = StreamJob(spark, "closed_months", output_dir)
     deliveries = job.open(input_dir, "grid_daily", feed)
-    seen = DailyLog.like(deliveries, job.state_path("seen"))
+    seen = DailyLog.like(deliveries.select(*_DELIVERY_KEY), job.state_path("seen"))
     late = BatchLog.like(deliveries, job.outputs.path("late_readings.parquet"))
 
     def add_up(subtotals: DataFrame) -> DataFrame:
@@ -106,11 +107,13 @@ def stream_monthly_close(
 
     def close(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read_dates_of(batch).where(f"batch < {batch_id}")
-        new = materialize(batch.dropDuplicates(_DELIVERY_KEY).join(earlier, _DELIVERY_KEY, "anti"))
-        seen.write(new, batch_id)
+        arrivals = batch.selectExpr("*", f"{batch_id:d}L AS batch").unionByName(earlier, allowMissingColumns=True)
+        new = materialize(one_per_key(arrivals, _DELIVERY_KEY, ["batch"]).where(f"batch = {batch_id}").drop("batch"))
+        seen.write(new.select(*_DELIVERY_KEY), batch_id, gathered=True)
         late.write(new.where(readings.IS_LATE), batch_id)
         not_yet_added = months_of(new, batch_id).join(months.read(), ["month_start", "batch"], "anti")
         months.upsert(not_yet_added, ["month_start"], resolve=add_up)
 
-    job.for_each_batch(deliveries, close)
+    with narrow_rows(spark):
+        job.for_each_batch(deliveries, close)
     return months.read().select("month_start", "on_time_count", "late_count", *(f"mean_{name}" for name in VARIABLES))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowline import storage
 from snowline.functions.times import year_month
+from snowline.runtime import listing_in_bulk
 from snowline.sinks.tables import write_table
 
 
@@ -43,13 +44,16 @@ class DailyLog(_Log):
     A repeated batch adds its rows again, so whoever reads them must not count repeats.
     """
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, *, gathered: bool = False) -> None:
+        """Add a batch. `gathered` is as in `write_table`."""
         filed = rows.selectExpr("*", f"{batch_id:d}L AS batch", f"{year_month('time')} AS month")
-        write_table(filed, self.path, ["month"], "append", filed.selectExpr("size(collect_set(month))").first()[0])
+        months = 0 if gathered else filed.selectExpr("size(collect_set(month))").first()[0]
+        write_table(filed, self.path, ["month"], "append", months, gathered)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """What all batches hold for the dates that occur in `rows`. The calendar bounds that list of dates."""
         dates, months = rows.selectExpr("collect_set(time)", f"collect_set(string({year_month('time')}))").first()
         folders = storage.find(self.spark, self.path, f"month={{{','.join(months)}}}")
         literals = ", ".join(f"DATE '{date}'" for date in dates)
-        return self.spark.read.schema(self.schema).parquet(*folders).where(f"time IN ({literals or 'NULL'})")
+        with listing_in_bulk(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders).where(f"time IN ({literals or 'NULL'})")

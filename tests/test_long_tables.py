@@ -10,6 +10,7 @@ import pytest
 from snowline.operators import long_tables
 from snowline.plans import archive
 from snowline.statements import statement
+from snowline.streaming import daily as daily_streams
 from tests.support import NAN, assert_matches_sql, assert_rows, box, frame, geom, write_inputs
 
 POINTS = [(1000 * x + 500, 1000 * y + 500) for x, y in product(range(20), range(15))]
@@ -69,3 +70,9 @@ def test_loading_the_archive_shuffles_little(spark, folder):
     rows, shuffled = with_shuffled_bytes(spark, lambda: archive.annual_upsert(spark, folder))
     assert_matches_sql(rows, statement("annual_upsert"), folder)
     assert 0 < shuffled < BYTES_PER_ROW * ROWS
+
+
+def test_closing_months_shuffles_little(spark, folder):
+    rows, shuffled = with_shuffled_bytes(spark, lambda: daily_streams.stream_monthly_close(spark, folder))
+    assert_matches_sql(rows, statement("stream_monthly_close"), folder)
+    assert 0 < shuffled < BYTES_PER_ROW * ROWS
