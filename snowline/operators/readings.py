@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from snowline.climate import NEW_NORMAL, SNOW_DAY_CM, VARIABLES, Period
 from snowline.functions import exprs
 from snowline.functions.numbers import finite, present
+from snowline.operators.long_tables import one_per_key
 
 READING_KEY = ["time", "x", "y"]
 
@@ -22,8 +23,15 @@ MONTH_MEANS = [f"try_divide(sum_{name}, count_{name}) AS mean_{name}" for name i
 _DAY_WORDS = range(6)
 
 
-def latest_readings(daily: DataFrame) -> DataFrame:
-    """Per date and point the latest delivery, whole, with NaN as null. Applying it twice changes nothing."""
+def latest_readings(daily: DataFrame, *, gathered: bool = False) -> DataFrame:
+    """Per date and point the latest delivery, whole, with NaN as null. Applying it twice changes nothing.
+
+    Jobs that keep all the rows should ask for them `gathered` by date, which moves far fewer bytes. Spark cannot
+    push a later filter or choice of columns through that, so filter `daily` itself.
+    """
+    if gathered:
+        rows = daily.selectExpr(*READING_KEY, *(f"{present(name)} AS {name}" for name in VARIABLES), "received_at")
+        return one_per_key(rows, READING_KEY, ["received_at"], greatest=True)
     # Deliveries with equal times are copies, so the columns can be picked one by one in a plain hash aggregate.
     values = (f"max_by({present(name)}, received_at) AS {name}" for name in VARIABLES)
     return daily.groupBy(*READING_KEY).agg(*exprs(*values, "max(received_at) AS received_at"))

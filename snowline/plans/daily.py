@@ -8,6 +8,7 @@ from snowline.climate import ARCHIVE_YEARS, NEW_NORMAL, Period
 from snowline.operators import readings, snow
 from snowline.operators.land import LandMask
 from snowline.operators.readings import latest_readings
+from snowline.runtime import narrow_rows
 from snowline.sinks.merge import StoredTable
 from snowline.sinks.outputs import Outputs
 from snowline.sources.inputs import read_input
@@ -24,14 +25,15 @@ def daily_revision_merge(
     """
 
     def current(deliveries: DataFrame) -> DataFrame:
-        return latest_readings(deliveries).selectExpr("*", "year(time) AS year")
+        return latest_readings(deliveries, gathered=True).selectExpr("*", "year(time) AS year")
 
     daily = read_input(spark, input_dir, "grid_daily")
     is_new = f"received_at >= TIMESTAMP_NTZ '{since.isoformat()}'"
     history = current(daily.where(f"NOT {is_new}"))
     table = StoredTable(spark, Outputs(spark, output_dir).path("current_readings.parquet"), history.schema, "year")
-    table.create_if_absent(history)
-    table.upsert(current(daily.where(is_new)), readings.READING_KEY, resolve=current)
+    with narrow_rows(spark):
+        table.create_if_absent(history, gathered=True)
+        table.upsert(current(daily.where(is_new)), readings.READING_KEY, resolve=current)
     return table.read().drop("year")
 
 

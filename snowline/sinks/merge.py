@@ -12,7 +12,7 @@ from snowline.functions import exprs
 from snowline.runtime import broadcast_within_limit, materialize, row_bytes
 from snowline.sinks.tables import write_table
 
-# Reduces rows to one per key.
+# Reduces rows to one per key, gathered by partition. A key with a single row keeps it as it is.
 Resolver = Callable[[DataFrame], DataFrame]
 
 
@@ -62,14 +62,15 @@ class StoredTable:
         self._recover()
         folders = self._folders(touched)
         stored = self._scan(folders)
-        changed_keys = broadcast_within_limit(changes.select(*keys), sum(touched.values()))
-        if resolve:
-            changes = resolve(stored.join(changed_keys, list(keys), "semi").unionByName(changes))
-        merged = stored.join(changed_keys, list(keys), "anti").unionByName(changes)
+        if gathered := resolve is not None:
+            merged = resolve(stored.unionByName(changes))
+        else:
+            changed_keys = broadcast_within_limit(changes.select(*keys), sum(touched.values()))
+            merged = stored.join(changed_keys, list(keys), "anti").unionByName(changes)
         if folders:
-            self._replace_through_journal(merged, len(touched))
+            self._replace_through_journal(merged, len(touched), gathered)
         else:
-            self._replace(merged, len(touched))
+            self._replace(merged, len(touched), gathered)
 
     @property
     def _journal(self) -> str:
@@ -84,20 +85,20 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.schema.names)
 
-    def _replace(self, rows: DataFrame, folders: int) -> None:
-        write_table(rows, self.path, [self.partition], "replace_partitions", folders)
+    def _replace(self, rows: DataFrame, folders: int, gathered: bool) -> None:
+        write_table(rows, self.path, [self.partition], "replace_partitions", folders, gathered)
 
-    def _replace_through_journal(self, rows: DataFrame, folders: int) -> None:
+    def _replace_through_journal(self, rows: DataFrame, folders: int, gathered: bool) -> None:
         # The rows are removed before the entry that marks them as applied, so half-removed rows are never replayed.
         with storage.work_folder(self.spark, self._journal) as entry, storage.work_folder(self.spark, entry) as saved:
             write_table(rows, saved, mode="append")
             storage.touch(self.spark, f"{saved}/_READY")
-            self._apply(saved, folders)
+            self._apply(saved, folders, gathered)
 
-    def _apply(self, saved: str, folders: int = 0) -> None:
+    def _apply(self, saved: str, folders: int = 0, gathered: bool = False) -> None:
         marker = f"{dirname(saved)}/_APPLIED"
         if not storage.exists(self.spark, marker):
-            self._replace(self.spark.read.schema(self.schema).parquet(saved), folders)
+            self._replace(self.spark.read.schema(self.schema).parquet(saved), folders, gathered)
             storage.touch(self.spark, marker)
 
     def _recover(self) -> None:

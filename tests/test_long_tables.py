@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from snowline.operators import long_tables
-from snowline.plans import archive
+from snowline.plans import archive, daily
 from snowline.statements import statement
 from snowline.streaming import daily as daily_streams
 from tests.support import NAN, assert_matches_sql, assert_rows, box, frame, geom, write_inputs
@@ -76,3 +76,10 @@ def test_closing_months_shuffles_little(spark, folder):
     rows, shuffled = with_shuffled_bytes(spark, lambda: daily_streams.stream_monthly_close(spark, folder))
     assert_matches_sql(rows, statement("stream_monthly_close"), folder)
     assert 0 < shuffled < BYTES_PER_ROW * ROWS
+
+
+def test_merging_revisions_shuffles_little(spark, folder):
+    since = datetime(2013, 3, 15)
+    rows, shuffled = with_shuffled_bytes(spark, lambda: daily.daily_revision_merge(spark, folder, since=since))
+    assert_matches_sql(rows, statement("daily_revision_merge"), folder)
+    assert 0 < shuffled < BYTES_PER_ROW * ROWS
