@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowline.functions import exprs
 from snowline.models.logit import Logit
-from snowline.runtime import broadcast_if_small
+from snowline.operators.long_tables import with_lookup
+from snowline.runtime import materialize
 from snowline.sinks.tables import write_table
 
 _PLACE_AND_SEASON = ["x", "y", "month"]
@@ -25,7 +26,7 @@ class SnowCoverModel:
         # Half a day on either side keeps the odds finite where it always or never snows.
         odds = "ln((count_if(is_snow_day) + 0.5D) / (count_if(NOT is_snow_day) + 0.5D)) AS usual_odds"
         by_month = readings.selectExpr("*", "month(time) AS month").groupBy(*_PLACE_AND_SEASON)
-        climatology = broadcast_if_small(by_month.agg(*exprs(odds, "avg(tg) AS usual_tg")))
+        climatology = materialize(by_month.agg(*exprs(odds, "avg(tg) AS usual_tg")))
         bin_widths = {"odds": 1 / 4, "warmth": 1, "decades": 1 / 2}
         return cls(climatology, Logit.fit(_features(readings, climatology), "double(is_snow_day)", bin_widths))
 
@@ -43,13 +44,9 @@ class SnowCoverModel:
 
 
 def _features(readings: DataFrame, climatology: DataFrame) -> DataFrame:
-    return (
-        readings.selectExpr("*", "month(time) AS month")
-        .join(climatology, _PLACE_AND_SEASON, "left")
-        .selectExpr(
-            "*",
-            "coalesce(usual_odds, 0) AS odds",
-            "tg - coalesce(usual_tg, 0) AS warmth",
-            "(year(time) - 1990) / 10 AS decades",
-        )
+    return with_lookup(readings.selectExpr("*", "month(time) AS month"), climatology, ["month", "x", "y"]).selectExpr(
+        "*",
+        "coalesce(usual_odds, 0) AS odds",
+        "tg - coalesce(usual_tg, 0) AS warmth",
+        "(year(time) - 1990) / 10 AS decades",
     )

@@ -9,7 +9,7 @@ from snowline.models.ski_days import SkiDaysModel
 from snowline.models.snow_cover import SnowCoverModel
 from snowline.operators.archive import metric_means, point_normals
 from snowline.operators.readings import latest_readings
-from snowline.runtime import materialize
+from snowline.runtime import fresh_folder, materialize, narrow_rows, write_and_reread
 from snowline.sinks.outputs import Outputs
 from snowline.sources.inputs import read_input
 
@@ -47,11 +47,13 @@ def snow_day_classifier(
 ) -> DataFrame:
     """Learn the chance of snow cover from the earlier years, and score every held-out reading, labelled or not."""
     readings = (
-        latest_readings(read_input(spark, input_dir, "grid_daily"))
-        .where(f"{is_finite('tg')} AND {is_finite('rr')}")
+        latest_readings(read_input(spark, input_dir, "grid_daily"), gathered=True)
+        .where(f"received_at IS NOT NULL AND {is_finite('tg')} AND {is_finite('rr')}")
         .selectExpr("time", "x", "y", "tg", f"snow_depth > {SNOW_DAY_CM} AS is_snow_day")
     )
     is_held_out = f"time >= DATE '{held_out_from:04d}-01-01'"
-    model = SnowCoverModel.fit(materialize(readings.where(f"NOT {is_held_out} AND is_snow_day IS NOT NULL")))
+    with narrow_rows(spark):
+        readings = write_and_reread(readings, fresh_folder(spark))
+        model = SnowCoverModel.fit(readings.where(f"NOT {is_held_out} AND is_snow_day IS NOT NULL"))
     model.save(spark, Outputs(spark, output_dir).path("models/snow_cover"))
     return model.predict(readings.where(is_held_out)).drop("tg")

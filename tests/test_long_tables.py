@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from snowline.operators import long_tables
-from snowline.plans import archive, daily
+from snowline.plans import archive, daily, learning
 from snowline.statements import statement
 from snowline.streaming import daily as daily_streams
 from tests.support import NAN, assert_matches_sql, assert_rows, box, frame, geom, write_inputs
@@ -83,3 +83,18 @@ def test_merging_revisions_shuffles_little(spark, folder):
     rows, shuffled = with_shuffled_bytes(spark, lambda: daily.daily_revision_merge(spark, folder, since=since))
     assert_matches_sql(rows, statement("daily_revision_merge"), folder)
     assert 0 < shuffled < BYTES_PER_ROW * ROWS
+
+
+def test_a_lookup_agrees_with_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(long_tables, "ROWS_PER_TASK", 130)
+    entries = [(year, x, n) for n, (year, x) in enumerate(product([None, 2, 3, 4], [None, NAN, -0.0, 7, 8, 99]))]
+    rows, lookup = odd_rows(spark, 900), frame(spark, "year int, x double, entry long", entries)
+    joined = rows.join(lookup, ["year", "x"], "left")
+    assert_rows(long_tables.with_lookup(rows, lookup, ["year", "x"]), joined)
+
+
+def test_the_snow_model_shuffles_little_on_a_map_too_large_to_broadcast(spark, folder, monkeypatch):
+    monkeypatch.setattr("snowline.runtime.BROADCAST_LIMIT_BYTES", 0)
+    rows, shuffled = with_shuffled_bytes(spark, lambda: learning.snow_day_classifier(spark, folder))
+    assert len(rows) == len(POINTS) * sum(day.year == 2013 for day in DAYS)
+    assert 0 < shuffled < BYTES_PER_ROW * ROWS
