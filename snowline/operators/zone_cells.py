@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from snowline.functions.geometry import UTM33
 from snowline.operators.groups import first_per_group
+from snowline.operators.long_tables import one_per_key
 from snowline.operators.spatial import Shapes
 from snowline.runtime import broadcast_if_small
 
@@ -40,11 +41,24 @@ class ZoneCells:
         best_covers = first_per_group(covers, ["zone_code", "x", "y"], self._by_rank, self._columns)
         return rows.join(broadcast_if_small(best_covers), ["x", "y"])
 
-    def best(self, matches: DataFrame, keys: Sequence[str], value: str = "value", then_by: str = "value") -> DataFrame:
+    def best(
+        self,
+        matches: DataFrame,
+        keys: Sequence[str],
+        value: str = "value",
+        then_by: str = "value",
+        *,
+        gathered: bool = False,
+    ) -> DataFrame:
         """One match per zone and value of `keys`; its `value` is null only if no match has one.
 
         Cells are tried by rank, a cell's points from the south-west, and one point's rows by the SQL `then_by`.
+        If the first key is a date, the result can come `gathered` by it, which moves far fewer bytes.
         """
         group = ["zone_code", *keys]
         order = [f"{value} IS NULL", *self._by_rank, "y", "x", then_by]
-        return first_per_group(matches, group, order, [name for name in matches.columns if name not in group])
+        columns = [name for name in matches.columns if name not in group]
+        if gathered:
+            terms = list(dict.fromkeys([*order, *columns]))
+            return one_per_key(matches.select(*group, *columns), [*keys, "zone_code"], terms)
+        return first_per_group(matches, group, order, columns)

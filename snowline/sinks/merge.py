@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from snowline import storage
 from snowline.functions import exprs
-from snowline.runtime import broadcast_within_limit, materialize, row_bytes
+from snowline.runtime import broadcast_within_limit, listing_in_bulk, materialize, row_bytes
 from snowline.sinks.tables import write_table
 
 # Reduces rows to one per key, gathered by partition. A key with a single row keeps it as it is.
@@ -82,7 +82,8 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        with listing_in_bulk(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.schema.names)
 
     def _replace(self, rows: DataFrame, folders: int, gathered: bool) -> None:

@@ -50,14 +50,15 @@ def stream_zone_snow(
 
     def best(matches: DataFrame) -> DataFrame:
         latest_first = "TIMESTAMP_NTZ '1970-01-01' - received_at"
-        return cells.best(matches, ["month", "time"], "snow_depth", latest_first)
+        return cells.best(matches, ["time", "month"], "snow_depth", latest_first, gathered=True)
 
-    days = job.table(best(cells.match(depths)), "month")
+    days = job.table(cells.match(depths), "month")
 
     def improve(batch: DataFrame, _: int) -> None:
         days.upsert(best(cells.match_long_table(batch)), ["zone_code", "time"], resolve=best)
 
-    job.for_each_batch(depths, improve)
+    with narrow_rows(spark):
+        job.for_each_batch(depths, improve)
     return days.read().select("zone_code", "time", "snow_depth", "cell_id", "rank")
 
 

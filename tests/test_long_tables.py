@@ -32,8 +32,9 @@ def folder(spark, tmp_path_factory):
     return write_inputs(
         tmp_path_factory.mktemp("long"),
         grid_daily=deliveries,
+        land=[],
         grid_annual=[(year, metric, x, y, draw(9), f"{draw(2)}_{year}.csv") for year, metric, (x, y) in series],
-        zones=[(n, n, None, None, geom([box(1000 * n, 0, 1000 * n + 1000, 15_000)])) for n in range(20)],
+        zones=[(n, n, None, None, geom([box(x - 50, y - 50, x + 50, y + 50)])) for n, (x, y) in enumerate(POINTS)],
         pop_cells=[(n, n, None, None, None, geom([box(x, y, x + 9, y + 9)])) for n, (x, y) in enumerate(POINTS, 1)],
     )
 
@@ -98,3 +99,9 @@ def test_the_snow_model_shuffles_little_on_a_map_too_large_to_broadcast(spark, f
     rows, shuffled = with_shuffled_bytes(spark, lambda: learning.snow_day_classifier(spark, folder))
     assert len(rows) == len(POINTS) * sum(day.year == 2013 for day in DAYS)
     assert 0 < shuffled < BYTES_PER_ROW * ROWS
+
+
+def test_the_snow_of_zones_shuffles_little(spark, folder):
+    rows, shuffled = with_shuffled_bytes(spark, lambda: daily_streams.stream_zone_snow(spark, folder))
+    assert_matches_sql(rows, statement("stream_zone_snow"), folder)
+    assert len(rows) == ROWS and 0 < shuffled < 2 * BYTES_PER_ROW * ROWS
