@@ -7,6 +7,10 @@ import pytest
 
 from snowline.__main__ import main
 from snowline.plans import commands, cubes, population, timelines
+from snowline.sinks.outputs import Outputs
+from snowline.sinks.tables import write_csv
+from snowline.sources.cubes import open_cubes
+from snowline.sources.files import read_written_csv
 from snowline.sources.schemas import InvalidInput
 from snowline.statements import statement
 from tests.support import (
@@ -16,6 +20,7 @@ from tests.support import (
     box,
     data_files,
     data_folder,
+    frame,
     geom,
     read_csv_output,
     read_parquet,
@@ -129,3 +134,19 @@ def test_zones_join_the_lowest_county_that_covers_their_centre(spark, tmp_path):
     series = timelines.county_timelines(spark, folder, str(tmp_path))
     assert_rows(series, [(7, "t", 2000, 1.5, 2), (8, "t", 2000, None, 0)])
     assert reported(tmp_path, "zones_without_county") == {("0003",)}
+
+
+def test_a_long_backlog_of_cubes_takes_few_commits(spark, tmp_path, monkeypatch):
+    folder = write_inputs(tmp_path / "in", netcdf_files=[(f"{n}/sd_2018.nc", snow_cube()) for n in range(1200)])
+    groups = []
+    monkeypatch.setattr(cubes, "write_converted", lambda rows, *_: groups.append(set(rows.toArrow()["path"])))
+    with Outputs(spark, str(tmp_path / "out")) as outputs:
+        cubes.convert_pending(open_cubes(spark, folder, "netcdf_files"), outputs)
+    assert [len(group) for group in groups] == [300] * 4 and len(set().union(*groups)) == 1200
+
+
+def test_a_written_output_is_read_back_whatever_its_folders_are_named(spark, tmp_path):
+    assert read_written_csv(spark, str(tmp_path / "out")) is None
+    rows = frame(spark, "area string, name string, year int", [("a}, b", 'two\n"lines"', 1), ("c*", None, 2)])
+    write_csv(rows, str(tmp_path / "out"), by=["area"])
+    assert_rows(read_written_csv(spark, str(tmp_path / "out")), rows.selectExpr("name", "string(year)"))
