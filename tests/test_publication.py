@@ -150,3 +150,11 @@ def test_a_written_output_is_read_back_whatever_its_folders_are_named(spark, tmp
     rows = frame(spark, "area string, name string, year int", [("a}, b", 'two\n"lines"', 1), ("c*", None, 2)])
     write_csv(rows, str(tmp_path / "out"), by=["area"])
     assert_rows(read_written_csv(spark, str(tmp_path / "out")), rows.selectExpr("name", "string(year)"))
+
+
+def test_a_zone_costs_one_file(spark, tmp_path):
+    series = frame(spark, "zone_code string, type string, year int, value double", [(code, "t", 1, 2) for code in "ab"])
+    for _ in range(2):
+        with Outputs(spark, str(tmp_path)) as outputs:
+            timelines.publish_zone_series(series, outputs)
+        assert len(list(tmp_path.glob(f"{timelines.ZONE_OUTPUT}/zone_code=*/*"))) == 2
