@@ -9,6 +9,7 @@ import pytest
 
 from snowline.operators import long_tables
 from snowline.plans import archive, daily, learning
+from snowline.sources.schemas import TABLES
 from snowline.statements import statement
 from snowline.streaming import daily as daily_streams
 from tests.support import NAN, assert_matches_sql, assert_rows, box, frame, geom, write_inputs
@@ -29,10 +30,11 @@ def folder(spark, tmp_path_factory):
             values = [hash((day.toordinal(), x, y, delay, n)) % 11 for n in range(3)]
             deliveries.append((day, x, y, *values, received_at))
     series = product(range(1940, 2020), ["temperature", "precipitation", "ski_days", "snow_days", "snow_days"], POINTS)
+    inputs = tmp_path_factory.mktemp("long")
+    write_inputs(inputs, **dict.fromkeys(TABLES, ()))
     return write_inputs(
-        tmp_path_factory.mktemp("long"),
+        inputs,
         grid_daily=deliveries,
-        land=[],
         grid_annual=[(year, metric, x, y, draw(9), f"{draw(2)}_{year}.csv") for year, metric, (x, y) in series],
         zones=[(n, n, None, None, geom([box(x - 50, y - 50, x + 50, y + 50)])) for n, (x, y) in enumerate(POINTS)],
         pop_cells=[(n, n, None, None, None, geom([box(x, y, x + 9, y + 9)])) for n, (x, y) in enumerate(POINTS, 1)],
