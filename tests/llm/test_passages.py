@@ -1,12 +1,17 @@
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import islice, pairwise
 
-from snowline.llm import jobs
-from snowline.llm.chaining import GAP_COST, Match, collinear_chains, edit_distance
+import numpy as np
+
+from snowline.llm import chaining, jobs, shared_seeds
+from snowline.llm.chaining import GAP_COST, REACH, Match, align_chain, collinear_chains, edit_distance, most_growth
+from snowline.llm.partners import PartnerSearch
 from snowline.llm.passages import PassageFinder, remove_passages
+from snowline.runtime import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import assert_rows, data_folder, frame, records
+from tests.test_long_tables import with_shuffled_bytes
 
 
 def levenshtein(a, b) -> int:
@@ -182,6 +187,84 @@ def test_edited_passages_behind_fragments_agree_with_brute_force(spark):
     assert expected and found == expected, f"{len(found)} of {len(expected)}"
 
 
+def test_common_phrases_and_unshared_words_are_shuffled_in_few_bytes(spark):
+    texts = {n: " one of the most ".join(prose(10 * n + part, 60) for part in range(8)) for n in range(600)}
+    texts[600] = f"{prose(-7777, 30)} {prose(13, 60)}"
+    passages, shuffled = with_shuffled_bytes(spark, lambda: PassageFinder().find(documents(spark, texts.items())))
+    assert [tuple(row.values()) for row in passages.to_pylist()] == [(600, 30, 90, 1, 192, 252, 0)]
+    assert 0 < shuffled < 16 * sum(len(text.split()) for text in texts.values())
+
+
+def test_a_long_run_of_one_word_finds_a_shorter_one(spark):
+    # The repetitive texts are made up for the test.
+    texts = {1: "a " * 44 + prose(1, 30), 2: f"{prose(2, 30)} {'a ' * 50}{prose(3, 30)}", 3: "b " * 39, 4: "b " * 50}
+    passages = records(PassageFinder().find(documents(spark, texts.items())))
+    assert_sound_and_complete(passages, texts)
+    assert {(row["doc_id"], row["start"], row["end"]) for row in passages} == {(2, 30, 80)}
+
+
+def first_partners(texts: list[list[str]], size: int, least: int) -> set[tuple[int, int, int]]:
+    """(doc_id, start, source_id) for every seed in a passage of `least` words, from whole tables of edit distances."""
+
+    def ends(a: list[str], b: list[str]) -> np.ndarray:
+        found, row = [(0, 0, 0)], list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b):
+                row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+                found += [(i, j + 1, row[-1])] * (x == y)
+        return np.array(found).T
+
+    def is_passage(a: list[str], i: int, b: list[str], j: int) -> bool:
+        n, m, edits = ends(a[:i][::-1], b[:j][::-1])[:, :, None] + ends(a[i + size :], b[j + size :])[:, None]
+        return ((n + size >= least) & (5 * edits <= np.maximum(n, m) + size)).any()
+
+    places, partners = defaultdict(list), set()
+    for doc_id, a in enumerate(texts):
+        for i in range(len(a) - size + 1):
+            others = places[tuple(a[i : i + size])]
+            sources = (other for other, j in others if other < doc_id and is_passage(a, i, texts[other], j))
+            partners.update((doc_id, i, source_id) for source_id in islice(sources, 1))
+            others.append((doc_id, i))
+    return partners
+
+
+def test_every_seed_gets_its_first_partner_however_the_work_is_cut(spark, monkeypatch):
+    # The repetitive and corrupted texts are made up for the test.
+    generator, texts = random.Random(7), []
+    pieces = [["a"] * 16, ["b"] * 16, ["c", "d"] * 8, ["e", "a", "f"] * 6, prose(1, 16).split(), prose(2, 16).split()]
+    for _ in range(60):
+        words = [word for piece in generator.sample(pieces, 2) for word in piece[: generator.randint(4, 16)]]
+        for _ in range(generator.randrange(4)):
+            words.insert(generator.randrange(len(words)), f"x{generator.randrange(9)}")
+        texts.append(words)
+    expected = first_partners(texts, PartnerSearch(20, 0.8).seed_words, 20)
+    docs = frame(spark, "doc_id long, text string", enumerate(map(" ".join, texts)))
+    nothing_known = frame(spark, "doc_id long, known array<array<long>>", [])
+    for name, value in ("_CHUNK_SEEDS", 64), ("_SHARD_SEEDS", 256), ("_ROWS", 32):
+        monkeypatch.setattr(shared_seeds, name, value)
+    for search in PartnerSearch(20, 0.8), PartnerSearch(20, 0.8, block_sites=4):
+        with scratch_tables(spark) as store:
+            rows = records(search.find(docs, nothing_known, sum(map(len, texts)), store))
+        seeds = ((row, at) for row in rows for at in range(row["length"] - search.seed_words + 1))
+        assert expected and {(row["doc_id"], row["start"] + at, row["source_id"]) for row, at in seeds} == expected
+
+
+def test_shortcuts_do_not_change_how_far_a_match_grows(monkeypatch):
+    generator, pairs = random.Random(8), []
+    for _ in range(1500):
+        source = generator.choices(range(generator.choice([3, 1000])), k=2 * REACH)
+        words, share = [], generator.choice([0.1, 0.2, 0.4])
+        for word in source:
+            words += generator.choice([[], [-1], [word, -1]]) if generator.random() < share else [word]
+        pairs.append(([-2, *words[:REACH]], [-2, *source[:REACH]]))
+    quick = [align_chain([Match(0, 0, 1)], *pair, 0.8) for pair in pairs]
+    bounds = most_growth(*np.array(pairs, np.int32).transpose(1, 0, 2)[:, :, 1:], 0.8)
+    monkeypatch.setattr(chaining, "_can_gain", lambda *_: True)
+    assert quick == [align_chain([Match(0, 0, 1)], *pair, 0.8) for pair in pairs]
+    assert all(grown.end - 1 <= bound for [grown], bound in zip(quick, bounds)) and min(bounds) == 0
+
+
 def test_removal_cuts_only_the_given_words(spark):
     docs = documents(spark, [(1, " a b\tc\nd  e f"), (2, "x y"), (3, None), (4, "p\u00a0q r"), (None, "a b")])
     spans = [(1, 1, 3), (1, 2, 4), (1, 5, 6), (3, 0, 1), (4, 0, 1)]
