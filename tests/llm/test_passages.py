@@ -3,11 +3,14 @@ from collections import defaultdict
 from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
-from snowline.llm import chaining, jobs, shared_seeds
+from snowline.llm import chaining, jobs, shared_seeds, waves
 from snowline.llm.chaining import GAP_COST, REACH, Match, align_chain, collinear_chains, edit_distance, most_growth
 from snowline.llm.partners import PartnerSearch
 from snowline.llm.passages import PassageFinder, remove_passages
+from snowline.llm.words import Words
 from snowline.runtime import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import assert_rows, data_folder, frame, records
@@ -250,6 +253,61 @@ def test_every_seed_gets_its_first_partner_however_the_work_is_cut(spark, monkey
         assert expected and {(row["doc_id"], row["start"] + at, row["source_id"]) for row, at in seeds} == expected
 
 
+def test_waves_of_seeds_and_blocks_lose_no_partner(spark, monkeypatch):
+    # The repetitive and corrupted texts are made up for the test.
+    generator, pieces = random.Random(9), [["a"] * 16, ["c", "d"] * 8, prose(1, 16).split(), prose(2, 16).split()]
+    texts = [[], ["alone"], prose(3, 900).split()]
+    for number in range(40):
+        words = [word for piece in generator.sample(pieces, 2) for word in piece[: generator.randint(8, 16)]]
+        words.insert(generator.randrange(len(words)), f"x{number}")
+        texts.append(words)
+    search = PartnerSearch(20, 0.8, block_sites=16)
+    expected = first_partners(texts, search.seed_words, 20)
+    docs = frame(spark, "doc_id long, text string", enumerate(map(" ".join, texts)))
+    nothing_known = frame(spark, "doc_id long, known array<array<long>>", [])
+    for name, value in ("_CHUNK_SEEDS", 1), ("_SHARD_SEEDS", 256), ("_ROWS", 32), ("_ROWS_AT_ONCE", 64):
+        monkeypatch.setattr(shared_seeds, name, value)
+    monkeypatch.setattr(waves, "_LEAST_WORDS", 1)
+    with scratch_tables(spark) as store:
+        rows = records(search.find(docs, nothing_known, sum(map(len, texts)), store))
+    seeds = ((row, at) for row in rows for at in range(row["length"] - search.seed_words + 1))
+    assert expected and {(row["doc_id"], row["start"] + at, row["source_id"]) for row, at in seeds} == expected
+
+
+def test_many_stock_phrases_are_never_all_shuffled_at_once(spark, monkeypatch):
+    # The texts of stock phrases and the corrupted copy are made up for the test.
+    generator, phrases = random.Random(10), [prose(number, 8) for number in range(600)]
+    texts = {n: f"{' '.join(generator.sample(phrases, 20))} {prose(1000 + n, 600)}" for n in range(300)}
+    original = texts[7].split()[:55]
+    texts[300] = " ".join("changed" if at in range(6, 49, 6) else word for at, word in enumerate(original))
+    words, write, shuffles = sum(len(text.split()) for text in texts.values()), DataFrameWriter.parquet, []
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measured_write(writer: DataFrameWriter, path: str) -> None:
+        before = written()
+        write(writer, path)
+        shuffles.append(written() - before)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    monkeypatch.setattr(shared_seeds, "_SHARD_SEEDS", words // 9 + 1)
+    monkeypatch.setattr(waves, "_LEAST_WORDS", 1)
+    assert_rows(PassageFinder().find(documents(spark, texts.items())), [(300, 0, 55, 7, 0, 55, 8)])
+    assert 0 < max(shuffles) < 7 * words
+
+
+def test_word_codes_tell_apart_exactly_the_different_words():
+    stems = ["a" * size for size in range(40)]
+    different = sorted({f"{stem}{end}" for stem in stems for end in ("a", "b", "\0", "\0\0", "é", "ba")})
+    texts = pa.array(["skipped", " ".join(different), None, "", "\n".join(different[::-1])])[1:]
+    first, second = np.split(Words.of(texts).codes(), 2)
+    assert len(set(first)) == len(different) and first.tolist() == second[::-1].tolist()
+    assert Words.of(texts[1:3]).codes().tolist() == []
+
+
 def test_shortcuts_do_not_change_how_far_a_match_grows(monkeypatch):
     generator, pairs = random.Random(8), []
     for _ in range(1500):
