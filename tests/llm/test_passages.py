@@ -10,6 +10,7 @@ from snowline.llm import chaining, jobs, shared_seeds, waves
 from snowline.llm.chaining import GAP_COST, REACH, Match, align_chain, collinear_chains, edit_distance, most_growth
 from snowline.llm.partners import PartnerSearch
 from snowline.llm.passages import PassageFinder, remove_passages
+from snowline.llm.word_spans import WordSpans
 from snowline.llm.words import Words
 from snowline.runtime import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
@@ -323,6 +324,67 @@ def test_shortcuts_do_not_change_how_far_a_match_grows(monkeypatch):
     assert all(grown.end - 1 <= bound for [grown], bound in zip(quick, bounds)) and min(bounds) == 0
 
 
+def test_chains_on_the_same_pages_fetch_them_once(spark):
+    lines = [prose(number, 10) for number in range(40)]
+    texts = {0: " ".join(lines)} | {n: " ".join(lines[::-1]) for n in range(1, 200)} | {200: " ".join(lines[3:9])}
+    rows = [(n, 0, 10 * at, 390 - 10 * at, 7) for n in range(1, 200) for at in range(40)] + [(200, 0, 20, 50, 7)]
+    anchors = frame(spark, "doc_id long, source_id long, start int, source_start int, length int", rows)
+    finder, docs = PassageFinder(), frame(spark, "doc_id long, text string", texts.items())
+    with scratch_tables(spark) as store:
+        chains = store(finder._chains(anchors))
+        passages, shuffled = with_shuffled_bytes(spark, lambda: finder._aligned(chains, docs))
+    assert [tuple(row.values()) for row in passages.to_pylist()] == [(200, 0, 60, 0, 30, 90, 0)]
+    assert 0 < shuffled < 4 * sum(len(text.split()) for text in texts.values())
+
+
+def test_passages_do_not_depend_on_how_chains_are_bundled(spark, monkeypatch):
+    # The patchworks and their corrupted words are made up for the test.
+    generator, pool = random.Random(11), prose(1, 640).split()
+    texts = {-(2**62): " ".join(pool)}
+    for doc_id in range(-10, 10):
+        words = [word for at in generator.sample(range(0, 640, 64), 4) for word in pool[at : at + 128]]
+        texts[doc_id] = " ".join(f"x{doc_id}" if generator.random() < 0.05 else word for word in words)
+    together = records(PassageFinder().find(documents(spark, texts.items())))
+    assert_sound_and_complete(together, texts)
+    assert {row["doc_id"] for row in together} == set(range(-10, 10))
+    monkeypatch.setattr("snowline.llm.passages._BUNDLE_PAGES", 1)
+    monkeypatch.setattr(chaining, "_PAIRS_AT_ONCE", 1)
+    assert_rows(PassageFinder().find(documents(spark, texts.items())), [tuple(row.values()) for row in together])
+
+
+def test_a_chain_parts_at_a_long_gap_and_keeps_the_places_of_both_texts():
+    words, source = [*range(30), -1, *range(31, 60), *[-1] * 150, *range(60, 90)], [-2] * 5 + [*range(90)]
+    chain = [Match(10, 15, 4), Match(40, 45, 4), Match(220, 75, 4)]
+    assert align_chain(chain, words, source, 0.8) == [(0, 60, 5, 65, 1), (210, 240, 65, 95, 0)]
+
+
+def test_gaps_bridged_together_cost_their_edit_distances():
+    generator, words, matches, bounds, expected = random.Random(12), [], [], [], []
+    for _ in range(500):
+        gaps, start = [generator.choices(range(3), k=generator.randrange(25)) for _ in range(2)], len(words)
+        words += [7, *gaps[0], 8, 7, *gaps[1], 8]
+        middle = start + len(gaps[0]) + 2
+        matches += [(start, middle, 1), (middle - 1, len(words) - 1, 1)]
+        bounds.append([start, middle, middle, len(words)])
+        expected.append([*bounds[-1], levenshtein(*gaps)])
+    _, pieces = chaining.align_chains(np.array(matches), np.full(500, 2), np.array(words), np.array(bounds).T, 0.0)
+    assert pieces.T.tolist() == expected
+
+
+def test_word_spans_have_the_hashes_of_the_words_at_every_length():
+    generator, letters = random.Random(13), [*map(chr, range(128)), "É", "\u00a0", "\u0085", "語"]
+    sized = " ".join("".join(generator.choices("@AZ[az", k=size)) for size in range(1, 80) for _ in range(5))
+    mixed = ["".join(generator.choices(letters, k=generator.randrange(200))) for _ in range(100)]
+    texts = pa.array(["skipped", None, "", " \t", sized, *mixed, *ODD_TEXTS])
+    for some in texts[1:], texts[1:2], texts[1:4], texts.cast(pa.large_string()):
+        spans, words = WordSpans.of(some), Words.of(some)
+        assert spans.counts.tolist() == words.counts.tolist()
+        assert spans.hashes().tolist() == words.hashes().tolist() and spans.codes().tolist() == words.codes().tolist()
+        starts = np.flatnonzero(spans.begins_gram(4))
+        assert starts.tolist() == words.gram_starts(4).tolist()
+        assert np.array_equal(spans.locate(starts), [words.owners[starts], words.places()[starts]])
+
+
 def test_removal_cuts_only_the_given_words(spark):
     docs = documents(spark, [(1, " a b\tc\nd  e f"), (2, "x y"), (3, None), (4, "p\u00a0q r"), (None, "a b")])
     spans = [(1, 1, 3), (1, 2, 4), (1, 5, 6), (3, 0, 1), (4, 0, 1)]
